@@ -1,0 +1,82 @@
+"""Folders on whatever file system the cluster uses, and working space in its shared folder."""
+
+import tempfile
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """A folder on any Hadoop file system. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path)
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
+
+    def _entry(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry at this relative path."""
+        return self._files.exists(self._entry(name))
+
+    def entries(self) -> dict[str, float]:
+        """The names in the folder, each with the epoch second of its last change."""
+        if not self.has(""):
+            return {}
+        listed = self._files.listStatus(self._entry(""))
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in listed}
+
+    def new_name(self, prefix: str) -> str:
+        """Reserve a name that no other run uses. Only entries with such a name can be discarded."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._made.add(name)
+        return name
+
+    def touch(self, name: str) -> None:
+        """Write an empty file, or renew its time."""
+        self._files.create(self._entry(name), True).close()
+
+    def discard(self, name: str, on_exit: bool = False) -> None:
+        """Remove an entry that was named by this object's ``new_name``, now or when the application ends."""
+        if name not in self._made:
+            raise ValueError(f"{self.path}/{name} was not made by this run")
+        self._made.remove(name)
+        if on_exit:
+            self._files.deleteOnExit(self._entry(name))
+        else:
+            self._files.delete(self._entry(name), True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="boxtally-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
+    """``output_dir``, or a new folder under the shared one for a run that names none."""
+    return str(output_dir or f"{shared_folder(spark)}/boxtally/run-{int(time.time())}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder and read them from there.
+
+    This cuts their lineage and survives the loss of executors. The files go when the application ends.
+    """
+    spark = rows.sparkSession
+    scratch = Folder(spark, f"{shared_folder(spark)}/boxtally")
+    name = scratch.new_name("step")
+    rows.write.parquet(f"{scratch.path}/{name}")
+    scratch.discard(name, on_exit=True)
+    return spark.read.schema(rows.schema).parquet(f"{scratch.path}/{name}")

@@ -15,6 +15,11 @@ def wall_clock(moment: datetime | date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def on_date(day: date) -> Column:
+    """A date literal."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def us_lag() -> Column:
     """The interval by which US business time trails stored time."""
     return F.expr(f"INTERVAL {rules.US_LAG_HOURS} HOURS")

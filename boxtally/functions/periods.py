@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from boxtally.functions.clock import us_lag, wall_clock
+from boxtally.functions.clock import on_date, us_lag, wall_clock
 
 CURRENT = "current"
 CALENDAR_PERIODS = ("today", "yesterday", "this_month", "last_month")
@@ -26,9 +26,9 @@ class Days(NamedTuple):
         """Whether a date lies in the range."""
         test = day.isNotNull()
         if self.first:
-            test &= day >= wall_clock(self.first).cast("date")
+            test &= day >= on_date(self.first)
         if self.last:
-            test &= day <= wall_clock(self.last).cast("date")
+            test &= day <= on_date(self.last)
         return test
 
     def may_hold(self, stored: str) -> Column:

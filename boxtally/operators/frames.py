@@ -23,6 +23,6 @@ def constant_rows(spark: SparkSession, columns: Mapping[str, str], rows: Iterabl
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{fields}>>")))
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return constant_rows(spark, columns, []).limit(0)

@@ -45,9 +45,9 @@ def read_kpis(spark: SparkSession, output_dir: str) -> DataFrame:
 def refresh(
     spark: SparkSession,
     source_dir: str,
-    output_dir: str,
-    tiers: str | Collection[str],
-    as_of: datetime,
+    output_dir: str | None = None,
+    tiers: str | Collection[str] = "tick",
+    as_of: datetime = DEFAULT_AS_OF,
     markets: str | Collection[str] = MARKETS,
     wait: float = 0,
 ) -> DataFrame:
@@ -59,6 +59,7 @@ def refresh(
     """
     tiers = choose("tier", tiers, TIERS)
     markets = choose("market", markets, MARKETS)
+    output_dir = output_folder(spark, output_dir)
     tier_of = {period: tier for tier in tiers for period in TIER_PERIODS[tier]}
     with lease(spark, f"{output_dir}/_leases", [f"{market}-{tier}" for market in markets for tier in tiers], wait):
         values = kpi_values(Shop(spark, source_dir), as_of, markets, periods=tier_of)
@@ -72,7 +73,7 @@ def kpi_snapshot(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Start-up: publish every metric of every market and period, all under one ``as_of``."""
-    return refresh(spark, source_dir, output_folder(spark, output_dir), TIERS, as_of)
+    return refresh(spark, source_dir, output_dir, TIERS, as_of)
 
 
 def restart(spark: SparkSession, source_dir: str, output_dir: str, as_of: datetime) -> DataFrame:

@@ -1,8 +1,8 @@
-"""The two kinds of Parquet table that jobs write. Repeating a write never doubles a row in either."""
+"""The kinds of Parquet table that jobs write. Repeating a write never doubles a row in any of them."""
 
 import re
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -12,88 +12,122 @@ from boxtally.sinks.lease import lease
 from boxtally.sources.schemas import Columns, ddl
 
 
-def _conform(rows: DataFrame, columns: Columns) -> DataFrame:
-    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()])
+class _Table:
+    def __init__(self, spark: SparkSession, path: str, columns: Columns):
+        self.spark = spark
+        self.path = path
+        self.columns = columns
+        self._folder = Folder(spark, path)
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()])
 
-class PartitionedTable:
+    def _read(self, *paths: str) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.columns)
+        return self.spark.read.schema(ddl(self.columns)).parquet(*paths)
+
+
+class PartitionedTable(_Table):
     """A plain partitioned table in which a write replaces exactly the partitions it has rows for."""
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns, partition_by: Sequence[str]):
-        self.spark = spark
-        self.path = path
-        self.columns = columns
-        self.partition_by = partition_by
+        super().__init__(spark, path, columns)
+        self.partition_by = list(partition_by)
 
     def read(self) -> DataFrame:
         """All rows; none before the first write."""
-        if not Folder(self.spark, self.path).has(""):
-            return no_rows(self.spark, ddl(self.columns))
-        return self.spark.read.schema(ddl(self.columns)).parquet(self.path).select(*self.columns)
+        return self._read(self.path).select(*self.columns) if self._folder.has("") else self._read()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Spark stages the new files and swaps each partition in only after all are written."""
-        writer = _conform(rows, self.columns).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
+        writer = self._conform(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
 
 
-class VersionedTable:
-    """A table that is replaced as a whole, in one step.
+class _NumberedWrites(_Table):
+    """Each write goes to a new numbered folder, which counts once Spark has marked it as complete."""
+
+    _NAME = re.compile(r"(\d+)-[0-9a-f]+")
+
+    def _complete(self) -> Iterator[tuple[int, str]]:
+        """Number and path of each complete write, highest first."""
+        matches = filter(None, map(self._NAME.fullmatch, self._folder.entries()))
+        for number, name in sorted(((int(match[1]), match[0]) for match in matches), reverse=True):
+            if self._folder.has(f"{name}/_SUCCESS"):
+                yield number, f"{self.path}/{name}"
+
+    def _write(self, rows: DataFrame, number: int) -> str:
+        name = self._folder.new_name(f"{number:08d}")
+        writer = self._conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{name}")
+        return name
+
+    def last_number(self) -> int:
+        """The number of the latest complete write; -1 before the first."""
+        return next((number for number, _ in self._complete()), -1)
 
-    Each write goes to a new numbered folder, and readers take the highest one that Spark has marked as
-    complete. A stopped write is therefore never seen. A long-running writer drops its own versions once
-    they are ``keep`` writes old; those of earlier runs stay as a record.
-    """
 
-    _VERSION = re.compile(r"v(\d+)-[0-9a-f]+")
+class BatchLog(_NumberedWrites):
+    """A table that grows by numbered batches. A batch is there either whole or not at all."""
+
+    def batches(self) -> list[int]:
+        """The numbers of the batches that are there, ascending."""
+        return sorted(dict(self._complete()))
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch, unless it or a later one is there already."""
+        if batch > self.last_number():
+            self._write(rows, batch)
+
+    def read(self, after: int = -1) -> DataFrame:
+        """The rows of all batches, or of those after a given one."""
+        return self._read(*{batch: path for batch, path in self._complete() if batch > after}.values())
+
+
+class VersionedTable(_NumberedWrites):
+    """A table that is replaced as a whole, in one step, so that readers never see a stopped write.
+
+    A long-running writer drops its own versions once they are ``keep`` writes old. Those of earlier runs
+    stay as a record.
+    """
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns, keep: int = 24):
-        self.spark = spark
-        self.columns = columns
-        self._folder = Folder(spark, path)
+        super().__init__(spark, path, columns)
         self._keep = keep
         self._written: deque[str] = deque()
 
-    def _latest(self) -> tuple[int, str | None]:
-        matches = filter(None, map(self._VERSION.fullmatch, self._folder.entries()))
-        for number, name in sorted(((int(match[1]), match[0]) for match in matches), reverse=True):
-            if self._folder.has(f"{name}/_SUCCESS"):
-                return number, name
-        return -1, None
-
-    def version(self) -> int:
-        """The number of the current version; -1 before the first write."""
-        return self._latest()[0]
-
     def read(self) -> DataFrame:
         """The current version; no rows before the first write."""
-        _, name = self._latest()
-        if name is None:
-            return no_rows(self.spark, ddl(self.columns))
-        return self.spark.read.schema(ddl(self.columns)).parquet(f"{self._folder.path}/{name}")
+        latest = next(self._complete(), None)
+        return self._read(latest[1]) if latest else self._read()
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the next (or the given) version, and return it as read back."""
-        name = self._folder.new_name(f"v{self.version() + 1 if version is None else version:08d}")
-        path = f"{self._folder.path}/{name}"
-        writer = _conform(rows, self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path)
+        name = self._write(rows, self.last_number() + 1 if version is None else version)
         self._written.append(name)
         if len(self._written) > self._keep:
             self._folder.discard(self._written.popleft())
-        return self.spark.read.schema(ddl(self.columns)).parquet(path)
+        return self._read(f"{self.path}/{name}")
 
     def replace_where(self, scope: Column, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of all rows in ``scope``, and return the table."""
-        with lease(self.spark, f"{self._folder.path}/_leases", ["write"]):
+        with lease(self.spark, f"{self.path}/_leases", ["write"]):
             return self.write(self.read().where(~scope).unionByName(rows))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Put ``rows`` in the place of the rows with the same keys, and return the table."""
-        with lease(self.spark, f"{self._folder.path}/_leases", ["write"]):
+        with lease(self.spark, f"{self.path}/_leases", ["write"]):
             return self.write(self.read().join(rows, list(keys), "left_anti").unionByName(rows))
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as the next version of the table at ``path``, and return them as read back."""
     return VersionedTable(rows.sparkSession, path, dict(rows.dtypes)).write(rows)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of any ``VersionedTable``, with the columns it was written with."""
+    for _, version in VersionedTable(spark, path, {})._complete():
+        return spark.read.parquet(version)
+    raise FileNotFoundError(f"nothing has been published at {path}")

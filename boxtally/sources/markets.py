@@ -1,0 +1,35 @@
+"""Tables of which each market keeps its own copy."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boxtally import rules
+from boxtally.arguments import choose
+from boxtally.operators.frames import stack
+from boxtally.sources.schemas import TABLES
+from boxtally.sources.shop import read_extract
+
+COPY_HOLDERS = {
+    "shop_orders": rules.MARKETS,
+    "shop_order_items": ("us", *rules.EU_MARKETS),
+    "subscription_actions": rules.MARKETS,
+    "eu_subscriptions": rules.EU_MARKETS,
+    "eu_boxes": rules.EU_MARKETS,
+    "eu_giftcards": rules.EU_MARKETS,
+}
+
+
+def read_market_copies(spark: SparkSession, folder: str, table: str, markets: Collection[str]) -> DataFrame:
+    """Read the copies ``<folder>/<market>/<table>.parquet`` as one table with a ``market`` column.
+
+    Only the copies asked for are opened, and a later filter on ``market`` drops the other scans.
+    """
+    choose("table", table, COPY_HOLDERS)
+    markets = choose("market", markets, COPY_HOLDERS[table])
+    columns = {name: kind for name, kind in TABLES[table].items() if name != "market"}
+    return stack(
+        read_extract(spark, f"{folder}/{market}/{table}.parquet", columns).select(F.lit(market).alias("market"), "*")
+        for market in markets
+    )

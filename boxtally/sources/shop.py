@@ -1,7 +1,5 @@
 """The shop's tables, read from a folder of Parquet extracts."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from boxtally.sources.schemas import TABLES, Columns, check_columns, ddl
@@ -13,8 +11,8 @@ def read_extract(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return spark.read.schema(ddl(columns)).parquet(path)
 
 
-def _table(name: str) -> cached_property:
-    return cached_property(lambda shop: read_extract(shop.spark, f"{shop.folder}/{name}.parquet", TABLES[name]))
+def _table(name: str) -> property:
+    return property(lambda shop: shop.table(name))
 
 
 class Shop:
@@ -40,3 +38,10 @@ class Shop:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        """A table by the name of its extract."""
+        if name not in self._opened:
+            self._opened[name] = read_extract(self.spark, f"{self.folder}/{name}.parquet", TABLES[name])
+        return self._opened[name]

@@ -1,7 +1,6 @@
 """Where orders fall on the business calendar."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally.functions.clock import business_time, closing_time
 from boxtally.functions.periods import month_label

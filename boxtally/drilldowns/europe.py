@@ -2,8 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally.functions.codes import is_true
 from boxtally.metrics import eu, fr

@@ -2,8 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally import rules
 from boxtally.arguments import choose
@@ -12,12 +11,10 @@ from boxtally.metrics import us
 from boxtally.operators.calendar import in_periods
 from boxtally.sources.shop import Shop
 
-IS_GIFT = f"subscription_type = {rules.US_GIFT_TYPE}"
-
 
 def us_subscription_periods(spark: SparkSession, source_dir: str, as_of: datetime = rules.DEFAULT_AS_OF) -> DataFrame:
     """The reporting periods that each subscription falls in on the US business clock."""
-    subscriptions = us.keyed(Shop(spark, source_dir).us_subscriptions).withColumn("market", F.lit("us"))
+    subscriptions = us.keyed(Shop(spark, source_dir).us_subscriptions)
     return in_periods(subscriptions, as_of).select("subscription_id", "period", "business_day", "created_at")
 
 
@@ -25,7 +22,7 @@ def us_subscription_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each subscription with the outcome of every test that the live count puts to it."""
     return us.keyed(Shop(spark, source_dir).us_subscriptions).select(
         "subscription_id",
-        is_true(F.expr(IS_GIFT)).alias("is_gift"),
+        is_true(us.is_gift()).alias("is_gift"),
         is_true(us.is_billed()).alias("is_billed"),
         is_true(us.is_running_gift()).alias("is_running_gift"),
         is_true(us.is_switched_on()).alias("is_switched_on"),
@@ -38,7 +35,7 @@ def us_eligibility(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(us.is_eligible(), "eligible")
         .when(F.isnull("subscription_type"), "no_type")
         .when(~is_true(us.is_switched_on()), "switched_off")
-        .when(F.expr(IS_GIFT), "gift_not_running")
+        .when(us.is_gift(), "gift_not_running")
         .otherwise("not_billed")
     )
     return us.keyed(Shop(spark, source_dir).us_subscriptions).select("subscription_id", verdict.alias("verdict"))
@@ -75,7 +72,7 @@ def us_live_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         us.live_roster(shop.us_subscriptions, shop.us_profiles, shop.lookups)
         .groupBy("segment")
-        .agg(F.expr(f"count_if({IS_GIFT}) AS live_gift"), F.expr(f"count_if(NOT {IS_GIFT}) AS live_self"))
+        .agg(F.count_if(us.is_gift()).alias("live_gift"), F.count_if(~us.is_gift()).alias("live_self"))
     )
 
 

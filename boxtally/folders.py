@@ -25,6 +25,10 @@ class Folder:
         """Whether the folder holds an entry at this relative path."""
         return self._files.exists(self._entry(name))
 
+    def changed_at(self) -> float | None:
+        """The epoch second of the path's own last change; None if there is nothing at the path."""
+        return self._files.getFileStatus(self._entry("")).getModificationTime() / 1000 if self.has("") else None
+
     def entries(self) -> dict[str, float]:
         """The names in the folder, each with the epoch second of its last change."""
         if not self.has(""):

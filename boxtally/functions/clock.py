@@ -2,8 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, functions as F
 
 from boxtally import rules
 

@@ -1,14 +1,29 @@
 """Matching and decoding the codes in the sources. Case is ignored; accents and white space are not."""
 
-from collections.abc import Hashable, Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, functions as F
+
+Code = int | str
+
+
+def literal(code: Code | None) -> str:
+    """A code as SQL text."""
+    if code is None:
+        return "NULL"
+    if isinstance(code, str):
+        return "'" + code.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(code)
+
+
+def code_in(expression: str, codes: Iterable[Code]) -> Column:
+    """Whether a column or SQL expression is one of ``codes``. Null for null."""
+    return F.expr(f"{expression} IN ({', '.join(map(literal, codes))})")
 
 
 def text_in(column: str, *texts: str) -> Column:
     """Whether a text, lower-cased, is one of ``texts``. Null for null."""
-    return F.lower(column).isin(*texts)
+    return code_in(f"lower({column})", texts)
 
 
 def text_starts(column: str, prefix: Column | str) -> Column:
@@ -16,10 +31,10 @@ def text_starts(column: str, prefix: Column | str) -> Column:
     return F.lower(column).startswith(prefix)
 
 
-def decode(code: Column, meanings: Mapping[Hashable, object]) -> Column:
-    """The meaning of a code, or null if it has none."""
-    cases = [F.when(code == known, meaning) for known, meaning in meanings.items()]
-    return F.coalesce(*cases) if cases else F.lit(None)
+def decode(expression: str, meanings: Mapping[Code, Code | None]) -> Column:
+    """The meaning of the code in a column or SQL expression, or null if it has none."""
+    cases = " ".join(f"WHEN {literal(code)} THEN {literal(meaning)}" for code, meaning in meanings.items())
+    return F.expr(f"CASE {expression} {cases} END" if cases else "NULL")
 
 
 def is_true(test: Column) -> Column:

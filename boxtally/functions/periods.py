@@ -1,13 +1,12 @@
 """Reporting periods: whole business days or months, placed by a reporting time."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, functions as F
 
-from boxtally.functions.clock import on_date, us_lag, wall_clock
+from boxtally import rules
 
 CURRENT = "current"
 CALENDAR_PERIODS = ("today", "yesterday", "this_month", "last_month")
@@ -16,33 +15,40 @@ PERIODS = (CURRENT, *CALENDAR_PERIODS)
 ONE_DAY = timedelta(days=1)
 
 
-class Days(NamedTuple):
+@dataclass(frozen=True)
+class Days:
     """The business days from ``first`` through ``last``. A missing end is open."""
 
     first: date | None = None
     last: date | None = None
 
-    def hold(self, day: Column) -> Column:
-        """Whether a date lies in the range."""
-        test = day.isNotNull()
+    def __post_init__(self):
+        if self.first and self.last and self.first > self.last:
+            raise ValueError(f"the range starts on {self.first}, after its end on {self.last}")
+
+    def hold(self, day: str) -> Column:
+        """Whether the date in a column lies in the range."""
+        tests = [f"{day} IS NOT NULL"]
         if self.first:
-            test &= day >= on_date(self.first)
+            tests.append(f"{day} >= DATE '{self.first}'")
         if self.last:
-            test &= day <= on_date(self.last)
-        return test
+            tests.append(f"{day} <= DATE '{self.last}'")
+        return F.expr(" AND ".join(tests))
 
-    def may_hold(self, stored: str) -> Column:
-        """Whether a stored time lies in the range on some market's clock.
+    def hold_stored(self, time: str) -> Column:
+        """Whether the stored time in a column lies in the range on the clock of the row's ``market``.
 
-        The bounds are literals on the bare column, so the test reaches the file scan.
+        The clock's lag moves the bounds, not the column, so the test reaches the file scan.
         """
-        time = F.col(stored)
-        test = time.isNotNull()
+        lag = f"INTERVAL {rules.US_LAG_HOURS} HOURS"
+        tests = [f"{time} IS NOT NULL"]
         if self.first:
-            test &= time >= wall_clock(self.first)
+            start = f"TIMESTAMP_NTZ '{self.first}'"
+            tests += [f"{time} >= {start}", f"(market != 'us' OR {time} >= {start} + {lag})"]
         if self.last:
-            test &= time < wall_clock(self.last + ONE_DAY) + us_lag()
-        return test
+            end = f"TIMESTAMP_NTZ '{self.last + ONE_DAY}'"
+            tests += [f"{time} < {end} + {lag}", f"(market = 'us' OR {time} < {end})"]
+        return F.expr(" AND ".join(tests))
 
 
 ALL_DAYS = Days()
@@ -71,18 +77,18 @@ def period_days(as_of: datetime, periods: Iterable[str] = CALENDAR_PERIODS) -> d
     return {period: known[period] for period in periods}
 
 
-def period_names(day: Column, periods: Mapping[str, Days]) -> Column:
-    """An array with the name of each period that holds ``day``, and null for each that does not."""
+def period_names(day: str, periods: Mapping[str, Days]) -> Column:
+    """An array with the name of each period that holds the date in a column, and null for each other."""
     return F.array(*[F.when(days.hold(day), name) for name, days in periods.items()])
 
 
-def buckets(day: Column, grains: Iterable[str]) -> Column:
-    """Generate one ``(grain, bucket_start)`` row per grain (day, week, month or year) of ``day``."""
-    starts = {grain: day if grain == "day" else F.trunc(day, grain) for grain in grains}
-    rows = [F.struct(F.lit(grain).alias("grain"), start.alias("bucket_start")) for grain, start in starts.items()]
-    return F.inline(F.array(*rows))
+def buckets(day: str, *grains: str) -> Column:
+    """Generate one ``(grain, bucket_start)`` row per grain (day, week, month or year) of a date column."""
+    starts = {grain: day if grain == "day" else f"trunc({day}, '{grain}')" for grain in grains}
+    rows = ", ".join(f"struct('{grain}' AS grain, {start} AS bucket_start)" for grain, start in starts.items())
+    return F.expr(f"inline(array({rows}))")
 
 
-def month_label(moment: Column | str) -> Column:
-    """Year and unpadded month, such as ``2024-1``."""
-    return F.concat(F.year(moment).cast("string"), F.lit("-"), F.month(moment).cast("string"))
+def month_label(moment: str) -> Column:
+    """Year and unpadded month of a date or time column, such as ``2024-1``."""
+    return F.expr(f"concat(year({moment}), '-', month({moment}))")

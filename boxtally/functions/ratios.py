@@ -1,7 +1,6 @@
 """The arithmetic behind the boards' dials, percentages and arrows."""
 
-from pyspark.sql import Column, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, Window, functions as F
 
 
 def change_columns(value: str, previous: str) -> dict[str, Column]:

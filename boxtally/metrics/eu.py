@@ -3,11 +3,10 @@
 from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from boxtally import rules
-from boxtally.functions.codes import decode, text_in, text_starts
+from boxtally.functions.codes import code_in, decode, text_in, text_starts
 from boxtally.metrics.series import as_facts
 from boxtally.operators.joins import lookup_join
 
@@ -32,7 +31,7 @@ NO_BOX_SKUS = BoxSkus({}, {})
 
 def in_markets(rows: DataFrame, markets: Collection[str] = rules.EU_MARKETS) -> DataFrame:
     """The rows of those of ``markets`` that follow these rules."""
-    return rows.where(F.col("market").isin([market for market in markets if market in rules.EU_MARKETS]))
+    return rows.where(code_in("market", [market for market in markets if market in rules.EU_MARKETS]))
 
 
 def box_skus(lookups: DataFrame, markets: Collection[str] = rules.EU_MARKETS) -> BoxSkus:
@@ -65,12 +64,12 @@ def is_sent() -> Column:
 
 def has_sku(skus: Mapping[str, str]) -> Column:
     """Whether a box has the SKU given for its market."""
-    return F.lower("box_sku") == decode(F.col("market"), skus)
+    return F.lower("box_sku") == decode("market", skus)
 
 
 def scored_actions(actions: DataFrame) -> DataFrame:
     """Suspensions (``score`` -1) and reactivations (+1) of billing profiles."""
-    score = decode(F.lower("action_name"), rules.EU_ACTION_SCORES).alias("score")
+    score = decode("lower(action_name)", rules.EU_ACTION_SCORES).alias("score")
     scored = in_markets(actions).where(text_in("action_name", *rules.EU_ACTION_SCORES))
     return scored.select(*PROFILE_KEY, score, "created_at", "loaded_at")
 
@@ -86,13 +85,17 @@ def box_cohorts(subscriptions: DataFrame, boxes: DataFrame, skus: BoxSkus) -> Da
     One pass over the boxes serves all four rules. ``profile_id`` is set only where a suspension would
     override them, that is on recurring subscriptions.
     """
-    paid, sent, debited = is_paid(), is_sent(), is_debited()
-    counts = boxes.groupBy(*SUBSCRIPTION_KEY).agg(
-        F.bool_or(debited & has_sku(skus.current)).alias("has_current"),
-        F.bool_or(debited & has_sku(skus.next)).alias("has_next"),
-        F.count_if(sent).alias("sent"),
-        F.count_if(paid).alias("paid"),
-        F.count_if(paid & sent).alias("paid_and_sent"),
+    flags = {"is_paid": is_paid(), "is_sent": is_sent(), "is_debited": is_debited()}
+    counts = (
+        boxes.withColumns(flags)
+        .groupBy(*SUBSCRIPTION_KEY)
+        .agg(
+            F.bool_or(F.col("is_debited") & has_sku(skus.current)).alias("has_current"),
+            F.bool_or(F.col("is_debited") & has_sku(skus.next)).alias("has_next"),
+            F.expr("count_if(is_sent) AS sent"),
+            F.expr("count_if(is_paid) AS paid"),
+            F.expr("count_if(is_paid AND is_sent) AS paid_and_sent"),
+        )
     )
     cohort = """
         CASE WHEN duration < 0 AND has_current THEN 'recurring_current'
@@ -142,7 +145,7 @@ def new_sub_facts(subscriptions: DataFrame, cards: DataFrame) -> DataFrame:
 
 def product_items(items: DataFrame) -> DataFrame:
     """The order items that are neither a gift card nor the market's own subscription."""
-    own_prefix = decode(F.col("market"), rules.EU_SUBSCRIPTION_SKU_PREFIXES)
+    own_prefix = decode("market", rules.EU_SUBSCRIPTION_SKU_PREFIXES)
     return in_markets(items).where(~(text_starts("sku", own_prefix) | text_starts("sku", rules.EU_GIFT_CARD_SKU_PREFIX)))
 
 

@@ -1,10 +1,9 @@
 """The French rules. A subscription is an order line whose quantity is its term."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from boxtally import rules
-from boxtally.functions.codes import decode, text_in
+from boxtally.functions.codes import code_in, decode, text_in
 from boxtally.metrics.series import as_facts
 
 
@@ -16,7 +15,7 @@ def all_orders(orders: DataFrame) -> DataFrame:
 
 def valid_orders(orders: DataFrame) -> DataFrame:
     """The French orders in a state that counts."""
-    return all_orders(orders).where(F.col("status_id").isin(*rules.FR_VALID_ORDER_STATUSES)).drop("status_id")
+    return all_orders(orders).where(code_in("status_id", rules.FR_VALID_ORDER_STATUSES)).drop("status_id")
 
 
 def open_boxes(lookups: DataFrame) -> DataFrame:
@@ -42,12 +41,12 @@ def is_taken() -> Column:
 
 def is_sent() -> Column:
     """Whether a box has left the warehouse."""
-    return F.col("shipping_status_id").isin(*rules.FR_SENT_STATUSES)
+    return code_in("shipping_status_id", rules.FR_SENT_STATUSES)
 
 
 def is_waiting() -> Column:
     """Whether a box is still to be sent."""
-    return F.col("shipping_status_id").isin(*rules.FR_WAITING_STATUSES)
+    return code_in("shipping_status_id", rules.FR_WAITING_STATUSES)
 
 
 def live_roster(lines: DataFrame, line_boxes: DataFrame, orders: DataFrame, current_box: Column) -> DataFrame:
@@ -83,10 +82,8 @@ def subscription_lines(lines: DataFrame) -> DataFrame:
 
 def new_subs(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The subscription lines of customers' valid orders, with their ``offer``; null if it is not counted."""
-    term = F.col("quantity")
-    offer = F.when(F.expr("gift_card_id != 0"), decode(term, rules.FR_GIFT_OFFERS)).when(
-        F.expr("gift_card_id = 0"), decode(term, rules.FR_SELF_OFFERS)
-    )
+    gift_offer, self_offer = decode("quantity", rules.FR_GIFT_OFFERS), decode("quantity", rules.FR_SELF_OFFERS)
+    offer = F.when(F.expr("gift_card_id != 0"), gift_offer).when(F.expr("gift_card_id = 0"), self_offer)
     by_customers = valid_orders(orders).where(f"customer_id != {rules.FR_HOUSE_CUSTOMER}")
     return subscription_lines(lines).join(by_customers, "order_id").withColumn("offer", offer)
 

@@ -1,10 +1,9 @@
 """The US rules. A profile belongs to a segment and holds any number of subscriptions."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from boxtally import rules
-from boxtally.functions.codes import decode, text_in
+from boxtally.functions.codes import code_in, decode, text_in
 from boxtally.metrics.series import as_facts
 from boxtally.operators.joins import first_following
 
@@ -13,17 +12,18 @@ NEW_SUB_METRICS = {rules.US_RECURRING_TYPE: "new_self", rules.US_GIFT_TYPE: "new
 
 def segment_of(vertical: str = "subscription_vertical_id") -> Column:
     """The segment of a vertical, or null if it has no board."""
-    return decode(F.col(vertical), rules.US_VERTICAL_SEGMENTS).alias("segment")
+    return decode(vertical, rules.US_VERTICAL_SEGMENTS).alias("segment")
 
 
 def keyed(subscriptions: DataFrame) -> DataFrame:
-    """Subscriptions with their keys named ``subscription_id`` and ``profile_id``."""
-    return subscriptions.withColumnsRenamed({"id": "subscription_id", "customer_subscription_profile_id": "profile_id"})
+    """Subscriptions with the keys that the other tables use: ``market``, ``subscription_id`` and ``profile_id``."""
+    keys = ["'us' AS market", "id AS subscription_id", "customer_subscription_profile_id AS profile_id"]
+    return subscriptions.selectExpr(*keys, "* EXCEPT (id, customer_subscription_profile_id)")
 
 
 def with_segment(rows: DataFrame, profiles: DataFrame, *profile_columns: str) -> DataFrame:
     """The rows whose ``profile_id`` belongs to a segment, with that ``segment``."""
-    on_a_board = profiles.where(F.col("subscription_vertical_id").isin(*rules.US_VERTICAL_SEGMENTS))
+    on_a_board = profiles.where(code_in("subscription_vertical_id", rules.US_VERTICAL_SEGMENTS))
     return rows.join(on_a_board.select(F.col("id").alias("profile_id"), segment_of(), *profile_columns), "profile_id")
 
 
@@ -39,29 +39,35 @@ def type_priorities(lookups: DataFrame) -> DataFrame:
     return ranked.groupBy("subscription_type").agg(F.expr("min(struct(priority)).priority AS priority"))
 
 
+def is_recurring() -> Column:
+    """Whether a subscription renews until it is cancelled."""
+    return F.expr(f"subscription_type = {rules.US_RECURRING_TYPE}")
+
+
+def is_gift() -> Column:
+    """Whether a subscription is a gift."""
+    return F.expr(f"subscription_type = {rules.US_GIFT_TYPE}")
+
+
 def is_billed() -> Column:
     """Whether a subscription is recurring and its billing runs."""
-    return F.expr(
-        f"subscription_type = {rules.US_RECURRING_TYPE} AND billing_status = {rules.US_LIVE_BILLING_STATUS}"
-    )
+    return is_recurring() & F.expr(f"billing_status = {rules.US_LIVE_BILLING_STATUS}")
 
 
 def is_running_gift() -> Column:
     """Whether a subscription is a gift in one of the live gift states."""
-    is_gift = F.col("subscription_type") == rules.US_GIFT_TYPE
-    return is_gift & F.col("gift_status").isin(*rules.US_LIVE_GIFT_STATUSES)
+    return is_gift() & code_in("gift_status", rules.US_LIVE_GIFT_STATUSES)
 
 
 def is_other_type() -> Column:
     """Whether a subscription is neither recurring nor a gift."""
-    return ~F.col("subscription_type").isin(*NEW_SUB_METRICS)
+    return ~code_in("subscription_type", NEW_SUB_METRICS)
 
 
 def is_switched_on() -> Column:
     """Whether ``status`` lets a subscription be live. Recurring and gift ones only must not be off."""
-    status = F.col("status")
-    not_off = ~status.eqNullSafe(rules.US_STATUS_OFF)
-    return F.when(is_other_type(), status == rules.US_STATUS_ON).otherwise(not_off)
+    not_off = F.expr(f"status IS DISTINCT FROM {rules.US_STATUS_OFF}")
+    return F.when(is_other_type(), F.expr(f"status = {rules.US_STATUS_ON}")).otherwise(not_off)
 
 
 def is_eligible() -> Column:
@@ -111,9 +117,8 @@ def live_roster(subscriptions: DataFrame, profiles: DataFrame, lookups: DataFram
 
 def new_sub_facts(subscriptions: DataFrame, profiles: DataFrame) -> DataFrame:
     """One fact per recurring or gift subscription that is still active."""
-    kind = F.col("subscription_type")
-    active = keyed(subscriptions).where((F.col("is_active") == 1) & kind.isin(*NEW_SUB_METRICS))
-    return as_facts(with_segment(active, profiles).withColumn("market", F.lit("us")), decode(kind, NEW_SUB_METRICS))
+    active = keyed(subscriptions).where(F.expr("is_active = 1") & code_in("subscription_type", NEW_SUB_METRICS))
+    return as_facts(with_segment(active, profiles), decode("subscription_type", NEW_SUB_METRICS))
 
 
 def is_sold_order() -> Column:
@@ -123,7 +128,7 @@ def is_sold_order() -> Column:
 
 def is_paid_good() -> Column:
     """Whether an order item is a physical product that was charged for."""
-    return (F.col("price") > 0) & text_in("product_type", *rules.SOLD_PRODUCT_TYPES)
+    return F.expr("price > 0") & text_in("product_type", *rules.SOLD_PRODUCT_TYPES)
 
 
 def store_items(items: DataFrame) -> DataFrame:
@@ -172,7 +177,7 @@ def cancel_facts(actions: DataFrame, subscriptions: DataFrame, profiles: DataFra
 
 def recurring_spans(subscriptions: DataFrame, actions: DataFrame) -> DataFrame:
     """Each dated recurring subscription with ``started_at`` and ``ended_at``, its first cancellation since."""
-    recurring = keyed(subscriptions).where(f"subscription_type = {rules.US_RECURRING_TYPE} AND created_at IS NOT NULL")
+    recurring = keyed(subscriptions).where(is_recurring() & F.isnotnull("created_at"))
     starts = recurring.selectExpr("subscription_id", "profile_id", "created_at AS started_at")
     ends = cancellations(actions).withColumnRenamed("created_at", "ended_at")
     return first_following(starts, ends, ["subscription_id"], since="started_at", at="ended_at")
@@ -180,7 +185,7 @@ def recurring_spans(subscriptions: DataFrame, actions: DataFrame) -> DataFrame:
 
 def list_joins(invitations: DataFrame, lookups: DataFrame) -> DataFrame:
     """Dated sign-ups to the tracked waitlists, with their ``segment`` and lower-cased ``email``."""
-    tracked = F.col("waitlist_id").isin(*rules.US_TRACKED_WAITLISTS)
+    tracked = code_in("waitlist_id", rules.US_TRACKED_WAITLISTS)
     lists = lookups.where(F.expr("kind = 'waitlist'") & tracked).select("waitlist_id", segment_of())
     # At most one row per tracked waitlist and segment, so it is safe to broadcast.
     segments = F.broadcast(lists.where("segment IS NOT NULL").distinct())

@@ -4,11 +4,11 @@ from collections.abc import Callable, Collection
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from boxtally import rules
 from boxtally.arguments import choose
+from boxtally.functions.codes import code_in
 from boxtally.functions.periods import ALL_DAYS, CURRENT, PERIODS, Days
 from boxtally.metrics import eu, fr, us
 from boxtally.metrics.series import LIVE, METRICS, NEW_SUBS, PERIOD_METRICS, SERIES_COLUMNS, SERIES_KEY, series
@@ -54,9 +54,9 @@ def period_facts(
             continue
         facts = source.facts(shop)
         if len(its_markets) < len(source.markets):
-            facts = facts.where(F.col("market").isin(its_markets))
+            facts = facts.where(code_in("market", its_markets))
         if len(its_metrics) < len(source.metrics):
-            facts = facts.where(F.col("metric").isin(its_metrics))
+            facts = facts.where(code_in("metric", its_metrics))
         parts.append(facts)
     return stack(parts)
 

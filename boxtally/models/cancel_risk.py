@@ -3,16 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally import rules
+from boxtally.folders import materialize, output_folder
 from boxtally.functions.clock import on_date, wall_clock
 from boxtally.functions.periods import month_start
 from boxtally.metrics import us
 from boxtally.models.classifier import train_and_score
 from boxtally.operators.joins import lookup_join
-from boxtally.sinks.folders import materialize, output_folder
 from boxtally.sources.shop import Shop
 
 FEATURES = ("vertical", "tenure", "shopping")
@@ -32,7 +31,7 @@ def examples_at(shop: Shop, cutoffs: Sequence[date]) -> DataFrame:
     profiles = shop.us_profiles.selectExpr("id AS profile_id", "customer_id", "subscription_vertical_id")
     subscriptions = (
         us.keyed(shop.us_subscriptions)
-        .where(f"subscription_type = {rules.US_RECURRING_TYPE}")
+        .where(us.is_recurring())
         .selectExpr("subscription_id", "profile_id", "date(created_at) AS started_on")
         .join(first_cancels, "subscription_id", "left")
         .join(profiles, "profile_id", "left")

@@ -7,11 +7,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
+from boxtally.folders import Folder, materialize
 from boxtally.operators.frames import constant_rows, stack
-from boxtally.sinks.folders import Folder, materialize
 from boxtally.sinks.tables import publish
 
 log = logging.getLogger(__name__)

@@ -2,16 +2,15 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from boxtally.folders import output_folder
 from boxtally.functions.clock import on_date
 from boxtally.functions.periods import Days, month_days
 from boxtally.metrics.series import SERIES_COLUMNS, SERIES_KEY, series
 from boxtally.metrics.values import daily_values
 from boxtally.operators.frames import constant_rows
 from boxtally.rules import DEFAULT_AS_OF
-from boxtally.sinks.folders import output_folder
 from boxtally.sinks.tables import publish
 from boxtally.sources.shop import Shop
 

@@ -4,15 +4,14 @@ from datetime import date, datetime
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from boxtally.folders import materialize, output_folder
 from boxtally.functions.clock import on_date
 from boxtally.functions.periods import Days
 from boxtally.operators.calendar import on_days
 from boxtally.reports.orders import dated_orders
 from boxtally.rules import DEFAULT_AS_OF
-from boxtally.sinks.folders import materialize, output_folder
 from boxtally.sinks.tables import publish
 from boxtally.sources.shop import Shop
 

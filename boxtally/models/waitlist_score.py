@@ -2,15 +2,14 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from boxtally.folders import materialize, output_folder
 from boxtally.functions.clock import wall_clock
 from boxtally.functions.periods import month_start
 from boxtally.models.classifier import train_and_score
 from boxtally.reports.waitlists import CONVERSION_DAYS, joiner_outcomes
 from boxtally.rules import DEFAULT_AS_OF
-from boxtally.sinks.folders import materialize, output_folder
 from boxtally.sources.shop import Shop
 
 # All that is known of a joiner at the first sign-up.

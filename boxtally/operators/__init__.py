@@ -1 +1 @@
-"""DataFrame operators that know nothing of the shop and hold up when one key has most of the rows."""
+"""DataFrame operators that hold up when one key has most of the rows."""

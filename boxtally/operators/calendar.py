@@ -3,22 +3,25 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from boxtally.functions.clock import business_day
-from boxtally.functions.periods import ALL_DAYS, CALENDAR_PERIODS, Days, period_days, period_names
+from boxtally.functions.periods import ALL_DAYS, CALENDAR_PERIODS, Days, buckets, period_days, period_names
 
 
 def on_days(rows: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
     """The rows created on ``days``, with their ``business_day``."""
-    day = business_day()
-    return rows.where(days.may_hold("created_at") & days.hold(day)).withColumn("business_day", day)
+    return rows.where(days.hold_stored("created_at")).withColumn("business_day", business_day())
 
 
 def in_periods(rows: DataFrame, as_of: datetime, periods: Iterable[str] = CALENDAR_PERIODS) -> DataFrame:
     """Each row once for every ``period`` it was created in: at most one day and one month."""
     spans = period_days(as_of, periods)
     hull = Days(min(days.first for days in spans.values()), max(days.last for days in spans.values()))
-    tagged = on_days(rows, hull).withColumn("period", F.explode(period_names(F.col("business_day"), spans)))
+    tagged = on_days(rows, hull).withColumn("period", F.explode(period_names("business_day", spans)))
     return tagged.where("period IS NOT NULL")
+
+
+def in_days_and_months(rows: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
+    """Each row created on ``days`` twice: with ``grain`` day and month, and that bucket's ``bucket_start``."""
+    return on_days(rows, days).select("*", buckets("business_day", "day", "month"))

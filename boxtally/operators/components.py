@@ -4,11 +4,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
+from boxtally.folders import materialize
 from boxtally.operators.joins import lookup_join
-from boxtally.sinks.folders import materialize
 
 # What is left of a graph is finished in one task only once it has at most this many edges (4 MB).
 FINISH_EDGES = 250_000

@@ -1,11 +1,12 @@
 """Building and stacking DataFrames."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from boxtally.columns import Columns, ddl
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -13,16 +14,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def constant_rows(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[tuple]) -> DataFrame:
-    """A few constant rows, held in the plan itself so that reading them needs no Python worker.
-
-    ``columns`` maps each column name to its SQL type.
-    """
+def constant_rows(spark: SparkSession, columns: Columns, rows: Iterable[tuple]) -> DataFrame:
+    """A few constant rows, held in the plan itself so that reading them needs no Python worker."""
     text = json.dumps([dict(zip(columns, row, strict=True)) for row in rows], default=str)
-    fields = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{fields}>>")))
+    parsed = F.from_json(F.lit(text), f"array<struct<{ddl(columns)}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return constant_rows(spark, columns, []).limit(0)

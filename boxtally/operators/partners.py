@@ -3,13 +3,12 @@
 *Holdings* are distinct rows of ``scope``, ``basket`` and ``item``; baskets and items match within a scope.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
+from boxtally.folders import materialize
 from boxtally.operators.frames import stack
 from boxtally.operators.joins import lookup_join
 from boxtally.operators.sequences import top_places
-from boxtally.sinks.folders import materialize
 
 BASKET = ["scope", "basket"]
 ITEM = ["scope", "item"]

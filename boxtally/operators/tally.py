@@ -7,8 +7,7 @@ With all weights 1 that is a distinct count; with signed weights it is a net cou
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def worth(balance: Column) -> Column:

@@ -2,18 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally import rules
+from boxtally.folders import materialize, output_folder
 from boxtally.functions.clock import closing_time, month_of
-from boxtally.functions.periods import Days, buckets, month_days
+from boxtally.functions.periods import Days, month_days
 from boxtally.metrics.series import NEW_SUBS, SERIES_COLUMNS, SERIES_KEY
 from boxtally.metrics.values import daily_values, period_facts
-from boxtally.operators.calendar import on_days
+from boxtally.operators.calendar import in_days_and_months, on_days
 from boxtally.operators.frames import stack
 from boxtally.operators.tally import tally
-from boxtally.sinks.folders import materialize, output_folder
 from boxtally.sinks.tables import VersionedTable
 from boxtally.sources.shop import Shop
 
@@ -22,12 +21,6 @@ DAILY_COLUMNS = {**SERIES_COLUMNS, "business_day": "date", "value": "bigint"}
 MONTHLY_COLUMNS = {**SERIES_COLUMNS, "month_start": "date", "value": "bigint", "sum_of_days": "bigint"}
 
 
-def _checked(days: Days) -> Days:
-    if days.first and days.last and days.first > days.last:
-        raise ValueError(f"the range starts on {days.first}, after its end on {days.last}")
-    return days
-
-
 def daily_kpi_backfill(
     spark: SparkSession,
     source_dir: str,
@@ -39,16 +32,15 @@ def daily_kpi_backfill(
 
     Only values above 0 are kept, so a row that has fallen to 0 goes. Days outside the range stay as they are.
     """
-    days = _checked(Days(first_day, last_day))
+    days = Days(first_day, last_day)
     history = VersionedTable(spark, f"{output_folder(spark, output_dir)}/daily_history", DAILY_COLUMNS)
-    return history.replace_where(days.hold(F.col("business_day")), daily_values(Shop(spark, source_dir), days))
+    return history.replace_where(days.hold("business_day"), daily_values(Shop(spark, source_dir), days))
 
 
 def monthly_values(facts: DataFrame, days: Days) -> DataFrame:
     """Each month's own ``value`` beside its ``sum_of_days``, which is higher for distinct and net counts."""
-    in_buckets = on_days(facts, days).select("*", buckets(F.col("business_day"), ["day", "month"]))
     return (
-        tally(in_buckets, [*SERIES_KEY, "grain", "bucket_start"])
+        tally(in_days_and_months(facts, days), [*SERIES_KEY, "grain", "bucket_start"])
         .where("value > 0")
         .groupBy(*SERIES_KEY, month_of("bucket_start").alias("month_start"))
         .agg(
@@ -66,10 +58,10 @@ def monthly_kpi_backfill(
     last_day: date | None = None,
 ) -> DataFrame:
     """Recompute the whole months that a range of days touches in ``monthly_history``, and return that table."""
-    days = _checked(Days(first_day and month_days(first_day).first, last_day and month_days(last_day).last))
+    days = Days(first_day and month_days(first_day).first, last_day and month_days(last_day).last)
     history = VersionedTable(spark, f"{output_folder(spark, output_dir)}/monthly_history", MONTHLY_COLUMNS)
     values = monthly_values(period_facts(Shop(spark, source_dir)), days)
-    return history.replace_where(days.hold(F.col("month_start")), values)
+    return history.replace_where(days.hold("month_start"), values)
 
 
 def closed_and_final_values(facts: DataFrame) -> DataFrame:

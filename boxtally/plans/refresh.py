@@ -8,15 +8,15 @@ from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boxtally.arguments import choose
+from boxtally.folders import output_folder
 from boxtally.functions.clock import wall_clock
 from boxtally.functions.codes import decode
 from boxtally.metrics.series import SERIES_COLUMNS
 from boxtally.metrics.values import kpi_values
 from boxtally.rules import DEFAULT_AS_OF, EU_MARKETS, MARKETS
-from boxtally.sinks.folders import output_folder
+from boxtally.session import side_by_side
 from boxtally.sinks.lease import LAPSE_SECONDS, lease
 from boxtally.sinks.tables import PartitionedTable
 from boxtally.sources.shop import Shop
@@ -30,6 +30,9 @@ TIER_PERIODS = {
 }
 TIERS = tuple(TIER_PERIODS)
 
+# Markets that share no source rows are computed side by side, so that none waits for another.
+MARKET_GROUPS = (("us",), EU_MARKETS, ("fr",))
+
 KPI_COLUMNS = {**SERIES_COLUMNS, "period": "string", "value": "bigint", "as_of": "timestamp_ntz"}
 
 
@@ -61,10 +64,17 @@ def refresh(
     markets = choose("market", markets, MARKETS)
     output_dir = output_folder(spark, output_dir)
     tier_of = {period: tier for tier in tiers for period in TIER_PERIODS[tier]}
+    stamps = {"as_of": wall_clock(as_of), "tier": decode("period", tier_of)}
+    shop = Shop(spark, source_dir)
+
+    def values_of(group: Collection[str]) -> DataFrame:
+        return kpi_values(shop, as_of, group, periods=tier_of).withColumns(stamps)
+
+    groups = [chosen for group in MARKET_GROUPS if (chosen := [market for market in group if market in markets])]
     with lease(spark, f"{output_dir}/_leases", [f"{market}-{tier}" for market in markets for tier in tiers], wait):
-        values = kpi_values(Shop(spark, source_dir), as_of, markets, periods=tier_of)
-        stamped = values.withColumns({"as_of": wall_clock(as_of), "tier": decode(F.col("period"), tier_of)})
-        _kpi_table(spark, output_dir).replace_partitions(stamped)
+        # Planning checks the sources, so a bad one stops the run before anything is written.
+        planned = side_by_side(spark, values_of, groups)
+        side_by_side(spark, _kpi_table(spark, output_dir).replace_partitions, planned)
     log.info("refreshed %s for %s as of %s", ", ".join(tiers), ", ".join(markets), as_of)
     return read_kpis(spark, output_dir)
 

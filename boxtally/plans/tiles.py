@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from boxtally import rules
-from boxtally.functions.codes import decode
+from boxtally.folders import materialize
+from boxtally.functions.codes import code_in, decode
 from boxtally.metrics.series import LIVE, NEW_SUBS
 from boxtally.reports.boards import with_targets
-from boxtally.sinks.folders import materialize
 from boxtally.sinks.lease import LAPSE_SECONDS, lease
 from boxtally.sinks.tables import PartitionedTable
 
@@ -38,9 +37,9 @@ EVENT_COLUMNS = {"tile_id": "string", **PAYLOAD_COLUMNS, "as_of": "timestamp_ntz
 
 
 def _tile_id() -> Column:
-    metric, period = F.col("metric"), F.col("period")
-    suffix = F.when(metric.isin(*NEW_SUBS), decode(period, NEW_SUBS_SUFFIXES)).otherwise(decode(period, SUFFIXES))
-    return F.concat_ws("_", decode(metric, STEMS), decode(F.concat_ws(" ", "market", "segment"), PLACES), suffix)
+    is_new_subs = code_in("metric", NEW_SUBS)
+    suffix = F.when(is_new_subs, decode("period", NEW_SUBS_SUFFIXES)).otherwise(decode("period", SUFFIXES))
+    return F.concat_ws("_", decode("metric", STEMS), decode("concat(market, ' ', segment)", PLACES), suffix)
 
 
 def tile_events(kpis: DataFrame, targets: Mapping[tuple, int] = rules.TARGETS) -> DataFrame:

@@ -1,14 +1,13 @@
 """One subscription table for analysts, across the three market layouts."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally import rules
+from boxtally.folders import output_folder
 from boxtally.functions.clock import business_day
 from boxtally.metrics import eu, fr, us
 from boxtally.metrics.values import live_subscriptions
 from boxtally.operators.frames import stack
-from boxtally.sinks.folders import output_folder
 from boxtally.sinks.tables import publish
 from boxtally.sources.shop import Shop
 
@@ -18,12 +17,12 @@ FLAGS = ["is_recurring", "is_gift", "is_live"]
 def _us_subscriptions(shop: Shop) -> DataFrame:
     segments = shop.us_profiles.select(F.col("id").alias("profile_id"), us.segment_of())
     placed = us.keyed(shop.us_subscriptions).join(segments, "profile_id", "left")
-    return placed.selectExpr(
-        "'us' AS market",
+    return placed.select(
+        "market",
         "subscription_id",
         "segment",
-        f"subscription_type = {rules.US_RECURRING_TYPE} AS is_recurring",
-        f"subscription_type = {rules.US_GIFT_TYPE} AS is_gift",
+        us.is_recurring().alias("is_recurring"),
+        us.is_gift().alias("is_gift"),
         "created_at",
     )
 

@@ -7,8 +7,7 @@ just the values they need from the extracts.
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from boxtally.functions.periods import CALENDAR_PERIODS, CURRENT
 from boxtally.functions.ratios import attainment, change_columns

@@ -14,10 +14,10 @@ replayed on what does carry a date:
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from boxtally import rules
+from boxtally.folders import materialize
 from boxtally.functions.clock import month_of, on_date, us_day
 from boxtally.functions.periods import ONE_DAY, month_start
 from boxtally.metrics import eu, fr, us
@@ -26,7 +26,6 @@ from boxtally.metrics.values import live_subscriptions
 from boxtally.operators.frames import constant_rows, stack
 from boxtally.operators.joins import first_following
 from boxtally.operators.sequences import distinct_steps, fill_gaps
-from boxtally.sinks.folders import materialize
 from boxtally.sources.shop import Shop
 
 SEGMENT = ["market", "segment"]

@@ -1,7 +1,6 @@
 """US shop orders in detail: by stores, by clock and by who bought."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally import rules
 from boxtally.functions.clock import us_day, us_month
@@ -32,7 +31,7 @@ def basket_signature(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("order_id")
         .agg(F.array_join(stores, ",").alias("signature"), F.count("*").alias("item_rows"))
         .join(us.sold_orders(shop.orders), "order_id")
-        .select("order_id", "signature", decode(F.col("signature"), SIGNATURE_SEGMENTS).alias("segment"), "item_rows")
+        .select("order_id", "signature", decode("signature", SIGNATURE_SEGMENTS).alias("segment"), "item_rows")
     )
 
 

@@ -1,11 +1,10 @@
 """Telling people from profiles."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from boxtally.folders import materialize
 from boxtally.operators.components import component_labels
 from boxtally.operators.joins import lookup_join
-from boxtally.sinks.folders import materialize
 from boxtally.sources.shop import Shop
 
 

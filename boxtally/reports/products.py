@@ -3,16 +3,16 @@
 import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally import rules
+from boxtally.folders import materialize
+from boxtally.functions.codes import code_in
 from boxtally.metrics import us
 from boxtally.operators.calendar import in_periods
 from boxtally.operators.joins import lookup_join
 from boxtally.operators.partners import ITEM, top_partners
 from boxtally.operators.sequences import top_places
-from boxtally.sinks.folders import materialize
 from boxtally.sources.shop import Shop
 
 ITEMISED_MARKETS = ("us", *rules.EU_MARKETS)
@@ -23,7 +23,7 @@ SKETCH_COUNTERS = 10_000
 
 def products_sold(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row per sold order and paid product in it, with the order's ``created_at``."""
-    sold = orders.where(F.col("market").isin(*ITEMISED_MARKETS) & us.is_sold_order())
+    sold = orders.where(code_in("market", ITEMISED_MARKETS) & us.is_sold_order())
     goods = items.where(us.is_paid_good() & F.isnotnull("sku")).selectExpr("market", "order_id", "lower(sku) AS sku")
     dates = sold.selectExpr("market", "entity_id AS order_id", "created_at")
     return lookup_join(goods, dates, ["market", "order_id"]).distinct()

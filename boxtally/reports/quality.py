@@ -1,11 +1,10 @@
 """Checks on the sources for what the metrics would silently miss."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from boxtally.folders import materialize, output_folder
 from boxtally.functions.ratios import share_of
 from boxtally.operators.frames import constant_rows, stack
-from boxtally.sinks.folders import materialize, output_folder
 from boxtally.sinks.tables import publish
 from boxtally.sources.shop import Shop
 

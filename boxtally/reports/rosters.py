@@ -1,7 +1,6 @@
 """Who is behind the live-subscriber tiles, and by which rule."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally import rules
 from boxtally.metrics import eu, fr, us

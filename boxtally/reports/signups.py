@@ -1,7 +1,6 @@
 """New subscriptions in detail: French offers, gift cards, and gifts that turn into subscribers."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally import rules
 from boxtally.functions.clock import month_of, us_month, whole_days
@@ -47,10 +46,9 @@ def gift_conversion_us(spark: SparkSession, source_dir: str) -> DataFrame:
         F.expr("min(struct(created_at, subscription_id, subscription_type)) AS opener")
     )
     gifted = us.with_segment(openers.where(f"opener.subscription_type = {rules.US_GIFT_TYPE}"), shop.us_profiles)
-    recurring = dated.where(f"subscription_type = {rules.US_RECURRING_TYPE}")
     outcomes = first_following(
         gifted.selectExpr("profile_id", "segment", "opener.created_at AS gifted_at"),
-        recurring.withColumnRenamed("created_at", "converted_at"),
+        dated.where(us.is_recurring()).withColumnRenamed("created_at", "converted_at"),
         ["profile_id"],
         since="gifted_at",
         at="converted_at",

@@ -1,7 +1,6 @@
 """European suspensions and reactivations, per billing profile or order."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally.metrics import eu, fr
 from boxtally.operators.frames import stack

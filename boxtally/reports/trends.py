@@ -2,8 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from boxtally.functions.clock import business_time, epoch_seconds, month_of, on_date
 from boxtally.functions.periods import Days

@@ -1,14 +1,14 @@
 """The US waitlists: how many people join, and how many of them subscribe."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from boxtally.folders import output_folder
 from boxtally.functions.clock import us_day, us_month
+from boxtally.functions.codes import code_in
 from boxtally.functions.periods import buckets
 from boxtally.metrics import us
 from boxtally.operators.joins import first_following
 from boxtally.operators.sequences import distinct_steps, fill_gaps
-from boxtally.sinks.folders import output_folder
 from boxtally.sinks.tables import publish
 from boxtally.sources.shop import Shop
 
@@ -55,7 +55,7 @@ def daily_sketches(joins: DataFrame) -> DataFrame:
 
 def estimate_joiners(sketches: DataFrame) -> DataFrame:
     """Distinct joiners per day, month and year, from ``daily_sketches`` alone."""
-    in_buckets = sketches.select("*", buckets(F.col("business_day"), ["day", "month", "year"]))
+    in_buckets = sketches.select("*", buckets("business_day", "day", "month", "year"))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return in_buckets.groupBy("segment", "grain", "bucket_start").agg(estimate.alias("estimate"))
 
@@ -71,7 +71,7 @@ def joiner_outcomes(shop: Shop) -> DataFrame:
     person = ["segment", "email"]
     joins = us.list_joins(shop.us_invitations, shop.lookups).where("email != ''")
     joiners = joins.groupBy(*person).agg(F.min("created_at").alias("joined_at"))
-    sold = us.keyed(shop.us_subscriptions).where(F.col("subscription_type").isin(*us.NEW_SUB_METRICS))
+    sold = us.keyed(shop.us_subscriptions).where(code_in("subscription_type", us.NEW_SUB_METRICS))
     starts = us.with_segment(sold, shop.us_profiles, "email").selectExpr(
         "segment", "lower(email) AS email", "created_at AS subscribed_at"
     )

@@ -1 +1 @@
-"""Writing results: shared folders, tables that survive a stop, and leases against overlapping runs."""
+"""Writing results: tables that survive a stop, and leases against overlapping runs."""

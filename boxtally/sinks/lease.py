@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from boxtally.sinks.folders import Folder
+from boxtally.folders import Folder
 
 LAPSE_SECONDS = 60.0
 

@@ -4,12 +4,12 @@ import re
 from collections import deque
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
+from boxtally.columns import Columns, conform, ddl
+from boxtally.folders import Folder
 from boxtally.operators.frames import no_rows
-from boxtally.sinks.folders import Folder
 from boxtally.sinks.lease import lease
-from boxtally.sources.schemas import Columns, ddl
 
 
 class _Table:
@@ -19,8 +19,8 @@ class _Table:
         self.columns = columns
         self._folder = Folder(spark, path)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()])
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return conform(rows, self.columns).write
 
     def _read(self, *paths: str) -> DataFrame:
         if not paths:
@@ -41,7 +41,7 @@ class PartitionedTable(_Table):
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Spark stages the new files and swaps each partition in only after all are written."""
-        writer = self._conform(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
 
 
@@ -59,7 +59,7 @@ class _NumberedWrites(_Table):
 
     def _write(self, rows: DataFrame, number: int) -> str:
         name = self._folder.new_name(f"{number:08d}")
-        writer = self._conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{name}")
         return name
 

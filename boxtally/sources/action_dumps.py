@@ -1,12 +1,11 @@
 """Loading JSON-lines dumps of the action logs into a typed table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from boxtally.functions.codes import decode
+from boxtally.columns import ddl
 from boxtally.operators.frames import stack
 from boxtally.sinks.tables import BatchLog
-from boxtally.sources.schemas import TABLES, ddl
+from boxtally.sources.schemas import TABLES
 
 COLUMNS = TABLES["subscription_actions"]
 
@@ -17,7 +16,7 @@ SUBJECT_COLUMNS = {"us": "subscription_id", "es": "profile_id", "uk": "profile_i
 def rejection_reason() -> Column:
     """The first reason for which a row cannot be used, or null if there is none."""
     market = F.col("market")
-    subject = decode(market, {name: F.col(column) for name, column in SUBJECT_COLUMNS.items()})
+    subject = F.coalesce(*[F.when(market == name, F.col(column)) for name, column in SUBJECT_COLUMNS.items()])
     return (
         F.when(F.isnotnull("unparsed_line"), "unparseable")
         .when(market.isNull() | ~market.isin(*SUBJECT_COLUMNS), "unknown_market")

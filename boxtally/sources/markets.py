@@ -2,8 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally import rules
 from boxtally.arguments import choose

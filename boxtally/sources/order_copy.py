@@ -2,8 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally.sinks.lease import LAPSE_SECONDS, lease
 from boxtally.sinks.tables import BatchLog, VersionedTable
@@ -22,6 +21,19 @@ def newest_versions(orders: DataFrame) -> DataFrame:
     return newest.select(*KEY, "newest.*")
 
 
+def effective_changes(changed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The newest changed row of each order, if it is later than every stored version of that order.
+
+    The stored versions are first narrowed to the changed orders. Spark can do that by broadcasting a batch
+    that it finds small enough, and then the copy is scanned but never shuffled.
+    """
+    rivals = stored.join(changed, KEY, "left_semi").selectExpr(
+        "market AS stored_market", "entity_id AS stored_id", "updated_at AS stored_at"
+    )
+    outdated = "market = stored_market AND entity_id = stored_id AND (updated_at IS NULL OR updated_at <= stored_at)"
+    return newest_versions(changed).join(rivals, F.expr(outdated), "left_anti")
+
+
 class OrderCopy:
     """A full copy of the orders plus, per later batch, the rows by which that batch changed it.
 
@@ -60,14 +72,8 @@ class OrderCopy:
             if not done or batch < done[-1]:
                 raise ValueError(f"batch {batch} cannot follow the batches that are done: {done}")
 
-            # Stored versions of an order only ever get later, so a change has to beat all of them.
-            stored = self._full.read().unionByName(self._recent_changes()).alias("stored")
-            outdated = F.expr(
-                "changed.market = stored.market AND changed.entity_id = stored.entity_id"
-                " AND (changed.updated_at IS NULL OR changed.updated_at <= stored.updated_at)"
-            )
-            winners = newest_versions(changed_orders).alias("changed").join(stored, outdated, "left_anti")
-            self._changes.append(winners.withColumn("last_batch", F.lit(batch)), batch)
+            stored = self._full.read().unionByName(self._recent_changes())
+            self._changes.append(effective_changes(changed_orders, stored).withColumn("last_batch", F.lit(batch)), batch)
 
             folded = self._full.last_number()
             if sum(number > folded for number in [*done, batch]) >= self._fold_after:

@@ -1,13 +1,24 @@
 """The shop's tables, read from a folder of Parquet extracts."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from boxtally.columns import Columns, check_columns, ddl
+from boxtally.folders import Folder
+from boxtally.sources.schemas import TABLES
+
 
-from boxtally.sources.schemas import TABLES, Columns, check_columns, ddl
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str, changed_at: float | None) -> StructType:
+    """Finding a schema takes a Spark job, so it is done again only when the extract has changed."""
+    return spark.read.parquet(path).schema
 
 
 def read_extract(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read Parquet under a declared schema, after checking it: Spark would read a missing column as null."""
-    check_columns(path, spark.read.parquet(path).schema, columns)
+    check_columns(path, _stored_schema(spark, path, Folder(spark, path).changed_at()), columns)
     return spark.read.schema(ddl(columns)).parquet(path)
 
 
@@ -42,6 +53,6 @@ class Shop:
 
     def table(self, name: str) -> DataFrame:
         """A table by the name of its extract."""
-        if name not in self._opened:
-            self._opened[name] = read_extract(self.spark, f"{self.folder}/{name}.parquet", TABLES[name])
-        return self._opened[name]
+        if name in self._opened:
+            return self._opened[name]
+        return self._opened.setdefault(name, read_extract(self.spark, f"{self.folder}/{name}.parquet", TABLES[name]))

@@ -1,7 +1,6 @@
 """Building the US subscription extract from the three tables that the shop keeps it in."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from boxtally import rules
 

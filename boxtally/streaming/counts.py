@@ -7,13 +7,11 @@ keeps running; without, it stops once it has caught up.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from boxtally import rules
-from boxtally.functions.periods import buckets
 from boxtally.metrics import eu, fr, us
-from boxtally.operators.calendar import on_days
+from boxtally.operators.calendar import in_days_and_months
 from boxtally.operators.frames import constant_rows, stack
 from boxtally.operators.tally import worth
 from boxtally.sinks.tables import VersionedTable
@@ -24,10 +22,6 @@ from boxtally.streaming.state import add_to_totals, before_and_after, first_sigh
 BUCKET = ("grain", "bucket_start")
 
 
-def _in_buckets(facts: DataFrame) -> DataFrame:
-    return on_days(facts).select("*", buckets(F.col("business_day"), ["day", "month"]))
-
-
 def _keep_current(
     stream: DataFrame,
     job_dir: str,
@@ -53,7 +47,7 @@ def count_new_subs_eu(subscriptions: DataFrame, shop: Shop, job_dir: str, every:
     """``new_self`` and ``new_gift`` per market, from a stream of ``eu_subscriptions``."""
     cards = eu.order_cards(shop.eu_giftcards).persist()
     keys, counts = ["market", *BUCKET], ["new_self", "new_gift"]
-    arrivals = _in_buckets(eu.new_subs(subscriptions, cards)).select(*keys, *counts)
+    arrivals = in_days_and_months(eu.new_subs(subscriptions, cards)).select(*keys, *counts)
     return _keep_current(arrivals, job_dir, every, keys, counts, held=[cards])
 
 
@@ -66,7 +60,7 @@ def count_orders(orders: DataFrame, shop: Shop, job_dir: str, every: str | None
         [us.order_facts(orders, baskets), eu.order_facts(orders, eu_products), fr.order_facts(orders, fr_products)]
     )
     keys = ["market", "segment", *BUCKET]
-    arrivals = _in_buckets(facts).selectExpr(*keys, "weight AS order_count")
+    arrivals = in_days_and_months(facts).selectExpr(*keys, "weight AS order_count")
     return _keep_current(arrivals, job_dir, every, keys, ["order_count"], held=[baskets, eu_products, fr_products])
 
 
@@ -74,7 +68,7 @@ def _count_distinct(
     facts: DataFrame, count: str, job_dir: str, every: str | None, held: Sequence[DataFrame] = ()
 ) -> StreamJob:
     keys = ["segment", *BUCKET]
-    newcomers = first_sightings(_in_buckets(facts), [*keys, "subject"]).selectExpr(*keys, f"1L AS {count}")
+    newcomers = first_sightings(in_days_and_months(facts), [*keys, "subject"]).selectExpr(*keys, f"1L AS {count}")
     return _keep_current(newcomers, job_dir, every, keys, [count], held=held)
 
 
@@ -97,7 +91,7 @@ def count_net_cancels(actions: DataFrame, shop: Shop, job_dir: str, every: str |
     A reactivation in a later batch takes its profile or order out of the count again.
     """
     lines = hold(shop.fr_lines.select("id", "order_id"), "id")
-    facts = _in_buckets(stack([eu.cancel_facts(actions), fr.cancel_facts(actions, lines)]))
+    facts = in_days_and_months(stack([eu.cancel_facts(actions), fr.cancel_facts(actions, lines)]))
     keys = ["market", *BUCKET]
 
     def changes(batch: DataFrame) -> DataFrame:

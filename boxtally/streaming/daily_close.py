@@ -1,7 +1,6 @@
 """Freezing each day's waitlist joins at the daily close."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from boxtally.functions.clock import closing_time, epoch_seconds, us_day
 from boxtally.metrics import us

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from boxtally.sources.schemas import TABLES, ddl
+from boxtally.columns import ddl
+from boxtally.sources.schemas import TABLES
 
 
 def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000) -> DataFrame:

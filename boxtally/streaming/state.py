@@ -6,8 +6,7 @@ recount its day or month. All state is kept by aggregates, which shrink a hot ke
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from boxtally.operators.frames import stack
 from boxtally.sinks.tables import VersionedTable

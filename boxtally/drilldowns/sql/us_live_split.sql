@@ -1,4 +1,5 @@
-SELECT segment, count(*) FILTER (subscription_type = 4) AS live_gift, count(*) FILTER (subscription_type != 4) AS live_self
+SELECT segment, count(*) FILTER (subscription_type = 4) AS live_gift,
+       count(*) FILTER (subscription_type != 4) AS live_self
 FROM $us_live_subscriptions
 WHERE segment IS NOT NULL
 GROUP BY ALL

@@ -6,13 +6,16 @@ from pyspark.sql import Column, functions as F
 
 Code = int | str
 
+# Besides quotes and backslashes, Spark would act on a dollar sign: it substitutes ${...} in SQL text.
+_ESCAPES = {ord(special): f"\\u{ord(special):04x}" for special in "'\\$"}
+
 
 def literal(code: Code | None) -> str:
     """A code as SQL text."""
     if code is None:
         return "NULL"
     if isinstance(code, str):
-        return "'" + code.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{code.translate(_ESCAPES)}'"
     return str(code)
 
 

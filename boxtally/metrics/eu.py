@@ -145,8 +145,8 @@ def new_sub_facts(subscriptions: DataFrame, cards: DataFrame) -> DataFrame:
 
 def product_items(items: DataFrame) -> DataFrame:
     """The order items that are neither a gift card nor the market's own subscription."""
-    own_prefix = decode("market", rules.EU_SUBSCRIPTION_SKU_PREFIXES)
-    return in_markets(items).where(~(text_starts("sku", own_prefix) | text_starts("sku", rules.EU_GIFT_CARD_SKU_PREFIX)))
+    is_subscription = text_starts("sku", decode("market", rules.EU_SUBSCRIPTION_SKU_PREFIXES))
+    return in_markets(items).where(~is_subscription & ~text_starts("sku", rules.EU_GIFT_CARD_SKU_PREFIX))
 
 
 def product_orders(items: DataFrame) -> DataFrame:

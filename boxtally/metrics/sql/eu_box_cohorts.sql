@@ -1,7 +1,8 @@
 -- Spanish and UK subscriptions that pass a box test, and whether a suspension overrides it.
 WITH boxes AS (
     SELECT s.market, s.subscription_id, s.duration, s.recurring_profile_id, lower(b.box_sku) AS sku,
-           lower(b.payment_status) AS payment, coalesce(lower(b.shipping_status) IN ('shipping', 'shipped'), false) AS sent
+           lower(b.payment_status) AS payment,
+           coalesce(lower(b.shipping_status) IN ('shipping', 'shipped'), false) AS sent
     FROM eu_subscriptions s
     JOIN eu_boxes b USING (market, subscription_id)
     WHERE s.market IN ('es', 'uk')

@@ -1,7 +1,8 @@
 -- Every series counted afresh for each row of periods(period, starts, ends, loaded_before), which the
 -- surrounding statement supplies in business time.
 WITH counted AS (
-    SELECT 'us' AS market, segment, IF(subscription_type = 4, 'new_gift', 'new_self') AS metric, period, count(*) AS value
+    SELECT 'us' AS market, segment, IF(subscription_type = 4, 'new_gift', 'new_self') AS metric, period,
+           count(*) AS value
     FROM $us_owned_subscriptions
     JOIN periods ON created_at - INTERVAL 5 HOUR >= starts AND created_at - INTERVAL 5 HOUR < ends
     WHERE is_active = 1 AND subscription_type IN (3, 4)
@@ -28,7 +29,8 @@ WITH counted AS (
     JOIN periods ON created_at - INTERVAL 5 HOUR >= starts AND created_at - INTERVAL 5 HOUR < ends
     GROUP BY ALL
     UNION ALL
-    SELECT 'us', segment, 'list_joins', period, count(DISTINCT email) FILTER (loaded_at - INTERVAL 5 HOUR < loaded_before)
+    SELECT 'us', segment, 'list_joins', period,
+           count(DISTINCT email) FILTER (loaded_at - INTERVAL 5 HOUR < loaded_before)
     FROM $us_list_joins
     JOIN periods ON created_at - INTERVAL 5 HOUR >= starts AND created_at - INTERVAL 5 HOUR < ends
     GROUP BY ALL

@@ -6,7 +6,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, functions as F
 
-from boxtally import rules
 from boxtally.arguments import choose
 from boxtally.functions.codes import code_in
 from boxtally.functions.periods import ALL_DAYS, CURRENT, PERIODS, Days
@@ -15,6 +14,7 @@ from boxtally.metrics.series import LIVE, METRICS, NEW_SUBS, PERIOD_METRICS, SER
 from boxtally.operators.calendar import in_periods, on_days
 from boxtally.operators.frames import constant_rows, stack
 from boxtally.operators.tally import tally
+from boxtally.rules import EU_MARKETS, EUROPEAN_SEGMENT, MARKETS
 from boxtally.sources.shop import Shop
 
 KPI_KEY = (*SERIES_KEY, "period")
@@ -33,9 +33,9 @@ FACT_SOURCES = (
     FactSource(["us"], ["orders"], lambda s: us.order_facts(s.orders, us.baskets(s.order_items))),
     FactSource(["us"], ["cancels"], lambda s: us.cancel_facts(s.actions, s.us_subscriptions, s.us_profiles)),
     FactSource(["us"], ["list_joins"], lambda s: us.list_join_facts(s.us_invitations, s.lookups)),
-    FactSource(rules.EU_MARKETS, NEW_SUBS, lambda s: eu.new_sub_facts(s.eu_subscriptions, eu.order_cards(s.eu_giftcards))),
-    FactSource(rules.EU_MARKETS, ["orders"], lambda s: eu.order_facts(s.orders, eu.product_orders(s.order_items))),
-    FactSource(rules.EU_MARKETS, ["cancels"], lambda s: eu.cancel_facts(s.actions)),
+    FactSource(EU_MARKETS, NEW_SUBS, lambda s: eu.new_sub_facts(s.eu_subscriptions, eu.order_cards(s.eu_giftcards))),
+    FactSource(EU_MARKETS, ["orders"], lambda s: eu.order_facts(s.orders, eu.product_orders(s.order_items))),
+    FactSource(EU_MARKETS, ["cancels"], lambda s: eu.cancel_facts(s.actions)),
     FactSource(["fr"], NEW_SUBS, lambda s: fr.new_sub_facts(s.fr_lines, s.orders)),
     FactSource(["fr"], ["orders"], lambda s: fr.order_facts(s.orders, fr.product_orders(s.fr_lines))),
     FactSource(["fr"], ["cancels"], lambda s: fr.cancel_facts(s.actions, s.fr_lines)),
@@ -43,7 +43,7 @@ FACT_SOURCES = (
 
 
 def period_facts(
-    shop: Shop, markets: Collection[str] = rules.MARKETS, metrics: Collection[str] = PERIOD_METRICS
+    shop: Shop, markets: Collection[str] = MARKETS, metrics: Collection[str] = PERIOD_METRICS
 ) -> DataFrame:
     """The facts of these markets and metrics, of all dates. Only the tables behind them are read."""
     parts = []
@@ -61,7 +61,7 @@ def period_facts(
     return stack(parts)
 
 
-def eu_roster(shop: Shop, markets: Collection[str] = rules.EU_MARKETS) -> DataFrame:
+def eu_roster(shop: Shop, markets: Collection[str] = EU_MARKETS) -> DataFrame:
     """The live Spanish and UK subscriptions."""
     subscriptions = eu.in_markets(shop.eu_subscriptions, markets)
     return eu.live_roster(subscriptions, shop.eu_boxes, shop.actions, eu.box_skus(shop.lookups, markets))
@@ -72,14 +72,14 @@ def fr_roster(shop: Shop) -> DataFrame:
     return fr.live_roster(shop.fr_lines, shop.fr_line_boxes, shop.orders, fr.current_box_id(shop.lookups))
 
 
-def live_subscriptions(shop: Shop, markets: Collection[str] = rules.MARKETS) -> DataFrame:
+def live_subscriptions(shop: Shop, markets: Collection[str] = MARKETS) -> DataFrame:
     """``market``, ``segment`` and ``subscription_id`` of everything that counts as a live subscriber."""
-    european = F.lit(rules.EUROPEAN_SEGMENT).alias("segment")
+    european = F.lit(EUROPEAN_SEGMENT).alias("segment")
     rosters = []
     if "us" in markets:
         roster = us.live_roster(shop.us_subscriptions, shop.us_profiles, shop.lookups)
         rosters.append(roster.select("market", "segment", "subscription_id"))
-    if any(market in markets for market in rules.EU_MARKETS):
+    if any(market in markets for market in EU_MARKETS):
         rosters.append(eu_roster(shop, markets).select("market", european, "subscription_id"))
     if "fr" in markets:
         rosters.append(fr_roster(shop).select("market", european, F.col("line_id").alias("subscription_id")))
@@ -89,7 +89,7 @@ def live_subscriptions(shop: Shop, markets: Collection[str] = rules.MARKETS) ->
 def kpi_values(
     shop: Shop,
     as_of: datetime,
-    markets: str | Collection[str] = rules.MARKETS,
+    markets: str | Collection[str] = MARKETS,
     metrics: str | Collection[str] = METRICS,
     periods: str | Collection[str] = PERIODS,
 ) -> DataFrame:
@@ -97,7 +97,7 @@ def kpi_values(
 
     ``as_of`` only places the periods. It hides no later rows, and statuses are read as they are now.
     """
-    markets = choose("market", markets, rules.MARKETS)
+    markets = choose("market", markets, MARKETS)
     metrics = choose("metric", metrics, METRICS)
     periods = choose("period", periods, PERIODS)
     zeros = [

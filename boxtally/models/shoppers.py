@@ -51,7 +51,10 @@ def cluster(habits: DataFrame, clusters: int, seed: int = 1) -> DataFrame:
         F.array(*map(F.avg, axes)).alias("point"), F.count("*").alias("customers")
     )
     features = {"features": array_to_vector(F.col("point"))}
-    learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3, weightCol="customers", predictionCol="cluster_id")
+    # The block solver fails when there are fewer distinct points than clusters.
+    learner = KMeans(
+        k=clusters, seed=seed, solver="row", maxIter=100, tol=2e-3, weightCol="customers", predictionCol="cluster_id"
+    )
     model = learner.fit(materialize(cells).withColumns(features))
     return model.transform(points.withColumns(features)).drop("features")
 

@@ -82,8 +82,8 @@ def late_row_restatement(spark: SparkSession, source_dir: str, output_dir: str |
     values as they stood at each close, and the same with the corrected days upserted.
     """
     shop = Shop(spark, source_dir)
-    facts = stack([period_facts(shop, metrics=["cancels", "list_joins"]), period_facts(shop, rules.EU_MARKETS, NEW_SUBS)])
-    values = materialize(closed_and_final_values(facts))
+    logged = [period_facts(shop, metrics=["cancels", "list_joins"]), period_facts(shop, rules.EU_MARKETS, NEW_SUBS)]
+    values = materialize(closed_and_final_values(stack(logged)))
     corrections = values.where("closed_value != final_value")
 
     closed_days = VersionedTable(spark, f"{output_folder(spark, output_dir)}/closed_days", DAILY_COLUMNS)

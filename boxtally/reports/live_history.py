@@ -81,7 +81,7 @@ def _european_spans(shop: Shop, live: DataFrame, today: date) -> DataFrame:
 
     boxes = stack(
         [
-            box_rows(shop.eu_boxes, month_of("box_month"), eu.is_debited(), eu.is_paid() & eu.is_sent()),
+            box_rows(eu.in_markets(shop.eu_boxes), month_of("box_month"), eu.is_debited(), eu.is_paid() & eu.is_sent()),
             box_rows(_french_boxes(shop, today), F.col("month"), fr.is_taken(), fr.is_sent()),
         ]
     )
@@ -92,7 +92,8 @@ def _european_spans(shop: Shop, live: DataFrame, today: date) -> DataFrame:
         .join(terms.where("term < 0"), SUBSCRIPTION)
         .selectExpr("market", "holder", f"{covered_from} AS since", "add_months(month, 1) AS until")
     )
-    delivered = boxes.where("delivers").groupBy(*SUBSCRIPTION).agg(F.count("*").alias("sent"), F.max("month").alias("last"))
+    deliveries = boxes.where("delivers").groupBy(*SUBSCRIPTION)
+    delivered = deliveries.agg(F.count("*").alias("sent"), F.max("month").alias("last"))
     fixed = (
         terms.where("term > 1")
         .join(delivered, SUBSCRIPTION, "left")
@@ -123,13 +124,14 @@ def _count_past_days(spans: DataFrame, scores: DataFrame, last_day: date) -> Dat
         *holder, "stack(2, since, 1, until, -1) AS (business_day, opened)"
     )
     holder_days = Window.partitionBy(*holder).orderBy("business_day")
+    counted = F.expr("CASE WHEN balance < 0 THEN 0 WHEN market = 'us' THEN least(open, 1) ELSE open END")
     changes = (
         stack([edges, scores])
         .where(F.col("business_day") <= on_date(last_day))
         .groupBy(*holder, "business_day")
         .agg(F.expr("coalesce(sum(opened), 0) AS opened"), F.sum("score").alias("score"))
         .withColumns({"open": F.sum("opened").over(holder_days), "balance": F.sum("score").over(holder_days)})
-        .withColumn("counted", F.expr("CASE WHEN balance < 0 THEN 0 WHEN market = 'us' THEN least(open, 1) ELSE open END"))
+        .withColumn("counted", counted)
         .withColumn("change", F.col("counted") - F.lag("counted", default=0).over(holder_days))
         .groupBy(*SEGMENT, "business_day")
         .agg(F.sum("change").alias("change"))

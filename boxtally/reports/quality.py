@@ -69,7 +69,8 @@ def source_integrity_report(spark: SparkSession, source_dir: str, output_dir: st
         .groupBy("link", "market", "is_null", "missing_id")
         .agg(F.sum("row_count").alias("row_count"))
     )
-    publish(findings.where("missing_id IS NOT NULL").drop("is_null"), f"{output_folder(spark, output_dir)}/dangling_ids")
+    dangling = findings.where("missing_id IS NOT NULL").drop("is_null")
+    publish(dangling, f"{output_folder(spark, output_dir)}/dangling_ids")
 
     every_link = constant_rows(spark, {"link": "string", "row_count": "bigint"}, [(link, 0) for link in LINKS])
     return (

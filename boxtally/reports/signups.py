@@ -1,5 +1,7 @@
 """New subscriptions in detail: French offers, gift cards, and gifts that turn into subscribers."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally import rules
@@ -16,7 +18,7 @@ def term_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     """New French subscriptions per month, with a column per offer and the gift and self totals."""
     shop = Shop(spark, source_dir)
     dated = fr.new_subs(shop.fr_lines, shop.orders).where("created_at IS NOT NULL")
-    cells = [F.expr(f"count_if(offer = '{offer}') AS {offer}") for offers in OFFER_FAMILIES.values() for offer in offers]
+    cells = [F.expr(f"count_if(offer = '{offer}') AS {offer}") for offer in chain(*OFFER_FAMILIES.values())]
     totals = {family: F.expr(" + ".join(offers)) for family, offers in OFFER_FAMILIES.items()}
     return dated.groupBy(month_label("created_at").alias("month_label")).agg(*cells).withColumns(totals)
 

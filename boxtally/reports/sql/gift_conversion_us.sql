@@ -2,7 +2,8 @@ WITH dated AS (
     FROM $us_owned_subscriptions WHERE segment IS NOT NULL AND created_at IS NOT NULL
 ), outcomes AS (
     SELECT gift.profile_id, gift.segment, gift.created_at,
-           min(other.created_at) FILTER (other.subscription_type = 3 AND other.created_at > gift.created_at) AS converted_at
+           min(other.created_at) FILTER (other.subscription_type = 3 AND other.created_at > gift.created_at)
+               AS converted_at
     FROM (FROM dated QUALIFY row_number() OVER (PARTITION BY profile_id ORDER BY created_at, id) = 1) gift
     JOIN dated other USING (profile_id)
     WHERE gift.subscription_type = 4

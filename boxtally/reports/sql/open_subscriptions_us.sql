@@ -4,7 +4,8 @@ WITH spans AS (
     FROM $us_recurring_spans
     WHERE segment IS NOT NULL
 ), calendar AS (
-    SELECT segment, CAST(unnest(generate_series(min(start_day), DATE '2024-01-15', INTERVAL 1 DAY)) AS DATE) AS business_day
+    SELECT segment, CAST(unnest(generate_series(min(start_day), DATE '2024-01-15', INTERVAL 1 DAY)) AS DATE)
+           AS business_day
     FROM spans
     GROUP BY segment
 )

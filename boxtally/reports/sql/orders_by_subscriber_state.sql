@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT o.order_id, o.created_at, o.revenue,
            CASE WHEN o.customer_id IS NULL THEN 'guest'
-                WHEN bool_or(started_at <= o.created_at AND (ended_at IS NULL OR ended_at > o.created_at)) THEN 'subscriber'
+                WHEN bool_or(started_at <= o.created_at AND (ended_at IS NULL OR ended_at > o.created_at))
+                    THEN 'subscriber'
                 WHEN bool_or(started_at <= o.created_at) THEN 'former'
                 ELSE 'non_subscriber'
            END AS buyer_state

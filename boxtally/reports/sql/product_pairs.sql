@@ -9,7 +9,8 @@ WITH held AS (
     GROUP BY ALL
 )
 SELECT market, sku,
-       CAST(row_number() OVER (PARTITION BY market, sku ORDER BY orders_together DESC, partner_sku) AS INTEGER) AS place,
+       CAST(row_number() OVER (PARTITION BY market, sku ORDER BY orders_together DESC, partner_sku) AS INTEGER)
+           AS place,
        partner_sku, orders_together, orders_together / orders_holding AS confidence
 FROM pairs
 QUALIFY place <= 3

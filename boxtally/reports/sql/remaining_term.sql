@@ -1,7 +1,8 @@
 WITH sent AS (
     SELECT market, subscription_id
     FROM eu_boxes
-    WHERE lower(payment_status) LIKE 'paid%' AND lower(shipping_status) IN ('shipping', 'shipped')
+    WHERE market IN ('es', 'uk') AND lower(payment_status) LIKE 'paid%'
+        AND lower(shipping_status) IN ('shipping', 'shipped')
     UNION ALL
     SELECT 'fr', order_detail_id FROM fr_line_boxes WHERE shipping_status_id IN (4, 5)
 ), owed AS (

@@ -5,7 +5,10 @@ WITH takes AS (
 ), successors AS (
     SELECT box_id, lead(box_id) OVER (ORDER BY box_id) AS next_box FROM takes GROUP BY box_id
 ), took_previous AS (
-    SELECT line_id, next_box AS box_id, true AS was_there FROM takes JOIN successors USING (box_id) WHERE next_box IS NOT NULL
+    SELECT line_id, next_box AS box_id, true AS was_there
+    FROM takes
+    JOIN successors USING (box_id)
+    WHERE next_box IS NOT NULL
 )
 SELECT box_id, count(first_box) AS takers, count(*) FILTER (first_box = box_id) AS new_lines,
        count(first_box) FILTER (was_there) AS kept_lines,

@@ -1,6 +1,7 @@
 WITH tenures AS (
     SELECT segment, coalesce(ended_at < TIMESTAMP '2024-01-15 12:00:00', false) AS has_ended,
-           CAST(date_sub('day', started_at, IF(has_ended, ended_at, TIMESTAMP '2024-01-15 12:00:00')) AS INTEGER) AS tenure
+           CAST(date_sub('day', started_at, IF(has_ended, ended_at, TIMESTAMP '2024-01-15 12:00:00')) AS INTEGER)
+               AS tenure
     FROM $us_recurring_spans
     WHERE segment IS NOT NULL AND started_at < TIMESTAMP '2024-01-15 12:00:00'
 ), steps AS (

@@ -15,7 +15,7 @@ from boxtally.sources.shop import Shop
 ROLLING_DAYS = (7, 30)
 CONVERSION_DAYS = 30
 
-# 2 ** 14 registers: about 8 kB per sketch and a standard error of 0.8%.
+# 2 ** 14 registers: at most about 16 kB per sketch and a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
 

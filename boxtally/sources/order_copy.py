@@ -72,8 +72,8 @@ class OrderCopy:
             if not done or batch < done[-1]:
                 raise ValueError(f"batch {batch} cannot follow the batches that are done: {done}")
 
-            stored = self._full.read().unionByName(self._recent_changes())
-            self._changes.append(effective_changes(changed_orders, stored).withColumn("last_batch", F.lit(batch)), batch)
+            changes = effective_changes(changed_orders, self._full.read().unionByName(self._recent_changes()))
+            self._changes.append(changes.withColumn("last_batch", F.lit(batch)), batch)
 
             folded = self._full.last_number()
             if sum(number > folded for number in [*done, batch]) >= self._fold_after:

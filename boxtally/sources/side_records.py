@@ -11,7 +11,8 @@ def with_side_records(subscriptions: DataFrame, billing_records: DataFrame, gift
     Each side table has at most one row per subscription ``id``. A record that belongs to a subscription of
     another type is ignored; the type is tested in the join, so that the subscription itself is kept.
     """
+    joined = subscriptions
     for records, kind in ((billing_records, rules.US_RECURRING_TYPE), (gift_records, rules.US_GIFT_TYPE)):
         belongs = F.expr(f"id = record_id AND subscription_type = {kind}")
-        subscriptions = subscriptions.join(records.withColumnRenamed("id", "record_id"), belongs, "left").drop("record_id")
-    return subscriptions
+        joined = joined.join(records.withColumnRenamed("id", "record_id"), belongs, "left").drop("record_id")
+    return joined

@@ -16,14 +16,14 @@ from boxtally.sources.shop import Shop
 def eu_subscription_periods(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The reporting periods that each Spanish and UK subscription falls in."""
     subscriptions = eu.in_markets(Shop(spark, source_dir).eu_subscriptions)
-    return in_periods(subscriptions, as_of).select(*eu.SUBSCRIPTION_KEY, "period", "created_at")
+    return in_periods(subscriptions, as_of).select("market", "subscription_id", "period", "created_at")
 
 
 def eu_recurring_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each recurring subscription with its billing profile's ``net`` score; null if it has no action."""
     shop = Shop(spark, source_dir)
     recurring = eu.in_markets(shop.eu_subscriptions).where("duration < 0")
-    billed = recurring.selectExpr(*eu.SUBSCRIPTION_KEY, "recurring_profile_id AS profile_id")
+    billed = recurring.selectExpr("market", "subscription_id", "recurring_profile_id AS profile_id")
     return lookup_join(billed, eu.profile_balances(shop.actions), eu.PROFILE_KEY, "left")
 
 
@@ -37,25 +37,26 @@ def eu_unsent_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = Shop(spark, source_dir)
     served = shop.eu_boxes.where(eu.is_sent()).select(*eu.SUBSCRIPTION_KEY).distinct()
     waiting = eu.in_markets(shop.eu_subscriptions).join(served, eu.SUBSCRIPTION_KEY, "left_anti")
-    return waiting.select(*eu.SUBSCRIPTION_KEY, "duration", "created_at")
+    return waiting.select("market", "subscription_id", "duration", "created_at")
 
 
 def eu_gift_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each subscription came with a gift card, and how often it counts as a new gift and as self."""
     shop = Shop(spark, source_dir)
     weighted = eu.new_subs(shop.eu_subscriptions, eu.order_cards(shop.eu_giftcards))
-    return weighted.selectExpr(*eu.SUBSCRIPTION_KEY, "new_gift > 0 AS is_gift", "new_gift", "new_self")
+    return weighted.selectExpr("market", "subscription_id", "new_gift > 0 AS is_gift", "new_gift", "new_self")
 
 
 def eu_product_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order items that make an order a shop order."""
-    return eu.product_items(Shop(spark, source_dir).order_items).select(*eu.ORDER_KEY, "sku")
+    return eu.product_items(Shop(spark, source_dir).order_items).select("market", "order_id", "sku")
 
 
 def eu_counted_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders that the Spanish and UK boards count, of all dates."""
     shop = Shop(spark, source_dir)
-    return eu.valid_orders(shop.orders).join(eu.product_orders(shop.order_items), eu.ORDER_KEY, "left_semi")
+    counted = eu.valid_orders(shop.orders).join(eu.product_orders(shop.order_items), eu.ORDER_KEY, "left_semi")
+    return counted.select("market", "order_id", "customer_id", "created_at")
 
 
 def eu_payment_statuses(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def us_eligibility(spark: SparkSession, source_dir: str) -> DataFrame:
 def us_ranked_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The subscriptions whose type is ranked, and so can be live, with that ``priority``."""
     shop = Shop(spark, source_dir)
-    ranked = us.keyed(shop.us_subscriptions).join(us.type_priorities(shop.lookups), "subscription_type")
+    ranked = us.with_priority(us.keyed(shop.us_subscriptions), shop.lookups)
     return ranked.select("subscription_id", "profile_id", "subscription_type", "priority", "boxes_remaining")
 
 

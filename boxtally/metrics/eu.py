@@ -10,9 +10,10 @@ from boxtally.functions.codes import code_in, decode, text_in, text_starts
 from boxtally.metrics.series import as_facts
 from boxtally.operators.joins import lookup_join
 
-SUBSCRIPTION_KEY = ["market", "subscription_id"]
-PROFILE_KEY = ["market", "profile_id"]
-ORDER_KEY = ["market", "order_id"]
+# The id comes first because Spark sorts fastest when the first key column tells most rows apart.
+SUBSCRIPTION_KEY = ["subscription_id", "market"]
+PROFILE_KEY = ["profile_id", "market"]
+ORDER_KEY = ["order_id", "market"]
 
 
 class ConfigError(ValueError):
@@ -107,7 +108,7 @@ def box_cohorts(subscriptions: DataFrame, boxes: DataFrame, skus: BoxSkus) -> Da
         in_markets(subscriptions)
         .join(counts, SUBSCRIPTION_KEY)
         .withColumn("boxes", F.expr("CASE WHEN duration < 0 THEN 0 WHEN sent > 0 THEN paid_and_sent ELSE paid END"))
-        .selectExpr(*SUBSCRIPTION_KEY, "duration", cohort, "boxes", profile)
+        .selectExpr("market", "subscription_id", "duration", cohort, "boxes", profile)
         .where("cohort IS NOT NULL")
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from boxtally import rules
 from boxtally.functions.codes import code_in, decode, text_in
 from boxtally.metrics.series import as_facts
-from boxtally.operators.joins import first_following
+from boxtally.operators.joins import first_following, lookup_join
 
 NEW_SUB_METRICS = {rules.US_RECURRING_TYPE: "new_self", rules.US_GIFT_TYPE: "new_gift"}
 
@@ -33,10 +33,11 @@ def with_owner_segment(rows: DataFrame, subscriptions: DataFrame, profiles: Data
     return with_segment(rows.join(owners, "subscription_id"), profiles)
 
 
-def type_priorities(lookups: DataFrame) -> DataFrame:
-    """The best ``priority`` of each ranked subscription type. Null ranks first, hence the struct."""
+def with_priority(rows: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The rows whose ``subscription_type`` is ranked, with its best ``priority``. Null is best, hence the struct."""
     ranked = lookups.where("kind = 'type_priority'")
-    return ranked.groupBy("subscription_type").agg(F.expr("min(struct(priority)).priority AS priority"))
+    priorities = ranked.groupBy("subscription_type").agg(F.expr("min(struct(priority)).priority AS priority"))
+    return lookup_join(rows, priorities, ["subscription_type"])
 
 
 def is_recurring() -> Column:
@@ -83,7 +84,7 @@ def profile_picks(subscriptions: DataFrame, profiles: DataFrame, lookups: DataFr
     afterwards, and ``live`` lists those that pass. The other rule tests first: ``best`` is the first of
     the ``eligible`` ones. Ranking is a minimum, not a window, so a huge profile is reduced before the shuffle.
     """
-    candidates = keyed(subscriptions).join(type_priorities(lookups), "subscription_type")
+    candidates = with_priority(keyed(subscriptions), lookups)
     rank = F.struct(
         "priority",
         "boxes_remaining",

@@ -1,68 +1,79 @@
 """Exactly which items most often share a basket, without pairing up everything in a huge basket.
 
-*Holdings* are distinct rows of ``scope``, ``basket`` and ``item``; baskets and items match within a scope.
+*Holdings* are rows of ``scope``, ``basket`` and ``item``; baskets and items match within a scope. An item
+is also counted with itself, which gives the number of baskets that hold it at no extra cost.
 """
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from boxtally.folders import materialize
 from boxtally.operators.frames import stack
 from boxtally.operators.joins import lookup_join
 from boxtally.operators.sequences import top_places
 
-BASKET = ["scope", "basket"]
-ITEM = ["scope", "item"]
-PAIR = ["scope", "item", "partner"]
+BASKET = ["basket", "scope"]
+ITEM = ["item", "scope"]
+PAIR = [*ITEM, "partner"]
 
-# Baskets up to this size are counted directly, so each of their rows meets a bounded number of others.
-DIRECT_SIZE = 256
+# Baskets of up to this many rows are counted directly, so each row meets a bounded number of others.
+DIRECT_SIZE = 512
 
 
-def top_partners(holdings: DataFrame, places: int, direct_size: int = DIRECT_SIZE) -> DataFrame:
+def top_partners(holdings: DataFrame, baskets: DataFrame, places: int, direct_size: int = DIRECT_SIZE) -> DataFrame:
     """Each item's first ``places`` partners by shared baskets (``together``), then by name.
 
-    Nothing is dropped or capped. A partner from the larger baskets alone can place only if it also places
-    within those baskets, so they nominate a few candidates, and then add their share to each contender's
-    count by lookup. ``holdings`` is read several times and should be stored.
+    Only the keys in ``baskets`` count, and repeated holdings count once. ``held`` is the item's own number
+    of baskets. Nothing is dropped or capped: baskets above ``direct_size`` take a route of their own.
     """
-    sizes = holdings.groupBy(*BASKET).agg(F.count("*").alias("size"))
-    unusual = materialize(sizes.where(F.col("size") > min(direct_size, DIRECT_SIZE)))
-    sized = holdings.join(unusual, BASKET, "left").fillna(1, ["size"])
-    is_large = F.col("size") > direct_size
-    counted = _count_directly(sized.where(~is_large))
-    if unusual.where(is_large).isEmpty():
-        return _best(counted, places)
-
-    counted = materialize(counted)
-    large = materialize(sized.where(is_large).drop("size"))
-    profiles = materialize(_profiles(large))
-    nominees = _nominees(large, profiles, places, direct_size)
-    candidates = stack([_contenders(counted, profiles, places), nominees.withColumn("together", F.lit(0))])
-    pairs = materialize(candidates.groupBy(*PAIR).agg(F.sum("together").alias("together")))
-    totals = stack([pairs, _shared_baskets(pairs, large, profiles)])
-    return _best(totals.groupBy(*PAIR).agg(F.sum("together").alias("together")), places)
+    holdings = holdings.where("basket IS NOT NULL")
+    oversized = materialize(_sizes(holdings).where(F.col("size") > direct_size))
+    ordinary = (
+        lookup_join(holdings, oversized, BASKET, "left_anti")
+        .groupBy(*BASKET)
+        .agg(F.collect_set("item").alias("mine"))
+        .join(baskets, BASKET, "left_semi")
+    )
+    counted = _count_pairs(ordinary.withColumn("theirs", F.col("mine")))
+    if not oversized.isEmpty():
+        large = lookup_join(holdings, oversized, BASKET, "left_semi").distinct()
+        counting = baskets.join(oversized, BASKET, "left_semi")
+        counted = _add_large(counted, lookup_join(large, counting, BASKET, "left_semi"), places, direct_size, 4)
+    return _best(counted, places)
 
 
-def _best(pairs: DataFrame, places: int) -> DataFrame:
-    return top_places(pairs, ITEM, [F.desc("together"), "partner"], places)
+def _sizes(holdings: DataFrame) -> DataFrame:
+    return holdings.groupBy(*BASKET).agg(F.count("*").alias("size"))
 
 
-def _count_directly(sized: DataFrame) -> DataFrame:
-    """Count pairs tile by tile. A tile is a whole ordinary basket, or two bounded chunks of a bigger one."""
-    chunks = f"CAST(ceil(size / {DIRECT_SIZE}) AS int)"
-    copies = sized.selectExpr(
-        *BASKET, "item", f"pmod(hash(item), {chunks}) AS chunk", f"explode(sequence(0, {chunks} - 1)) AS other"
-    )
-    tiles = copies.groupBy(*BASKET, F.expr("least(chunk, other) AS low"), F.expr("greatest(chunk, other) AS high")).agg(
-        F.expr("collect_list(struct(item, chunk)) AS members")
-    )
-    return (
-        tiles.withColumn("mine", F.explode("members"))
-        .withColumn("theirs", F.explode("members"))
-        .where("mine.item != theirs.item AND (low = high OR mine.chunk != theirs.chunk)")
-        .groupBy("scope", F.col("mine.item").alias("item"), F.col("theirs.item").alias("partner"))
-        .agg(F.count("*").alias("together"))
-    )
+def _count_pairs(tiles: DataFrame) -> DataFrame:
+    """Count each item in the bounded array ``mine`` with each in the bounded array ``theirs``."""
+    pairs = tiles.selectExpr("scope", "theirs", "explode(mine) AS item").selectExpr(*ITEM, "explode(theirs) AS partner")
+    return pairs.groupBy(*PAIR).agg(F.count("*").alias("together"))
+
+
+def _sum_pairs(*counts: DataFrame) -> DataFrame:
+    return stack(counts).groupBy(*PAIR).agg(F.sum("together").alias("together"))
+
+
+def _best(counted: DataFrame, places: int) -> DataFrame:
+    itself_first = [F.expr("item != partner"), F.desc("together"), "partner"]
+    ranked = top_places(counted, ITEM, itself_first, places + 1)
+    held = F.max("together").over(Window.partitionBy(*ITEM))
+    return ranked.withColumns({"held": held, "place": F.col("place") - 1}).where("item != partner")
+
+
+def _add_large(counted: DataFrame, large: DataFrame, places: int, chunk_size: int, max_chunks: int) -> DataFrame:
+    """Full counts of all pairs that can place, given the counts of smaller baskets and the ``large`` holdings.
+
+    A partner that shares only large baskets can place only if it also places within those alone. So they
+    nominate a few candidates, and then add their part to each contender's count by lookup.
+    """
+    counted, large = materialize(counted), materialize(large)
+    profiles = materialize(_profiles(large))
+    nominees = _nominees(large, profiles, places, chunk_size, max_chunks).withColumn("together", F.lit(0))
+    candidates = materialize(_sum_pairs(_contenders(counted, profiles, places), nominees))
+    with_itself = profiles.selectExpr(*ITEM, "item AS partner", "reach AS together")
+    return _sum_pairs(candidates, with_itself, _shared_baskets(candidates.where("item != partner"), large, profiles))
 
 
 def _profiles(large: DataFrame) -> DataFrame:
@@ -73,25 +84,40 @@ def _profiles(large: DataFrame) -> DataFrame:
     )
 
 
-def _nominees(large: DataFrame, profiles: DataFrame, places: int, direct_size: int) -> DataFrame:
+def _nominees(large: DataFrame, profiles: DataFrame, places: int, chunk_size: int, max_chunks: int) -> DataFrame:
     """Each item's top partners within the large baskets.
 
     Items held by the very same large baskets tie everywhere, so only the first ``places + 1`` of such twins
     can place, and the last of those has the same partners as all later ones. Keeping just them shrinks the
-    baskets, which are then solved in the same way with a higher size limit.
+    baskets. Those now within ``max_chunks`` are counted, and the rest go the same way with a higher limit.
     """
-    twins = ["scope", "reach", "fingerprint"]
+    twins = ["fingerprint", "reach", "scope"]
     last_kept = top_places(profiles, twins, ["item"], places + 1).groupBy(*twins).agg(F.max("item").alias("last_kept"))
     stand_ins = lookup_join(profiles, last_kept, twins).selectExpr(*ITEM, "least(item, last_kept) AS stand_in")
-    shrunk = materialize(lookup_join(large, stand_ins.where("item = stand_in"), ITEM, "left_semi"))
-    best = top_partners(shrunk, places, direct_size * 4).selectExpr("scope", "item AS stand_in", "partner")
-    return lookup_join(stand_ins, best, ["scope", "stand_in"]).select(*PAIR)
+    kept = lookup_join(large, stand_ins.where("item = stand_in"), ITEM, "left_semi")
+    shrunk = materialize(lookup_join(kept, _sizes(kept), BASKET))
+
+    chunked = shrunk.withColumn("chunks", F.ceil(F.col("size") / chunk_size).cast("int"))
+    counted = _count_pairs(_tiles(chunked.where(F.col("chunks") <= max_chunks)))
+    still_large = chunked.where(F.col("chunks") > max_chunks).select(*large.columns)
+    if not still_large.isEmpty():
+        counted = _add_large(counted, still_large, places, chunk_size, max_chunks * 4)
+    best = _best(counted, places).selectExpr("scope", "item AS stand_in", "partner")
+    return lookup_join(stand_ins, best, ["stand_in", "scope"]).select(*PAIR)
+
+
+def _tiles(holdings: DataFrame) -> DataFrame:
+    """Cut each basket into its ``chunks`` and give every two chunks a row, so that no task gets a whole basket."""
+    copies = holdings.selectExpr(
+        *BASKET, "item", "pmod(hash(item), chunks) AS own", "explode(sequence(0, chunks - 1)) AS other"
+    ).selectExpr(*BASKET, "stack(2, own, other, item, NULL, other, own, NULL, item) AS (x, y, mine, theirs)")
+    return copies.groupBy(*BASKET, "x", "y").agg(*[F.collect_list(side).alias(side) for side in ("mine", "theirs")])
 
 
 def _with_reach(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     for side in ("item", "partner"):
         reach = profiles.selectExpr("scope", f"item AS {side}", f"reach AS {side}_reach")
-        pairs = pairs.join(reach, ["scope", side], "left").fillna(0, [f"{side}_reach"])
+        pairs = pairs.join(reach, [side, "scope"], "left").fillna(0, [f"{side}_reach"])
     return pairs
 
 
@@ -111,7 +137,7 @@ def _shared_baskets(pairs: DataFrame, large: DataFrame, profiles: DataFrame) ->
         "IF(item_reach <= partner_reach, partner, item) AS commoner",
     )
     return (
-        sides.join(large.withColumnRenamed("item", "rarer"), ["scope", "rarer"])
+        sides.join(large.withColumnRenamed("item", "rarer"), ["rarer", "scope"])
         .join(large.withColumnRenamed("item", "commoner"), [*BASKET, "commoner"], "left_semi")
         .selectExpr(*PAIR, "1L AS together")
     )

@@ -32,7 +32,7 @@ def running_tally(facts: DataFrame, keys: Sequence[str], step: str) -> DataFrame
     if "subject" not in facts.columns:
         facts = facts.withColumn("subject", F.lit(None).cast("string"))
     moves = facts.groupBy(*keys, "subject", step).agg(F.sum("weight").alias("weight"))
-    balances = moves.withColumn("balance", F.sum("weight").over(Window.partitionBy(*keys, "subject").orderBy(step)))
+    balances = moves.withColumn("balance", F.sum("weight").over(Window.partitionBy("subject", *keys).orderBy(step)))
     change = worth(F.col("balance")) - worth(F.col("balance") - F.col("weight"))
     changes = balances.groupBy(*keys, step).agg(F.sum(change).alias("change"))
     return changes.select(*keys, step, F.sum("change").over(Window.partitionBy(*keys).orderBy(step)).alias("value"))

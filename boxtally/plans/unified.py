@@ -55,7 +55,7 @@ def all_subscriptions(shop: Shop) -> DataFrame:
     subscriptions = stack([_us_subscriptions(shop), _eu_subscriptions(shop), _fr_subscriptions(shop)])
     live = live_subscriptions(shop).selectExpr("market", "subscription_id", "true AS is_live")
     return (
-        subscriptions.join(live, ["market", "subscription_id"], "left")
+        subscriptions.join(live, ["subscription_id", "market"], "left")
         .select("market", "subscription_id", "segment", *FLAGS, business_day().alias("started_on"))
         .fillna(False, FLAGS)
     )

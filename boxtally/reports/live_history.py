@@ -29,16 +29,16 @@ from boxtally.operators.sequences import distinct_steps, fill_gaps
 from boxtally.sources.shop import Shop
 
 SEGMENT = ["market", "segment"]
-SUBSCRIPTION = ["market", "subscription_id"]
+SUBSCRIPTION = ["subscription_id", "market"]
 
 
 def _us_spans(shop: Shop, live: DataFrame) -> DataFrame:
     kind = F.when(~us.is_other_type(), F.col("subscription_type")).alias("kind")
-    starts = us.keyed(shop.us_subscriptions).select("subscription_id", "profile_id", kind, "created_at")
+    starts = us.keyed(shop.us_subscriptions).select(*SUBSCRIPTION, "profile_id", kind, "created_at")
     cancels = us.cancellations(shop.actions).withColumnRenamed("created_at", "ended_at")
     spans = first_following(starts, cancels, ["subscription_id"], since="created_at", at="ended_at")
     return (
-        us.with_segment(spans.withColumn("market", F.lit("us")).join(live, SUBSCRIPTION, "left"), shop.us_profiles)
+        us.with_segment(spans.join(live, SUBSCRIPTION, "left"), shop.us_profiles)
         .where("is_live OR ended_at IS NOT NULL")
         .select(
             *SEGMENT,
@@ -119,7 +119,7 @@ def _count_past_days(spans: DataFrame, scores: DataFrame, last_day: date) -> Dat
     Spans are not copied to their days: a holder reports only the days on which its count changes, so no
     window holds more than one row per day.
     """
-    holder = [*SEGMENT, "holder", "kind"]
+    holder = ["holder", "kind", *SEGMENT]
     edges = spans.where("since IS NOT NULL AND (until IS NULL OR since < until)").selectExpr(
         *holder, "stack(2, since, 1, until, -1) AS (business_day, opened)"
     )

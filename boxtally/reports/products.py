@@ -6,27 +6,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally import rules
-from boxtally.folders import materialize
 from boxtally.functions.codes import code_in
 from boxtally.metrics import us
 from boxtally.operators.calendar import in_periods
 from boxtally.operators.joins import lookup_join
-from boxtally.operators.partners import ITEM, top_partners
+from boxtally.operators.partners import top_partners
 from boxtally.operators.sequences import top_places
 from boxtally.sources.shop import Shop
 
 ITEMISED_MARKETS = ("us", *rules.EU_MARKETS)
 
-# A frequent-items sketch of this many counters is off by at most 0.035% of the rows it has seen.
-SKETCH_COUNTERS = 10_000
 
+def _sold_orders(shop: Shop) -> DataFrame:
+    sold = shop.orders.where(code_in("market", ITEMISED_MARKETS) & us.is_sold_order())
+    return sold.selectExpr("market", "entity_id AS order_id", "created_at")
 
-def products_sold(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per sold order and paid product in it, with the order's ``created_at``."""
-    sold = orders.where(code_in("market", ITEMISED_MARKETS) & us.is_sold_order())
-    goods = items.where(us.is_paid_good() & F.isnotnull("sku")).selectExpr("market", "order_id", "lower(sku) AS sku")
-    dates = sold.selectExpr("market", "entity_id AS order_id", "created_at")
-    return lookup_join(goods, dates, ["market", "order_id"]).distinct()
+
+def _paid_products(shop: Shop) -> DataFrame:
+    goods = shop.order_items.where(us.is_paid_good() & F.isnotnull("sku"))
+    return goods.selectExpr("market", "order_id", "lower(sku) AS sku")
 
 
 def top_products(
@@ -34,8 +32,8 @@ def top_products(
 ) -> DataFrame:
     """The products found in most orders, per market and period."""
     shop = Shop(spark, source_dir)
-    recent = in_periods(products_sold(shop.orders, shop.order_items), as_of)
-    counts = recent.groupBy("market", "period", "sku").agg(F.count("*").alias("order_count"))
+    sold = lookup_join(_paid_products(shop), _sold_orders(shop), ["order_id", "market"]).distinct()
+    counts = in_periods(sold, as_of).groupBy("market", "period", "sku").agg(F.count("*").alias("order_count"))
     best = top_places(counts, ["market", "period"], [F.desc("order_count"), "sku"], places)
     return best.select("market", "period", "place", "sku", "order_count")
 
@@ -43,31 +41,28 @@ def top_products(
 def product_pairs(spark: SparkSession, source_dir: str, places: int = 3) -> DataFrame:
     """For each product, those most often in the same order, and the share of its orders that have them."""
     shop = Shop(spark, source_dir)
-    sold = products_sold(shop.orders, shop.order_items)
-    holdings = materialize(sold.selectExpr("market AS scope", "order_id AS basket", "sku AS item"))
-    return (
-        top_partners(holdings, places)
-        .join(holdings.groupBy(*ITEM).count(), ITEM)
-        .selectExpr(
-            "scope AS market",
-            "item AS sku",
-            "place",
-            "partner AS partner_sku",
-            "together AS orders_together",
-            "together / count AS confidence",
-        )
+    holdings = _paid_products(shop).selectExpr("market AS scope", "order_id AS basket", "sku AS item")
+    baskets = _sold_orders(shop).selectExpr("market AS scope", "order_id AS basket")
+    return top_partners(holdings, baskets, places).selectExpr(
+        "scope AS market",
+        "item AS sku",
+        "place",
+        "partner AS partner_sku",
+        "together AS orders_together",
+        "together / held AS confidence",
     )
 
 
 def approx_frequent_skus(spark: SparkSession, source_dir: str, min_share: float = 0.005) -> DataFrame:
     """The SKUs with at least ``min_share`` of a market's order items, from one fixed-size sketch per market.
 
-    The cut is made a tenth below ``min_share``, so that the sketch's error cannot hide one of them.
+    The sketch is off by at most 3.5 / counters of the rows, here 7% of ``min_share``. The cut is made 10%
+    below ``min_share``, so the error cannot hide a SKU.
     """
-    cut = 0.9 * min_share
+    counters, cut = math.ceil(50 / min_share), 0.9 * min_share
     items = Shop(spark, source_dir).order_items.where("sku IS NOT NULL")
     sketched = items.groupBy("market").agg(
-        F.expr(f"approx_top_k(lower(sku), {math.ceil(2 / min_share)}, {SKETCH_COUNTERS}) AS frequent"),
+        F.expr(f"approx_top_k(lower(sku), {math.ceil(2 / min_share)}, {counters}) AS frequent"),
         F.count("*").alias("market_rows"),
     )
     listed = sketched.selectExpr("market", "inline(frequent) AS (sku, estimate)", "market_rows")

@@ -35,7 +35,8 @@ def _dated_actions(shop: Shop) -> DataFrame:
 
 def suspension_spells_eu(spark: SparkSession, source_dir: str) -> DataFrame:
     """The spells during which a Spanish or UK billing profile was suspended; the last may be open."""
-    return negative_spells(_dated_actions(Shop(spark, source_dir)), eu.PROFILE_KEY, "created_at", "score")
+    spells = negative_spells(_dated_actions(Shop(spark, source_dir)), eu.PROFILE_KEY, "created_at", "score")
+    return spells.select("market", "profile_id", "started_at", "ended_at")
 
 
 def boxes_while_suspended_eu(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,4 +62,5 @@ def boxes_while_suspended_eu(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     block = F.expr(f"unix_date(day) * {BOX_SALTS + 1}L + slot")
     time_line = running_totals(stack([sent, daily_scores]), eu.PROFILE_KEY, block, "subscription_id", {"net": "score"})
-    return time_line.where("boxes > 0 AND net < 0").selectExpr(*eu.SUBSCRIPTION_KEY, "day AS box_month", "net", "boxes")
+    while_suspended = time_line.where("boxes > 0 AND net < 0")
+    return while_suspended.selectExpr("market", "subscription_id", "day AS box_month", "net", "boxes")

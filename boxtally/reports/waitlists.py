@@ -29,7 +29,7 @@ def rolling_list_joins(spark: SparkSession, source_dir: str) -> DataFrame:
     A sign-up is not copied to each day it counts on. It adds one on its own day and takes one off when it
     expires or the same person signs up again; the running sum of those changes is the distinct count.
     """
-    sightings = distinct_steps(_joins_by_day(Shop(spark, source_dir)), ["segment", "email"], "business_day")
+    sightings = distinct_steps(_joins_by_day(Shop(spark, source_dir)), ["email", "segment"], "business_day")
     moves = ", ".join(
         f"{days}, business_day, 1, {days}, least(business_day + {days}, next_step), -1" for days in ROLLING_DAYS
     )
@@ -68,7 +68,7 @@ def approx_list_joins(spark: SparkSession, source_dir: str, output_dir: str | No
 
 def joiner_outcomes(shop: Shop) -> DataFrame:
     """Each segment and e-mail with ``joined_at``, its first sign-up, and whether it ``converted`` in time."""
-    person = ["segment", "email"]
+    person = ["email", "segment"]
     joins = us.list_joins(shop.us_invitations, shop.lookups).where("email != ''")
     joiners = joins.groupBy(*person).agg(F.min("created_at").alias("joined_at"))
     sold = us.keyed(shop.us_subscriptions).where(code_in("subscription_type", us.NEW_SUB_METRICS))

@@ -1,7 +1,8 @@
-"""A Spark session with the settings the jobs run best under. Results do not depend on them."""
+"""Starting a Spark session and working with it."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The jobs run best under these settings, but no result depends on them.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -17,7 +19,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    # Recording the Python call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh compiles more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -26,14 +28,27 @@ SETTINGS = {
 }
 
 
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. Without ``master`` the cluster is the one ``spark-submit`` names."""
+    builder = SparkSession.builder.appName("boxtally").config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Do some Spark work for a few items at once. All run to their end before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=len(items)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
-
-
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master`` the cluster is the one ``spark-submit`` names."""
-    builder = SparkSession.builder.appName("boxtally").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()

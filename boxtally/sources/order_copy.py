@@ -10,7 +10,7 @@ from boxtally.sources.schemas import TABLES
 
 log = logging.getLogger(__name__)
 
-KEY = ["market", "entity_id"]
+KEY = ["entity_id", "market"]
 COLUMNS = {"market": "string", **TABLES["shop_orders"], "last_batch": "int"}
 
 
@@ -27,11 +27,12 @@ def effective_changes(changed: DataFrame, stored: DataFrame) -> DataFrame:
     The stored versions are first narrowed to the changed orders. Spark can do that by broadcasting a batch
     that it finds small enough, and then the copy is scanned but never shuffled.
     """
-    rivals = stored.join(changed, KEY, "left_semi").selectExpr(
+    newest = newest_versions(changed)
+    rivals = stored.join(newest, KEY, "left_semi").selectExpr(
         "market AS stored_market", "entity_id AS stored_id", "updated_at AS stored_at"
     )
-    outdated = "market = stored_market AND entity_id = stored_id AND (updated_at IS NULL OR updated_at <= stored_at)"
-    return newest_versions(changed).join(rivals, F.expr(outdated), "left_anti")
+    outdated = "entity_id = stored_id AND market = stored_market AND (updated_at IS NULL OR updated_at <= stored_at)"
+    return newest.join(rivals, F.expr(outdated), "left_anti")
 
 
 class OrderCopy:

@@ -14,6 +14,7 @@ from boxtally.metrics import eu, fr, us
 from boxtally.operators.calendar import in_days_and_months
 from boxtally.operators.frames import constant_rows, stack
 from boxtally.operators.tally import worth
+from boxtally.session import using_settings
 from boxtally.sinks.tables import VersionedTable
 from boxtally.sources.shop import Shop
 from boxtally.streaming.jobs import StreamJob, hold, start
@@ -38,8 +39,8 @@ def _keep_current(
     if opening is not None and totals.last_number() < 0:
         totals.write(opening, version=0)
     writer = stream.writeStream.outputMode("update").foreachBatch(add_to_totals(totals, keys, changes))
-    only_with_rows = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    query = start(stream.sparkSession, writer, f"{job_dir}/_checkpoint", every, only_with_rows)
+    with using_settings(stream.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        query = start(writer, f"{job_dir}/_checkpoint", every)
     return StreamJob([query], totals.read, held)
 
 
@@ -64,25 +65,27 @@ def count_orders(orders: DataFrame, shop: Shop, job_dir: str, every: str | None
     return _keep_current(arrivals, job_dir, every, keys, ["order_count"], held=[baskets, eu_products, fr_products])
 
 
-def _count_distinct(
-    facts: DataFrame, count: str, job_dir: str, every: str | None, held: Sequence[DataFrame] = ()
-) -> StreamJob:
+def count_cancels_us(actions: DataFrame, shop: Shop, job_dir: str, every: str | None = None) -> StreamJob:
+    """Distinct cancelled subscriptions (``cancels``) per segment, from a stream of ``subscription_actions``.
+
+    Repeats are dropped before the segment is looked up, so a much-cancelled subscription cannot skew the join.
+    """
+    owners = us.with_segment(us.keyed(shop.us_subscriptions), shop.us_profiles)
+    segments = hold(owners.select("subscription_id", "segment"), "subscription_id")
     keys = ["segment", *BUCKET]
-    newcomers = first_sightings(in_days_and_months(facts), [*keys, "subject"]).selectExpr(*keys, f"1L AS {count}")
-    return _keep_current(newcomers, job_dir, every, keys, [count], held=held)
 
+    def changes(batch: DataFrame) -> DataFrame:
+        return batch.join(segments, "subscription_id").selectExpr(*keys, "1L AS cancels")
 
-def count_cancels_us(actions: DataFrame, shop: Shop, job_dir: str, every: str | None = None) -> StreamJob:
-    """Distinct cancelled subscriptions (``cancels``) per segment, from a stream of ``subscription_actions``."""
-    subscriptions = hold(shop.us_subscriptions.select("id", "customer_subscription_profile_id"), "id")
-    profiles = hold(shop.us_profiles.select("id", "subscription_vertical_id"), "id")
-    facts = us.cancel_facts(actions, subscriptions, profiles)
-    return _count_distinct(facts, "cancels", job_dir, every, held=[subscriptions, profiles])
+    newcomers = first_sightings(in_days_and_months(us.cancellations(actions)), ["subscription_id", *BUCKET])
+    return _keep_current(newcomers, job_dir, every, keys, ["cancels"], changes, held=[segments])
 
 
 def count_list_joins(invitations: DataFrame, shop: Shop, job_dir: str, every: str | None = None) -> StreamJob:
     """Distinct waitlist joiners (``list_joins``) per segment, from a stream of ``us_invitations``."""
-    return _count_distinct(us.list_join_facts(invitations, shop.lookups), "list_joins", job_dir, every)
+    keys = ["segment", *BUCKET]
+    newcomers = first_sightings(in_days_and_months(us.list_joins(invitations, shop.lookups)), ["email", *keys])
+    return _keep_current(newcomers.selectExpr(*keys, "1L AS list_joins"), job_dir, every, keys, ["list_joins"])
 
 
 def count_net_cancels(actions: DataFrame, shop: Shop, job_dir: str, every: str | None = None) -> StreamJob:

@@ -1,10 +1,12 @@
 """Freezing each day's waitlist joins at the daily close."""
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from boxtally.functions.clock import closing_time, epoch_seconds, us_day
 from boxtally.metrics import us
 from boxtally.operators.frames import stack
+from boxtally.session import using_settings
 from boxtally.sources.shop import Shop
 from boxtally.streaming.jobs import StreamJob, start
 
@@ -45,12 +47,11 @@ def close_list_join_days(invitations: DataFrame, shop: Shop, job_dir: str, every
         .where("list_joins > 0")
         .drop("due")
     )
-    late_rows = joins.where("loaded_at >= closes_at")
 
-    def append(rows: DataFrame, name: str):
-        writer = rows.writeStream.format("parquet").option("path", f"{job_dir}/{name}")
-        follow_the_clock = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
-        return start(spark, writer, f"{job_dir}/_checkpoint/{name}", every, follow_the_clock)
+    def append(rows: DataFrame, table: str) -> StreamingQuery:
+        writer = rows.writeStream.format("parquet").option("path", f"{job_dir}/{table}")
+        return start(writer, f"{job_dir}/_checkpoint/{table}", every)
 
-    queries = [append(closed_days, "result"), append(late_rows, "late_rows")]
+    with using_settings(spark, {"spark.sql.streaming.multipleWatermarkPolicy": "max"}):
+        queries = [append(closed_days, "result"), append(joins.where("loaded_at >= closes_at"), "late_rows")]
     return StreamJob(queries, lambda: spark.read.schema(CLOSED_DAYS_SCHEMA).parquet(f"{job_dir}/result"))

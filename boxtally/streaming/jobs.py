@@ -1,6 +1,6 @@
 """What all stream jobs share: reading arrivals, holding static tables, starting and finishing."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from boxtally.columns import ddl
 from boxtally.sources.schemas import TABLES
 
 
-def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int = 100) -> DataFrame:
     """The Parquet files of a source table that land in ``folder``, oldest first, as a stream."""
     return spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -20,27 +20,14 @@ def hold(static: DataFrame, *keys: str) -> DataFrame:
     return static.repartition(*keys).sortWithinPartitions(*keys).persist()
 
 
-def start(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    checkpoint: str,
-    every: str | None,
-    settings: Mapping[str, str] | None = None,
-) -> StreamingQuery:
+def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a query that runs ``every`` so often (``"5 minutes"``), or else until it has caught up.
 
-    A query copies the session's settings when it starts, so ``settings`` are set only for that moment.
+    The query keeps the settings that the session has now. Its state stays in as many partitions as
+    ``spark.sql.shuffle.partitions`` named on its very first run.
     """
-    settings = settings or {}
-    before = {name: spark.conf.get(name) for name in settings}
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        return writer.option("checkpointLocation", checkpoint).start()
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    return writer.option("checkpointLocation", checkpoint).start()
 
 
 @dataclass

@@ -1,11 +1,12 @@
 import os
 from collections.abc import Callable
+from contextlib import ExitStack
 from itertools import count
 from pathlib import Path
 
 import pytest
 
-from boxtally.session import build_session
+from boxtally.session import build_session, using_settings
 from tests.shops import messy_tables, write_shop
 
 pytest.register_assert_rewrite("tests.compare")
@@ -66,13 +67,5 @@ def output(tmp_path) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(using_settings(spark, settings))

@@ -8,10 +8,10 @@ from itertools import pairwise, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from boxtally.operators import partners
 from boxtally.operators.components import component_labels
 from boxtally.operators.frames import constant_rows
 from boxtally.operators.joins import first_following, lookup_join
+from boxtally.operators.partners import top_partners
 from boxtally.operators.sequences import distinct_steps, fill_gaps, negative_spells, running_totals
 from boxtally.operators.tally import running_tally, tally
 from tests.compare import rows_of
@@ -108,32 +108,38 @@ def test_components_of_long_chains_and_a_star(spark, chance, finish_edges):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
 
 
+def first_baskets(spark, count: int):
+    return spark.range(count).selectExpr("'shop' AS scope", "id AS basket")
+
+
 def holdings_of(spark, baskets):
     values = [("shop", number, item) for number, basket in enumerate(baskets) for item in basket]
     return constant_rows(spark, {"scope": "string", "basket": "bigint", "item": "string"}, values).repartition(3)
 
 
 @pytest.mark.parametrize("direct_size", [1000, 6])
-def test_top_partners_are_exact_whichever_baskets_count_as_large(spark, chance, monkeypatch, direct_size):
-    monkeypatch.setattr(partners, "DIRECT_SIZE", 6)
+def test_top_partners_are_exact_whichever_baskets_count_as_large(spark, chance, direct_size):
     items = [f"item{n:03}" for n in range(120)]
     baskets = [chance.sample(items[20:60], chance.randint(1, 5)) for _ in range(150)]
     baskets += [chance.sample(items[:90], size) for size in (8, 8, 12, 20, 20, 70)] + [items, items[10:]]
 
     together = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    held = Counter(item for basket in baskets for item in basket)
     ranked = defaultdict(list)
     for (item, partner), shared in sorted(together.items(), key=lambda entry: (-entry[1], entry[0])):
-        ranked[item].append((partner, shared))
+        ranked[item].append((partner, shared, held[item]))
     expected = [(item, place, *best) for item in sorted(ranked) for place, best in enumerate(ranked[item][:3], 1)]
 
-    found = partners.top_partners(holdings_of(spark, baskets), 3, direct_size)
-    assert rows_of(found, "item", "place", "partner", "together") == expected
+    not_counting = [items[30:33], items[:50]]
+    holdings = holdings_of(spark, [basket + basket[:2] for basket in baskets] + not_counting)
+    found = top_partners(holdings, first_baskets(spark, len(baskets)), 3, direct_size)
+    assert rows_of(found, "item", "place", "partner", "together", "held") == expected
 
 
 def test_a_basket_with_billions_of_pairs_is_answered_without_them(spark):
     everything = spark.range(60_000).selectExpr("'shop' AS scope", "0L AS basket", "format_string('%05d', id) AS item")
     holdings = everything.unionByName(holdings_of(spark, [[], ["00007", "59999"]]))
-    found = partners.top_partners(holdings, 3).cache()
+    found = top_partners(holdings, first_baskets(spark, 2), 3).cache()
     assert found.count() == 3 * 60_000
     assert rows_of(found.where("item IN ('00001', '59999')"), "item", "place", "partner", "together") == [
         *[("00001", 1, "00000", 1), ("00001", 2, "00002", 1), ("00001", 3, "00003", 1)],

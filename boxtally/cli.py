@@ -16,6 +16,7 @@ from boxtally.plans.refresh import read_kpis
 from boxtally.plans.tiles import TileFeed
 from boxtally.session import build_session
 from boxtally.sinks.lease import AlreadyRunning
+from boxtally.sinks.tables import read_published
 from boxtally.sources import jdbc
 from boxtally.sources.action_dumps import ActionLog
 from boxtally.sources.order_copy import OrderCopy
@@ -44,6 +45,7 @@ OPTIONS = {
     "source_dir": {"help": "folder of Parquet extracts"},
     "output_dir": {"help": "folder for the tables that the job keeps"},
     "input_dir": {"help": "folder of the files to take in"},
+    "path": {"help": "folder of the table, such as out/kpi"},
     "as_of": {"type": datetime.fromisoformat, "help": "reporting time, such as 2024-01-15T12:00"},
     "day": {"type": date.fromisoformat, "help": "business day"},
     "month": {"type": date.fromisoformat, "help": "any day of the month to score"},
@@ -53,6 +55,7 @@ OPTIONS = {
     "tiers": {"nargs": "+", "help": "tick, daily or monthly"},
     "wait": {"type": float, "help": "seconds to wait for a run that is in the way"},
     "segment": {"help": "women or men"},
+    "one_per_profile": {"action": "store_true", "help": "count each profile once"},
     "places": {"type": int, "help": "length of each ranking"},
     "months": {"type": int, "help": "months to look ahead"},
     "clusters": {"type": int, "help": "number of customer segments"},
@@ -121,7 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One command per job and report, with options for its parameters."""
     parser = argparse.ArgumentParser(prog="boxtally", description="KPIs of a subscription-box shop, on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    own: list[Callable] = [extract_table, load_actions, merge_orders, publish_tiles, stream]
+    own: list[Callable] = [extract_table, load_actions, merge_orders, publish_tiles, read_published, stream]
     for function in [*own, *catalog().values()]:
         about = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(function.__name__, help=about.splitlines()[0], description=about)
@@ -145,7 +148,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session()
     try:
         result = function(spark, **options)
-    except (AlreadyRunning, ValueError) as error:
+    except (AlreadyRunning, FileNotFoundError, ValueError) as error:
         print(f"boxtally: {error}", file=sys.stderr)
         return EXIT_ALREADY_RUNNING if isinstance(error, AlreadyRunning) else EXIT_BAD_INPUT
     if save:

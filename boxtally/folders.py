@@ -4,6 +4,7 @@ import tempfile
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -14,7 +15,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._made: set[str] = set()
 
@@ -25,16 +27,23 @@ class Folder:
         """Whether the folder holds an entry at this relative path."""
         return self._files.exists(self._entry(name))
 
-    def changed_at(self) -> float | None:
-        """The epoch second of the path's own last change; None if there is nothing at the path."""
-        return self._files.getFileStatus(self._entry("")).getModificationTime() / 1000 if self.has("") else None
-
-    def entries(self) -> dict[str, float]:
-        """The names in the folder, each with the epoch second of its last change."""
+    def changed_at(self, name: str = "") -> float | None:
+        """The epoch second at which an entry, or the path itself, last changed; None if it is not there."""
+        try:
+            return self._files.getFileStatus(self._entry(name)).getModificationTime() / 1000
+        except Py4JJavaError:
+            if self.has(name):
+                raise
+            return None
+
+    def names(self) -> list[str]:
+        """The names in the folder."""
         if not self.has(""):
-            return {}
-        listed = self._files.listStatus(self._entry(""))
-        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in listed}
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._entry("")))
+        # One text crosses over from the JVM far faster than one object per entry.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def new_name(self, prefix: str) -> str:
         """Reserve a name that no other run uses. Only entries with such a name can be discarded."""

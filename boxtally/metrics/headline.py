@@ -7,15 +7,27 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxtally.functions.periods import CURRENT
+from boxtally.metrics import us
 from boxtally.metrics.series import LIVE, NEW_SUBS
-from boxtally.metrics.values import kpi_values
+from boxtally.metrics.values import KPI_KEY, kpi_values, live_facts, zero_facts
+from boxtally.operators.frames import stack
+from boxtally.operators.tally import tally
 from boxtally.rules import DEFAULT_AS_OF, EU_MARKETS
 from boxtally.sources.shop import Shop
 
 
-def live_subs_us(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Live US subscribers, women and men."""
-    return kpi_values(Shop(spark, source_dir), DEFAULT_AS_OF, "us", LIVE)
+def live_subs_us(spark: SparkSession, source_dir: str, one_per_profile: bool = False) -> DataFrame:
+    """Live US subscribers, women and men.
+
+    The boards count a profile up to three times. ``one_per_profile`` counts each eligible profile once instead.
+    """
+    shop = Shop(spark, source_dir)
+    if not one_per_profile:
+        return kpi_values(shop, DEFAULT_AS_OF, "us", LIVE)
+    picks = us.profile_picks(shop.us_subscriptions, shop.us_profiles, shop.lookups)
+    profiles = picks.where("eligible > 0 AND segment IS NOT NULL")
+    return tally(stack([zero_facts(spark, ["us"], [LIVE], [CURRENT]), live_facts(profiles)]), KPI_KEY)
 
 
 def new_subs_us(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, functions as F
 
 from boxtally import rules
-from boxtally.functions.codes import code_in, decode, text_in
+from boxtally.functions.codes import code_in, decode
+from boxtally.metrics.sales import is_paid_good, is_sold_order
 from boxtally.metrics.series import as_facts
 from boxtally.operators.joins import first_following, lookup_join
 
@@ -102,18 +103,17 @@ def profile_picks(subscriptions: DataFrame, profiles: DataFrame, lookups: DataFr
         F.count_if(eligible).alias("eligible"),
     )
     live = "filter(array(billed, gift, IF(overall.other_type, overall, NULL)), pick -> pick.switched_on) AS live"
-    verticals = profiles.selectExpr("id AS profile_id", "subscription_vertical_id AS vertical_id")
+    verticals = profiles.selectExpr("'us' AS market", "id AS profile_id", "subscription_vertical_id AS vertical_id")
     return firsts.join(verticals, "profile_id").select(
-        "profile_id", "vertical_id", segment_of("vertical_id"), F.expr(live), "best", "eligible"
+        "market", "profile_id", "vertical_id", segment_of("vertical_id"), F.expr(live), "best", "eligible"
     )
 
 
 def live_roster(subscriptions: DataFrame, profiles: DataFrame, lookups: DataFrame) -> DataFrame:
     """The subscriptions that the boards count as live, with their segment."""
     picks = profile_picks(subscriptions, profiles, lookups).where("segment IS NOT NULL")
-    return picks.selectExpr("segment", "profile_id", "inline(live)").selectExpr(
-        "'us' AS market", "segment", "profile_id", "subscription_id", "subscription_type"
-    )
+    live = picks.selectExpr("*", "inline(live)")
+    return live.select("market", "segment", "profile_id", "subscription_id", "subscription_type")
 
 
 def new_sub_facts(subscriptions: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -122,16 +122,6 @@ def new_sub_facts(subscriptions: DataFrame, profiles: DataFrame) -> DataFrame:
     return as_facts(with_segment(active, profiles), decode("subscription_type", NEW_SUB_METRICS))
 
 
-def is_sold_order() -> Column:
-    """Whether an order went through."""
-    return text_in("status", *rules.SOLD_ORDER_STATUSES)
-
-
-def is_paid_good() -> Column:
-    """Whether an order item is a physical product that was charged for."""
-    return F.expr("price > 0") & text_in("product_type", *rules.SOLD_PRODUCT_TYPES)
-
-
 def store_items(items: DataFrame) -> DataFrame:
     """The US order items that decide an order's segment."""
     return items.where(F.expr("market = 'us' AND store_id IS NOT NULL") & is_paid_good())

@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally.arguments import choose
 from boxtally.functions.codes import code_in
@@ -86,6 +86,24 @@ def live_subscriptions(shop: Shop, markets: Collection[str] = MARKETS) -> DataFr
     return stack(rosters)
 
 
+def live_facts(roster: DataFrame) -> DataFrame:
+    """One fact of the current period for each row of a roster."""
+    return roster.selectExpr("market", "segment", f"'{LIVE}' AS metric", f"'{CURRENT}' AS period", "1L AS weight")
+
+
+def zero_facts(
+    spark: SparkSession, markets: Collection[str], metrics: Collection[str], periods: Collection[str]
+) -> DataFrame:
+    """One weightless fact for each value on the boards. Counted along, they fill in zeros without a join."""
+    keys = [
+        (market, segment, metric, period, 0)
+        for market, segment, metric in series(markets, metrics)
+        for period in periods
+        if (metric == LIVE) == (period == CURRENT)
+    ]
+    return constant_rows(spark, {**SERIES_COLUMNS, "period": "string", "weight": "bigint"}, keys)
+
+
 def kpi_values(
     shop: Shop,
     as_of: datetime,
@@ -100,17 +118,9 @@ def kpi_values(
     markets = choose("market", markets, MARKETS)
     metrics = choose("metric", metrics, METRICS)
     periods = choose("period", periods, PERIODS)
-    zeros = [
-        (market, segment, metric, period, 0)
-        for market, segment, metric in series(markets, metrics)
-        for period in periods
-        if (metric == LIVE) == (period == CURRENT)
-    ]
-    parts = [constant_rows(shop.spark, {**SERIES_COLUMNS, "period": "string", "weight": "bigint"}, zeros)]
-
+    parts = [zero_facts(shop.spark, markets, metrics, periods)]
     if LIVE in metrics and CURRENT in periods:
-        live = live_subscriptions(shop, markets)
-        parts.append(live.selectExpr("market", "segment", f"'{LIVE}' metric", f"'{CURRENT}' period", "1L weight"))
+        parts.append(live_facts(live_subscriptions(shop, markets)))
     dated = [period for period in periods if period != CURRENT]
     if dated and series(markets, set(metrics) - {LIVE}):
         parts.append(in_periods(period_facts(shop, markets, metrics), as_of, dated))

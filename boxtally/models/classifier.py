@@ -1,4 +1,4 @@
-"""Fitting, saving and judging a model that gives the probability of a yes-or-no outcome."""
+"""Fitting, saving and checking a model that gives the probability of a yes-or-no outcome."""
 
 import logging
 from collections.abc import Sequence

@@ -1,4 +1,4 @@
-"""Daily forecasts of every period metric for a month, to judge early whether targets are in reach."""
+"""Daily forecasts of every period metric for a month, to see early whether targets are in reach."""
 
 from datetime import datetime, timedelta
 

@@ -124,8 +124,8 @@ def _with_reach(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 def _contenders(counted: DataFrame, profiles: DataFrame, places: int) -> DataFrame:
     """The counted pairs that would reach their item's last place if they shared every large basket they could."""
     to_beat = _best(counted, places).where(F.col("place") == places).selectExpr(*ITEM, "together AS to_beat")
-    judged = lookup_join(_with_reach(counted, profiles), to_beat, ITEM, "left")
-    return judged.where("together + least(item_reach, partner_reach) >= coalesce(to_beat, 0)").select(*counted.columns)
+    marked = lookup_join(_with_reach(counted, profiles), to_beat, ITEM, "left")
+    return marked.where("together + least(item_reach, partner_reach) >= coalesce(to_beat, 0)").select(*counted.columns)
 
 
 def _shared_baskets(pairs: DataFrame, large: DataFrame, profiles: DataFrame) -> DataFrame:

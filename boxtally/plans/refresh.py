@@ -10,15 +10,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from boxtally.arguments import choose
-from boxtally.folders import output_folder
+from boxtally.folders import materialize, output_folder
 from boxtally.functions.clock import wall_clock
-from boxtally.functions.codes import decode
+from boxtally.functions.codes import code_in
 from boxtally.metrics.series import SERIES_COLUMNS
 from boxtally.metrics.values import kpi_values
+from boxtally.operators.frames import stack
 from boxtally.rules import DEFAULT_AS_OF, EU_MARKETS, MARKETS
 from boxtally.session import side_by_side
-from boxtally.sinks.lease import LAPSE_SECONDS, lease
-from boxtally.sinks.tables import PartitionedTable
+from boxtally.sinks.lease import OUTLAST_SECONDS, lease
+from boxtally.sinks.tables import VersionedTable
 from boxtally.sources.shop import Shop
 
 log = logging.getLogger(__name__)
@@ -30,19 +31,19 @@ TIER_PERIODS = {
 }
 TIERS = tuple(TIER_PERIODS)
 
-# Markets that share no source rows are computed side by side, so that none waits for another.
+# Markets that share no source rows are computed side by side.
 MARKET_GROUPS = (("us",), EU_MARKETS, ("fr",))
 
 KPI_COLUMNS = {**SERIES_COLUMNS, "period": "string", "value": "bigint", "as_of": "timestamp_ntz"}
 
 
-def _kpi_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{output_dir}/kpi", {**KPI_COLUMNS, "tier": "string"}, ["market", "tier"])
+def _kpi_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output_dir}/kpi", KPI_COLUMNS)
 
 
 def read_kpis(spark: SparkSession, output_dir: str) -> DataFrame:
     """The KPI table: ``value`` per market, segment, metric and period, with the ``as_of`` of its refresh."""
-    return _kpi_table(spark, output_dir).read().drop("tier")
+    return _kpi_table(spark, output_dir).read()
 
 
 def refresh(
@@ -56,27 +57,33 @@ def refresh(
 ) -> DataFrame:
     """Recompute some tiers of some markets, put them into the KPI table, and return the whole table.
 
-    Every market and tier is a partition that always gets all its rows, zeros included, so replacing it
-    is an upsert that leaves the others alone. If another run is at work on one of them, this one raises
+    The rows of other markets and tiers stay as they are. The table changes in one step, so a run that is
+    stopped publishes nothing. If another run is at work on one of these markets and tiers, this one raises
     ``AlreadyRunning`` after ``wait`` seconds.
     """
     tiers = choose("tier", tiers, TIERS)
     markets = choose("market", markets, MARKETS)
+    periods = [period for tier in tiers for period in TIER_PERIODS[tier]]
     output_dir = output_folder(spark, output_dir)
-    tier_of = {period: tier for tier in tiers for period in TIER_PERIODS[tier]}
-    stamps = {"as_of": wall_clock(as_of), "tier": decode("period", tier_of)}
-    shop = Shop(spark, source_dir)
-
-    def values_of(group: Collection[str]) -> DataFrame:
-        return kpi_values(shop, as_of, group, periods=tier_of).withColumns(stamps)
-
-    groups = [chosen for group in MARKET_GROUPS if (chosen := [market for market in group if market in markets])]
     with lease(spark, f"{output_dir}/_leases", [f"{market}-{tier}" for market in markets for tier in tiers], wait):
-        # Planning checks the sources, so a bad one stops the run before anything is written.
-        planned = side_by_side(spark, values_of, groups)
-        side_by_side(spark, _kpi_table(spark, output_dir).replace_partitions, planned)
+        values = _compute(Shop(spark, source_dir), as_of, markets, periods)
+        refreshed = code_in("market", markets) & code_in("period", periods)
+        table = _kpi_table(spark, output_dir).replace_where(refreshed, values)
     log.info("refreshed %s for %s as of %s", ", ".join(tiers), ", ".join(markets), as_of)
-    return read_kpis(spark, output_dir)
+    return table
+
+
+def _compute(shop: Shop, as_of: datetime, markets: Collection[str], periods: Collection[str]) -> DataFrame:
+    """The finished rows, so that the KPI table is held only for the moment it takes to put them in."""
+    stamp = wall_clock(as_of)
+
+    def plan(group: Collection[str]) -> DataFrame:
+        return kpi_values(shop, as_of, group, periods=periods).withColumn("as_of", stamp)
+
+    groups = [[market for market in group if market in markets] for group in MARKET_GROUPS]
+    # Planning checks the sources, so a bad one stops the run before any of them is scanned.
+    plans = side_by_side(shop.spark, plan, [group for group in groups if group])
+    return stack(side_by_side(shop.spark, materialize, plans))
 
 
 def kpi_snapshot(
@@ -91,7 +98,7 @@ def restart(spark: SparkSession, source_dir: str, output_dir: str, as_of: dateti
 
     The table holds only the latest periods, so this also makes up for any number of missed closes.
     """
-    return refresh(spark, source_dir, output_dir, TIERS, as_of, wait=2 * LAPSE_SECONDS)
+    return refresh(spark, source_dir, output_dir, TIERS, as_of, wait=OUTLAST_SECONDS)
 
 
 def tick(

@@ -5,12 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from boxtally import rules
-from boxtally.folders import materialize
 from boxtally.functions.codes import code_in, decode
 from boxtally.metrics.series import LIVE, NEW_SUBS
 from boxtally.reports.boards import with_targets
-from boxtally.sinks.lease import LAPSE_SECONDS, lease
-from boxtally.sinks.tables import PartitionedTable
+from boxtally.sinks.lease import OUTLAST_SECONDS, lease
+from boxtally.sinks.tables import BatchLog, VersionedTable
 
 # The parts of a tile id, as the dashboards know them.
 STEMS = {
@@ -33,7 +32,7 @@ SUFFIXES = {"today": "today", "yesterday": "yday", "this_month": "month", "last_
 NEW_SUBS_SUFFIXES = {**SUFFIXES, "today": "tday"}
 
 PAYLOAD_COLUMNS = {"current_value": "bigint", "num1": "bigint", "num2": "bigint", "max_value": "bigint"}
-EVENT_COLUMNS = {"tile_id": "string", **PAYLOAD_COLUMNS, "as_of": "timestamp_ntz", "market": "string"}
+EVENT_COLUMNS = {"tile_id": "string", **PAYLOAD_COLUMNS, "as_of": "timestamp_ntz"}
 
 
 def _tile_id() -> Column:
@@ -52,7 +51,7 @@ def tile_events(kpis: DataFrame, targets: Mapping[tuple, int] = rules.TARGETS) -
     metric, value = F.col("metric"), F.col("value")
     return (
         with_targets(kpis, dials)
-        .groupBy(_tile_id().alias("tile_id"), "as_of", "market")
+        .groupBy(_tile_id().alias("tile_id"), "as_of")
         .agg(
             F.max(F.when(~metric.isin(*NEW_SUBS), value)).alias("current_value"),
             F.max(F.when(metric == "new_self", value)).alias("num1"),
@@ -68,28 +67,30 @@ class TileFeed:
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self._leases = f"{output_dir}/_leases"
-        self._log = PartitionedTable(spark, f"{output_dir}/tile_events", {**EVENT_COLUMNS, "day": "date"}, ["day"])
-        self._latest = PartitionedTable(spark, f"{output_dir}/tiles", EVENT_COLUMNS, ["market"])
+        self._log = BatchLog(spark, f"{output_dir}/tile_events", EVENT_COLUMNS)
+        self._latest = VersionedTable(spark, f"{output_dir}/tiles", EVENT_COLUMNS)
 
     def events(self) -> DataFrame:
-        """Every event sent, one per tile and ``as_of``."""
-        return self._log.read().select("tile_id", "as_of", *PAYLOAD_COLUMNS)
+        """Every event sent."""
+        return self._log.read()
 
     def latest(self) -> DataFrame:
         """The payload with the highest ``as_of`` of each tile."""
-        return self._latest.read().select("tile_id", *PAYLOAD_COLUMNS)
+        return self._latest.read().drop("as_of")
 
     def publish(self, kpis: DataFrame) -> None:
-        """Send the events of some KPI rows. Sending a run again, or after a newer one, adds no tile."""
-        events = materialize(tile_events(kpis).withColumn("day", F.to_date("as_of")))
-        with lease(self.spark, self._leases, ["tiles"], wait=2 * LAPSE_SECONDS):
-            same_days = self._log.read().join(events, "day", "left_semi")
-            self._log.replace_partitions(_newest(same_days, events, ["tile_id", "as_of"]))
-            self._latest.replace_partitions(_newest(self._latest.read(), events.drop("day"), ["tile_id"]))
-
-
-def _newest(stored: DataFrame, sent: DataFrame, keys: list[str]) -> DataFrame:
-    """One event per key: that with the highest ``as_of``, and on a tie the one just sent."""
-    both = stored.withColumn("just_sent", F.lit(False)).unionByName(sent.withColumn("just_sent", F.lit(True)))
-    newest = F.max_by(F.struct(*stored.columns), F.struct("as_of", "just_sent"))
-    return both.groupBy(*keys).agg(newest.alias("event")).select("event.*")
+        """Send each tile its event from the KPI table, unless it has had that very event or a later one."""
+        with lease(self.spark, self._leases, ["tiles"], wait=OUTLAST_SECONDS):
+            self._apply_log()
+            shown = self._latest.read().select(F.struct(*EVENT_COLUMNS).alias("shown"))
+            is_known = (F.col("shown") == F.struct(*EVENT_COLUMNS)) | F.expr("shown.as_of > as_of")
+            news = tile_events(kpis).join(shown, F.expr("shown.tile_id = tile_id") & is_known, "left_anti")
+            self._log.append(news, self._log.last_number() + 1)
+            self._apply_log()
+
+    def _apply_log(self) -> None:
+        """Bring ``tiles`` up to the log. A stop between the two writes leaves it one batch behind."""
+        applied, logged = self._latest.last_number(), self._log.last_number()
+        if applied < logged:
+            news = self._log.read(after=applied)
+            self._latest.write(self._latest.read().join(news, "tile_id", "left_anti").unionByName(news), logged)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally import rules
 from boxtally.functions.codes import code_in
-from boxtally.metrics import us
+from boxtally.metrics.sales import is_paid_good, is_sold_order
 from boxtally.operators.calendar import in_periods
 from boxtally.operators.joins import lookup_join
 from boxtally.operators.partners import top_partners
@@ -18,12 +18,12 @@ ITEMISED_MARKETS = ("us", *rules.EU_MARKETS)
 
 
 def _sold_orders(shop: Shop) -> DataFrame:
-    sold = shop.orders.where(code_in("market", ITEMISED_MARKETS) & us.is_sold_order())
+    sold = shop.orders.where(code_in("market", ITEMISED_MARKETS) & is_sold_order())
     return sold.selectExpr("market", "entity_id AS order_id", "created_at")
 
 
 def _paid_products(shop: Shop) -> DataFrame:
-    goods = shop.order_items.where(us.is_paid_good() & F.isnotnull("sku"))
+    goods = shop.order_items.where(is_paid_good() & F.isnotnull("sku"))
     return goods.selectExpr("market", "order_id", "lower(sku) AS sku")
 
 

@@ -21,7 +21,7 @@ def live_rule_gap_us(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = Shop(spark, source_dir)
     picks = us.profile_picks(shop.us_subscriptions, shop.us_profiles, shop.lookups).where("segment IS NOT NULL")
     in_either = picks.withColumn("pick", F.expr("explode(array_union(live, array(best)))")).where("pick IS NOT NULL")
-    judged = in_either.selectExpr(
+    marked = in_either.selectExpr(
         "segment",
         f"pick.subscription_type = {rules.US_GIFT_TYPE} AS is_gift",
         "array_contains(live.subscription_id, pick.subscription_id) AS is_live",
@@ -30,7 +30,7 @@ def live_rule_gap_us(spark: SparkSession, source_dir: str) -> DataFrame:
     cells = [(segment, is_gift) for segment in rules.US_VERTICAL_SEGMENTS.values() for is_gift in (False, True)]
     every_cell = constant_rows(spark, {"segment": "string", "is_gift": "boolean"}, cells)
     return (
-        stack([judged, every_cell])
+        stack([marked, every_cell])
         .groupBy("segment", "is_gift")
         .agg(
             F.expr("count_if(is_live) AS published"),

@@ -1,5 +1,5 @@
 WITH points AS $daily_points,
-judged AS (
+marked AS (
     SELECT market, segment, metric, p.business_day, p.value,
            median(CAST(earlier.value AS DOUBLE)) AS baseline, greatest(mad(CAST(earlier.value AS DOUBLE)), 1) AS spread
     FROM points p
@@ -8,4 +8,4 @@ judged AS (
     GROUP BY ALL
     HAVING count(*) = 28
 )
-SELECT *, (value - baseline) / spread AS score FROM judged WHERE abs(score) >= 5
+SELECT *, (value - baseline) / spread AS score FROM marked WHERE abs(score) >= 5

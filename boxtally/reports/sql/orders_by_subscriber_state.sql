@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT o.order_id, o.created_at, o.revenue,
            CASE WHEN o.customer_id IS NULL THEN 'guest'
                 WHEN bool_or(started_at <= o.created_at AND (ended_at IS NULL OR ended_at > o.created_at))
@@ -13,5 +13,5 @@ WITH judged AS (
 )
 SELECT CAST(date_trunc('month', created_at - INTERVAL 5 HOUR) AS DATE) AS month_start, buyer_state,
        count(*) AS order_count, CAST(sum(revenue) AS DECIMAL(22, 4)) AS revenue
-FROM judged
+FROM marked
 GROUP BY ALL

@@ -1,5 +1,6 @@
 """Leases that keep two runs, in any processes, from working on the same thing at once."""
 
+import random
 import threading
 import time
 from collections.abc import Collection, Iterator
@@ -11,6 +12,9 @@ from boxtally.folders import Folder
 
 LAPSE_SECONDS = 60.0
 
+# A wait that is long enough to outlast the lease of a killed run.
+OUTLAST_SECONDS = 2 * LAPSE_SECONDS
+
 
 class AlreadyRunning(RuntimeError):
     """Another run holds a lease that this one needs."""
@@ -21,10 +25,10 @@ def _claim(folder: Folder, subjects: Collection[str], lapse: float) -> list[str]
     claims = [folder.new_name(subject) for subject in subjects]
     for claim in claims:
         folder.touch(claim)
-    renewed = folder.entries()
     # The claim just written tells the time on the file system's own clock.
-    now = renewed[claims[-1]]
-    held = {name.rpartition("-")[0] for name, at in renewed.items() if name not in claims and now - at < lapse}
+    lapsed_at = folder.changed_at(claims[-1]) - lapse
+    rivals = {name: name.rpartition("-")[0] for name in folder.names() if name not in claims}
+    held = {subject for name, subject in rivals.items() if (folder.changed_at(name) or 0) > lapsed_at}
     if taken := sorted(held.intersection(subjects)):
         for claim in claims:
             folder.discard(claim)
@@ -50,7 +54,8 @@ def lease(
         except AlreadyRunning:
             if time.monotonic() >= deadline:
                 raise
-            time.sleep(lapse / 20)
+            # Two runs that backed off from each other must not try again in step.
+            time.sleep(random.uniform(0, lapse / 30))
 
     released = threading.Event()
 

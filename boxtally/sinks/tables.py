@@ -1,15 +1,30 @@
-"""The kinds of Parquet table that jobs write. Repeating a write never doubles a row in any of them."""
+"""The two kinds of Parquet table that jobs write.
+
+Each write goes to a new numbered folder, which counts once Spark has marked it as complete. Nothing is
+overwritten, so a stopped write is never seen and a reader never loses the files it is reading.
+"""
 
 import re
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from boxtally.columns import Columns, conform, ddl
 from boxtally.folders import Folder
 from boxtally.operators.frames import no_rows
-from boxtally.sinks.lease import lease
+from boxtally.sinks.lease import OUTLAST_SECONDS, lease
+
+_WRITE_NAME = re.compile(r"(\d+)-[0-9a-f]+")
+
+
+def _complete_writes(folder: Folder) -> Iterator[tuple[int, str]]:
+    """Number and path of each complete write, highest first."""
+    matches = filter(None, map(_WRITE_NAME.fullmatch, folder.names()))
+    for number, name in sorted(((int(match[1]), match[0]) for match in matches), reverse=True):
+        if folder.has(f"{name}/_SUCCESS"):
+            yield number, f"{folder.path}/{name}"
 
 
 class _Table:
@@ -19,61 +34,28 @@ class _Table:
         self.columns = columns
         self._folder = Folder(spark, path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return conform(rows, self.columns).write
+    def last_number(self) -> int:
+        """The number of the latest complete write; -1 before the first."""
+        return next((number for number, _ in _complete_writes(self._folder)), -1)
 
     def _read(self, *paths: str) -> DataFrame:
         if not paths:
             return no_rows(self.spark, self.columns)
         return self.spark.read.schema(ddl(self.columns)).parquet(*paths)
 
-
-class PartitionedTable(_Table):
-    """A plain partitioned table in which a write replaces exactly the partitions it has rows for."""
-
-    def __init__(self, spark: SparkSession, path: str, columns: Columns, partition_by: Sequence[str]):
-        super().__init__(spark, path, columns)
-        self.partition_by = list(partition_by)
-
-    def read(self) -> DataFrame:
-        """All rows; none before the first write."""
-        return self._read(self.path).select(*self.columns) if self._folder.has("") else self._read()
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Spark stages the new files and swaps each partition in only after all are written."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
-
-
-class _NumberedWrites(_Table):
-    """Each write goes to a new numbered folder, which counts once Spark has marked it as complete."""
-
-    _NAME = re.compile(r"(\d+)-[0-9a-f]+")
-
-    def _complete(self) -> Iterator[tuple[int, str]]:
-        """Number and path of each complete write, highest first."""
-        matches = filter(None, map(self._NAME.fullmatch, self._folder.entries()))
-        for number, name in sorted(((int(match[1]), match[0]) for match in matches), reverse=True):
-            if self._folder.has(f"{name}/_SUCCESS"):
-                yield number, f"{self.path}/{name}"
-
     def _write(self, rows: DataFrame, number: int) -> str:
         name = self._folder.new_name(f"{number:08d}")
-        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = conform(rows, self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{name}")
         return name
 
-    def last_number(self) -> int:
-        """The number of the latest complete write; -1 before the first."""
-        return next((number for number, _ in self._complete()), -1)
 
-
-class BatchLog(_NumberedWrites):
+class BatchLog(_Table):
     """A table that grows by numbered batches. A batch is there either whole or not at all."""
 
     def batches(self) -> list[int]:
         """The numbers of the batches that are there, ascending."""
-        return sorted(dict(self._complete()))
+        return sorted(dict(_complete_writes(self._folder)))
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch, unless it or a later one is there already."""
@@ -82,11 +64,11 @@ class BatchLog(_NumberedWrites):
 
     def read(self, after: int = -1) -> DataFrame:
         """The rows of all batches, or of those after a given one."""
-        return self._read(*{batch: path for batch, path in self._complete() if batch > after}.values())
+        return self._read(*dict(takewhile(lambda write: write[0] > after, _complete_writes(self._folder))).values())
 
 
-class VersionedTable(_NumberedWrites):
-    """A table that is replaced as a whole, in one step, so that readers never see a stopped write.
+class VersionedTable(_Table):
+    """A table that is replaced as a whole: its content is the highest complete write.
 
     A long-running writer drops its own versions once they are ``keep`` writes old. Those of earlier runs
     stay as a record.
@@ -99,7 +81,7 @@ class VersionedTable(_NumberedWrites):
 
     def read(self) -> DataFrame:
         """The current version; no rows before the first write."""
-        latest = next(self._complete(), None)
+        latest = next(_complete_writes(self._folder), None)
         return self._read(latest[1]) if latest else self._read()
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
@@ -112,13 +94,16 @@ class VersionedTable(_NumberedWrites):
 
     def replace_where(self, scope: Column, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of all rows in ``scope``, and return the table."""
-        with lease(self.spark, f"{self.path}/_leases", ["write"]):
-            return self.write(self.read().where(~scope).unionByName(rows))
+        return self._update(lambda stored: stored.where(~scope), rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Put ``rows`` in the place of the rows with the same keys, and return the table."""
-        with lease(self.spark, f"{self.path}/_leases", ["write"]):
-            return self.write(self.read().join(rows, list(keys), "left_anti").unionByName(rows))
+        return self._update(lambda stored: stored.join(rows, list(keys), "left_anti"), rows)
+
+    def _update(self, kept: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+        """Writers take turns, so none undoes another's update. This copies the table and suits small ones."""
+        with lease(self.spark, f"{self.path}/_leases", ["update"], wait=OUTLAST_SECONDS):
+            return self.write(kept(self.read()).unionByName(rows))
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -127,7 +112,8 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of any ``VersionedTable``, with the columns it was written with."""
-    for _, version in VersionedTable(spark, path, {})._complete():
-        return spark.read.parquet(version)
-    raise FileNotFoundError(f"nothing has been published at {path}")
+    """The current version of a table that a job keeps."""
+    latest = next(_complete_writes(Folder(spark, path)), None)
+    if latest is None:
+        raise FileNotFoundError(f"nothing has been published at {path}")
+    return spark.read.parquet(latest[1])

@@ -9,6 +9,9 @@ from boxtally.sources.schemas import TABLES
 
 COLUMNS = TABLES["subscription_actions"]
 
+# A backlog is loaded in batches of this many files, so that a stop costs one batch at most.
+FILES_PER_BATCH = 1000
+
 # The column that says whom an action is about, per market.
 SUBJECT_COLUMNS = {"us": "subscription_id", "es": "profile_id", "uk": "profile_id", "fr": "order_detail_id"}
 
@@ -38,11 +41,11 @@ class ActionLog:
 
     def load(self, dump_dir: str) -> None:
         """Load the files in ``dump_dir`` that were not loaded before; Spark's file source remembers which were."""
-        lines = self.spark.readStream.json(
+        lines = self.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH).json(
             dump_dir, ddl({**COLUMNS, "unparsed_line": "string"}), columnNameOfCorruptRecord="unparsed_line"
         )
-        judged = lines.withColumns({"reason": rejection_reason(), "dump_file": F.col("_metadata.file_path")})
-        writer = judged.writeStream.foreachBatch(self._store).option("checkpointLocation", self._checkpoint)
+        marked = lines.withColumns({"reason": rejection_reason(), "dump_file": F.col("_metadata.file_path")})
+        writer = marked.writeStream.foreachBatch(self._store).option("checkpointLocation", self._checkpoint)
         writer.trigger(availableNow=True).start().awaitTermination()
 
     def _store(self, rows: DataFrame, batch: int) -> None:

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from boxtally.sinks.lease import LAPSE_SECONDS, lease
+from boxtally.sinks.lease import OUTLAST_SECONDS, lease
 from boxtally.sinks.tables import BatchLog, VersionedTable
 from boxtally.sources.schemas import TABLES
 
@@ -56,7 +56,7 @@ class OrderCopy:
 
     def start(self, orders: DataFrame) -> None:
         """Write the starting copy from one row per order, unless there is a copy already."""
-        with lease(self.spark, self._leases, ["write"], wait=2 * LAPSE_SECONDS):
+        with lease(self.spark, self._leases, ["write"], wait=OUTLAST_SECONDS):
             if not self.done_batches():
                 self._full.write(orders.withColumn("last_batch", F.lit(0)), version=0)
 
@@ -65,7 +65,7 @@ class OrderCopy:
 
         A batch that is done is skipped, so after a stop all batches can simply be offered again.
         """
-        with lease(self.spark, self._leases, ["write"], wait=2 * LAPSE_SECONDS):
+        with lease(self.spark, self._leases, ["write"], wait=OUTLAST_SECONDS):
             done = self.done_batches()
             if batch in done:
                 log.info("batch %d is merged already", batch)

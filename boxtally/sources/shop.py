@@ -11,14 +11,17 @@ from boxtally.sources.schemas import TABLES
 
 
 @lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, changed_at: float | None) -> StructType:
+def _stored_schema(spark: SparkSession, path: str, changed_at: float) -> StructType:
     """Finding a schema takes a Spark job, so it is done again only when the extract has changed."""
     return spark.read.parquet(path).schema
 
 
 def read_extract(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read Parquet under a declared schema, after checking it: Spark would read a missing column as null."""
-    check_columns(path, _stored_schema(spark, path, Folder(spark, path).changed_at()), columns)
+    changed_at = Folder(spark, path).changed_at()
+    if changed_at is None:
+        raise FileNotFoundError(f"there is no extract at {path}")
+    check_columns(path, _stored_schema(spark, path, changed_at), columns)
     return spark.read.schema(ddl(columns)).parquet(path)
 
 

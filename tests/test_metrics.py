@@ -51,6 +51,7 @@ def test_us_status_is_tested_after_ranking_unless_asked_per_profile(spark, make_
         ),
     )
     assert counted(headline.live_subs_us(spark, shop), "current", "segment") == [("women", 4)]
+    assert counted(headline.live_subs_us(spark, shop, one_per_profile=True), "current", "segment") == [("women", 5)]
     assert rows_of(rosters.best_per_profile(spark, shop), "subscription_id") == [(2,), (4,), (6,), (7,), (9,)]
     gap = rosters.live_rule_gap_us(spark, shop).where("segment = 'women'").drop("segment")
     assert rows_of(gap) == [(False, 3, 4, 1, 2), (True, 1, 1, 0, 0)]

@@ -12,7 +12,6 @@ from boxtally.operators.frames import constant_rows
 from boxtally.plans import refresh
 from boxtally.plans.tiles import TileFeed
 from boxtally.sinks.lease import AlreadyRunning, lease
-from boxtally.sinks.tables import PartitionedTable
 from tests.compare import rows_of
 from tests.shops import TODAY, YESTERDAY, rows
 
@@ -64,21 +63,15 @@ def test_a_tick_does_not_start_while_another_runs_for_its_market(spark, shop, ou
         assert rows_of(refresh.tick(spark, shop, output, MONDAY, ["uk"]).select("market").distinct()) == [("uk",)]
 
 
-def test_a_restart_repairs_a_half_finished_tick_and_missed_closes(spark, shop, output, monkeypatch):
+def test_a_restart_repairs_a_half_finished_tick_and_missed_closes(spark, shop, output):
     refresh.kpi_snapshot(spark, shop, output, SUNDAY)
-    publish, allowed = PartitionedTable.replace_partitions, iter([True])
-
-    def publish_once(table, values):
-        if not next(allowed, False):
-            raise InterruptedError
-        publish(table, values)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "replace_partitions", publish_once)
-        refresh.tick(spark, shop, output, MONDAY)
+    refresh.tick(spark, shop, output, MONDAY, ["fr"])
+    refresh.tick(spark, shop, output, MONDAY, ["es"])
+    # The Spanish tick is stopped after writing its rows but before completing them.
+    max(Path(output, "kpi").glob("*/_SUCCESS")).unlink()
     stopped = rows_of(refresh.read_kpis(spark, output))
     assert len(stopped) == len({row[:4] for row in stopped}) == 97
-    assert {row[5] for row in stopped} == {SUNDAY, MONDAY}
+    assert {row[0] for row in stopped if row[5] == MONDAY} == {"fr"}
 
     later = datetime(2024, 2, 2, 8)
     table = refresh.restart(spark, shop, output, later)
@@ -120,7 +113,7 @@ def kpi_rows(spark, as_of: datetime, value: int):
 
 def test_tiles_keep_the_newest_payload_however_runs_are_repeated(spark, output):
     feed = TileFeed(spark, output)
-    for as_of, value in [(SUNDAY, 1), (MONDAY.replace(hour=9), 2), (MONDAY, 3), (MONDAY, 5), (SUNDAY, 1)]:
+    for as_of, value in [(SUNDAY, 1), (MONDAY, 3), (MONDAY, 5), (MONDAY, 5), (SUNDAY, 1)]:
         feed.publish(kpi_rows(spark, as_of, value))
     assert rows_of(feed.latest()) == [
         ("cancel_uk_w_lmonth", 5, None, None, None),
@@ -129,3 +122,11 @@ def test_tiles_keep_the_newest_payload_however_runs_are_repeated(spark, output):
         ("sub_fr", 5, None, None, None),
     ]
     assert feed.events().count() == 3 * 4
+
+
+def test_a_stop_between_the_log_and_the_tiles_loses_and_doubles_no_event(spark, output):
+    feed = TileFeed(spark, output)
+    feed.publish(kpi_rows(spark, SUNDAY, 1))
+    max(Path(output, "tiles").glob("*/_SUCCESS")).unlink()
+    feed.publish(kpi_rows(spark, SUNDAY, 1))
+    assert feed.events().count() == feed.latest().count() == 4

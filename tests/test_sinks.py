@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from boxtally.folders import Folder, materialize, shared_folder
 from boxtally.operators.frames import constant_rows
+from boxtally.session import side_by_side
 from boxtally.sinks.lease import AlreadyRunning, lease
-from boxtally.sinks.tables import BatchLog, PartitionedTable, VersionedTable, read_published
+from boxtally.sinks.tables import BatchLog, VersionedTable, read_published
 from tests.compare import rows_of
 
 COLUMNS = {"key": "string", "value": "bigint"}
@@ -29,14 +30,9 @@ def failing(spark):
     return spark.range(4, numPartitions=4).selectExpr("'a' AS key", "IF(id < 3, id, raise_error('stopped')) AS value")
 
 
-def test_only_the_partitions_written_are_replaced(spark, output, values, failing):
-    table = PartitionedTable(spark, output, COLUMNS, ["key"])
-    assert rows_of(table.read()) == []
-    table.replace_partitions(values(a=1, b=2))
-    table.replace_partitions(values(b=3))
-    with pytest.raises(SPARK_ERRORS, match="stopped"):
-        table.replace_partitions(failing)
-    assert rows_of(table.read()) == [("a", 1), ("b", 3)]
+def test_updates_at_the_same_time_all_take_effect(spark, output, values):
+    side_by_side(spark, lambda key: VersionedTable(spark, output, COLUMNS).upsert(values(**{key: 1}), ["key"]), "abc")
+    assert rows_of(read_published(spark, output)) == [("a", 1), ("b", 1), ("c", 1)]
 
 
 def test_a_stopped_write_is_never_seen(spark, output, values, failing):

@@ -116,7 +116,9 @@ def box_cohorts(subscriptions: DataFrame, boxes: DataFrame, skus: BoxSkus) -> Da
 def live_roster(subscriptions: DataFrame, boxes: DataFrame, actions: DataFrame, skus: BoxSkus) -> DataFrame:
     """Each live subscription once, with its ``duration``, ``cohort`` and the ``boxes`` that were counted."""
     suspended = profile_balances(actions).where("net < 0")
-    return lookup_join(box_cohorts(subscriptions, boxes, skus), suspended, PROFILE_KEY, "left_anti").drop("profile_id")
+    candidates = box_cohorts(subscriptions, boxes, skus)
+    live = lookup_join(candidates, suspended, PROFILE_KEY, "left_anti", spread_nulls_by="subscription_id")
+    return live.drop("profile_id")
 
 
 def order_cards(giftcards: DataFrame) -> DataFrame:

@@ -81,9 +81,9 @@ def profile_picks(subscriptions: DataFrame, profiles: DataFrame, lookups: DataFr
     """Per profile, its live subscriptions under the published rule and under the one-per-profile rule.
 
     Subscriptions rank by type priority, boxes remaining and id. The published rule takes the first billed
-    one, the first running gift, and the first of all if that has another type; it tests ``status`` only
-    afterwards, and ``live`` lists those that pass. The other rule tests first: ``best`` is the first of
-    the ``eligible`` ones. Ranking is a minimum, not a window, so a huge profile is reduced before the shuffle.
+    one, the first running gift, and the first of all if that has another type. These are ``firsts``, and
+    those of them that are ``switched_on`` are live. The other rule tests before it ranks: ``best`` is the
+    first of the ``eligible`` ones. Ranking is a minimum, so a huge profile is reduced before the shuffle.
     """
     candidates = with_priority(keyed(subscriptions), lookups)
     rank = F.struct(
@@ -95,24 +95,24 @@ def profile_picks(subscriptions: DataFrame, profiles: DataFrame, lookups: DataFr
         is_other_type().alias("other_type"),
     )
     eligible = is_eligible()
-    firsts = candidates.groupBy("profile_id").agg(
+    per_profile = candidates.groupBy("profile_id").agg(
         F.min(F.when(is_billed(), rank)).alias("billed"),
         F.min(F.when(is_running_gift(), rank)).alias("gift"),
         F.min(rank).alias("overall"),
         F.min(F.when(eligible, rank)).alias("best"),
         F.count_if(eligible).alias("eligible"),
     )
-    live = "filter(array(billed, gift, IF(overall.other_type, overall, NULL)), pick -> pick.switched_on) AS live"
+    firsts = F.expr("array(billed, gift, IF(overall.other_type, overall, NULL)) AS firsts")
     verticals = profiles.selectExpr("'us' AS market", "id AS profile_id", "subscription_vertical_id AS vertical_id")
-    return firsts.join(verticals, "profile_id").select(
-        "market", "profile_id", "vertical_id", segment_of("vertical_id"), F.expr(live), "best", "eligible"
+    return per_profile.join(verticals, "profile_id").select(
+        "market", "profile_id", "vertical_id", segment_of("vertical_id"), firsts, "best", "eligible"
     )
 
 
 def live_roster(subscriptions: DataFrame, profiles: DataFrame, lookups: DataFrame) -> DataFrame:
     """The subscriptions that the boards count as live, with their segment."""
     picks = profile_picks(subscriptions, profiles, lookups).where("segment IS NOT NULL")
-    live = picks.selectExpr("*", "inline(live)")
+    live = picks.selectExpr("*", "inline(firsts)").where("switched_on")
     return live.select("market", "segment", "profile_id", "subscription_id", "subscription_type")
 
 

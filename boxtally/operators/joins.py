@@ -7,20 +7,25 @@ from pyspark.sql import DataFrame, functions as F
 from boxtally.operators.frames import stack
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread_nulls_by: str | None = None
+) -> DataFrame:
     """``rows.join(lookup, keys, how)`` in a form whose hot keys adaptive execution can always split.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing later
     relies on the join's partitioning. A join to an aggregate on the same key meets neither condition,
     so a key with a third of the rows would stay in one task. Null-safe equality hashes differently
-    from grouping, which gives the join shuffles of its own. Null keys still match nothing.
+    from grouping, which gives the join shuffles of its own.
+
+    Null keys still match nothing. Where the first key is often null, ``spread_nulls_by`` names an id
+    column by which those rows are spread over the partitions instead of all landing in one.
     """
     filled = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     theirs = {key: f"lookup_{key}" for key in keys}
-    if how in ("inner", "left_semi"):
-        rows = rows.where(filled)
-    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
-    return rows.join(lookup.where(filled).withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+    ours = [f"coalesce({keys[0]}, {spread_nulls_by})", *keys[1:]] if spread_nulls_by else keys
+    same_key = " AND ".join(f"{key} <=> {other}" for key, other in zip(ours, theirs.values(), strict=True))
+    renamed = lookup.where(filled).withColumnsRenamed(theirs)
+    return rows.join(renamed, F.expr(f"{same_key} AND {filled}"), how).drop(*theirs.values())
 
 
 def first_following(

@@ -88,8 +88,10 @@ def distinct_steps(rows: DataFrame, keys: Sequence[str], step: str) -> DataFrame
     set takes one shuffle, where dropping repeats and then opening a window would take two.
     """
     gathered = rows.groupBy(*keys).agg(F.sort_array(F.collect_set(step)).alias("steps"))
-    with_neighbours = (
-        f"transform(steps, (step, i) -> struct(step AS {step}, steps[0] AS first_step,"
-        " get(steps, i - 1) AS previous_step, get(steps, i + 1) AS next_step))"
+    return gathered.selectExpr("*", f"posexplode(steps) AS (position, {step})").selectExpr(
+        *keys,
+        step,
+        "steps[0] AS first_step",
+        "get(steps, position - 1) AS previous_step",
+        "get(steps, position + 1) AS next_step",
     )
-    return gathered.select(*keys, F.inline(F.expr(with_neighbours)))

@@ -37,7 +37,7 @@ def _column_values(shop: Shop, source_column: str, market: str | None = None) ->
     table, column = source_column.split(".")
     rows = shop.table(table)
     owner = "market" if "market" in rows.columns else f"'{table.split('_')[0]}' AS market"
-    values = rows.selectExpr(f"'{source_column}' AS source_column", owner, f"{column} AS value")
+    values = rows.selectExpr(f"{column} AS value", owner)
     return values.where(f"market = '{market}'") if market else values
 
 
@@ -46,30 +46,30 @@ def _findings(shop: Shop, parent: str) -> DataFrame:
 
     Parents and referring rows meet in a single grouping, where a much-used id shrinks before the shuffle.
     """
-    links = {link: market for link, (target, market) in LINKS.items() if target == parent}
-    ids = stack([_column_values(shop, parent), *(_column_values(shop, link, market) for link, market in links.items())])
-    per_link = ", ".join(f"'{link}', count_if(source_column = '{link}')" for link in links)
-    by_id = ids.groupBy("market", "value").agg(
-        F.expr(f"bool_or(source_column = '{parent}') AS found"), F.expr(f"map({per_link}) AS per_link")
+    links = [(link, market) for link, (target, market) in LINKS.items() if target == parent]
+    sources = [_column_values(shop, *link).withColumn("source", F.lit(number)) for number, link in enumerate(links)]
+    counts = [f"rows_{number}" for number in range(len(links))]
+    by_id = (
+        stack([_column_values(shop, parent), *sources])
+        .groupBy("value", "market")
+        .agg(
+            F.expr("bool_or(source IS NULL) AS has_parent"),
+            *[F.expr(f"count_if(source = {number}) AS {count}") for number, count in enumerate(counts)],
+        )
     )
-    return by_id.selectExpr(
-        "explode(per_link) AS (link, row_count)",
-        "market",
-        "value IS NULL AS is_null",
-        "IF(found, NULL, value) AS missing_id",
-    ).where("row_count > 0")
+    findings = by_id.groupBy(
+        "market", F.expr("value IS NULL AS is_null"), F.expr("IF(has_parent, NULL, value) AS missing_id")
+    ).agg(*[F.sum(count).alias(count) for count in counts])
+    per_link = ", ".join(f"'{link}', {count}" for (link, _), count in zip(links, counts, strict=True))
+    return findings.selectExpr(f"explode(map({per_link})) AS (link, row_count)", "market", "is_null", "missing_id")
 
 
 def source_integrity_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the rows whose link to a parent is null or dangles, and write the ids to ``dangling_ids``."""
     shop = Shop(spark, source_dir)
     parents = dict.fromkeys(parent for parent, _ in LINKS.values())
-    findings = materialize(
-        stack(_findings(shop, parent) for parent in parents)
-        .groupBy("link", "market", "is_null", "missing_id")
-        .agg(F.sum("row_count").alias("row_count"))
-    )
-    dangling = findings.where("missing_id IS NOT NULL").drop("is_null")
+    findings = materialize(stack(_findings(shop, parent) for parent in parents).where("row_count > 0"))
+    dangling = findings.where("missing_id IS NOT NULL").select("link", "market", "missing_id", "row_count")
     publish(dangling, f"{output_folder(spark, output_dir)}/dangling_ids")
 
     every_link = constant_rows(spark, {"link": "string", "row_count": "bigint"}, [(link, 0) for link in LINKS])
@@ -87,7 +87,7 @@ def source_integrity_report(spark: SparkSession, source_dir: str, output_dir: st
 def status_census(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every status text per column and market, with its spellings and share, to reveal new or misspelt ones."""
     shop = Shop(spark, source_dir)
-    texts = stack(_column_values(shop, column) for column in STATUS_COLUMNS)
+    texts = stack(_column_values(shop, column).withColumn("source_column", F.lit(column)) for column in STATUS_COLUMNS)
     return (
         texts.groupBy("source_column", "market", "value")
         .count()

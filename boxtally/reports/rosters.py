@@ -20,24 +20,24 @@ def live_rule_gap_us(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reconcile the published US count with the one-per-profile count, per segment, gift and self."""
     shop = Shop(spark, source_dir)
     picks = us.profile_picks(shop.us_subscriptions, shop.us_profiles, shop.lookups).where("segment IS NOT NULL")
-    in_either = picks.withColumn("pick", F.expr("explode(array_union(live, array(best)))")).where("pick IS NOT NULL")
-    marked = in_either.selectExpr(
-        "segment",
-        f"pick.subscription_type = {rules.US_GIFT_TYPE} AS is_gift",
-        "array_contains(live.subscription_id, pick.subscription_id) AS is_live",
-        "pick.subscription_id <=> best.subscription_id AS is_best",
+    is_gift = f"subscription_type = {rules.US_GIFT_TYPE}"
+    # Positions 0 to 2 hold the published rule's picks, and position 3 the other rule's.
+    listed = picks.selectExpr("segment", "best", "posexplode(array_append(firsts, best)) AS (position, pick)")
+    marked = listed.where("pick.switched_on").selectExpr(
+        "segment", f"pick.{is_gift} AS is_gift", "position < 3 AS is_published", "pick = best AS is_best"
     )
-    cells = [(segment, is_gift) for segment in rules.US_VERTICAL_SEGMENTS.values() for is_gift in (False, True)]
-    every_cell = constant_rows(spark, {"segment": "string", "is_gift": "boolean"}, cells)
+    cells = [(segment, gift) for segment in rules.US_VERTICAL_SEGMENTS.values() for gift in (False, True)]
     return (
-        stack([marked, every_cell])
+        stack([marked, constant_rows(spark, {"segment": "string", "is_gift": "boolean"}, cells)])
         .groupBy("segment", "is_gift")
         .agg(
-            F.expr("count_if(is_live) AS published"),
-            F.expr("count_if(is_best) AS per_profile"),
-            F.expr("count_if(is_live AND NOT is_best) AS only_published"),
-            F.expr("count_if(is_best AND NOT is_live) AS only_per_profile"),
+            F.expr("count_if(is_published) AS published"),
+            F.expr("count_if(NOT is_published) AS per_profile"),
+            F.expr("count_if(is_published AND is_best) AS in_both"),
         )
+        .withColumn("only_published", F.expr("published - in_both"))
+        .withColumn("only_per_profile", F.expr("per_profile - in_both"))
+        .drop("in_both")
     )
 
 

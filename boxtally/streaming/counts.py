@@ -29,7 +29,7 @@ def _keep_current(
     every: str | None,
     keys: Sequence[str],
     counts: Sequence[str],
-    changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    changes: Callable[[DataFrame], DataFrame] | None = None,
     opening: DataFrame | None = None,
     held: Sequence[DataFrame] = (),
 ) -> StreamJob:
@@ -84,8 +84,12 @@ def count_cancels_us(actions: DataFrame, shop: Shop, job_dir: str, every: str |
 def count_list_joins(invitations: DataFrame, shop: Shop, job_dir: str, every: str | None = None) -> StreamJob:
     """Distinct waitlist joiners (``list_joins``) per segment, from a stream of ``us_invitations``."""
     keys = ["segment", *BUCKET]
+
+    def changes(batch: DataFrame) -> DataFrame:
+        return batch.selectExpr(*keys, "1L AS list_joins")
+
     newcomers = first_sightings(in_days_and_months(us.list_joins(invitations, shop.lookups)), ["email", *keys])
-    return _keep_current(newcomers.selectExpr(*keys, "1L AS list_joins"), job_dir, every, keys, ["list_joins"])
+    return _keep_current(newcomers.drop("email"), job_dir, every, keys, ["list_joins"], changes)
 
 
 def count_net_cancels(actions: DataFrame, shop: Shop, job_dir: str, every: str | None = None) -> StreamJob:

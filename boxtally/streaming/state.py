@@ -44,19 +44,26 @@ def before_and_after(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def add_to_totals(
-    totals: VersionedTable, keys: Sequence[str], changes: Callable[[DataFrame], DataFrame]
+    totals: VersionedTable, keys: Sequence[str], changes: Callable[[DataFrame], DataFrame] | None = None
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that adds ``changes(batch)`` to the table's other columns, per key.
+    """A ``foreachBatch`` function that adds each batch to the table's other columns, per key.
 
+    A stream with state passes ``changes``, which turns the updated state into the amounts to add.
     Batch n writes version n + 1, so a batch that is replayed after a stop finds its work done.
     """
     sums = [F.sum(column).alias(column) for column in totals.columns if column not in keys]
 
-    def add(batch: DataFrame, number: int) -> None:
-        if number < totals.last_number():
-            # Spark saves a batch's state only while its rows are being consumed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            totals.write(stack([totals.read(), changes(batch)]).groupBy(*keys).agg(*sums), version=number + 1)
+    def add(amounts: DataFrame, number: int) -> None:
+        if number >= totals.last_number():
+            totals.write(stack([totals.read(), amounts]).groupBy(*keys).agg(*sums), version=number + 1)
 
-    return add
+    def add_changes(batch: DataFrame, number: int) -> None:
+        # Spark saves the state only if every row is read, which a replay or a join to an empty table would skip.
+        batch.persist()
+        try:
+            batch.count()
+            add(changes(batch), number)
+        finally:
+            batch.unpersist()
+
+    return add_changes if changes else add

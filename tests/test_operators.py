@@ -29,8 +29,10 @@ def numbers(spark, columns: str, values):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join_and_null_matches_nothing(spark, how):
     many = numbers(spark, "key n", [(1, 1), (1, 2), (0, 3), (None, 4), (5, 5)])
-    one = numbers(spark, "key found", [(1, 10), (0, 20), (None, 30)])
-    assert rows_of(lookup_join(many, one, ["key"], how)) == rows_of(many.join(one, "key", how))
+    one = numbers(spark, "key found", [(1, 10), (0, 20), (None, 30), (4, 40)])
+    expected = rows_of(many.join(one, "key", how))
+    assert rows_of(lookup_join(many, one, ["key"], how)) == expected
+    assert rows_of(lookup_join(many, one, ["key"], how, spread_nulls_by="n")) == expected
 
 
 @pytest.mark.parametrize(("strictly", "first"), [(False, 5), (True, 6)])

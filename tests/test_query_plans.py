@@ -78,7 +78,8 @@ def test_top_places_are_cut_before_the_shuffle(spark, sample_shop):
     assert re.search("WindowGroupLimit.*Partial", plan_of(products.top_products(spark, sample_shop)))
 
 
-def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, configure):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, configure, how):
     configure(
         {
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -95,5 +96,5 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, configure):
         total.collect()
         return "skew=true" in plan_of(total)
 
-    assert is_split(lookup_join(many, one, ["key"], "left"))
-    assert not is_split(many.join(one, "key", "left"))
+    assert is_split(lookup_join(many, one, ["key"], how))
+    assert not is_split(many.join(one, "key", how))

@@ -120,6 +120,22 @@ def test_subscriptions_of_one_profile_change_sides_together(feed, make_shop):
     assert rows_of(stream.run(actions((1, "reactivate")), actions((1, "reactivate")))) == [("es", 3, 0), ("uk", 0, 0)]
 
 
+@pytest.mark.parametrize("job", [counts.count_cancels_us, counts.count_live_subs_eu])
+def test_state_is_saved_although_no_subscription_exists_yet(feed, empty_shop, job):
+    cancellation = {"market": "us", "subscription_id": 1, "cancellation_reason": 201, "created_at": TODAY}
+    batch = [cancellation, *actions((1, "SUSPEND"))]
+    result = feed(job, "subscription_actions", empty_shop).run(batch, batch, batch)
+    assert all(row[-1] == 0 for row in rows_of(result))
+
+
+def test_the_state_can_be_kept_in_rocksdb(feed, empty_shop, configure):
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    configure({"spark.sql.streaming.stateStore.providerClass": provider})
+    stream = feed(counts.count_net_cancels, "subscription_actions", empty_shop)
+    result = stream.run(actions((1, "SUSPEND"), (2, "SUSPEND")), actions((1, "reactivate")))
+    assert rows_of(result, "grain", "cancels") == [("day", 1), ("month", 1)]
+
+
 def test_a_running_job_keeps_its_table_current(feed, empty_shop):
     stream = feed(counts.count_new_subs_eu, "eu_subscriptions", empty_shop)
     job = stream.start(every="100 milliseconds")

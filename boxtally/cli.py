@@ -19,9 +19,10 @@ from boxtally.sinks.lease import AlreadyRunning
 from boxtally.sinks.tables import read_published
 from boxtally.sources import jdbc
 from boxtally.sources.action_dumps import ActionLog
+from boxtally.sources.extracts import COPY_HOLDERS, copy_columns, extract_path, read_extract
 from boxtally.sources.order_copy import OrderCopy
 from boxtally.sources.schemas import TABLES
-from boxtally.sources.shop import Shop, read_extract
+from boxtally.sources.shop import Shop
 from boxtally.streaming import counts
 from boxtally.streaming.daily_close import close_list_join_days
 from boxtally.streaming.jobs import read_arrivals
@@ -42,7 +43,7 @@ STREAMS = {
 
 # How to read the option for each parameter name. Parameters that are not listed keep their default.
 OPTIONS = {
-    "source_dir": {"help": "folder of Parquet extracts"},
+    "source_dir": {"help": "folder of Parquet extracts, or catalog:<database>"},
     "output_dir": {"help": "folder for the tables that the job keeps"},
     "input_dir": {"help": "folder of the files to take in"},
     "path": {"help": "folder of the table, such as out/kpi"},
@@ -64,6 +65,7 @@ OPTIONS = {
     "job": {"choices": list(STREAMS)},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
     "table": {"help": "name of the extract"},
+    "market": {"help": "the market whose own copy this is, if the table has no market column"},
     "database_table": {"help": "the table's name in the database, if it differs"},
     "key": {"help": "indexed whole-number column by which readers share the table"},
     "readers": {"type": int, "help": "parallel database connections"},
@@ -81,18 +83,30 @@ def publish_tiles(spark: SparkSession, output_dir: str) -> DataFrame:
     return feed.latest()
 
 
-def extract_table(
-    spark: SparkSession, table: str, key: str, output_dir: str, database_table: str | None = None, readers: int = 8
-) -> DataFrame:
-    """Copy a table from the database named by BOXTALLY_JDBC_URL, BOXTALLY_JDBC_USER and BOXTALLY_JDBC_PASSWORD."""
-    choose("table", table, TABLES)
+def _database() -> jdbc.Database:
+    """The credentials come from the environment, so that they show in no process list or log."""
     settings = {name: os.environ.get(f"BOXTALLY_JDBC_{name.upper()}") for name in ("url", "user", "password")}
     url = settings.pop("url")
     if not url:
         raise ValueError("BOXTALLY_JDBC_URL is not set")
-    database = jdbc.Database(url, {name: value for name, value in settings.items() if value})
-    path = f"{output_dir}/{table}.parquet"
-    return jdbc.extract_table(spark, database, database_table or table, TABLES[table], key, path, readers)
+    return jdbc.Database(url, {name: value for name, value in settings.items() if value})
+
+
+def extract_table(
+    spark: SparkSession,
+    table: str,
+    key: str,
+    output_dir: str,
+    market: str | None = None,
+    database_table: str | None = None,
+    readers: int = 8,
+) -> DataFrame:
+    """Copy a table from the database named by BOXTALLY_JDBC_URL, BOXTALLY_JDBC_USER and BOXTALLY_JDBC_PASSWORD."""
+    choose("table", table, COPY_HOLDERS if market else TABLES)
+    if market:
+        choose("market", market, COPY_HOLDERS[table])
+    columns, path = copy_columns(table) if market else TABLES[table], extract_path(output_dir, table, market)
+    return jdbc.extract_table(spark, _database(), database_table or table, columns, key, path, readers)
 
 
 def load_actions(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -1,28 +1,12 @@
-"""The shop's tables, read from a folder of Parquet extracts."""
-
-from functools import lru_cache
+"""The shop's tables, as every job and report sees them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from boxtally.columns import Columns, check_columns, ddl
 from boxtally.folders import Folder
+from boxtally.sources.extracts import COPY_HOLDERS, extract_path, read_catalog_table, read_extract, read_market_copies
 from boxtally.sources.schemas import TABLES
 
-
-@lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, changed_at: float) -> StructType:
-    """Finding a schema takes a Spark job, so it is done again only when the extract has changed."""
-    return spark.read.parquet(path).schema
-
-
-def read_extract(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read Parquet under a declared schema, after checking it: Spark would read a missing column as null."""
-    changed_at = Folder(spark, path).changed_at()
-    if changed_at is None:
-        raise FileNotFoundError(f"there is no extract at {path}")
-    check_columns(path, _stored_schema(spark, path, changed_at), columns)
-    return spark.read.schema(ddl(columns)).parquet(path)
+CATALOG_PREFIX = "catalog:"
 
 
 def _table(name: str) -> property:
@@ -30,8 +14,9 @@ def _table(name: str) -> property:
 
 
 class Shop:
-    """The extracts ``<folder>/<table>.parquet``, each a file or a directory.
+    """The source tables in a folder, or in the database that ``catalog:<database>`` names.
 
+    A folder holds each table as ``<table>.parquet`` or else as every market's ``<market>/<table>.parquet``.
     A table is listed and checked when it is first used, so a job needs only the tables it reads, and all
     of its steps see the same files.
     """
@@ -49,13 +34,24 @@ class Shop:
     actions = _table("subscription_actions")
     lookups = _table("shop_lookups")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, source: str):
         self.spark = spark
-        self.folder = folder
+        self.source = str(source)
         self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """A table by the name of its extract."""
         if name in self._opened:
             return self._opened[name]
-        return self._opened.setdefault(name, read_extract(self.spark, f"{self.folder}/{name}.parquet", TABLES[name]))
+        return self._opened.setdefault(name, self._open(name))
+
+    def _open(self, name: str) -> DataFrame:
+        if self.source.startswith(CATALOG_PREFIX):
+            return read_catalog_table(self.spark, f"{self.source.removeprefix(CATALOG_PREFIX)}.{name}", TABLES[name])
+        try:
+            return read_extract(self.spark, extract_path(self.source, name), TABLES[name])
+        except FileNotFoundError:
+            holders = COPY_HOLDERS.get(name, ())
+            if not any(map(Folder(self.spark, self.source).has, holders)):
+                raise
+        return read_market_copies(self.spark, self.source, name, holders)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from boxtally.metrics import headline
 from boxtally.operators.joins import lookup_join
 from boxtally.reports import boards, churn, orders, products, suspensions, trends, waitlists
+from boxtally.sources.shop import Shop
+from tests.compare import rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "5000"}
 
@@ -74,6 +76,17 @@ def test_no_pairwise_join_and_no_python(spark, sample_shop, report):
     assert not re.search("Cartesian|NestedLoop|Python|ExistingRDD", plan_of(report(spark, sample_shop)))
 
 
+def test_bucketed_catalog_tables_are_joined_without_a_shuffle(spark, messy_shop):
+    shop = Shop(spark, messy_shop)
+    spark.sql("CREATE DATABASE bucketed")
+    shop.orders.write.bucketBy(8, "entity_id").saveAsTable("bucketed.shop_orders")
+    shop.order_items.write.bucketBy(8, "order_id").saveAsTable("bucketed.shop_order_items")
+    counted = headline.orders_us(spark, "catalog:bucketed")
+    (shuffle,) = re.findall("Exchange .*", plan_of(counted))
+    assert "period" in shuffle
+    assert rows_of(counted) == rows_of(headline.orders_us(spark, messy_shop))
+
+
 def test_top_places_are_cut_before_the_shuffle(spark, sample_shop):
     assert re.search("WindowGroupLimit.*Partial", plan_of(products.top_products(spark, sample_shop)))
 

@@ -11,15 +11,16 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from boxtally import cli
 from boxtally.columns import SchemaError
 from boxtally.operators.frames import constant_rows
 from boxtally.sinks.tables import BatchLog
 from boxtally.sources import jdbc
 from boxtally.sources.action_dumps import ActionLog
-from boxtally.sources.markets import read_market_copies
+from boxtally.sources.extracts import read_extract, read_market_copies
 from boxtally.sources.order_copy import OrderCopy
 from boxtally.sources.schemas import TABLES
-from boxtally.sources.shop import Shop, read_extract
+from boxtally.sources.shop import Shop
 from boxtally.sources.side_records import with_side_records
 from tests.compare import rows_of
 
@@ -48,8 +49,10 @@ def test_market_copies_keep_colliding_ids_apart_and_only_those_asked_for_are_rea
 
     write_copy("es", 5)
     assert rows_of(read_market_copies(spark, tmp_path, "eu_giftcards", ["es", "es"])) == [("es", 1, 5)]
+    with pytest.raises(FileNotFoundError, match="uk/eu_giftcards"):
+        Shop(spark, tmp_path).table("eu_giftcards")
     write_copy("uk", None)
-    assert rows_of(read_market_copies(spark, tmp_path, "eu_giftcards", ["es", "uk"])) == [("es", 1, 5), ("uk", 1, None)]
+    assert rows_of(Shop(spark, tmp_path).eu_giftcards) == [("es", 1, 5), ("uk", 1, None)]
     with pytest.raises(ValueError, match="unknown market 'fr'"):
         read_market_copies(spark, "/no/such/folder", "eu_giftcards", ["es", "fr"])
 
@@ -90,6 +93,8 @@ def database(spark):
     for start in range(0, len(VISITS), 50):
         values = ", ".join(f"({', '.join(map(as_sql, visit))})" for visit in VISITS[start : start + 50])
         statement.execute(f"INSERT INTO visits VALUES {values}")
+    statement.execute("CREATE TABLE cards (giftcard_id BIGINT, order_id BIGINT)")
+    statement.execute("INSERT INTO cards VALUES (1, 5)")
     connection.close()
     return jdbc.Database(url)
 
@@ -115,6 +120,14 @@ def test_a_database_table_is_checked_against_its_declaration(spark, database):
         jdbc.read_table(spark, database, "visits", {"id": "bigint", "pages": "string", "country": "string"}, "id")
 
 
+def test_copies_extracted_on_the_command_line_make_up_a_source(spark, database, output, monkeypatch):
+    monkeypatch.setenv("BOXTALLY_JDBC_URL", database.url)
+    command = "extract_table --table eu_giftcards --database-table cards --key giftcard_id --show 0 --market"
+    for market in ("es", "uk"):
+        assert cli.main([*command.split(), market, "--output-dir", output]) == 0
+    assert rows_of(Shop(spark, output).eu_giftcards) == [("es", 1, 5), ("uk", 1, 5)]
+
+
 def test_the_database_answers_a_query_itself(spark, database, output):
     query = "SELECT pages, COUNT(*) AS visits FROM visits GROUP BY pages"
     answer = jdbc.extract_query(spark, database, query, {"pages": "int", "visits": "bigint"}, output)

@@ -20,16 +20,23 @@ TICK_MINUTES = 5
 TICKS_PER_DAY = 24 * 60 // TICK_MINUTES
 
 
-def daily_points(shop: Shop, last_day: date) -> DataFrame:
-    """Each series' ``value`` for every day from its first one above 0 through ``last_day``."""
-    values = daily_values(shop, Days(last=last_day))
-    return fill_gaps(values, SERIES_KEY, "business_day", through=on_date(last_day), zero=["value"])
+def daily_points(daily: DataFrame, last_day: date) -> DataFrame:
+    """Each series' ``value`` for every day from its first one above 0 through ``last_day``.
+
+    ``daily`` holds the values above 0, freshly computed or from the stored daily history.
+    """
+    so_far = daily.where(Days(last=last_day).hold("business_day"))
+    return fill_gaps(so_far, SERIES_KEY, "business_day", through=on_date(last_day), zero=["value"])
+
+
+def _fresh_points(shop: Shop, last_day: date) -> DataFrame:
+    return daily_points(daily_values(shop, Days(last=last_day)), last_day)
 
 
 def metric_series(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The points of the chart tiles: ``x`` in epoch seconds, ``y``, and the last ``y`` as ``headline``."""
     headline = F.max_by("value", "business_day").over(Window.partitionBy(*SERIES_KEY))
-    return daily_points(Shop(spark, source_dir), as_of.date()).select(
+    return _fresh_points(Shop(spark, source_dir), as_of.date()).select(
         *SERIES_KEY,
         epoch_seconds(F.col("business_day")).alias("x"),
         F.col("value").alias("y"),
@@ -64,7 +71,7 @@ def kpi_anomalies(
     spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, history_days: int = 28, threshold: float = 5
 ) -> DataFrame:
     """The days on which a metric jumped or collapsed against its recent level."""
-    return anomalies(daily_points(Shop(spark, source_dir), as_of.date()), history_days, threshold)
+    return anomalies(_fresh_points(Shop(spark, source_dir), as_of.date()), history_days, threshold)
 
 
 def week_over_week(spark: SparkSession, source_dir: str) -> DataFrame:

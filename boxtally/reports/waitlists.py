@@ -1,15 +1,18 @@
 """The US waitlists: how many people join, and how many of them subscribe."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from boxtally.folders import output_folder
-from boxtally.functions.clock import us_day, us_month
+from boxtally.functions.clock import us_month
 from boxtally.functions.codes import code_in
-from boxtally.functions.periods import buckets
+from boxtally.functions.periods import ALL_DAYS, Days, buckets
 from boxtally.metrics import us
+from boxtally.operators.calendar import on_days
 from boxtally.operators.joins import first_following
 from boxtally.operators.sequences import distinct_steps, fill_gaps
-from boxtally.sinks.tables import publish
+from boxtally.sinks.tables import VersionedTable
 from boxtally.sources.shop import Shop
 
 ROLLING_DAYS = (7, 30)
@@ -19,8 +22,8 @@ CONVERSION_DAYS = 30
 SKETCH_PRECISION = 14
 
 
-def _joins_by_day(shop: Shop) -> DataFrame:
-    return us.list_joins(shop.us_invitations, shop.lookups).withColumn("business_day", us_day("created_at"))
+def _joins_by_day(shop: Shop, days: Days = ALL_DAYS) -> DataFrame:
+    return on_days(us.list_joins(shop.us_invitations, shop.lookups), days)
 
 
 def rolling_list_joins(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,10 +63,18 @@ def estimate_joiners(sketches: DataFrame) -> DataFrame:
     return in_buckets.groupBy("segment", "grain", "bucket_start").agg(estimate.alias("estimate"))
 
 
-def approx_list_joins(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the daily sketches as ``joiner_sketches``, and estimate distinct joiners from what was stored."""
-    sketches = daily_sketches(_joins_by_day(Shop(spark, source_dir)))
-    return estimate_joiners(publish(sketches, f"{output_folder(spark, output_dir)}/joiner_sketches"))
+def approx_list_joins(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Renew a range of days, by default all, in ``joiner_sketches``, and estimate from everything stored there."""
+    days = Days(first_day, last_day)
+    sketches = daily_sketches(_joins_by_day(Shop(spark, source_dir), days))
+    stored = VersionedTable(spark, f"{output_folder(spark, output_dir)}/joiner_sketches", dict(sketches.dtypes))
+    return estimate_joiners(stored.replace_where(days.hold("business_day"), sketches))
 
 
 def joiner_outcomes(shop: Shop) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from boxtally.columns import ddl
 from boxtally.operators.frames import stack
 from boxtally.sinks.tables import BatchLog
 from boxtally.sources.schemas import TABLES
+from boxtally.streaming.jobs import file_stream, start
 
 COLUMNS = TABLES["subscription_actions"]
 
@@ -41,12 +41,10 @@ class ActionLog:
 
     def load(self, dump_dir: str) -> None:
         """Load the files in ``dump_dir`` that were not loaded before; Spark's file source remembers which were."""
-        lines = self.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH).json(
-            dump_dir, ddl({**COLUMNS, "unparsed_line": "string"}), columnNameOfCorruptRecord="unparsed_line"
-        )
+        reader = file_stream(self.spark, {**COLUMNS, "unparsed_line": "string"}, FILES_PER_BATCH)
+        lines = reader.json(dump_dir, columnNameOfCorruptRecord="unparsed_line")
         marked = lines.withColumns({"reason": rejection_reason(), "dump_file": F.col("_metadata.file_path")})
-        writer = marked.writeStream.foreachBatch(self._store).option("checkpointLocation", self._checkpoint)
-        writer.trigger(availableNow=True).start().awaitTermination()
+        start(marked.writeStream.foreachBatch(self._store), self._checkpoint, every=None).awaitTermination()
 
     def _store(self, rows: DataFrame, batch: int) -> None:
         rows.persist()

@@ -2,7 +2,7 @@
 
 Each job takes a stream of one source table, the other tables as a ``Shop`` and a folder of its own, which
 holds its checkpoint and its ``result`` table. Rows count however late they arrive. With ``every`` the job
-keeps running; without, it stops once it has caught up.
+keeps running; without, it stops once it has caught up. The other tables are read once, when a run starts.
 """
 
 from collections.abc import Callable, Sequence
@@ -30,14 +30,14 @@ def _keep_current(
     keys: Sequence[str],
     counts: Sequence[str],
     changes: Callable[[DataFrame], DataFrame] | None = None,
-    opening: DataFrame | None = None,
+    prepare: Callable[[VersionedTable], None] | None = None,
     held: Sequence[DataFrame] = (),
 ) -> StreamJob:
-    """Start a job whose result is ``opening`` plus the ``changes`` of every batch, summed per key."""
+    """Start a job that adds every batch to its result table, once ``prepare`` has seen that table."""
     columns = {key: "date" if key == "bucket_start" else "string" for key in keys} | dict.fromkeys(counts, "bigint")
     totals = VersionedTable(stream.sparkSession, f"{job_dir}/result", columns)
-    if opening is not None and totals.last_number() < 0:
-        totals.write(opening, version=0)
+    if prepare:
+        prepare(totals)
     writer = stream.writeStream.outputMode("update").foreachBatch(add_to_totals(totals, keys, changes))
     with using_settings(stream.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
         query = start(writer, f"{job_dir}/_checkpoint", every)
@@ -113,7 +113,8 @@ def count_live_subs_eu(actions: DataFrame, shop: Shop, job_dir: str, every: str
     """``live_subs`` and ``suspended_subs`` per market, from a stream of ``subscription_actions``.
 
     Every subscription that passes the box test opens as live. When a billing profile's balance crosses
-    zero, its subscriptions change sides together.
+    zero, its subscriptions change sides together. The totals build on those opening counts, so newer
+    extracts of subscriptions or boxes need a new folder.
     """
     candidates = eu.box_cohorts(shop.eu_subscriptions, shop.eu_boxes, eu.box_skus(shop.lookups))
     per_profile = hold(candidates.groupBy(*eu.PROFILE_KEY).count(), *eu.PROFILE_KEY)
@@ -124,6 +125,12 @@ def count_live_subs_eu(actions: DataFrame, shop: Shop, job_dir: str, every: str
         .agg(F.sum("count").alias("live_subs"), F.lit(0).alias("suspended_subs"))
     )
 
+    def prepare(totals: VersionedTable) -> None:
+        if totals.last_number() < 0:
+            totals.write(opening, version=0)
+        elif not opening.exceptAll(totals.read().selectExpr("market", "live_subs + suspended_subs", "0")).isEmpty():
+            raise ValueError(f"the subscriptions have changed since the job in {job_dir} began; use a new folder")
+
     def changes(batch: DataFrame) -> DataFrame:
         crossed = before_and_after(batch, eu.PROFILE_KEY).where("(before < 0) != (after < 0)")
         moved = "IF(after < 0, count, -count)"
@@ -133,4 +140,4 @@ def count_live_subs_eu(actions: DataFrame, shop: Shop, job_dir: str, every: str
 
     balances = running_balances(eu.scored_actions(actions), eu.PROFILE_KEY, "score")
     counts = ["live_subs", "suspended_subs"]
-    return _keep_current(balances, job_dir, every, ["market"], counts, changes, opening, held=[per_profile])
+    return _keep_current(balances, job_dir, every, ["market"], counts, changes, prepare, held=[per_profile])

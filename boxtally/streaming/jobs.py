@@ -4,15 +4,23 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from boxtally.columns import ddl
+from boxtally.columns import Columns, ddl
 from boxtally.sources.schemas import TABLES
 
 
+def file_stream(spark: SparkSession, columns: Columns, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes each file in a folder once, oldest first.
+
+    By default Spark would skip a file that is dated over a week before the newest one it has seen.
+    """
+    return spark.readStream.schema(ddl(columns)).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int = 100) -> DataFrame:
-    """The Parquet files of a source table that land in ``folder``, oldest first, as a stream."""
-    return spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files of a source table that land in ``folder``, as a stream."""
+    return file_stream(spark, TABLES[table], files_per_batch).parquet(folder)
 
 
 def hold(static: DataFrame, *keys: str) -> DataFrame:

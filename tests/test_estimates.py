@@ -1,5 +1,7 @@
 """Estimates stay within their stated error of the exact answer."""
 
+from datetime import date
+
 import pytest
 
 from boxtally.reports.churn import TENURE_QUANTILES, approx_tenure_quantiles
@@ -7,6 +9,7 @@ from boxtally.reports.products import approx_frequent_skus
 from boxtally.reports.waitlists import SKETCH_PRECISION, approx_list_joins, daily_sketches, estimate_joiners
 from boxtally.sinks.tables import read_published
 from tests.compare import rows_of, sql_rows
+from tests.shops import WAITLISTS
 
 
 @pytest.fixture(params=["large_shop", "messy_shop", "empty_shop"])
@@ -27,6 +30,17 @@ def test_joiner_estimates_come_from_stored_sketches_without_addresses(spark, sho
     assert not any(b".example" in sketch for (sketch,) in rows_of(stored, "sketch"))
 
 
+def test_a_new_day_is_added_without_the_rows_of_earlier_days(spark, make_shop, output):
+    def shop_with(day: date, *made_up_emails: str) -> str:
+        invitations = [{"email": email, "waitlist_id": 11, "created_at": f"{day} 12:00"} for email in made_up_emails]
+        return make_shop(shop_lookups=WAITLISTS, us_invitations=invitations)
+
+    monday, tuesday = date(2024, 1, 1), date(2024, 1, 2)
+    approx_list_joins(spark, shop_with(monday, "ana", ""), output)
+    estimates = approx_list_joins(spark, shop_with(tuesday, "ANA", "bo"), output, tuesday, tuesday)
+    assert rows_of(estimates, "grain", "estimate") == [("day", 2), ("day", 2), ("month", 3), ("year", 3)]
+
+
 def test_sketches_stay_small_and_accurate_for_many_people(spark):
     # Made-up people, each of whom signs up on two of four days.
     joins = spark.range(800_000).selectExpr(

@@ -170,7 +170,8 @@ def test_dumps_are_loaded_once_and_bad_lines_are_set_aside(spark, tmp_path, outp
     }
     assert ('{"market": "us", "subscr',) in rows_of(log.quarantine.read(), "unparsed_line")
 
-    write_dump(tmp_path / "dumps" / "tuesday.json", good)
+    write_dump(tmp_path / "dumps" / "last_year.json", good)
+    os.utime(tmp_path / "dumps" / "last_year.json", (1e9, 1e9))
     log.load(f"{tmp_path}/dumps")
     assert rows_of(log.outcomes().where("outcome = 'accepted'")) == [("us", "accepted", 5, 2, len(remark))]
 

@@ -119,6 +119,10 @@ def test_subscriptions_of_one_profile_change_sides_together(feed, make_shop):
     assert rows_of(stream.run(suspensions)) == [("es", 1, 2), ("uk", 0, 0)]
     assert rows_of(stream.run(actions((1, "reactivate")), actions((1, "reactivate")))) == [("es", 3, 0), ("uk", 0, 0)]
 
+    stream.shop = Shop(stream.shop.spark, make_shop())
+    with pytest.raises(ValueError, match="subscriptions have changed"):
+        stream.run()
+
 
 @pytest.mark.parametrize("job", [counts.count_cancels_us, counts.count_live_subs_eu])
 def test_state_is_saved_although_no_subscription_exists_yet(feed, empty_shop, job):

@@ -4,7 +4,7 @@
 is also counted with itself, which gives the number of baskets that hold it at no extra cost.
 """
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from boxtally.folders import materialize
 from boxtally.operators.frames import stack
@@ -18,6 +18,9 @@ PAIR = [*ITEM, "partner"]
 # Baskets of up to this many rows are counted directly, so each row meets a bounded number of others.
 DIRECT_SIZE = 512
 
+# Each time the large baskets have been shrunk, the size up to which they are counted grows by this factor.
+LIMIT_GROWTH = 4
+
 
 def top_partners(holdings: DataFrame, baskets: DataFrame, places: int, direct_size: int = DIRECT_SIZE) -> DataFrame:
     """Each item's first ``places`` partners by shared baskets (``together``), then by name.
@@ -33,11 +36,11 @@ def top_partners(holdings: DataFrame, baskets: DataFrame, places: int, direct_si
         .agg(F.collect_set("item").alias("mine"))
         .join(baskets, BASKET, "left_semi")
     )
-    counted = _count_pairs(ordinary.withColumn("theirs", F.col("mine")))
+    counted = _count_pairs(ordinary.selectExpr("scope", "mine", "mine AS theirs", "1L AS copies"))
     if not oversized.isEmpty():
-        large = lookup_join(holdings, oversized, BASKET, "left_semi").distinct()
-        counting = baskets.join(oversized, BASKET, "left_semi")
-        counted = _add_large(counted, lookup_join(large, counting, BASKET, "left_semi"), places, direct_size, 4)
+        distinct = lookup_join(holdings, oversized, BASKET, "left_semi").distinct()
+        large = lookup_join(distinct, baskets.join(oversized, BASKET, "left_semi"), BASKET, "left_semi")
+        counted = _add_large(counted, _merge_copies(materialize(large)), places, direct_size, LIMIT_GROWTH)
     return _best(counted, places)
 
 
@@ -45,10 +48,22 @@ def _sizes(holdings: DataFrame) -> DataFrame:
     return holdings.groupBy(*BASKET).agg(F.count("*").alias("size"))
 
 
+def _fingerprint(column: str) -> Column:
+    """128 bits that stand for a group's set of distinct values, in any order and of any size."""
+    return F.expr(f"struct(bit_xor(xxhash64(1, {column})), bit_xor(xxhash64(2, {column}))) AS fingerprint")
+
+
+def _merge_copies(large: DataFrame) -> DataFrame:
+    """Of baskets with the very same items keep one, weighted by the number of ``copies``."""
+    contents = large.groupBy(*BASKET).agg(_fingerprint("item"))
+    kept = contents.groupBy("fingerprint", "scope").agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+    return lookup_join(large, kept.drop("fingerprint"), BASKET)
+
+
 def _count_pairs(tiles: DataFrame) -> DataFrame:
     """Count each item in the bounded array ``mine`` with each in the bounded array ``theirs``."""
-    pairs = tiles.selectExpr("scope", "theirs", "explode(mine) AS item").selectExpr(*ITEM, "explode(theirs) AS partner")
-    return pairs.groupBy(*PAIR).agg(F.count("*").alias("together"))
+    pairs = tiles.withColumn("item", F.explode("mine")).withColumn("partner", F.explode("theirs"))
+    return pairs.groupBy(*PAIR).agg(F.sum("copies").alias("together"))
 
 
 def _sum_pairs(*counts: DataFrame) -> DataFrame:
@@ -77,11 +92,8 @@ def _add_large(counted: DataFrame, large: DataFrame, places: int, chunk_size: in
 
 
 def _profiles(large: DataFrame) -> DataFrame:
-    """Per item, how many large baskets hold it and a 128-bit fingerprint of which."""
-    return large.groupBy(*ITEM).agg(
-        F.count("*").alias("reach"),
-        F.expr("struct(bit_xor(xxhash64(1, basket)), bit_xor(xxhash64(2, basket))) AS fingerprint"),
-    )
+    """Per item, how many large baskets hold it and a fingerprint of which."""
+    return large.groupBy(*ITEM).agg(F.sum("copies").alias("reach"), _fingerprint("basket"))
 
 
 def _nominees(large: DataFrame, profiles: DataFrame, places: int, chunk_size: int, max_chunks: int) -> DataFrame:
@@ -101,17 +113,19 @@ def _nominees(large: DataFrame, profiles: DataFrame, places: int, chunk_size: in
     counted = _count_pairs(_tiles(chunked.where(F.col("chunks") <= max_chunks)))
     still_large = chunked.where(F.col("chunks") > max_chunks).select(*large.columns)
     if not still_large.isEmpty():
-        counted = _add_large(counted, still_large, places, chunk_size, max_chunks * 4)
+        counted = _add_large(counted, still_large, places, chunk_size, max_chunks * LIMIT_GROWTH)
     best = _best(counted, places).selectExpr("scope", "item AS stand_in", "partner")
     return lookup_join(stand_ins, best, ["stand_in", "scope"]).select(*PAIR)
 
 
 def _tiles(holdings: DataFrame) -> DataFrame:
     """Cut each basket into its ``chunks`` and give every two chunks a row, so that no task gets a whole basket."""
-    copies = holdings.selectExpr(
-        *BASKET, "item", "pmod(hash(item), chunks) AS own", "explode(sequence(0, chunks - 1)) AS other"
-    ).selectExpr(*BASKET, "stack(2, own, other, item, NULL, other, own, NULL, item) AS (x, y, mine, theirs)")
-    return copies.groupBy(*BASKET, "x", "y").agg(*[F.collect_list(side).alias(side) for side in ("mine", "theirs")])
+    chunked = holdings.selectExpr("*", "pmod(hash(item), chunks) AS own", "explode(sequence(0, chunks - 1)) AS other")
+    sides = chunked.selectExpr("*", "stack(2, own, other, item, NULL, other, own, NULL, item) AS (x, y, mine, theirs)")
+    # Tiles are small to read but much work to count, so Spark must not merge their partitions by size.
+    partitions = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = sides.repartition(partitions, *BASKET, "x", "y").groupBy(*BASKET, "x", "y", "copies")
+    return tiles.agg(F.collect_list("mine").alias("mine"), F.collect_list("theirs").alias("theirs"))
 
 
 def _with_reach(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -139,5 +153,5 @@ def _shared_baskets(pairs: DataFrame, large: DataFrame, profiles: DataFrame) ->
     return (
         sides.join(large.withColumnRenamed("item", "rarer"), ["rarer", "scope"])
         .join(large.withColumnRenamed("item", "commoner"), [*BASKET, "commoner"], "left_semi")
-        .selectExpr(*PAIR, "1L AS together")
+        .selectExpr(*PAIR, "copies AS together")
     )

@@ -124,6 +124,7 @@ def test_top_partners_are_exact_whichever_baskets_count_as_large(spark, chance,
     items = [f"item{n:03}" for n in range(120)]
     baskets = [chance.sample(items[20:60], chance.randint(1, 5)) for _ in range(150)]
     baskets += [chance.sample(items[:90], size) for size in (8, 8, 12, 20, 20, 70)] + [items, items[10:]]
+    baskets += [baskets[-5]] * 3 + [items]
 
     together = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     held = Counter(item for basket in baskets for item in basket)

@@ -37,7 +37,7 @@ class Folder:
             return None
 
     def names(self) -> list[str]:
-        """The names in the folder."""
+        """The names in the folder; if the path is a file, its own name."""
         if not self.has(""):
             return []
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._entry("")))

@@ -18,6 +18,7 @@ def running_totals(
     rows = rows.withColumn("block", block)
     whole_block = Window.partitionBy(*keys, "block")
     in_block = whole_block.orderBy(order)
+    # Only the last rows of a key's blocks share this window. All other rows stay apart, by block.
     block_ends = Window.partitionBy(*keys, F.when(~F.col("ends_block"), F.col("block"))).orderBy("block")
 
     local = {total: F.sum(value).over(in_block) for total, value in totals.items()}

@@ -30,6 +30,7 @@ def subscriber_movement_fr(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lines that take each French box, split into new, kept and returned, and those lost since the last."""
     taken = Shop(spark, source_dir).fr_line_boxes.where(fr.is_taken() & F.isnotnull("order_detail_id"))
     flows = distinct_steps(taken, ["order_detail_id"], "box_id").groupBy("box_id", "previous_step").count()
+    # Of the boxes that a box's lines come from, only the nearest can be the one just before it.
     by_box = flows.groupBy("box_id").agg(
         F.sum("count").alias("takers"),
         F.expr("sum(IF(previous_step IS NULL, count, 0)) AS new_lines"),

@@ -24,7 +24,7 @@ from boxtally.metrics import eu, fr, us
 from boxtally.metrics.series import LIVE, series
 from boxtally.metrics.values import live_subscriptions
 from boxtally.operators.frames import constant_rows, stack
-from boxtally.operators.joins import first_following
+from boxtally.operators.joins import first_following, lookup_join
 from boxtally.operators.sequences import distinct_steps, fill_gaps
 from boxtally.sources.shop import Shop
 
@@ -33,6 +33,7 @@ SUBSCRIPTION = ["subscription_id", "market"]
 
 
 def _us_spans(shop: Shop, live: DataFrame) -> DataFrame:
+    """One span per subscription that is live or was cancelled. Its ``holder`` is the profile."""
     kind = F.when(~us.is_other_type(), F.col("subscription_type")).alias("kind")
     starts = us.keyed(shop.us_subscriptions).select(*SUBSCRIPTION, "profile_id", kind, "created_at")
     cancels = us.cancellations(shop.actions).withColumnRenamed("created_at", "ended_at")
@@ -61,46 +62,56 @@ def _french_boxes(shop: Shop, today: date) -> DataFrame:
         .withColumn("later_by", F.row_number().over(catalogue) - F.sum("reached").over(Window.partitionBy()))
         .select("box_id", F.add_months(on_date(month_start(today)), F.col("later_by").cast("int")).alias("month"))
     )
-    return shop.fr_line_boxes.join(months, "box_id").selectExpr("*", "'fr' market", "order_detail_id subscription_id")
+    dated = lookup_join(shop.fr_line_boxes, months, ["box_id"])
+    return dated.selectExpr("*", "'fr' AS market", "order_detail_id AS subscription_id")
 
 
-def _european_spans(shop: Shop, live: DataFrame, today: date) -> DataFrame:
-    terms = stack(
-        [
-            eu.in_markets(shop.eu_subscriptions).selectExpr(
-                *SUBSCRIPTION, "duration AS term", "recurring_profile_id AS holder", "date(created_at) AS created_on"
-            ),
-            shop.fr_lines.join(fr.valid_orders(shop.orders), "order_id").selectExpr(
-                "market", "id AS subscription_id", "quantity AS term", "id AS holder", "date(created_at) AS created_on"
-            ),
-        ]
-    ).join(live, SUBSCRIPTION, "left")
+def _european_boxes(shop: Shop, today: date) -> DataFrame:
+    """Each box row with its ``month``, whether it ``covers`` a recurring term and ``delivers`` on a fixed one."""
 
     def box_rows(boxes: DataFrame, month: Column, covers: Column, delivers: Column) -> DataFrame:
         return boxes.select(*SUBSCRIPTION, month.alias("month"), covers.alias("covers"), delivers.alias("delivers"))
 
-    boxes = stack(
+    return stack(
         [
             box_rows(eu.in_markets(shop.eu_boxes), month_of("box_month"), eu.is_debited(), eu.is_paid() & eu.is_sent()),
             box_rows(_french_boxes(shop, today), F.col("month"), fr.is_taken(), fr.is_sent()),
         ]
     )
-    # In Spain and the UK a debited box also covers the month before, when it was the next one.
-    covered_from = "greatest(IF(market = 'fr', month, add_months(month, -1)), add_months(previous_step, 1), created_on)"
-    recurring = (
+
+
+def _european_terms(shop: Shop) -> DataFrame:
+    """Each subscription with its ``term`` and the ``holder`` whose actions suspend it."""
+    spain_and_uk = eu.in_markets(shop.eu_subscriptions).selectExpr(
+        *SUBSCRIPTION, "duration AS term", "recurring_profile_id AS holder", "date(created_at) AS created_on"
+    )
+    french_lines = shop.fr_lines.join(fr.valid_orders(shop.orders), "order_id")
+    france = french_lines.selectExpr(
+        "market", "id AS subscription_id", "quantity AS term", "id AS holder", "date(created_at) AS created_on"
+    )
+    return stack([spain_and_uk, france])
+
+
+def _recurring_spans(terms: DataFrame, boxes: DataFrame) -> DataFrame:
+    """One span per covered month. In Spain and the UK a box also covers the month before, as the next one."""
+    since = "greatest(IF(market = 'fr', month, add_months(month, -1)), add_months(previous_step, 1), created_on)"
+    return (
         distinct_steps(boxes.where("covers"), SUBSCRIPTION, "month")
         .join(terms.where("term < 0"), SUBSCRIPTION)
-        .selectExpr("market", "holder", f"{covered_from} AS since", "add_months(month, 1) AS until")
+        .selectExpr("market", "holder", f"{since} AS since", "add_months(month, 1) AS until")
     )
+
+
+def _fixed_spans(terms: DataFrame, boxes: DataFrame, live: DataFrame) -> DataFrame:
+    """One span per fixed term that is live or complete. A term of one box is never live."""
     deliveries = boxes.where("delivers").groupBy(*SUBSCRIPTION)
-    delivered = deliveries.agg(F.count("*").alias("sent"), F.max("month").alias("last"))
-    fixed = (
+    return (
         terms.where("term > 1")
-        .join(delivered, SUBSCRIPTION, "left")
+        .join(deliveries.agg(F.count("*").alias("sent"), F.max("month").alias("last")), SUBSCRIPTION, "left")
+        .join(live, SUBSCRIPTION, "left")
         .where("is_live OR (sent >= term AND last IS NOT NULL)")
         .selectExpr("market", "created_on AS since", "IF(is_live, NULL, last) AS until")
     )
-    return stack([recurring, fixed]).withColumn("segment", F.lit(rules.EUROPEAN_SEGMENT))
 
 
 def _suspension_scores(shop: Shop) -> DataFrame:
@@ -149,7 +160,9 @@ def live_subs_history(spark: SparkSession, source_dir: str, as_of: datetime = ru
     shop, today = Shop(spark, source_dir), as_of.date()
     live = materialize(live_subscriptions(shop))
     flags = live.selectExpr(*SUBSCRIPTION, "true AS is_live")
-    spans = stack([_us_spans(shop, flags), _european_spans(shop, flags, today)])
+    terms, boxes = _european_terms(shop), _european_boxes(shop, today)
+    european = stack([_recurring_spans(terms, boxes), _fixed_spans(terms, boxes, flags)])
+    spans = stack([_us_spans(shop, flags), european.withColumn("segment", F.lit(rules.EUROPEAN_SEGMENT))])
     past = _count_past_days(spans, _suspension_scores(shop), today - ONE_DAY)
 
     segments = constant_rows(spark, dict.fromkeys(SEGMENT, "string"), [key[:2] for key in series(metrics=[LIVE])])

@@ -1,7 +1,9 @@
-"""Reading one source table from wherever it is kept. Its columns are checked first: Spark would read a
-missing one as null."""
+"""Reading one source table from wherever it is kept.
 
-from collections.abc import Collection
+Its columns are always checked first, because Spark would read a missing one as null.
+"""
+
+from collections.abc import Collection, Hashable
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -36,17 +38,19 @@ def copy_columns(table: str) -> Columns:
 
 
 @lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, changed_at: float) -> StructType:
+def _stored_schema(spark: SparkSession, path: str, edition: Hashable) -> StructType:
     """Finding a schema takes a Spark job, so it is done again only when the extract has changed."""
     return spark.read.parquet(path).schema
 
 
 def read_extract(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read a Parquet file or directory under a declared schema."""
-    changed_at = Folder(spark, path).changed_at()
-    if changed_at is None:
+    extract = Folder(spark, path)
+    names = frozenset(extract.names())
+    if not names:
         raise FileNotFoundError(f"there is no extract at {path}")
-    check_columns(path, _stored_schema(spark, path, changed_at), columns)
+    # Object stores keep no time for a directory, so the names in it have to tell a new extract from the last.
+    check_columns(path, _stored_schema(spark, path, edition=(extract.changed_at(), hash(names))), columns)
     return spark.read.schema(ddl(columns)).parquet(path)
 
 

@@ -26,7 +26,9 @@ def test_a_job_must_be_told_its_time(capsys):
 
 
 def test_refresh_then_publish_tiles(spark, messy_shop, output):
+    assert run(f"read_published --path {output}/kpi") == cli.EXIT_BAD_INPUT
     assert run(f"refresh --source-dir {messy_shop} --output-dir {output} {AS_OF} --markets fr --tiers daily") == 0
+    assert run(f"read_published --path {output}/kpi") == 0
     assert run(f"publish_tiles --output-dir {output} --show 0") == 0
     tiles = rows_of(TileFeed(spark, output).latest(), "tile_id")
     assert tiles == [("cancel_fr_yday",), ("orders_fr_yday",), ("sub_delta_fr_yday",)]
@@ -57,3 +59,10 @@ def test_orders_are_merged_and_streamed_from_a_folder(spark, make_shop, tmp_path
     shop = make_shop(fr_lines=[{"id": 1, "order_id": 4711, "line_type": "PROD"}])
     assert run(f"stream --job orders --input-dir {tmp_path}/new --source-dir {shop} --output-dir {tmp_path}/job") == 0
     assert "2024-01-15" in capsys.readouterr().out
+
+
+def test_dumps_are_loaded_and_their_outcomes_printed(spark, tmp_path, output, capsys):
+    (tmp_path / "dumps").mkdir()
+    (tmp_path / "dumps" / "actions.json").write_text('{"market": "es", "profile_id": 1}\n')
+    assert run(f"load_actions --input-dir {tmp_path}/dumps --output-dir {output}") == 0
+    assert "no_time" in capsys.readouterr().out

@@ -1,69 +1,48 @@
 """Connected components of a graph whose nodes are whole numbers."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from boxtally.folders import materialize
 from boxtally.operators.joins import lookup_join
 
-# What is left of a graph is finished in one task only once it has at most this many edges (4 MB).
-FINISH_EDGES = 250_000
-
 
-def component_labels(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``(a, b)`` with one node of its ``component``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to the neighbour with the
-    lowest hash, or stays, and the edges move along. A pass removes a fixed share of the nodes on average,
-    so even a long chain needs only logarithmically many. Each pass is written to the shared folder.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to its first neighbour in
+    some order, or stays, and the edges move along until none is left. A random order removes a fixed share
+    of the nodes on average, so even a long chain needs only logarithmically many passes. Each pass is
+    written to the shared folder. Edges from a node to itself are ignored.
     """
     edges = materialize(_simple(edges))
     passes = []
-    while edges.count() > finish_edges:
-        moves = materialize(_moves(edges, seed=len(passes)))
+    while not edges.isEmpty():
+        moves = materialize(_moves(edges, _order(len(passes))))
         passes.append(moves)
         edges = materialize(_simple(_relabel(_relabel(edges, "a", moves), "b", moves)))
 
-    labels = _finish(edges)
+    labels = passes.pop() if passes else edges.toDF("node", "component")
     for moves in reversed(passes):
-        labels = materialize(_relabel(moves, "component", labels))
+        labels = _relabel(moves, "component", labels)
     return labels
 
 
+def _order(number: int) -> str:
+    """The sort key of a pass. An order is used twice, which collapses any star; the first is that of the ids."""
+    return "{}" if number < 2 else f"xxhash64({{}}, {number // 2})"
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b) AS target"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", lower_end)
-    return offers.groupBy("node").agg(F.expr(f"min_by(target, xxhash64(target, {seed})) AS component"))
+def _moves(edges: DataFrame, order: str) -> DataFrame:
+    first_end = f"IF({order.format('a')} <= {order.format('b')}, a, b) AS target"
+    offers = edges.selectExpr("explode(array(a, b)) AS node", first_end)
+    return offers.groupBy("node").agg(F.expr(f"min_by(target, {order.format('target')}) AS component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels; a node without one stays."""
     labelled = lookup_join(rows, labels.selectExpr(f"node AS {column}", "component AS label"), [column], "left")
     return labelled.withColumn(column, F.coalesce("label", column)).drop("label")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a bounded edge list by union-find: hook each root onto a lower one, then flatten."""
-
-    # Nested, so that it is shipped with the task and executors need not have this package installed.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        a, b = ends[0::2], ends[1::2]
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

@@ -99,13 +99,12 @@ def test_distinct_steps_know_their_neighbours(spark):
     assert rows_of(distinct_steps(seen, ["key"], "step")) == [(1, 2, 2, None, 4), (1, 4, 2, 2, 7), (1, 7, 2, 4, None)]
 
 
-@pytest.mark.parametrize("finish_edges", [10_000, 20])
-def test_components_of_long_chains_and_a_star(spark, chance, finish_edges):
+def test_components_of_long_chains_and_a_star(spark, chance):
     nodes = chance.sample(range(-10**12, 10**12), 900)
     groups = [nodes[:500], nodes[500:700], nodes[700:702], nodes[702:]]
     edges = [edge for group in groups[:3] for edge in pairwise(group)] + [(node, nodes[-1]) for node in groups[3]]
     found = defaultdict(set)
-    for node, component in rows_of(component_labels(numbers(spark, "a b", edges * 2), finish_edges)):
+    for node, component in rows_of(component_labels(numbers(spark, "a b", edges * 2))):
         found[component].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
 

@@ -6,13 +6,15 @@ probability by which documents are selected. Scoring is one pass over the corpus
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from boxtally.llm.arrays import draw, flatten, lists, offsets_of, run_lengths, run_starts
+from boxtally.llm.arrays import draw, lists, mix, offsets_of, run_lengths, run_starts
 from boxtally.llm.steps import Batch, bound_batches, checkpoint, identified_texts, map_batches, slices
 from boxtally.llm.words import split_words
 
@@ -21,30 +23,36 @@ BYTE_KINDS = np.arange(256, dtype=np.int64)
 BYTE_KINDS[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = ord("a")
 BYTE_KINDS[ord("A") : ord("Z") + 1] = ord("A")
 BYTE_KINDS[ord("0") : ord("9") + 1] = ord("0")
-# A word's shape is dense evidence, so it is scaled up to weigh as much as a few rare words.
-SHAPE_SCALE = 8.0
+# The leading bytes of a word that stand in for its stem.
+STEM_BYTES = (5, 7)
+# Counts are taken per this many words, or as they are in a shorter text.
+RATE_WORDS = 100
+# Features are screened by a G-test at the 1% level, and their ratios smoothed by this many examples.
+LEAST_G_STATISTIC = 6.63
+PRIOR_EXAMPLES = 3
 
 
 def hashed_features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's features as its row, a slot below ``2 ** bits`` and a value, sorted by row.
 
-    A word counts by its presence, so that a few telling words stand out in a text of any length. A word's
-    shape (its first and last byte, and whether it repeats the word before) counts by its share of the text.
+    Features are words, their stems and their shapes: the first and last byte, and whether the word repeats
+    the one before. A value is the logarithm of a rate, so texts of any length are on one scale.
     """
     words = split_words(texts)
-    hashes, rows = words.hashes(), words.owners()
+    hashes, rows, sizes = words.hashes(), words.owners(), words.ends - words.starts
     repeats = np.zeros(len(hashes), bool)
     repeats[1:] = (hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])
     shapes = BYTE_KINDS[words.data[words.starts]] << 9 | BYTE_KINDS[words.data[words.ends - 1]] << 1 | repeats
+    features = [(rows, hashes), (rows, draw(shapes.view(np.uint64), 0))]
+    for size in STEM_BYTES:
+        starts = words.starts[sizes > size]
+        features.append((rows[sizes > size], mix(replace(words, starts=starts, ends=starts + size).hashes())))
 
-    # The lowest bit of a slot tells shapes from words.
-    word_slots = (hashes >> (64 - bits)).view(np.int64) & ~1
-    shape_slots = (draw(shapes.view(np.uint64), 0) >> (64 - bits)).view(np.int64) | 1
-    keys = np.sort(np.concatenate([rows << bits | word_slots, rows << bits | shape_slots]))
+    keys = np.sort(np.concatenate([row << bits | (hashed >> (64 - bits)).view(np.int64) for row, hashed in features]))
     starts = run_starts(keys)
     rows, slots = keys[starts] >> bits, keys[starts] & ((1 << bits) - 1)
-    shares = run_lengths(starts, len(keys)) / words.counts[rows]
-    return rows, slots.astype(np.int32), np.where(slots & 1, SHAPE_SCALE * shares, 1).astype(np.float32)
+    rates = run_lengths(starts, len(keys)) * (RATE_WORDS / np.maximum(words.counts, RATE_WORDS))[rows]
+    return rows, slots.astype(np.int32), np.log1p(rates.astype(np.float32))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -140,26 +148,54 @@ def fit_ordinal(
     draws, sizes = examples.select("draw", F.size("slots")).toArrow().sort_by("draw").columns
     beyond = draws.to_numpy()[np.cumsum(sizes.to_numpy()) > max_features]
     table = (examples.where(F.col("draw") < int(beyond[0])) if len(beyond) else examples).toArrow().sort_by("draw")
-    rows, slots = flatten(table["slots"].combine_chunks())
-    values = table["values"].combine_chunks().flatten().to_numpy()
-    return _maximise_likelihood(rows, slots.to_numpy(), values, table["grade"].to_numpy(), bits, sparsity, steps)
+    slots, values = (pc.list_flatten(table[name]).to_numpy() for name in ("slots", "values"))
+    examples = _Examples(table["grade"].to_numpy(), pc.list_value_length(table["slots"]).to_numpy(), slots, values)
+    return _maximise_likelihood(examples, bits, sparsity, steps)
 
 
-def _maximise_likelihood(
-    rows: np.ndarray, slots: np.ndarray, values: np.ndarray, rated: np.ndarray, bits: int, sparsity: float, steps: int
-) -> OrdinalModel:
+class _Examples(NamedTuple):
+    """Example ``i`` has the grade ``rated[i]`` and the next ``sizes[i]`` slots and values."""
+
+    rated: np.ndarray
+    sizes: np.ndarray
+    slots: np.ndarray
+    values: np.ndarray
+
+
+def _telling_slots(examples: _Examples, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that some grade has significantly more or less often than the others, and the log of that ratio.
+
+    Scaling a feature by this ratio lets a rare but telling word get a large weight (Wang and Manning, 2012).
+    """
+    overall = np.bincount(examples.slots)
+    slots = np.flatnonzero(overall > 1)
+    seen, scales = overall[slots], np.zeros(len(slots))
+    for grade in grades:
+        share = np.mean(examples.rated == grade)
+        inside = np.bincount(examples.slots[np.repeat(examples.rated == grade, examples.sizes)], None, len(overall))
+        inside = inside[slots]
+        surprise = sum(
+            count * np.log(np.maximum(count, 1) / (seen * expected))
+            for count, expected in ((inside, share), (seen - inside, 1 - share))
+        )
+        ratio = (inside / share + PRIOR_EXAMPLES) / ((seen - inside) / (1 - share) + PRIOR_EXAMPLES)
+        scales = np.maximum(scales, np.abs(np.log(ratio)) * (2 * surprise >= LEAST_G_STATISTIC))
+    return slots[scales > 0], scales[scales > 0]
+
+
+def _maximise_likelihood(examples: _Examples, bits: int, sparsity: float, steps: int) -> OrdinalModel:
     """Proximal Adam on the penalised likelihood. Thresholds are a start and positive gaps, so they stay ordered."""
-    grades, level = np.unique(rated, return_inverse=True)
+    grades, level = np.unique(examples.rated, return_inverse=True)
     weights = np.zeros(1 << bits, np.float32)
     if len(grades) < 2:
         return OrdinalModel(weights, grades, np.zeros(0))
 
-    # A feature of one example alone could only memorise it.
-    useful = np.bincount(slots, minlength=len(weights)) > 1
-    keep = useful[slots]
-    counts = np.bincount(rows[keep], minlength=len(rated))
-    columns, values = (np.cumsum(useful) - 1)[slots[keep]], values[keep]
-    width, ends = int(useful.sum()), offsets_of(counts)
+    telling, scales = _telling_slots(examples, grades)
+    entries = np.flatnonzero(np.isin(examples.slots, telling))
+    columns = np.searchsorted(telling, examples.slots[entries])
+    values = examples.values[entries] * scales[columns]
+    width, ends = len(telling), np.searchsorted(entries, offsets_of(examples.sizes))
+    counts = np.diff(ends)
 
     def thresholds_of(parameters: np.ndarray) -> np.ndarray:
         return np.cumsum(np.append(parameters[width], np.exp(parameters[width + 1 :])))
@@ -186,5 +222,5 @@ def _maximise_likelihood(
         pace = 0.5 * min(step / 10, 1 - step / (steps + 1)) / (np.sqrt(square / (1 - 0.9**step)) + 1)
         parameters -= pace * mean
         parameters[:width] -= np.clip(parameters[:width], -sparsity * pace[:width], sparsity * pace[:width])
-    weights[useful] = parameters[:width]
+    weights[telling] = parameters[:width] * scales
     return OrdinalModel(weights, grades, thresholds_of(parameters))

@@ -71,7 +71,7 @@ class OrdinalModel:
         """For each text and grade, the probability of that grade or a higher one."""
         rows, slots, values = hashed_features(texts, len(self.weights).bit_length() - 1)
         scores = np.bincount(rows, values * self.weights[slots], len(texts))
-        return _sigmoid(scores[:, None] - np.append(-np.inf, self.thresholds))
+        return _sigmoid(scores[:, None] - np.append(-np.inf, self.thresholds)[: len(self.grades)])
 
     def assess(self, text: Column | str, min_grade: float) -> Column:
         """A struct of each whole text's ``expected_grade`` and its ``tail_probability`` of ``min_grade`` or more.

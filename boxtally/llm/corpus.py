@@ -74,7 +74,7 @@ def near_duplicate_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def repeated_passage_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document with how many of its words repeat an earlier passage, and a digest of the rest."""
     cut = remove_repeats(read_table(spark, corpus_dir, "documents"))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "repeats")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def token_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

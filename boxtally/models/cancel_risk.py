@@ -15,7 +15,6 @@ from boxtally.operators.joins import lookup_join
 from boxtally.sources.shop import Shop
 
 FEATURES = ("vertical", "tenure", "shopping")
-TRAINING_MONTHS = 3
 
 
 def examples_at(shop: Shop, cutoffs: Sequence[date]) -> DataFrame:
@@ -46,7 +45,7 @@ def examples_at(shop: Shop, cutoffs: Sequence[date]) -> DataFrame:
             "coalesce(cancelled_on < add_months(cutoff, 1), false) AS cancelled",
             "CAST(subscription_vertical_id AS string) AS vertical",
             "log1p(datediff(cutoff, started_on) DIV 14) AS tenure",
-            "log1p(least(coalesce(orders[position], 0), 10)) AS shopping",
+            "log1p(log1p(coalesce(orders[position], 0))) AS shopping",
         )
     )
 
@@ -56,12 +55,16 @@ def cancel_risk_us(
     source_dir: str,
     output_dir: str | None = None,
     month: date = month_start(rules.DEFAULT_AS_OF, -1),
+    training_months: int = 3,
 ) -> DataFrame:
     """The ``risk`` of each subscription open when ``month`` begins, beside whether it then ``cancelled``.
 
-    The model learns from the same question asked at the start of each of the three months before.
+    The model learns from the same question asked at the start of each of the ``training_months`` before.
+    That bounds only the labelled examples; their features look back over all history.
     """
-    cutoffs = [month_start(month, -back) for back in range(TRAINING_MONTHS + 1)]
+    if training_months < 1:
+        raise ValueError(f"training_months must be at least 1, got {training_months}")
+    cutoffs = [month_start(month, -back) for back in range(training_months + 1)]
     examples = materialize(examples_at(Shop(spark, source_dir), cutoffs))
     is_held_out = F.col("cutoff") == on_date(cutoffs[0])
     scored = train_and_score(

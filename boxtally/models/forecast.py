@@ -1,6 +1,6 @@
 """Daily forecasts of every period metric for a month, to see early whether targets are in reach."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -9,12 +9,12 @@ from boxtally.functions.clock import on_date
 from boxtally.functions.periods import Days, month_days
 from boxtally.metrics.series import SERIES_COLUMNS, SERIES_KEY, series
 from boxtally.metrics.values import daily_values
-from boxtally.operators.frames import constant_rows
+from boxtally.operators.frames import constant_rows, stack
+from boxtally.operators.sequences import fill_gaps
 from boxtally.rules import DEFAULT_AS_OF
 from boxtally.sinks.tables import publish
 from boxtally.sources.shop import Shop
 
-HISTORY_WEEKS = 16
 # A day's weight in the level halves with every so many days that it lies back.
 HALF_LIFE_DAYS = 14
 # Weekday factors are pulled towards 1 as if this many events had shown no pattern.
@@ -24,25 +24,27 @@ WEEKDAY_PRIOR_EVENTS = 100
 def forecast_month(daily: DataFrame, as_of: datetime) -> DataFrame:
     """``forecast`` for each series and day of the month of ``as_of``, and ``actual`` through ``as_of``.
 
-    A forecast is a recency-weighted level times a weekday factor, both learned from the weeks before the
-    month. Campaign days are first cut down to what their surrounding fortnight makes plausible.
+    A forecast is a recency-weighted level times a weekday factor, both learned from all days before the
+    month, since the series' first. Campaign days are first cut down to what their fortnight makes plausible.
     """
     month = month_days(as_of.date())
     day, begins = F.col("business_day"), on_date(month.first)
-    days = F.sequence(begins - 7 * HISTORY_WEEKS, on_date(month.last))
-    calendar = constant_rows(daily.sparkSession, SERIES_COLUMNS, series()).withColumn("business_day", F.explode(days))
+    # A day without a value, a week before the month, gives even an empty series something to learn from.
+    anchors = constant_rows(daily.sparkSession, SERIES_COLUMNS, series()).withColumn("business_day", begins - 7)
+    known = stack([daily.where(day <= on_date(month.last)), anchors]).groupBy(*SERIES_KEY, day)
+    values = known.agg(F.expr("coalesce(sum(value), 0) AS value"))
 
     whole_series = Window.partitionBy(*SERIES_KEY)
     usual = F.avg("past").over(whole_series.orderBy(day).rowsBetween(-7, 7))
     recency = F.when(day < begins, F.pow(0.5, F.datediff(begins, day) / HALF_LIFE_DAYS))
-    on_weekday = F.sum("calm").over(Window.partitionBy(*SERIES_KEY, F.weekday(day)))
+    same_weekday = Window.partitionBy(*SERIES_KEY, F.weekday(day))
+    on_weekday = F.sum("calm").over(same_weekday)
     return (
-        calendar.join(daily, [*SERIES_KEY, "business_day"], "left")
-        .fillna(0, ["value"])
+        fill_gaps(values, SERIES_KEY, "business_day", through=on_date(month.last), zero=["value"])
         .withColumn("past", F.when(day < begins, F.col("value")))
         .withColumn("calm", F.when(day < begins, F.least("past", 1.25 * usual + 3 * F.sqrt(usual) + 1)))
         .withColumn("level", F.sum(F.col("calm") * recency).over(whole_series) / F.sum(recency).over(whole_series))
-        .withColumn("even_share", F.sum("calm").over(whole_series) / 7)
+        .withColumn("even_share", F.avg("calm").over(whole_series) * F.count("calm").over(same_weekday))
         .withColumn("factor", (on_weekday + WEEKDAY_PRIOR_EVENTS) / (F.col("even_share") + WEEKDAY_PRIOR_EVENTS))
         .where(day >= begins)
         .select(
@@ -69,7 +71,7 @@ def kpi_forecast(
 ) -> DataFrame:
     """Write the tables ``forecasts`` and ``forecast_errors`` for the month of ``as_of``, and return the first."""
     folder = output_folder(spark, output_dir)
-    needed = Days(month_days(as_of.date()).first - timedelta(weeks=HISTORY_WEEKS), as_of.date())
-    forecasts = publish(forecast_month(daily_values(Shop(spark, source_dir), needed), as_of), f"{folder}/forecasts")
+    daily = daily_values(Shop(spark, source_dir), Days(last=as_of.date()))
+    forecasts = publish(forecast_month(daily, as_of), f"{folder}/forecasts")
     publish(forecast_errors(forecasts), f"{folder}/forecast_errors")
     return forecasts

@@ -1,13 +1,16 @@
 """Folders on whatever file system the cluster uses, and working space in its shared folder."""
 
-import tempfile
+import os
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "BOXTALLY_WORK_DIR"
 
 
 class Folder:
@@ -55,6 +58,24 @@ class Folder:
         """Write an empty file, or renew its time."""
         self._files.create(self._entry(name), True).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small text file."""
+        stream = self._files.create(self._entry(name), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str = "") -> str:
+        """The content of a small text file, or of the path itself."""
+        if not self.has(name):
+            raise FileNotFoundError(f"there is no file at {self._entry(name).toString()}")
+        stream = self._files.open(self._entry(name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def discard(self, name: str, on_exit: bool = False) -> None:
         """Remove an entry that was named by this object's ``new_name``, now or when the application ends."""
         if name not in self._made:
@@ -67,14 +88,17 @@ class Folder:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Only a single-machine session may leave it unset. It then works in the folder that BOXTALLY_WORK_DIR
+    names, or else in its warehouse.
+    """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if spark.sparkContext.master.split("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="boxtally-"))
-    return spark.sparkContext.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
@@ -82,14 +106,39 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     return str(output_dir or f"{shared_folder(spark)}/boxtally/run-{int(time.time())}-{uuid.uuid4().hex}")
 
 
+def _steps_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{shared_folder(spark)}/boxtally")
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and read them from there.
 
     This cuts their lineage and survives the loss of executors. The files go when the application ends.
     """
-    spark = rows.sparkSession
-    scratch = Folder(spark, f"{shared_folder(spark)}/boxtally")
-    name = scratch.new_name("step")
-    rows.write.parquet(f"{scratch.path}/{name}")
-    scratch.discard(name, on_exit=True)
-    return spark.read.schema(rows.schema).parquet(f"{scratch.path}/{name}")
+    steps = _steps_folder(rows.sparkSession)
+    name = steps.new_name("step")
+    try:
+        return _store(rows, f"{steps.path}/{name}")
+    finally:
+        steps.discard(name, on_exit=True)
+
+
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` whose files go at the end of the block, for jobs that run again and again."""
+    steps, names = _steps_folder(spark), []
+
+    def store(rows: DataFrame) -> DataFrame:
+        names.append(name := steps.new_name("step"))
+        return _store(rows, f"{steps.path}/{name}")
+
+    try:
+        yield store
+    finally:
+        for name in names:
+            steps.discard(name)

@@ -1,6 +1,6 @@
 """The two kinds of Parquet table that jobs write.
 
-Each write goes to a new numbered folder, which counts once Spark has marked it as complete. Nothing is
+Each write goes to a new numbered folder, which counts once Spark has marked it as complete. No rows are
 overwritten, so a stopped write is never seen and a reader never loses the files it is reading.
 """
 
@@ -9,6 +9,7 @@ from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from itertools import takewhile
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from boxtally.columns import Columns, conform, ddl
@@ -17,16 +18,28 @@ from boxtally.operators.frames import no_rows
 from boxtally.sinks.lease import OUTLAST_SECONDS, lease
 
 _WRITE_NAME = re.compile(r"(\d+)-[0-9a-f]+")
+# A file that names the write begun last and the complete one before it, and a file that marks a log.
+_HEAD = "_head"
+_LOG_MARK = "_log"
 
 
-def _complete_writes(folder: Folder) -> Iterator[tuple[int, str]]:
-    """Number and path of each complete write, highest first."""
-    matches = filter(None, map(_WRITE_NAME.fullmatch, folder.names()))
+def _complete_writes(folder: Folder, names: Sequence[str] | None = None) -> Iterator[tuple[int, str]]:
+    """Number and path of each complete write, or of those among ``names``, highest first."""
+    matches = filter(None, map(_WRITE_NAME.fullmatch, folder.names() if names is None else names))
     for number, name in sorted(((int(match[1]), match[0]) for match in matches), reverse=True):
         if folder.has(f"{name}/_SUCCESS"):
             yield number, f"{folder.path}/{name}"
 
 
+def _latest_write(folder: Folder) -> tuple[int, str] | None:
+    """The highest complete write. The folder is listed only if its head is missing or just being rewritten."""
+    try:
+        named = folder.read_text(_HEAD).split()
+    except (FileNotFoundError, Py4JJavaError):
+        named = []
+    return next(_complete_writes(folder, named), None) or next(_complete_writes(folder), None)
+
+
 class _Table:
     def __init__(self, spark: SparkSession, path: str, columns: Columns):
         self.spark = spark
@@ -36,7 +49,8 @@ class _Table:
 
     def last_number(self) -> int:
         """The number of the latest complete write; -1 before the first."""
-        return next((number for number, _ in _complete_writes(self._folder)), -1)
+        latest = _latest_write(self._folder)
+        return latest[0] if latest else -1
 
     def _read(self, *paths: str) -> DataFrame:
         if not paths:
@@ -44,7 +58,8 @@ class _Table:
         return self.spark.read.schema(ddl(self.columns)).parquet(*paths)
 
     def _write(self, rows: DataFrame, number: int) -> str:
-        name = self._folder.new_name(f"{number:08d}")
+        name, latest = self._folder.new_name(f"{number:08d}"), _latest_write(self._folder)
+        self._folder.write_text(_HEAD, f"{name} {latest[1].rpartition('/')[2] if latest else ''}")
         writer = conform(rows, self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{name}")
         return name
@@ -59,7 +74,10 @@ class BatchLog(_Table):
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch, unless it or a later one is there already."""
-        if batch > self.last_number():
+        last = self.last_number()
+        if last < 0:
+            self._folder.touch(_LOG_MARK)
+        if batch > last:
             self._write(rows, batch)
 
     def read(self, after: int = -1) -> DataFrame:
@@ -81,7 +99,7 @@ class VersionedTable(_Table):
 
     def read(self) -> DataFrame:
         """The current version; no rows before the first write."""
-        latest = next(_complete_writes(self._folder), None)
+        latest = _latest_write(self._folder)
         return self._read(latest[1]) if latest else self._read()
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
@@ -94,16 +112,19 @@ class VersionedTable(_Table):
 
     def replace_where(self, scope: Column, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of all rows in ``scope``, and return the table."""
-        return self._update(lambda stored: stored.where(~scope), rows)
+        return self.update(lambda stored: stored.where(~scope).unionByName(rows))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Put ``rows`` in the place of the rows with the same keys, and return the table."""
-        return self._update(lambda stored: stored.join(rows, list(keys), "left_anti"), rows)
+        return self.update(lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows))
+
+    def update(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Write what ``change`` makes of the table. This copies it, and so suits small ones.
 
-    def _update(self, kept: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
-        """Writers take turns, so none undoes another's update. This copies the table and suits small ones."""
+        Writers take turns, so none undoes another's update.
+        """
         with lease(self.spark, f"{self.path}/_leases", ["update"], wait=OUTLAST_SECONDS):
-            return self.write(kept(self.read()).unionByName(rows))
+            return self.write(change(self.read()))
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -112,8 +133,9 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of a table that a job keeps."""
-    latest = next(_complete_writes(Folder(spark, path)), None)
+    """A table that a job keeps: its current version, or all batches if it is a log."""
+    folder = Folder(spark, path)
+    latest = _latest_write(folder)
     if latest is None:
         raise FileNotFoundError(f"nothing has been published at {path}")
-    return spark.read.parquet(latest[1])
+    return spark.read.parquet(*dict(_complete_writes(folder) if folder.has(_LOG_MARK) else [latest]).values())

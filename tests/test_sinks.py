@@ -56,7 +56,18 @@ def test_a_writer_drops_only_its_own_old_versions(spark, output, values):
     table = VersionedTable(spark, output, COLUMNS, keep=2)
     for value in (1, 2, 3):
         table.write(values(a=value))
-    assert sorted(int(name.split("-")[0]) for name in os.listdir(output)) == [0, 2, 3]
+    assert sorted(int(name.split("-")[0]) for name in os.listdir(output) if "-" in name) == [0, 2, 3]
+
+
+def test_the_current_version_is_found_without_listing_the_earlier_ones(spark, output, values, monkeypatch):
+    VersionedTable(spark, output, COLUMNS).write(values(a=0))
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "names")
+        VersionedTable(spark, output, COLUMNS).write(values(a=1))
+        assert rows_of(read_published(spark, output)) == [("a", 1)]
+    # A stop has left the head half written.
+    Path(output, "_head").write_text("0000")
+    assert rows_of(read_published(spark, output)) == [("a", 1)]
 
 
 def test_reading_what_was_never_published_is_an_error(spark, output):
@@ -72,7 +83,7 @@ def test_a_batch_is_logged_once(spark, output, values, failing):
     log.append(values(b=2), 1)
     log.append(values(b=2), 1)
     assert log.batches() == [0, 1]
-    assert rows_of(log.read()) == [("a", 1), ("b", 2)]
+    assert rows_of(log.read()) == rows_of(read_published(spark, output)) == [("a", 1), ("b", 2)]
     assert rows_of(log.read(after=0)) == [("b", 2)]
 
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from boxtally.operators.frames import stack
 
+# A key filter has at most this many 64-bit words, which bounds its broadcast. It stays sharp to 30 million keys.
+FILTER_WORDS = 1 << 22
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread_nulls_by: str | None = None
@@ -28,6 +31,19 @@ def lookup_join(
     return rows.join(renamed, F.expr(f"{same_key} AND {filled}"), how).drop(*theirs.values())
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """Drop, before any shuffle, most of the rows whose ``keys`` are not in ``wanted``. An exact join must follow.
+
+    The wanted keys set three bits each in one word of a Bloom filter, and only the words in use are
+    broadcast. A wanted row always passes. With more keys than the filter suits, more other rows pass too.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({hashed}, {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({hashed}, {shift}) & 63))" for shift in (46, 52, 58))
+    bloom = wanted.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({bits}) AS filter_bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"{word} = filter_word AND ({bits}) & ~filter_bits = 0"), "left_semi")
+
+
 def first_following(
     anchors: DataFrame, events: DataFrame, keys: Sequence[str], since: str, at: str, strictly: bool = False
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exactly which items most often share a basket, without pairing up everything in a huge basket.
+"""Exactly which items most often share a basket, in bounded pieces however large a basket is.
 
 *Holdings* are rows of ``scope``, ``basket`` and ``item``; baskets and items match within a scope. An item
 is also counted with itself, which gives the number of baskets that hold it at no extra cost.
@@ -7,67 +7,63 @@ is also counted with itself, which gives the number of baskets that hold it at n
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from boxtally.folders import materialize
-from boxtally.operators.frames import stack
 from boxtally.operators.joins import lookup_join
 from boxtally.operators.sequences import top_places
 
 BASKET = ["basket", "scope"]
 ITEM = ["item", "scope"]
-PAIR = [*ITEM, "partner"]
+TWINS = ["fingerprint", "reach", "scope"]
 
-# Baskets of up to this many rows are counted directly, so each row meets a bounded number of others.
-DIRECT_SIZE = 512
 
-# Each time the large baskets have been shrunk, the size up to which they are counted grows by this factor.
-LIMIT_GROWTH = 4
-
-
-def top_partners(holdings: DataFrame, baskets: DataFrame, places: int, direct_size: int = DIRECT_SIZE) -> DataFrame:
+def top_partners(holdings: DataFrame, baskets: DataFrame, places: int, chunk_size: int = 512) -> DataFrame:
     """Each item's first ``places`` partners by shared baskets (``together``), then by name.
 
     Only the keys in ``baskets`` count, and repeated holdings count once. ``held`` is the item's own number
-    of baskets. Nothing is dropped or capped: baskets above ``direct_size`` take a route of their own.
+    of baskets. Every basket is cut into chunks of about ``chunk_size`` items, which for most is one chunk.
     """
-    holdings = holdings.where("basket IS NOT NULL")
-    oversized = materialize(_sizes(holdings).where(F.col("size") > direct_size))
-    ordinary = (
-        lookup_join(holdings, oversized, BASKET, "left_anti")
-        .groupBy(*BASKET)
-        .agg(F.collect_set("item").alias("mine"))
-        .join(baskets, BASKET, "left_semi")
-    )
-    counted = _count_pairs(ordinary.selectExpr("scope", "mine", "mine AS theirs", "1L AS copies"))
-    if not oversized.isEmpty():
-        distinct = lookup_join(holdings, oversized, BASKET, "left_semi").distinct()
-        large = lookup_join(distinct, baskets.join(oversized, BASKET, "left_semi"), BASKET, "left_semi")
-        counted = _add_large(counted, _merge_copies(materialize(large)), places, direct_size, LIMIT_GROWTH)
-    return _best(counted, places)
-
-
-def _sizes(holdings: DataFrame) -> DataFrame:
-    return holdings.groupBy(*BASKET).agg(F.count("*").alias("size"))
-
-
-def _fingerprint(column: str) -> Column:
-    """128 bits that stand for a group's set of distinct values, in any order and of any size."""
-    return F.expr(f"struct(bit_xor(xxhash64(1, {column})), bit_xor(xxhash64(2, {column}))) AS fingerprint")
+    holdings = materialize(lookup_join(holdings, baskets, BASKET, "left_semi").distinct())
+    spared = materialize(_spared_twins(holdings, places))
+    tiles = _tiles(lookup_join(holdings, spared, ITEM, "left_anti"), chunk_size)
+    pairs = tiles.withColumn("item", F.explode("mine")).withColumn("partner", F.explode("theirs"))
+    best = materialize(_best(pairs.groupBy(*ITEM, "partner").agg(F.count("*").alias("together")), places))
+    borrowed = lookup_join(spared, best.withColumnRenamed("item", "stand_in"), ["stand_in", "scope"])
+    return best.unionByName(borrowed.drop("stand_in"))
 
 
-def _merge_copies(large: DataFrame) -> DataFrame:
-    """Of baskets with the very same items keep one, weighted by the number of ``copies``."""
-    contents = large.groupBy(*BASKET).agg(_fingerprint("item"))
-    kept = contents.groupBy("fingerprint", "scope").agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
-    return lookup_join(large, kept.drop("fingerprint"), BASKET)
+def _fingerprint() -> Column:
+    """An aggregate that is equal for equal sets of baskets. It only proposes twins."""
+    return F.expr("bit_xor(xxhash64(basket))")
 
 
-def _count_pairs(tiles: DataFrame) -> DataFrame:
-    """Count each item in the bounded array ``mine`` with each in the bounded array ``theirs``."""
-    pairs = tiles.withColumn("item", F.explode("mine")).withColumn("partner", F.explode("theirs"))
-    return pairs.groupBy(*PAIR).agg(F.sum("copies").alias("together"))
+def _spared_twins(holdings: DataFrame, places: int) -> DataFrame:
+    """The items that need not be paired, each with the ``stand_in`` whose partners it has.
 
-
-def _sum_pairs(*counts: DataFrame) -> DataFrame:
-    return stack(counts).groupBy(*PAIR).agg(F.sum("together").alias("together"))
+    Items held by the very same baskets tie everywhere, so only the first ``places + 1`` of such twins can
+    place, and the last of those has the same partners as all later ones. Proposed twins are confirmed by
+    counting: sets of one size are equal exactly if their union has that size too.
+    """
+    items = materialize(holdings.groupBy(*ITEM).agg(F.count("*").alias("reach"), _fingerprint().alias("fingerprint")))
+    last_kept = top_places(items, TWINS, ["item"], places + 1).where(F.col("place") == places + 1)
+    proposed = lookup_join(items, last_kept.selectExpr(*TWINS, "item AS stand_in"), TWINS)
+    unions = lookup_join(holdings, proposed, ITEM).groupBy(*TWINS).agg(F.count_distinct("basket").alias("baskets"))
+    confirmed = lookup_join(proposed, unions.where("baskets = reach"), TWINS, "left_semi")
+    return confirmed.where("item > stand_in").select(*ITEM, "stand_in")
+
+
+def _tiles(holdings: DataFrame, chunk_size: int) -> DataFrame:
+    """A row of ``mine`` and ``theirs`` for every two chunks of a basket, so that no task gets a whole large one."""
+    sizes = holdings.groupBy(*BASKET).agg(F.ceil(F.count("*") / chunk_size).cast("int").alias("chunks"))
+    chunked = (
+        lookup_join(holdings, sizes.where("chunks > 1"), BASKET, "left")
+        .fillna({"chunks": 1})
+        .selectExpr("*", "pmod(hash(item), chunks) AS own", "explode(sequence(0, chunks - 1)) AS other")
+        .selectExpr(*BASKET, "item", "own", "least(own, other) AS x", "greatest(own, other) AS y")
+    )
+    # Tiles are small to read but much work to count, so Spark must not merge their partitions by size.
+    partitions = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = [F.expr(f"collect_list(IF(own = {chunk}, item, NULL)) AS in_{chunk}") for chunk in "xy"]
+    tiles = chunked.repartition(partitions, *BASKET, "x", "y").groupBy(*BASKET, "x", "y").agg(*sides)
+    return tiles.selectExpr("scope", "stack(2, in_x, in_y, IF(x != y, in_y, NULL), in_x) AS (mine, theirs)")
 
 
 def _best(counted: DataFrame, places: int) -> DataFrame:
@@ -75,83 +71,3 @@ def _best(counted: DataFrame, places: int) -> DataFrame:
     ranked = top_places(counted, ITEM, itself_first, places + 1)
     held = F.max("together").over(Window.partitionBy(*ITEM))
     return ranked.withColumns({"held": held, "place": F.col("place") - 1}).where("item != partner")
-
-
-def _add_large(counted: DataFrame, large: DataFrame, places: int, chunk_size: int, max_chunks: int) -> DataFrame:
-    """Full counts of all pairs that can place, given the counts of smaller baskets and the ``large`` holdings.
-
-    A partner that shares only large baskets can place only if it also places within those alone. So they
-    nominate a few candidates, and then add their part to each contender's count by lookup.
-    """
-    counted, large = materialize(counted), materialize(large)
-    profiles = materialize(_profiles(large))
-    nominees = _nominees(large, profiles, places, chunk_size, max_chunks).withColumn("together", F.lit(0))
-    candidates = materialize(_sum_pairs(_contenders(counted, profiles, places), nominees))
-    with_itself = profiles.selectExpr(*ITEM, "item AS partner", "reach AS together")
-    return _sum_pairs(candidates, with_itself, _shared_baskets(candidates.where("item != partner"), large, profiles))
-
-
-def _profiles(large: DataFrame) -> DataFrame:
-    """Per item, how many large baskets hold it and a fingerprint of which."""
-    return large.groupBy(*ITEM).agg(F.sum("copies").alias("reach"), _fingerprint("basket"))
-
-
-def _nominees(large: DataFrame, profiles: DataFrame, places: int, chunk_size: int, max_chunks: int) -> DataFrame:
-    """Each item's top partners within the large baskets.
-
-    Items held by the very same large baskets tie everywhere, so only the first ``places + 1`` of such twins
-    can place, and the last of those has the same partners as all later ones. Keeping just them shrinks the
-    baskets. Those now within ``max_chunks`` are counted, and the rest go the same way with a higher limit.
-    """
-    twins = ["fingerprint", "reach", "scope"]
-    last_kept = top_places(profiles, twins, ["item"], places + 1).groupBy(*twins).agg(F.max("item").alias("last_kept"))
-    stand_ins = lookup_join(profiles, last_kept, twins).selectExpr(*ITEM, "least(item, last_kept) AS stand_in")
-    kept = lookup_join(large, stand_ins.where("item = stand_in"), ITEM, "left_semi")
-    shrunk = materialize(lookup_join(kept, _sizes(kept), BASKET))
-
-    chunked = shrunk.withColumn("chunks", F.ceil(F.col("size") / chunk_size).cast("int"))
-    counted = _count_pairs(_tiles(chunked.where(F.col("chunks") <= max_chunks)))
-    still_large = chunked.where(F.col("chunks") > max_chunks).select(*large.columns)
-    if not still_large.isEmpty():
-        counted = _add_large(counted, still_large, places, chunk_size, max_chunks * LIMIT_GROWTH)
-    best = _best(counted, places).selectExpr("scope", "item AS stand_in", "partner")
-    return lookup_join(stand_ins, best, ["stand_in", "scope"]).select(*PAIR)
-
-
-def _tiles(holdings: DataFrame) -> DataFrame:
-    """Cut each basket into its ``chunks`` and give every two chunks a row, so that no task gets a whole basket."""
-    chunked = holdings.selectExpr("*", "pmod(hash(item), chunks) AS own", "explode(sequence(0, chunks - 1)) AS other")
-    sides = chunked.selectExpr("*", "stack(2, own, other, item, NULL, other, own, NULL, item) AS (x, y, mine, theirs)")
-    # Tiles are small to read but much work to count, so Spark must not merge their partitions by size.
-    partitions = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = sides.repartition(partitions, *BASKET, "x", "y").groupBy(*BASKET, "x", "y", "copies")
-    return tiles.agg(F.collect_list("mine").alias("mine"), F.collect_list("theirs").alias("theirs"))
-
-
-def _with_reach(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    for side in ("item", "partner"):
-        reach = profiles.selectExpr("scope", f"item AS {side}", f"reach AS {side}_reach")
-        pairs = pairs.join(reach, [side, "scope"], "left").fillna(0, [f"{side}_reach"])
-    return pairs
-
-
-def _contenders(counted: DataFrame, profiles: DataFrame, places: int) -> DataFrame:
-    """The counted pairs that would reach their item's last place if they shared every large basket they could."""
-    to_beat = _best(counted, places).where(F.col("place") == places).selectExpr(*ITEM, "together AS to_beat")
-    marked = lookup_join(_with_reach(counted, profiles), to_beat, ITEM, "left")
-    return marked.where("together + least(item_reach, partner_reach) >= coalesce(to_beat, 0)").select(*counted.columns)
-
-
-def _shared_baskets(pairs: DataFrame, large: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per pair and large basket that holds both, found by walking the baskets of the rarer item."""
-    both_held = _with_reach(pairs, profiles).where("least(item_reach, partner_reach) > 0")
-    sides = both_held.selectExpr(
-        *PAIR,
-        "IF(item_reach <= partner_reach, item, partner) AS rarer",
-        "IF(item_reach <= partner_reach, partner, item) AS commoner",
-    )
-    return (
-        sides.join(large.withColumnRenamed("item", "rarer"), ["rarer", "scope"])
-        .join(large.withColumnRenamed("item", "commoner"), [*BASKET, "commoner"], "left_semi")
-        .selectExpr(*PAIR, "copies AS together")
-    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from boxtally.operators.components import component_labels
 from boxtally.operators.frames import constant_rows
-from boxtally.operators.joins import first_following, lookup_join
+from boxtally.operators.joins import first_following, lookup_join, prefilter
 from boxtally.operators.partners import top_partners
 from boxtally.operators.sequences import distinct_steps, fill_gaps, negative_spells, running_totals
 from boxtally.operators.tally import running_tally, tally
@@ -118,8 +118,8 @@ def holdings_of(spark, baskets):
     return constant_rows(spark, {"scope": "string", "basket": "bigint", "item": "string"}, values).repartition(3)
 
 
-@pytest.mark.parametrize("direct_size", [1000, 6])
-def test_top_partners_are_exact_whichever_baskets_count_as_large(spark, chance, direct_size):
+@pytest.mark.parametrize("chunk_size", [1000, 6])
+def test_top_partners_are_exact_however_baskets_are_cut(spark, chance, chunk_size):
     items = [f"item{n:03}" for n in range(120)]
     baskets = [chance.sample(items[20:60], chance.randint(1, 5)) for _ in range(150)]
     baskets += [chance.sample(items[:90], size) for size in (8, 8, 12, 20, 20, 70)] + [items, items[10:]]
@@ -134,7 +134,7 @@ def test_top_partners_are_exact_whichever_baskets_count_as_large(spark, chance,
 
     not_counting = [items[30:33], items[:50]]
     holdings = holdings_of(spark, [basket + basket[:2] for basket in baskets] + not_counting)
-    found = top_partners(holdings, first_baskets(spark, len(baskets)), 3, direct_size)
+    found = top_partners(holdings, first_baskets(spark, len(baskets)), 3, chunk_size)
     assert rows_of(found, "item", "place", "partner", "together", "held") == expected
 
 
@@ -148,3 +148,20 @@ def test_a_basket_with_billions_of_pairs_is_answered_without_them(spark):
         *[("59999", 1, "00007", 2), ("59999", 2, "00000", 1), ("59999", 3, "00001", 1)],
     ]
     found.unpersist()
+
+
+def test_different_large_baskets_stay_apart_when_all_fingerprints_are_equal(spark, monkeypatch):
+    monkeypatch.setattr("boxtally.operators.partners._fingerprint", lambda: F.lit(0))
+    sizes = {"z": 520, "a": 69, "b": 69}
+    shared, first, second = ([f"{name}{n:03}" for n in range(size)] for name, size in sizes.items())
+    found = top_partners(holdings_of(spark, [shared + first, shared + second]), first_baskets(spark, 2), 1)
+    best = {item: rest for item, *rest in rows_of(found, "item", "partner", "together")}
+    assert best.keys() == {*shared, *first, *second}
+    assert (best["a068"], best["b068"], best["z519"]) == (["a000", 1], ["b000", 1], ["z000", 2])
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 20_000), (256, 1200)])
+def test_a_key_filter_never_loses_a_wanted_row(spark, words, most):
+    everything = spark.range(-10_000, 10_000)
+    passed = prefilter(everything, everything.where("id % 20 = 0"), ["id"], words)
+    assert passed.where("id % 20 = 0").count() == 1000 and passed.count() <= most

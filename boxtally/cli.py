@@ -5,22 +5,23 @@ import inspect
 import logging
 import os
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from boxtally.arguments import choose
 from boxtally.catalog import catalog
-from boxtally.plans.refresh import read_kpis
-from boxtally.plans.tiles import TileFeed
+from boxtally.plans.loads import load_actions, merge_orders
+from boxtally.plans.serving import board, chart, publish_tiles
 from boxtally.session import build_session
+from boxtally.settings import read_settings
 from boxtally.sinks.lease import AlreadyRunning
 from boxtally.sinks.tables import read_published
 from boxtally.sources import jdbc
-from boxtally.sources.action_dumps import ActionLog
-from boxtally.sources.extracts import COPY_HOLDERS, copy_columns, extract_path, read_extract
-from boxtally.sources.order_copy import OrderCopy
+from boxtally.sources.extracts import COPY_HOLDERS, copy_columns, extract_path
+from boxtally.sources.importing import import_sources
 from boxtally.sources.schemas import TABLES
 from boxtally.sources.shop import Shop
 from boxtally.streaming import counts
@@ -30,12 +31,13 @@ from boxtally.streaming.jobs import read_arrivals
 EXIT_BAD_INPUT = 2
 EXIT_ALREADY_RUNNING = 3
 
-# Each stream job and the table whose arriving files it reads.
+# Each stream job and the tables whose arriving files it reads.
 STREAMS = {
     "new_subs_eu": (counts.count_new_subs_eu, "eu_subscriptions"),
     "orders": (counts.count_orders, "shop_orders"),
     "cancels_us": (counts.count_cancels_us, "subscription_actions"),
     "list_joins": (counts.count_list_joins, "us_invitations"),
+    "distinct_us": (counts.count_distinct_us, "subscription_actions", "us_invitations"),
     "net_cancels": (counts.count_net_cancels, "subscription_actions"),
     "live_subs_eu": (counts.count_live_subs_eu, "subscription_actions"),
     "list_join_close": (close_list_join_days, "us_invitations"),
@@ -47,6 +49,13 @@ OPTIONS = {
     "output_dir": {"help": "folder for the tables that the job keeps"},
     "input_dir": {"help": "folder of the files to take in"},
     "path": {"help": "folder of the table, such as out/kpi"},
+    "settings_file": {"help": "TOML file that changes business rules per market"},
+    "names_file": {"help": "TOML file with the markets' own table and column names"},
+    "layout": {"help": "market, summary, targets or change"},
+    "force": {"action": "store_true", "help": "also replace values that have a later reporting time"},
+    "training_months": {"type": int, "help": "months of labelled examples to learn from"},
+    "query": {"help": "SELECT statement for the database"},
+    "columns": {"help": "names and types of the answer's columns, such as 'id bigint, date timestamp_ntz'"},
     "as_of": {"type": datetime.fromisoformat, "help": "reporting time, such as 2024-01-15T12:00"},
     "day": {"type": date.fromisoformat, "help": "business day"},
     "month": {"type": date.fromisoformat, "help": "any day of the month to score"},
@@ -76,13 +85,6 @@ OPTIONS = {
 ALWAYS_REQUIRED = ("as_of", "day", "month", "output_dir")
 
 
-def publish_tiles(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Send the KPI table's values as tile events."""
-    feed = TileFeed(spark, output_dir)
-    feed.publish(read_kpis(spark, output_dir))
-    return feed.latest()
-
-
 def _database() -> jdbc.Database:
     """The credentials come from the environment, so that they show in no process list or log."""
     settings = {name: os.environ.get(f"BOXTALLY_JDBC_{name.upper()}") for name in ("url", "user", "password")}
@@ -109,37 +111,36 @@ def extract_table(
     return jdbc.extract_table(spark, _database(), database_table or table, columns, key, path, readers)
 
 
-def load_actions(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Load new JSON-lines dumps of the action logs, setting unusable rows aside."""
-    action_log = ActionLog(spark, output_dir)
-    action_log.load(input_dir)
-    return action_log.outcomes()
-
-
-def merge_orders(spark: SparkSession, input_dir: str, output_dir: str, batch: int) -> DataFrame:
-    """Start the stored copy of the orders, or merge a batch of changed orders into it."""
-    copy, orders = OrderCopy(spark, output_dir), read_extract(spark, input_dir, TABLES["shop_orders"])
-    if batch == 0:
-        copy.start(orders)
-    else:
-        copy.merge(orders, batch)
-    return copy.read()
+def extract_query(spark: SparkSession, query: str, columns: str, path: str) -> DataFrame:
+    """Store the answer of that same database to any SELECT statement, such as a table for ``import_sources``."""
+    declared = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(columns)}
+    return jdbc.extract_query(spark, _database(), query, declared, path)
 
 
 def stream(
-    spark: SparkSession, job: str, input_dir: str, source_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession,
+    job: str,
+    input_dir: str,
+    source_dir: str,
+    output_dir: str,
+    every: str | None = None,
+    settings_file: str | None = None,
 ) -> DataFrame:
-    """Keep a KPI current from the Parquet files that arrive in a folder."""
-    start, table = STREAMS[job]
-    return start(read_arrivals(spark, table, input_dir), Shop(spark, source_dir), output_dir, every).finish()
+    """Keep a KPI current from the Parquet files that arrive in a folder.
+
+    A job that reads two tables takes their files from subfolders named after them.
+    """
+    start, *tables = STREAMS[job]
+    arrivals = [read_arrivals(spark, table, f"{input_dir}/{table}" if tables[1:] else input_dir) for table in tables]
+    return start(*arrivals, Shop(spark, source_dir, read_settings(spark, settings_file)), output_dir, every).finish()
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per job and report, with options for its parameters."""
     parser = argparse.ArgumentParser(prog="boxtally", description="KPIs of a subscription-box shop, on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    own: list[Callable] = [extract_table, load_actions, merge_orders, publish_tiles, read_published, stream]
-    for function in [*own, *catalog().values()]:
+    intake = [extract_table, extract_query, import_sources, load_actions, merge_orders, stream]
+    for function in [*intake, board, chart, publish_tiles, read_published, *catalog().values()]:
         about = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(function.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(function=function)

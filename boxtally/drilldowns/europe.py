@@ -56,7 +56,7 @@ def eu_counted_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders that the Spanish and UK boards count, of all dates."""
     shop = Shop(spark, source_dir)
     counted = eu.valid_orders(shop.orders).join(eu.product_orders(shop.order_items), eu.ORDER_KEY, "left_semi")
-    return counted.select("market", "order_id", "customer_id", "created_at")
+    return counted.where("created_at IS NOT NULL").select("market", "order_id", "customer_id", "created_at")
 
 
 def eu_payment_statuses(spark: SparkSession, source_dir: str) -> DataFrame:

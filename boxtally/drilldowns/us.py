@@ -9,6 +9,7 @@ from boxtally.arguments import choose
 from boxtally.functions.codes import is_true
 from boxtally.metrics import us
 from boxtally.operators.calendar import in_periods
+from boxtally.operators.frames import constant_rows, stack
 from boxtally.sources.shop import Shop
 
 
@@ -18,27 +19,45 @@ def us_subscription_periods(spark: SparkSession, source_dir: str, as_of: datetim
     return in_periods(subscriptions, as_of).select("subscription_id", "period", "business_day", "created_at")
 
 
+def _with_own_tests(shop: Shop) -> DataFrame:
+    """Every subscription with the tests that do not depend on its profile's other subscriptions."""
+    profiles = shop.us_profiles.select(F.col("id").alias("profile_id"), us.segment_of(), F.lit(True).alias("is_owned"))
+    subscriptions = us.with_priority(us.keyed(shop.us_subscriptions), shop.lookups, "left")
+    tests = {
+        "is_gift": us.is_gift(),
+        "is_billed": us.is_billed(),
+        "is_running_gift": us.is_running_gift(),
+        "is_switched_on": us.is_switched_on(),
+        "has_profile": F.col("is_owned"),
+        "has_segment": F.isnotnull("segment"),
+        "has_priority": F.col("is_ranked"),
+    }
+    flags = [is_true(test).alias(name) for name, test in tests.items()]
+    return subscriptions.join(profiles, "profile_id", "left").select("subscription_id", "subscription_type", *flags)
+
+
 def us_subscription_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each subscription with the outcome of every test that the live count puts to it."""
-    return us.keyed(Shop(spark, source_dir).us_subscriptions).select(
-        "subscription_id",
-        is_true(us.is_gift()).alias("is_gift"),
-        is_true(us.is_billed()).alias("is_billed"),
-        is_true(us.is_running_gift()).alias("is_running_gift"),
-        is_true(us.is_switched_on()).alias("is_switched_on"),
-    )
+    """Each subscription with the outcome of every test that the live count puts to it, and whether it ``is_live``."""
+    shop = Shop(spark, source_dir)
+    picks = us.profile_picks(shop.us_subscriptions, shop.us_profiles, shop.lookups)
+    firsts = picks.selectExpr("inline(firsts)").selectExpr("subscription_id", "true AS ranks_first")
+    flagged = _with_own_tests(shop).drop("subscription_type").join(firsts, "subscription_id", "left").fillna(False)
+    return flagged.withColumn("is_live", F.expr("ranks_first AND is_switched_on AND has_segment"))
 
 
 def us_eligibility(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each subscription as ``eligible`` to be live, or with the first reason why it is not."""
+    """Each subscription with the first reason why it cannot be live, or as ``eligible``: live if it ranks first."""
     verdict = (
-        F.when(us.is_eligible(), "eligible")
-        .when(F.isnull("subscription_type"), "no_type")
-        .when(~is_true(us.is_switched_on()), "switched_off")
-        .when(us.is_gift(), "gift_not_running")
-        .otherwise("not_billed")
+        F.when(F.isnull("subscription_type"), "no_type")
+        .when(F.expr("NOT has_profile"), "no_profile")
+        .when(F.expr("NOT has_priority"), "no_priority")
+        .when(F.expr("NOT is_switched_on"), "switched_off")
+        .when(F.expr("is_gift AND NOT is_running_gift"), "gift_not_running")
+        .when(us.is_recurring() & F.expr("NOT is_billed"), "not_billed")
+        .when(F.expr("NOT has_segment"), "no_segment")
+        .otherwise("eligible")
     )
-    return us.keyed(Shop(spark, source_dir).us_subscriptions).select("subscription_id", verdict.alias("verdict"))
+    return _with_own_tests(Shop(spark, source_dir)).select("subscription_id", verdict.alias("verdict"))
 
 
 def us_ranked_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,8 +88,9 @@ def us_subscription_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def us_live_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each segment's live subscribers, split into gift and self."""
     shop = Shop(spark, source_dir)
+    segments = constant_rows(spark, {"segment": "string"}, zip(rules.US_VERTICAL_SEGMENTS.values()))
     return (
-        us.live_roster(shop.us_subscriptions, shop.us_profiles, shop.lookups)
+        stack([us.live_roster(shop.us_subscriptions, shop.us_profiles, shop.lookups), segments])
         .groupBy("segment")
         .agg(F.count_if(us.is_gift()).alias("live_gift"), F.count_if(~us.is_gift()).alias("live_self"))
     )
@@ -85,14 +105,14 @@ def us_counted_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cancellation rows that reach a board, with their subscription's profile and segment."""
     shop = Shop(spark, source_dir)
     placed = us.with_owner_segment(us.cancellations(shop.actions), shop.us_subscriptions, shop.us_profiles)
-    return placed.select("segment", "profile_id", "subscription_id", "created_at")
+    return placed.where("created_at IS NOT NULL").select("segment", "profile_id", "subscription_id", "created_at")
 
 
 def us_waitlist_reach(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sign-ups and distinct people of each tracked waitlist, over all time."""
+    """Sign-ups and distinct people of each tracked waitlist, also those without a time. No address is nobody."""
     shop = Shop(spark, source_dir)
     return (
-        us.list_joins(shop.us_invitations, shop.lookups)
+        us.sign_ups(shop.us_invitations, shop.lookups)
         .groupBy("waitlist_id", "segment")
         .agg(F.count("*").alias("sign_ups"), F.count_distinct("email").alias("people"))
     )

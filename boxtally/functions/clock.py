@@ -1,11 +1,15 @@
 """Business time. All times are zone-less, so neither the session's nor the machine's zone matters."""
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column, functions as F
 
 from boxtally import rules
 
+# Per market, the hours by which business time trails stored time.
+Offsets = Mapping[str, int]
+
 
 def wall_clock(moment: datetime | date) -> Column:
     """A ``timestamp_ntz`` literal; a date means its midnight. ``lit`` would go through the local zone."""
@@ -34,24 +38,29 @@ def us_month(stored: str) -> Column:
     return month_of(us_day(stored))
 
 
-def market_lag() -> Column:
+def market_lag(offsets: Offsets = rules.DAY_OFFSET_HOURS) -> Column:
     """The interval by which business time trails stored time in the row's ``market``."""
-    return F.expr(f"IF(market = 'us', INTERVAL {rules.US_LAG_HOURS} HOURS, INTERVAL 0 HOURS)")
+    lag = "INTERVAL 0 HOURS"
+    for market, hours in offsets.items():
+        if hours:
+            lag = f"IF(market = '{market}', INTERVAL {hours} HOURS, {lag})"
+    return F.expr(lag)
 
 
-def business_time(stored: str = "created_at") -> Column:
+def business_time(stored: str = "created_at", offsets: Offsets = rules.DAY_OFFSET_HOURS) -> Column:
     """A stored time on the business clock of the row's ``market``."""
-    return F.col(stored) - market_lag()
+    return F.col(stored) - market_lag(offsets)
 
 
-def business_day(stored: str = "created_at") -> Column:
+def business_day(stored: str = "created_at", offsets: Offsets = rules.DAY_OFFSET_HOURS) -> Column:
     """The business day of a stored time in the row's ``market``."""
-    return business_time(stored).cast("date")
+    return business_time(stored, offsets).cast("date")
 
 
-def closing_time(day: Column) -> Column:
+def closing_time(day: Column, offsets: Offsets = rules.DAY_OFFSET_HOURS) -> Column:
     """The stored time at which a business day of the row's ``market`` is closed."""
-    return day.cast("timestamp_ntz") + F.expr(f"INTERVAL 1 DAY {rules.CLOSE_DELAY_MINUTES} MINUTES") + market_lag()
+    until_close = F.expr(f"INTERVAL 1 DAY {rules.CLOSE_DELAY_MINUTES} MINUTES")
+    return day.cast("timestamp_ntz") + until_close + market_lag(offsets)
 
 
 def month_of(moment: Column | str) -> Column:

@@ -20,8 +20,8 @@ def literal(code: Code | None) -> str:
 
 
 def code_in(expression: str, codes: Iterable[Code]) -> Column:
-    """Whether a column or SQL expression is one of ``codes``. Null for null."""
-    return F.expr(f"{expression} IN ({', '.join(map(literal, codes))})")
+    """Whether a column or SQL expression is one of ``codes``. Null for null, and without any codes."""
+    return F.expr(f"{expression} IN ({', '.join(map(literal, codes)) or 'NULL'})")
 
 
 def text_in(column: str, *texts: str) -> Column:

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, functions as F
 
 from boxtally import rules
+from boxtally.functions.clock import Offsets
 
 CURRENT = "current"
 CALENDAR_PERIODS = ("today", "yesterday", "this_month", "last_month")
@@ -35,20 +36,26 @@ class Days:
             tests.append(f"{day} <= DATE '{self.last}'")
         return F.expr(" AND ".join(tests))
 
-    def hold_stored(self, time: str) -> Column:
+    def hold_stored(self, time: str, offsets: Offsets = rules.DAY_OFFSET_HOURS) -> Column:
         """Whether the stored time in a column lies in the range on the clock of the row's ``market``.
 
         The clock's lag moves the bounds, not the column, so the test reaches the file scan.
         """
-        lag = f"INTERVAL {rules.US_LAG_HOURS} HOURS"
-        tests = [f"{time} IS NOT NULL"]
-        if self.first:
-            start = f"TIMESTAMP_NTZ '{self.first}'"
-            tests += [f"{time} >= {start}", f"(market != 'us' OR {time} >= {start} + {lag})"]
-        if self.last:
-            end = f"TIMESTAMP_NTZ '{self.last + ONE_DAY}'"
-            tests += [f"{time} < {end} + {lag}", f"(market = 'us' OR {time} < {end})"]
-        return F.expr(" AND ".join(tests))
+
+        def within(earliest_lag: int, latest_lag: int) -> str:
+            tests = [f"{time} IS NOT NULL"]
+            if self.first:
+                tests.append(f"{time} >= TIMESTAMP_NTZ '{self.first}' + INTERVAL {earliest_lag} HOURS")
+            if self.last:
+                tests.append(f"{time} < TIMESTAMP_NTZ '{self.last + ONE_DAY}' + INTERVAL {latest_lag} HOURS")
+            return " AND ".join(tests)
+
+        exact = within(0, 0)
+        for market, hours in offsets.items():
+            if hours:
+                exact = f"IF(market = '{market}', {within(hours, hours)}, {exact})"
+        lags = [0, *offsets.values()]
+        return F.expr(f"{within(min(lags), max(lags))} AND {exact}")
 
 
 ALL_DAYS = Days()
@@ -77,6 +84,12 @@ def period_days(as_of: datetime, periods: Iterable[str] = CALENDAR_PERIODS) -> d
     return {period: known[period] for period in periods}
 
 
+def hull(spans: Iterable[Days]) -> Days:
+    """The shortest range that holds all of these closed ones."""
+    firsts, lasts = zip(*((days.first, days.last) for days in spans), strict=True)
+    return Days(min(firsts), max(lasts))
+
+
 def period_names(day: str, periods: Mapping[str, Days]) -> Column:
     """An array with the name of each period that holds the date in a column, and null for each other."""
     return F.array(*[F.when(days.hold(day), name) for name, days in periods.items()])

@@ -9,6 +9,7 @@ from boxtally import rules
 from boxtally.functions.codes import code_in, decode, text_in, text_starts
 from boxtally.metrics.series import as_facts
 from boxtally.operators.joins import lookup_join
+from boxtally.settings import DEFAULTS, Settings
 
 # The id comes first because Spark sorts fastest when the first key column tells most rows apart.
 SUBSCRIPTION_KEY = ["subscription_id", "market"]
@@ -35,17 +36,27 @@ def in_markets(rows: DataFrame, markets: Collection[str] = rules.EU_MARKETS) ->
     return rows.where(code_in("market", [market for market in markets if market in rules.EU_MARKETS]))
 
 
-def box_skus(lookups: DataFrame, markets: Collection[str] = rules.EU_MARKETS) -> BoxSkus:
+def box_configs(lookups: DataFrame, markets: Collection[str], settings: Settings) -> DataFrame:
+    """The config rows that name the markets' current and next box, with path and value in lower case."""
+    paths = [decode("market", by_market) for by_market in (settings.current_sku_path, settings.next_sku_path)]
+    lowered = {name: F.lower(name) for name in ("config_path", "config_value")}
+    configs = in_markets(lookups, markets).where("kind = 'config'").withColumns(lowered)
+    return configs.where(F.col("config_path").isin(*paths))
+
+
+def box_skus(lookups: DataFrame, markets: Collection[str] = rules.EU_MARKETS, settings: Settings = DEFAULTS) -> BoxSkus:
     """Read the markets' two box settings; raise ``ConfigError`` if one is given twice."""
-    found = {rules.EU_CURRENT_SKU_PATH: {}, rules.EU_NEXT_SKU_PATH: {}}
-    settings = in_markets(lookups, markets).where(F.expr("kind = 'config'") & text_in("config_path", *found))
+    configs, found = box_configs(lookups, markets, settings).select("market", "config_path", "config_value"), {}
     # One row more than there are settings is enough to reveal a repeat.
-    rows = settings.select("market", F.lower("config_path"), F.lower("config_value")).take(2 * len(markets) + 1)
-    for market, path, sku in rows:
-        if market in found[path]:
+    for market, path, sku in configs.take(2 * len(markets) + 1):
+        if (market, path) in found:
             raise ConfigError(f"market {market} has several config rows for {path}")
-        found[path][market] = sku
-    return BoxSkus(*found.values())
+        found[market, path] = sku
+
+    def skus(paths: Mapping[str, str]) -> dict[str, str]:
+        return {market: sku for (market, path), sku in found.items() if path == paths[market]}
+
+    return BoxSkus(skus(settings.current_sku_path), skus(settings.next_sku_path))
 
 
 def is_paid() -> Column:
@@ -98,19 +109,20 @@ def box_cohorts(subscriptions: DataFrame, boxes: DataFrame, skus: BoxSkus) -> Da
             F.expr("count_if(is_paid AND is_sent) AS paid_and_sent"),
         )
     )
+    profile = "IF(duration < 0, recurring_profile_id, NULL) AS profile_id"
+    live = in_cohorts(in_markets(subscriptions).join(counts, SUBSCRIPTION_KEY))
+    return live.selectExpr("market", "subscription_id", "duration", "cohort", "boxes", profile)
+
+
+def in_cohorts(counted: DataFrame) -> DataFrame:
+    """Of subscriptions with their box counts, those that a rule makes live, with its ``cohort`` and ``boxes``."""
+    boxes = "CASE WHEN duration < 0 THEN 0 WHEN sent > 0 THEN paid_and_sent ELSE paid END"
     cohort = """
         CASE WHEN duration < 0 AND has_current THEN 'recurring_current'
              WHEN duration < 0 AND has_next THEN 'recurring_next'
              WHEN boxes > 0 AND boxes < duration THEN IF(sent > 0, 'fixed_in_progress', 'fixed_not_started')
-        END AS cohort"""
-    profile = "IF(duration < 0, recurring_profile_id, NULL) AS profile_id"
-    return (
-        in_markets(subscriptions)
-        .join(counts, SUBSCRIPTION_KEY)
-        .withColumn("boxes", F.expr("CASE WHEN duration < 0 THEN 0 WHEN sent > 0 THEN paid_and_sent ELSE paid END"))
-        .selectExpr("market", "subscription_id", "duration", cohort, "boxes", profile)
-        .where("cohort IS NOT NULL")
-    )
+        END"""
+    return counted.withColumn("boxes", F.expr(boxes)).withColumn("cohort", F.expr(cohort)).where("cohort IS NOT NULL")
 
 
 def live_roster(subscriptions: DataFrame, boxes: DataFrame, actions: DataFrame, skus: BoxSkus) -> DataFrame:
@@ -146,10 +158,15 @@ def new_sub_facts(subscriptions: DataFrame, cards: DataFrame) -> DataFrame:
     return as_facts(per_metric.where("weight > 0"), F.col("metric"), F.col("weight"))
 
 
-def product_items(items: DataFrame) -> DataFrame:
-    """The order items that are neither a gift card nor the market's own subscription."""
+def is_product_item() -> Column:
+    """Whether a Spanish or UK order item is neither a gift card nor the market's own subscription."""
     is_subscription = text_starts("sku", decode("market", rules.EU_SUBSCRIPTION_SKU_PREFIXES))
-    return in_markets(items).where(~is_subscription & ~text_starts("sku", rules.EU_GIFT_CARD_SKU_PREFIX))
+    return code_in("market", rules.EU_MARKETS) & ~is_subscription & ~text_starts("sku", rules.EU_GIFT_CARD_SKU_PREFIX)
+
+
+def product_items(items: DataFrame) -> DataFrame:
+    """The order items that are shop products."""
+    return items.where(is_product_item())
 
 
 def product_orders(items: DataFrame) -> DataFrame:
@@ -157,15 +174,14 @@ def product_orders(items: DataFrame) -> DataFrame:
     return product_items(items).select(*ORDER_KEY).distinct()
 
 
-def valid_orders(orders: DataFrame) -> DataFrame:
-    """The orders in a state that counts, keyed by ``order_id``."""
-    valid = in_markets(orders).where(text_in("status", *rules.EU_ORDER_STATUSES))
-    return valid.selectExpr("market", "entity_id AS order_id", "customer_id", "created_at")
+def is_valid_order() -> Column:
+    """Whether an order is a Spanish or UK one in a state that counts."""
+    return code_in("market", rules.EU_MARKETS) & text_in("status", *rules.EU_ORDER_STATUSES)
 
 
-def order_facts(orders: DataFrame, with_products: DataFrame) -> DataFrame:
-    """One fact per valid order among ``product_orders``."""
-    return as_facts(valid_orders(orders).join(with_products, ORDER_KEY, "left_semi"), "orders")
+def valid_orders(orders: DataFrame) -> DataFrame:
+    """The orders in a state that counts, keyed by ``order_id``."""
+    return orders.where(is_valid_order()).selectExpr("market", "entity_id AS order_id", "customer_id", "created_at")
 
 
 def cancel_facts(actions: DataFrame) -> DataFrame:

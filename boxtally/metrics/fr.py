@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from boxtally import rules
 from boxtally.functions.codes import code_in, decode, text_in
 from boxtally.metrics.series import as_facts
+from boxtally.settings import Settings
 
 
 def all_orders(orders: DataFrame) -> DataFrame:
@@ -18,10 +19,15 @@ def valid_orders(orders: DataFrame) -> DataFrame:
     return all_orders(orders).where(code_in("status_id", rules.FR_VALID_ORDER_STATUSES)).drop("status_id")
 
 
-def open_boxes(lookups: DataFrame) -> DataFrame:
-    """The lookup rows of boxes that are in stock and not yet closed for shipping."""
+def is_open_box() -> Column:
+    """Whether a lookup row is a box that is in stock and not yet closed for shipping."""
     still_open = f"stock > 0 AND shipping_status_id < {rules.FR_BOX_CLOSED_FROM_STATUS}"
-    return lookups.where(f"kind = 'box' AND box_id IS NOT NULL AND {still_open}").select("box_id", "stock")
+    return F.expr(f"kind = 'box' AND box_id IS NOT NULL AND {still_open}")
+
+
+def open_boxes(lookups: DataFrame) -> DataFrame:
+    """The lookup rows of open boxes."""
+    return lookups.where(is_open_box()).select("box_id", "stock")
 
 
 def current_box_id(lookups: DataFrame) -> Column:
@@ -60,21 +66,24 @@ def live_roster(lines: DataFrame, line_boxes: DataFrame, orders: DataFrame, curr
         F.count_if(is_sent()).alias("sent"),
         F.count_if(is_waiting()).alias("waiting"),
     )
-    cohort = """
-        CASE WHEN quantity < 0 AND active AND takes_current THEN 'recurring'
-             WHEN sent > 0 AND sent < quantity THEN 'fixed_in_progress'
-             WHEN sent = 0 AND active AND waiting > 0 AND waiting < quantity THEN 'fixed_not_started'
-        END AS cohort"""
     boxes = "CASE WHEN quantity < 0 THEN NULL WHEN sent > 0 THEN sent ELSE waiting END AS boxes"
     return (
-        lines.withColumn("active", is_active())
-        .join(counts, "id")
-        .selectExpr("id AS line_id", "order_id", "quantity", cohort, boxes)
-        .where("cohort IS NOT NULL")
+        in_cohorts(lines.withColumn("active", is_active()).join(counts, "id"))
+        .selectExpr("id AS line_id", "order_id", "quantity", "cohort", boxes)
         .join(valid_orders(orders).select("order_id", "market"), "order_id")
     )
 
 
+def in_cohorts(counted: DataFrame) -> DataFrame:
+    """Of lines with their box counts, those that a rule makes live, with that rule as ``cohort``."""
+    cohort = """
+        CASE WHEN quantity < 0 AND active AND takes_current THEN 'recurring'
+             WHEN sent > 0 AND sent < quantity THEN 'fixed_in_progress'
+             WHEN sent = 0 AND active AND waiting > 0 AND waiting < quantity THEN 'fixed_not_started'
+        END"""
+    return counted.withColumn("cohort", F.expr(cohort)).where("cohort IS NOT NULL")
+
+
 def subscription_lines(lines: DataFrame) -> DataFrame:
     """The lines that sell a subscription."""
     return lines.where(text_in("line_type", rules.FR_SUBSCRIPTION_LINE))
@@ -88,20 +97,28 @@ def new_subs(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return subscription_lines(lines).join(by_customers, "order_id").withColumn("offer", offer)
 
 
-def new_sub_facts(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """One fact per new subscription to a counted offer."""
-    counted = new_subs(lines, orders).where("offer IS NOT NULL")
-    return as_facts(counted, F.expr("IF(gift_card_id = 0, 'new_self', 'new_gift')"))
-
+def is_product_line() -> Column:
+    """Whether a line sells a shop product."""
+    return text_in("line_type", rules.FR_PRODUCT_LINE)
 
-def product_orders(lines: DataFrame) -> DataFrame:
-    """The ids of the orders that hold a shop product, each once."""
-    return lines.where(text_in("line_type", rules.FR_PRODUCT_LINE)).select("order_id").distinct()
 
+def sale_facts(valid: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
+    """The facts of ``new_self``, ``new_gift`` and ``orders``, from one join of ``valid_orders`` and their lines.
 
-def order_facts(orders: DataFrame, with_products: DataFrame) -> DataFrame:
-    """One fact per valid order among ``product_orders``. The house account's orders count too."""
-    return as_facts(valid_orders(orders).join(with_products, "order_id", "left_semi"), "orders")
+    An order counts if it holds a shop product. The house account's orders count, but not its subscriptions.
+    """
+    subscribes = text_in("line_type", rules.FR_SUBSCRIPTION_LINE)
+    is_self = F.expr("gift_card_id = 0") & code_in("quantity", settings.self_terms["fr"])
+    is_gift = F.expr("gift_card_id != 0") & code_in("quantity", settings.gift_terms["fr"])
+    per_order = lines.groupBy("order_id").agg(
+        F.count_if(subscribes & is_self).alias("new_self"),
+        F.count_if(subscribes & is_gift).alias("new_gift"),
+        F.bool_or(is_product_line()).cast("long").alias("orders"),
+    )
+    weights = "explode(map('new_self', new_self, 'new_gift', new_gift, 'orders', orders)) AS (metric, weight)"
+    per_metric = valid.join(per_order, "order_id").selectExpr("*", weights)
+    counted = per_metric.where(f"weight > 0 AND (metric = 'orders' OR customer_id != {rules.FR_HOUSE_CUSTOMER})")
+    return as_facts(counted, F.col("metric"), F.col("weight"))
 
 
 def line_actions(actions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from boxtally import rules
 from boxtally.functions.codes import code_in, decode
 from boxtally.metrics.sales import is_paid_good, is_sold_order
 from boxtally.metrics.series import as_facts
-from boxtally.operators.joins import first_following, lookup_join
+from boxtally.operators.joins import first_following
 
 NEW_SUB_METRICS = {rules.US_RECURRING_TYPE: "new_self", rules.US_GIFT_TYPE: "new_gift"}
 
@@ -34,11 +34,12 @@ def with_owner_segment(rows: DataFrame, subscriptions: DataFrame, profiles: Data
     return with_segment(rows.join(owners, "subscription_id"), profiles)
 
 
-def with_priority(rows: DataFrame, lookups: DataFrame) -> DataFrame:
+def with_priority(rows: DataFrame, lookups: DataFrame, how: str = "inner") -> DataFrame:
     """The rows whose ``subscription_type`` is ranked, with its best ``priority``. Null is best, hence the struct."""
     ranked = lookups.where("kind = 'type_priority'")
     priorities = ranked.groupBy("subscription_type").agg(F.expr("min(struct(priority)).priority AS priority"))
-    return lookup_join(rows, priorities, ["subscription_type"])
+    # One row per type of subscription that the shop offers, so it is safe to broadcast.
+    return rows.join(F.broadcast(priorities.withColumn("is_ranked", F.lit(True))), "subscription_type", how)
 
 
 def is_recurring() -> Column:
@@ -77,6 +78,28 @@ def is_eligible() -> Column:
     return (is_billed() | is_running_gift() | is_other_type()) & is_switched_on()
 
 
+def _rank() -> Column:
+    return F.struct(
+        "priority",
+        "boxes_remaining",
+        "subscription_id",
+        "subscription_type",
+        is_switched_on().alias("switched_on"),
+        is_other_type().alias("other_type"),
+    )
+
+
+def ranks_by_pool() -> dict[str, Column]:
+    """A subscription's rank in each of its profile's three pools; null in those that it is not part of."""
+    rank = _rank()
+    return {"billed": F.when(is_billed(), rank), "gift": F.when(is_running_gift(), rank), "overall": rank}
+
+
+def firsts() -> Column:
+    """Given the lowest rank of each pool, the subscriptions that are live if they are ``switched_on``."""
+    return F.expr("array(billed, gift, IF(overall.other_type, overall, NULL))").alias("firsts")
+
+
 def profile_picks(subscriptions: DataFrame, profiles: DataFrame, lookups: DataFrame) -> DataFrame:
     """Per profile, its live subscriptions under the published rule and under the one-per-profile rule.
 
@@ -85,27 +108,19 @@ def profile_picks(subscriptions: DataFrame, profiles: DataFrame, lookups: DataFr
     those of them that are ``switched_on`` are live. The other rule tests before it ranks: ``best`` is the
     first of the ``eligible`` ones. Ranking is a minimum, so a huge profile is reduced before the shuffle.
     """
-    candidates = with_priority(keyed(subscriptions), lookups)
-    rank = F.struct(
-        "priority",
-        "boxes_remaining",
-        "subscription_id",
-        "subscription_type",
-        is_switched_on().alias("switched_on"),
-        is_other_type().alias("other_type"),
-    )
     eligible = is_eligible()
-    per_profile = candidates.groupBy("profile_id").agg(
-        F.min(F.when(is_billed(), rank)).alias("billed"),
-        F.min(F.when(is_running_gift(), rank)).alias("gift"),
-        F.min(rank).alias("overall"),
-        F.min(F.when(eligible, rank)).alias("best"),
-        F.count_if(eligible).alias("eligible"),
+    per_profile = (
+        with_priority(keyed(subscriptions), lookups)
+        .groupBy("profile_id")
+        .agg(
+            *(F.min(contender).alias(pool) for pool, contender in ranks_by_pool().items()),
+            F.min(F.when(eligible, _rank())).alias("best"),
+            F.count_if(eligible).alias("eligible"),
+        )
     )
-    firsts = F.expr("array(billed, gift, IF(overall.other_type, overall, NULL)) AS firsts")
     verticals = profiles.selectExpr("'us' AS market", "id AS profile_id", "subscription_vertical_id AS vertical_id")
     return per_profile.join(verticals, "profile_id").select(
-        "market", "profile_id", "vertical_id", segment_of("vertical_id"), firsts, "best", "eligible"
+        "market", "profile_id", "vertical_id", segment_of("vertical_id"), firsts(), "best", "eligible"
     )
 
 
@@ -122,9 +137,14 @@ def new_sub_facts(subscriptions: DataFrame, profiles: DataFrame) -> DataFrame:
     return as_facts(with_segment(active, profiles), decode("subscription_type", NEW_SUB_METRICS))
 
 
+def is_store_item() -> Column:
+    """Whether an order item helps to decide the segment of a US order."""
+    return F.expr("market = 'us' AND store_id IS NOT NULL") & is_paid_good()
+
+
 def store_items(items: DataFrame) -> DataFrame:
     """The US order items that decide an order's segment."""
-    return items.where(F.expr("market = 'us' AND store_id IS NOT NULL") & is_paid_good())
+    return items.where(is_store_item())
 
 
 def sold_orders(orders: DataFrame) -> DataFrame:
@@ -133,15 +153,19 @@ def sold_orders(orders: DataFrame) -> DataFrame:
     return sold.selectExpr("market", "entity_id AS order_id", "customer_id", "created_at")
 
 
-def baskets(items: DataFrame) -> DataFrame:
-    """``segment`` and ``revenue`` of each order that bought only from the women's and men's stores."""
+def basket_segment() -> Column:
+    """An aggregate over an order's store items: its segment, or null if it bought from any other store."""
     women, men = rules.US_WOMEN_STORE, rules.US_MEN_STORE
-    segment = (
+    return F.expr(
         f"CASE WHEN every(store_id = {women}) THEN 'women' WHEN every(store_id = {men}) THEN 'men'"
-        f" WHEN every(store_id IN ({women}, {men})) THEN 'mixed' END AS segment"
+        f" WHEN every(store_id IN ({women}, {men})) THEN 'mixed' END"
     )
-    by_order = store_items(items).groupBy("order_id").agg(F.expr(segment), F.sum("price").alias("revenue"))
-    return by_order.where("segment IS NOT NULL")
+
+
+def baskets(items: DataFrame) -> DataFrame:
+    """``segment`` and ``revenue`` of each order that bought only from the women's and men's stores."""
+    totals = basket_segment().alias("segment"), F.sum("price").alias("revenue")
+    return store_items(items).groupBy("order_id").agg(*totals).where("segment IS NOT NULL")
 
 
 def classed_orders(orders: DataFrame, order_baskets: DataFrame) -> DataFrame:
@@ -149,11 +173,6 @@ def classed_orders(orders: DataFrame, order_baskets: DataFrame) -> DataFrame:
     return sold_orders(orders).join(order_baskets, "order_id")
 
 
-def order_facts(orders: DataFrame, order_baskets: DataFrame) -> DataFrame:
-    """One fact per women's, men's or mixed order."""
-    return as_facts(classed_orders(orders, order_baskets), "orders")
-
-
 def cancellations(actions: DataFrame) -> DataFrame:
     """The US cancellations that count: those with a reason other than the ignored one."""
     counted = actions.where(f"market = 'us' AND cancellation_reason != {rules.US_IGNORED_CANCEL_REASON}")
@@ -174,16 +193,19 @@ def recurring_spans(subscriptions: DataFrame, actions: DataFrame) -> DataFrame:
     return first_following(starts, ends, ["subscription_id"], since="started_at", at="ended_at")
 
 
-def list_joins(invitations: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Dated sign-ups to the tracked waitlists, with their ``segment`` and lower-cased ``email``."""
+def sign_ups(invitations: DataFrame, lookups: DataFrame) -> DataFrame:
+    """All sign-ups to the tracked waitlists, with their ``segment`` and lower-cased ``email``."""
     tracked = code_in("waitlist_id", rules.US_TRACKED_WAITLISTS)
     lists = lookups.where(F.expr("kind = 'waitlist'") & tracked).select("waitlist_id", segment_of())
     # At most one row per tracked waitlist and segment, so it is safe to broadcast.
     segments = F.broadcast(lists.where("segment IS NOT NULL").distinct())
-    signed_up = invitations.where(tracked & F.expr("email IS NOT NULL AND created_at IS NOT NULL"))
-    return signed_up.join(segments, "waitlist_id").selectExpr(
-        "'us' AS market", "segment", "waitlist_id", "lower(email) AS email", "created_at", "loaded_at"
-    )
+    columns = ["'us' AS market", "segment", "waitlist_id", "lower(email) AS email", "created_at", "loaded_at"]
+    return invitations.where(tracked).join(segments, "waitlist_id").selectExpr(*columns)
+
+
+def list_joins(invitations: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The ``sign_ups`` that have an address and a time, and so can count in a period."""
+    return sign_ups(invitations, lookups).where("email IS NOT NULL AND created_at IS NOT NULL")
 
 
 def list_join_facts(invitations: DataFrame, lookups: DataFrame) -> DataFrame:

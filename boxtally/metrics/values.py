@@ -1,6 +1,6 @@
 """KPI values for any choice of markets, metrics and periods, each as one Spark plan."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally.arguments import choose
 from boxtally.functions.codes import code_in
-from boxtally.functions.periods import ALL_DAYS, CURRENT, PERIODS, Days
-from boxtally.metrics import eu, fr, us
+from boxtally.functions.periods import ALL_DAYS, CURRENT, PERIODS, Days, hull, period_days
+from boxtally.metrics import eu, fr, itemised, us
 from boxtally.metrics.series import LIVE, METRICS, NEW_SUBS, PERIOD_METRICS, SERIES_COLUMNS, SERIES_KEY, series
 from boxtally.operators.calendar import in_periods, on_days
 from boxtally.operators.frames import constant_rows, stack
+from boxtally.operators.joins import prefilter
 from boxtally.operators.tally import tally
 from boxtally.rules import EU_MARKETS, EUROPEAN_SEGMENT, MARKETS
 from boxtally.sources.shop import Shop
@@ -20,51 +21,96 @@ from boxtally.sources.shop import Shop
 KPI_KEY = (*SERIES_KEY, "period")
 
 
+class Scope(NamedTuple):
+    """The markets and business days whose facts are wanted."""
+
+    shop: Shop
+    markets: Sequence[str]
+    days: Days
+
+    def details(self, rows: DataFrame, of: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Undated rows, such as order items, thinned before their shuffle to those ``of`` rows dated in scope."""
+        if self.days.first is None:
+            return rows
+        return prefilter(rows, of.where(self.days.hold_stored("created_at", self.shop.offsets)), keys)
+
+
+def _itemised_orders(scope: Scope) -> DataFrame:
+    valid = itemised.valid_orders(scope.shop.orders, scope.markets)
+    return itemised.order_facts(valid, scope.details(scope.shop.order_items, valid, eu.ORDER_KEY), scope.markets)
+
+
+def _us_new_subs(scope: Scope) -> DataFrame:
+    return us.new_sub_facts(scope.shop.us_subscriptions, scope.shop.us_profiles)
+
+
+def _us_cancels(scope: Scope) -> DataFrame:
+    return us.cancel_facts(scope.shop.actions, scope.shop.us_subscriptions, scope.shop.us_profiles)
+
+
+def _us_list_joins(scope: Scope) -> DataFrame:
+    return us.list_join_facts(scope.shop.us_invitations, scope.shop.lookups)
+
+
+def _eu_new_subs(scope: Scope) -> DataFrame:
+    subscriptions = eu.in_markets(scope.shop.eu_subscriptions, scope.markets)
+    cards = scope.details(scope.shop.eu_giftcards, subscriptions, eu.ORDER_KEY)
+    return eu.new_sub_facts(subscriptions, eu.order_cards(cards))
+
+
+def _eu_cancels(scope: Scope) -> DataFrame:
+    return eu.cancel_facts(eu.in_markets(scope.shop.actions, scope.markets))
+
+
+def _fr_sales(scope: Scope) -> DataFrame:
+    valid = fr.valid_orders(scope.shop.orders)
+    return fr.sale_facts(valid, scope.details(scope.shop.fr_lines, valid, ["order_id"]), scope.shop.settings)
+
+
+def _fr_cancels(scope: Scope) -> DataFrame:
+    acted_on = fr.line_actions(scope.shop.actions).withColumnRenamed("line_id", "id")
+    return fr.cancel_facts(scope.shop.actions, scope.details(scope.shop.fr_lines, acted_on, ["id"]))
+
+
 class FactSource(NamedTuple):
     """Where the facts of some markets and metrics come from."""
 
     markets: Collection[str]
     metrics: Collection[str]
-    facts: Callable[[Shop], DataFrame]
+    facts: Callable[[Scope], DataFrame]
 
 
 FACT_SOURCES = (
-    FactSource(["us"], NEW_SUBS, lambda s: us.new_sub_facts(s.us_subscriptions, s.us_profiles)),
-    FactSource(["us"], ["orders"], lambda s: us.order_facts(s.orders, us.baskets(s.order_items))),
-    FactSource(["us"], ["cancels"], lambda s: us.cancel_facts(s.actions, s.us_subscriptions, s.us_profiles)),
-    FactSource(["us"], ["list_joins"], lambda s: us.list_join_facts(s.us_invitations, s.lookups)),
-    FactSource(EU_MARKETS, NEW_SUBS, lambda s: eu.new_sub_facts(s.eu_subscriptions, eu.order_cards(s.eu_giftcards))),
-    FactSource(EU_MARKETS, ["orders"], lambda s: eu.order_facts(s.orders, eu.product_orders(s.order_items))),
-    FactSource(EU_MARKETS, ["cancels"], lambda s: eu.cancel_facts(s.actions)),
-    FactSource(["fr"], NEW_SUBS, lambda s: fr.new_sub_facts(s.fr_lines, s.orders)),
-    FactSource(["fr"], ["orders"], lambda s: fr.order_facts(s.orders, fr.product_orders(s.fr_lines))),
-    FactSource(["fr"], ["cancels"], lambda s: fr.cancel_facts(s.actions, s.fr_lines)),
+    FactSource(itemised.MARKETS, ["orders"], _itemised_orders),
+    FactSource(["us"], NEW_SUBS, _us_new_subs),
+    FactSource(["us"], ["cancels"], _us_cancels),
+    FactSource(["us"], ["list_joins"], _us_list_joins),
+    FactSource(EU_MARKETS, NEW_SUBS, _eu_new_subs),
+    FactSource(EU_MARKETS, ["cancels"], _eu_cancels),
+    FactSource(["fr"], [*NEW_SUBS, "orders"], _fr_sales),
+    FactSource(["fr"], ["cancels"], _fr_cancels),
 )
 
 
 def period_facts(
-    shop: Shop, markets: Collection[str] = MARKETS, metrics: Collection[str] = PERIOD_METRICS
+    shop: Shop, markets: Collection[str] = MARKETS, metrics: Collection[str] = PERIOD_METRICS, days: Days = ALL_DAYS
 ) -> DataFrame:
-    """The facts of these markets and metrics, of all dates. Only the tables behind them are read."""
+    """The facts of these markets and metrics on these days. Only the tables behind them are read."""
     parts = []
     for source in FACT_SOURCES:
         its_markets = [market for market in source.markets if market in markets]
         its_metrics = [metric for metric in source.metrics if metric in metrics]
-        if not (its_markets and its_metrics):
-            continue
-        facts = source.facts(shop)
-        if len(its_markets) < len(source.markets):
-            facts = facts.where(code_in("market", its_markets))
-        if len(its_metrics) < len(source.metrics):
-            facts = facts.where(code_in("metric", its_metrics))
-        parts.append(facts)
-    return stack(parts)
+        if its_markets and its_metrics:
+            facts = source.facts(Scope(shop, its_markets, days))
+            is_partial = len(its_metrics) < len(source.metrics)
+            parts.append(facts.where(code_in("metric", its_metrics)) if is_partial else facts)
+    return stack(parts).where(days.hold_stored("created_at", shop.offsets))
 
 
 def eu_roster(shop: Shop, markets: Collection[str] = EU_MARKETS) -> DataFrame:
     """The live Spanish and UK subscriptions."""
-    subscriptions = eu.in_markets(shop.eu_subscriptions, markets)
-    return eu.live_roster(subscriptions, shop.eu_boxes, shop.actions, eu.box_skus(shop.lookups, markets))
+    skus = eu.box_skus(shop.lookups, markets, shop.settings)
+    return eu.live_roster(eu.in_markets(shop.eu_subscriptions, markets), shop.eu_boxes, shop.actions, skus)
 
 
 def fr_roster(shop: Shop) -> DataFrame:
@@ -123,10 +169,12 @@ def kpi_values(
         parts.append(live_facts(live_subscriptions(shop, markets)))
     dated = [period for period in periods if period != CURRENT]
     if dated and series(markets, set(metrics) - {LIVE}):
-        parts.append(in_periods(period_facts(shop, markets, metrics), as_of, dated))
+        facts = period_facts(shop, markets, metrics, hull(period_days(as_of, dated).values()))
+        parts.append(in_periods(facts, as_of, dated, shop.offsets))
     return tally(stack(parts), KPI_KEY)
 
 
 def daily_values(shop: Shop, days: Days = ALL_DAYS) -> DataFrame:
     """``value`` per series and ``business_day``, where it is above 0."""
-    return tally(on_days(period_facts(shop), days), [*SERIES_KEY, "business_day"]).where("value > 0")
+    facts = on_days(period_facts(shop, days=days), offsets=shop.offsets)
+    return tally(facts, [*SERIES_KEY, "business_day"]).where("value > 0")

@@ -5,23 +5,25 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, functions as F
 
-from boxtally.functions.clock import business_day
-from boxtally.functions.periods import ALL_DAYS, CALENDAR_PERIODS, Days, buckets, period_days, period_names
+from boxtally.functions.clock import Offsets, business_day
+from boxtally.functions.periods import ALL_DAYS, CALENDAR_PERIODS, Days, buckets, hull, period_days, period_names
+from boxtally.rules import DAY_OFFSET_HOURS
 
 
-def on_days(rows: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
+def on_days(rows: DataFrame, days: Days = ALL_DAYS, offsets: Offsets = DAY_OFFSET_HOURS) -> DataFrame:
     """The rows created on ``days``, with their ``business_day``."""
-    return rows.where(days.hold_stored("created_at")).withColumn("business_day", business_day())
+    return rows.where(days.hold_stored("created_at", offsets)).withColumn("business_day", business_day(offsets=offsets))
 
 
-def in_periods(rows: DataFrame, as_of: datetime, periods: Iterable[str] = CALENDAR_PERIODS) -> DataFrame:
+def in_periods(
+    rows: DataFrame, as_of: datetime, periods: Iterable[str] = CALENDAR_PERIODS, offsets: Offsets = DAY_OFFSET_HOURS
+) -> DataFrame:
     """Each row once for every ``period`` it was created in: at most one day and one month."""
     spans = period_days(as_of, periods)
-    hull = Days(min(days.first for days in spans.values()), max(days.last for days in spans.values()))
-    tagged = on_days(rows, hull).withColumn("period", F.explode(period_names("business_day", spans)))
-    return tagged.where("period IS NOT NULL")
+    dated = on_days(rows, hull(spans.values()), offsets)
+    return dated.withColumn("period", F.explode(period_names("business_day", spans))).where("period IS NOT NULL")
 
 
-def in_days_and_months(rows: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
+def in_days_and_months(rows: DataFrame, days: Days = ALL_DAYS, offsets: Offsets = DAY_OFFSET_HOURS) -> DataFrame:
     """Each row created on ``days`` twice: with ``grain`` day and month, and that bucket's ``bucket_start``."""
-    return on_days(rows, days).select("*", buckets("business_day", "day", "month"))
+    return on_days(rows, days, offsets).select("*", buckets("business_day", "day", "month"))

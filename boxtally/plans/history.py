@@ -13,6 +13,7 @@ from boxtally.metrics.values import daily_values, period_facts
 from boxtally.operators.calendar import in_days_and_months, on_days
 from boxtally.operators.frames import stack
 from boxtally.operators.tally import tally
+from boxtally.settings import read_settings
 from boxtally.sinks.tables import VersionedTable
 from boxtally.sources.shop import Shop
 
@@ -27,20 +28,22 @@ def daily_kpi_backfill(
     output_dir: str | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
+    settings_file: str | None = None,
 ) -> DataFrame:
     """Recompute a range of business days, by default all, in ``daily_history``, and return that table.
 
     Only values above 0 are kept, so a row that has fallen to 0 goes. Days outside the range stay as they are.
     """
-    days = Days(first_day, last_day)
+    days, shop = Days(first_day, last_day), Shop(spark, source_dir, read_settings(spark, settings_file), output_dir)
     history = VersionedTable(spark, f"{output_folder(spark, output_dir)}/daily_history", DAILY_COLUMNS)
-    return history.replace_where(days.hold("business_day"), daily_values(Shop(spark, source_dir), days))
+    return history.replace_where(days.hold("business_day"), daily_values(shop, days))
 
 
-def monthly_values(facts: DataFrame, days: Days) -> DataFrame:
+def monthly_values(shop: Shop, days: Days) -> DataFrame:
     """Each month's own ``value`` beside its ``sum_of_days``, which is higher for distinct and net counts."""
+    facts = in_days_and_months(period_facts(shop, days=days), offsets=shop.offsets)
     return (
-        tally(in_days_and_months(facts, days), [*SERIES_KEY, "grain", "bucket_start"])
+        tally(facts, [*SERIES_KEY, "grain", "bucket_start"])
         .where("value > 0")
         .groupBy(*SERIES_KEY, month_of("bucket_start").alias("month_start"))
         .agg(
@@ -56,11 +59,12 @@ def monthly_kpi_backfill(
     output_dir: str | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
+    settings_file: str | None = None,
 ) -> DataFrame:
     """Recompute the whole months that a range of days touches in ``monthly_history``, and return that table."""
     days = Days(first_day and month_days(first_day).first, last_day and month_days(last_day).last)
     history = VersionedTable(spark, f"{output_folder(spark, output_dir)}/monthly_history", MONTHLY_COLUMNS)
-    values = monthly_values(period_facts(Shop(spark, source_dir)), days)
+    values = monthly_values(Shop(spark, source_dir, read_settings(spark, settings_file), output_dir), days)
     return history.replace_where(days.hold("month_start"), values)
 
 

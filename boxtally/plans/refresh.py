@@ -7,17 +7,17 @@ import logging
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally.arguments import choose
-from boxtally.folders import materialize, output_folder
+from boxtally.folders import output_folder, passing_steps
 from boxtally.functions.clock import wall_clock
-from boxtally.functions.codes import code_in
 from boxtally.metrics.series import SERIES_COLUMNS
-from boxtally.metrics.values import kpi_values
+from boxtally.metrics.values import KPI_KEY, kpi_values
 from boxtally.operators.frames import stack
 from boxtally.rules import DEFAULT_AS_OF, EU_MARKETS, MARKETS
 from boxtally.session import side_by_side
+from boxtally.settings import read_settings
 from boxtally.sinks.lease import OUTLAST_SECONDS, lease
 from boxtally.sinks.tables import VersionedTable
 from boxtally.sources.shop import Shop
@@ -53,73 +53,105 @@ def refresh(
     tiers: str | Collection[str] = "tick",
     as_of: datetime = DEFAULT_AS_OF,
     markets: str | Collection[str] = MARKETS,
+    settings_file: str | None = None,
     wait: float = 0,
+    force: bool = False,
 ) -> DataFrame:
     """Recompute some tiers of some markets, put them into the KPI table, and return the whole table.
 
-    The rows of other markets and tiers stay as they are. The table changes in one step, so a run that is
-    stopped publishes nothing. If another run is at work on one of these markets and tiers, this one raises
-    ``AlreadyRunning`` after ``wait`` seconds.
+    Orders and actions that were loaded into ``output_dir`` are read from there. The rows of other markets and
+    tiers stay as they are, and so do rows with a later ``as_of``, unless ``force`` is set. The table changes in
+    one step, so a run that is stopped publishes nothing. If another run is at work on one of these markets
+    and tiers, this one raises ``AlreadyRunning`` after ``wait`` seconds.
     """
     tiers = choose("tier", tiers, TIERS)
     markets = choose("market", markets, MARKETS)
     periods = [period for tier in tiers for period in TIER_PERIODS[tier]]
+    shop = Shop(spark, source_dir, read_settings(spark, settings_file), loads_dir=output_dir)
     output_dir = output_folder(spark, output_dir)
-    with lease(spark, f"{output_dir}/_leases", [f"{market}-{tier}" for market in markets for tier in tiers], wait):
-        values = _compute(Shop(spark, source_dir), as_of, markets, periods)
-        refreshed = code_in("market", markets) & code_in("period", periods)
-        table = _kpi_table(spark, output_dir).replace_where(refreshed, values)
+    subjects = [f"{market}-{tier}" for market in markets for tier in tiers]
+    with lease(spark, f"{output_dir}/_leases", subjects, wait), passing_steps(spark) as materialize:
+        # The rows are finished first, so that the KPI table is held only for the moment it takes to put them in.
+        values = stack(side_by_side(spark, materialize, _plans(shop, as_of, markets, periods)))
+        table = _kpi_table(spark, output_dir).update(lambda stored: _merge(stored, values, force))
     log.info("refreshed %s for %s as of %s", ", ".join(tiers), ", ".join(markets), as_of)
     return table
 
 
-def _compute(shop: Shop, as_of: datetime, markets: Collection[str], periods: Collection[str]) -> DataFrame:
-    """The finished rows, so that the KPI table is held only for the moment it takes to put them in."""
+def _plans(shop: Shop, as_of: datetime, markets: Collection[str], periods: Collection[str]) -> list[DataFrame]:
+    """One plan per group of markets. Planning checks the sources, so a bad one stops the run before any scan."""
     stamp = wall_clock(as_of)
 
     def plan(group: Collection[str]) -> DataFrame:
         return kpi_values(shop, as_of, group, periods=periods).withColumn("as_of", stamp)
 
     groups = [[market for market in group if market in markets] for group in MARKET_GROUPS]
-    # Planning checks the sources, so a bad one stops the run before any of them is scanned.
-    plans = side_by_side(shop.spark, plan, [group for group in groups if group])
-    return stack(side_by_side(shop.spark, materialize, plans))
+    return side_by_side(shop.spark, plan, [group for group in groups if group])
+
+
+def _merge(stored: DataFrame, values: DataFrame, force: bool) -> DataFrame:
+    """Per key the later row, and of equally late ones the fresh one. There are never more than 97 keys."""
+    both = stack([stored.withColumn("is_fresh", F.lit(False)), values.withColumn("is_fresh", F.lit(True))])
+    precedence = ("is_fresh", "as_of") if force else ("as_of", "is_fresh")
+    winners = both.coalesce(1).groupBy(*KPI_KEY).agg(F.max(F.struct(*precedence, "value")).alias("winner"))
+    return winners.select(*KPI_KEY, "winner.*")
 
 
 def kpi_snapshot(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    settings_file: str | None = None,
 ) -> DataFrame:
     """Start-up: publish every metric of every market and period, all under one ``as_of``."""
-    return refresh(spark, source_dir, output_dir, TIERS, as_of)
+    return refresh(spark, source_dir, output_dir, TIERS, as_of, MARKETS, settings_file)
 
 
-def restart(spark: SparkSession, source_dir: str, output_dir: str, as_of: datetime) -> DataFrame:
+def restart(
+    spark: SparkSession, source_dir: str, output_dir: str, as_of: datetime, settings_file: str | None = None
+) -> DataFrame:
     """Recover from a stop: outwait the leases of a killed run, then publish everything afresh.
 
     The table holds only the latest periods, so this also makes up for any number of missed closes.
     """
-    return refresh(spark, source_dir, output_dir, TIERS, as_of, wait=OUTLAST_SECONDS)
+    return refresh(spark, source_dir, output_dir, TIERS, as_of, MARKETS, settings_file, wait=OUTLAST_SECONDS)
 
 
 def tick(
-    spark: SparkSession, source_dir: str, output_dir: str, as_of: datetime, markets: Collection[str] = MARKETS
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    as_of: datetime,
+    markets: Collection[str] = MARKETS,
+    settings_file: str | None = None,
 ) -> DataFrame:
     """Update live subscribers and today's and this month's values."""
-    return refresh(spark, source_dir, output_dir, "tick", as_of, markets)
+    return refresh(spark, source_dir, output_dir, "tick", as_of, markets, settings_file)
 
 
 def close_day(
-    spark: SparkSession, source_dir: str, output_dir: str, as_of: datetime, markets: Collection[str] = MARKETS
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    as_of: datetime,
+    markets: Collection[str] = MARKETS,
+    settings_file: str | None = None,
 ) -> DataFrame:
     """Publish the values of the day before ``as_of``."""
-    return refresh(spark, source_dir, output_dir, "daily", as_of, markets)
+    return refresh(spark, source_dir, output_dir, "daily", as_of, markets, settings_file)
 
 
 def close_month(
-    spark: SparkSession, source_dir: str, output_dir: str, as_of: datetime, markets: Collection[str] = MARKETS
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    as_of: datetime,
+    markets: Collection[str] = MARKETS,
+    settings_file: str | None = None,
 ) -> DataFrame:
     """Publish the values of the month before ``as_of``."""
-    return refresh(spark, source_dir, output_dir, "monthly", as_of, markets)
+    return refresh(spark, source_dir, output_dir, "monthly", as_of, markets, settings_file)
 
 
 def _refresh_in_turn(
@@ -129,10 +161,11 @@ def _refresh_in_turn(
     tiers: str | Collection[str],
     as_of: datetime,
     markets: Collection[str],
+    settings_file: str | None = None,
 ) -> DataFrame:
     output_dir = output_folder(spark, output_dir)
     for tier in choose("tier", tiers, TIERS):
-        table = refresh(spark, source_dir, output_dir, tier, as_of, markets)
+        table = refresh(spark, source_dir, output_dir, tier, as_of, markets, settings_file)
     return table
 
 
@@ -142,9 +175,10 @@ def refresh_us(
     output_dir: str | None = None,
     tiers: str | Collection[str] = TIERS,
     as_of: datetime = DEFAULT_AS_OF,
+    settings_file: str | None = None,
 ) -> DataFrame:
     """The US job: publish one tier, or several one after the other."""
-    return _refresh_in_turn(spark, source_dir, output_dir, tiers, as_of, ["us"])
+    return _refresh_in_turn(spark, source_dir, output_dir, tiers, as_of, ["us"], settings_file)
 
 
 def refresh_eu(
@@ -154,9 +188,11 @@ def refresh_eu(
     tiers: str | Collection[str] = TIERS,
     as_of: datetime = DEFAULT_AS_OF,
     markets: str | Collection[str] = EU_MARKETS,
+    settings_file: str | None = None,
 ) -> DataFrame:
     """The job for Spain, the UK or both: publish one tier, or several one after the other."""
-    return _refresh_in_turn(spark, source_dir, output_dir, tiers, as_of, choose("market", markets, EU_MARKETS))
+    markets = choose("market", markets, EU_MARKETS)
+    return _refresh_in_turn(spark, source_dir, output_dir, tiers, as_of, markets, settings_file)
 
 
 def refresh_fr(
@@ -165,6 +201,7 @@ def refresh_fr(
     output_dir: str | None = None,
     tiers: str | Collection[str] = TIERS,
     as_of: datetime = DEFAULT_AS_OF,
+    settings_file: str | None = None,
 ) -> DataFrame:
     """The French job: publish one tier, or several one after the other."""
-    return _refresh_in_turn(spark, source_dir, output_dir, tiers, as_of, ["fr"])
+    return _refresh_in_turn(spark, source_dir, output_dir, tiers, as_of, ["fr"], settings_file)

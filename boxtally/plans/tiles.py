@@ -78,13 +78,13 @@ class TileFeed:
         """The payload with the highest ``as_of`` of each tile."""
         return self._latest.read().drop("as_of")
 
-    def publish(self, kpis: DataFrame) -> None:
+    def publish(self, kpis: DataFrame, targets: Mapping[tuple, int] = rules.TARGETS) -> None:
         """Send each tile its event from the KPI table, unless it has had that very event or a later one."""
         with lease(self.spark, self._leases, ["tiles"], wait=OUTLAST_SECONDS):
             self._apply_log()
             shown = self._latest.read().select(F.struct(*EVENT_COLUMNS).alias("shown"))
             is_known = (F.col("shown") == F.struct(*EVENT_COLUMNS)) | F.expr("shown.as_of > as_of")
-            news = tile_events(kpis).join(shown, F.expr("shown.tile_id = tile_id") & is_known, "left_anti")
+            news = tile_events(kpis, targets).join(shown, F.expr("shown.tile_id = tile_id") & is_known, "left_anti")
             self._log.append(news, self._log.last_number() + 1)
             self._apply_log()
 

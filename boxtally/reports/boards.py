@@ -1,7 +1,7 @@
 """What the dashboards show.
 
-The layouts take KPI rows, so they work on the stored KPI table as well. The reports below them compute
-just the values they need from the extracts.
+The layouts take KPI rows, and ``plans.serving`` gives them the stored ones. The reports below them
+compute just the values they need from the extracts, for a look at any time or under other rules.
 """
 
 from collections.abc import Mapping
@@ -13,8 +13,9 @@ from boxtally.functions.periods import CALENDAR_PERIODS, CURRENT
 from boxtally.functions.ratios import attainment, change_columns
 from boxtally.metrics.series import LIVE, PERIOD_METRICS, SERIES_KEY
 from boxtally.metrics.values import KPI_KEY, kpi_values
-from boxtally.operators.frames import constant_rows
+from boxtally.operators.frames import constant_rows, stack
 from boxtally.rules import DEFAULT_AS_OF, TARGETS
+from boxtally.settings import read_settings
 from boxtally.sources.shop import Shop
 
 RECENT_PERIODS = ("today", "yesterday", "this_month")
@@ -60,26 +61,53 @@ def change_layout(kpis: DataFrame) -> DataFrame:
     return compared.withColumns(change_columns("value", "previous_value"))
 
 
-def market_board(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def market_board(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, settings_file: str | None = None
+) -> DataFrame:
     """Every segment's board: metrics down, periods across."""
-    return board_layout(kpi_values(Shop(spark, source_dir), as_of))
+    return board_layout(kpi_values(Shop(spark, source_dir, read_settings(spark, settings_file)), as_of))
 
 
-def cross_market_summary(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def cross_market_summary(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, settings_file: str | None = None
+) -> DataFrame:
     """Live subscribers of the five segments side by side, and recent orders of the two US ones."""
-    shop = Shop(spark, source_dir)
+    shop = Shop(spark, source_dir, read_settings(spark, settings_file))
     us_orders = kpi_values(shop, as_of, "us", "orders", RECENT_PERIODS)
     return summary_layout(kpi_values(shop, as_of, metrics=LIVE).unionByName(us_orders))
 
 
 def target_attainment(
-    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, targets: Mapping[tuple, int] = TARGETS
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, settings_file: str | None = None
 ) -> DataFrame:
     """How far live subscribers and this month's orders have come towards their targets."""
-    kpis = kpi_values(Shop(spark, source_dir), as_of, metrics=[LIVE, "orders"], periods=[CURRENT, "this_month"])
-    return dial_layout(kpis, targets)
+    shop = Shop(spark, source_dir, read_settings(spark, settings_file))
+    kpis = kpi_values(shop, as_of, metrics=[LIVE, "orders"], periods=[CURRENT, "this_month"])
+    return dial_layout(kpis, shop.settings.targets)
 
 
-def period_change(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def period_change(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, settings_file: str | None = None
+) -> DataFrame:
     """Each period metric's change on the day and on the month before."""
-    return change_layout(kpi_values(Shop(spark, source_dir), as_of, metrics=PERIOD_METRICS))
+    shop = Shop(spark, source_dir, read_settings(spark, settings_file))
+    return change_layout(kpi_values(shop, as_of, metrics=PERIOD_METRICS))
+
+
+def rule_change_impact(
+    spark: SparkSession, source_dir: str, settings_file: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Every KPI under the default rules and under those of a settings file. Nothing is published.
+
+    Only the values that a changed rule can move are computed twice.
+    """
+    settings = read_settings(spark, settings_file)
+    shop, changed_shop = Shop(spark, source_dir), Shop(spark, source_dir, settings)
+    defaults = kpi_values(shop, as_of).selectExpr(*KPI_KEY, "value AS default_value", "bigint(NULL) AS value")
+    moved = [kpi_values(changed_shop, as_of, market, metrics) for market, metrics in settings.moved_metrics().items()]
+    compared = (
+        stack([defaults, *moved])
+        .groupBy(*KPI_KEY)
+        .agg(F.max("default_value").alias("default_value"), F.expr("coalesce(max(value), max(default_value)) AS value"))
+    )
+    return with_targets(compared.withColumn("difference", F.expr("value - default_value")), settings.targets)

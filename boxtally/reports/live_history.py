@@ -1,171 +1,88 @@
-"""Live subscribers on past days.
-
-The sources keep only the latest state, so the past can be estimated but not read. Each market's rule is
-replayed on what does carry a date:
-
-* US: a subscription is live from its creation until today if it is live now, or else until its first
-  cancellation, and a profile counts once per kind of subscription. Those that lapsed without a dated
-  cancellation, such as gifts that ran out, cannot be placed, so early days are too low.
-* Recurring European terms: live in the months that their paid boxes cover, except while the balance of
-  suspensions was negative.
-* Fixed European terms: live from their creation until today if they are live now, or else until the month
-  of the box that completed them.
+"""The published live-subscriber count of every past day, replayed exactly from the change logs.
+
+No day is computed by itself. Each version of a row becomes a span of days, the published rules are applied
+to the spans between one subscription's (or profile's) changes, and only starts and ends are counted.
 """
 
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally import rules
 from boxtally.folders import materialize
-from boxtally.functions.clock import month_of, on_date, us_day
-from boxtally.functions.periods import ONE_DAY, month_start
+from boxtally.functions.clock import on_date, us_day
+from boxtally.functions.codes import decode
 from boxtally.metrics import eu, fr, us
-from boxtally.metrics.series import LIVE, series
-from boxtally.metrics.values import live_subscriptions
-from boxtally.operators.frames import constant_rows, stack
-from boxtally.operators.joins import first_following, lookup_join
-from boxtally.operators.sequences import distinct_steps, fill_gaps
+from boxtally.operators.frames import stack
+from boxtally.operators.sequences import fill_gaps
+from boxtally.operators.spans import FOREVER, minima_over_time, overlaps, sums_over_time, version_spans
 from boxtally.sources.shop import Shop
 
-SEGMENT = ["market", "segment"]
-SUBSCRIPTION = ["subscription_id", "market"]
-
-
-def _us_spans(shop: Shop, live: DataFrame) -> DataFrame:
-    """One span per subscription that is live or was cancelled. Its ``holder`` is the profile."""
-    kind = F.when(~us.is_other_type(), F.col("subscription_type")).alias("kind")
-    starts = us.keyed(shop.us_subscriptions).select(*SUBSCRIPTION, "profile_id", kind, "created_at")
-    cancels = us.cancellations(shop.actions).withColumnRenamed("created_at", "ended_at")
-    spans = first_following(starts, cancels, ["subscription_id"], since="created_at", at="ended_at")
-    return (
-        us.with_segment(spans.join(live, SUBSCRIPTION, "left"), shop.us_profiles)
-        .where("is_live OR ended_at IS NOT NULL")
-        .select(
-            *SEGMENT,
-            F.col("profile_id").alias("holder"),
-            "kind",
-            us_day("created_at").alias("since"),
-            F.when(F.isnull("is_live"), us_day("ended_at")).alias("until"),
-        )
-    )
-
-
-def _french_boxes(shop: Shop, today: date) -> DataFrame:
-    """Box rows with a ``month``: the current box is that of ``today``, and the catalogue has one box a month."""
-    catalogue = Window.orderBy("box_id")
-    is_up_to_current = F.col("box_id") <= fr.current_box_id(shop.lookups)
-    months = (
-        shop.lookups.where("kind = 'box' AND box_id IS NOT NULL")
-        .select("box_id", is_up_to_current.cast("int").alias("reached"))
-        .distinct()
-        .withColumn("later_by", F.row_number().over(catalogue) - F.sum("reached").over(Window.partitionBy()))
-        .select("box_id", F.add_months(on_date(month_start(today)), F.col("later_by").cast("int")).alias("month"))
-    )
-    dated = lookup_join(shop.fr_line_boxes, months, ["box_id"])
-    return dated.selectExpr("*", "'fr' AS market", "order_detail_id AS subscription_id")
-
-
-def _european_boxes(shop: Shop, today: date) -> DataFrame:
-    """Each box row with its ``month``, whether it ``covers`` a recurring term and ``delivers`` on a fixed one."""
-
-    def box_rows(boxes: DataFrame, month: Column, covers: Column, delivers: Column) -> DataFrame:
-        return boxes.select(*SUBSCRIPTION, month.alias("month"), covers.alias("covers"), delivers.alias("delivers"))
-
-    return stack(
-        [
-            box_rows(eu.in_markets(shop.eu_boxes), month_of("box_month"), eu.is_debited(), eu.is_paid() & eu.is_sent()),
-            box_rows(_french_boxes(shop, today), F.col("month"), fr.is_taken(), fr.is_sent()),
-        ]
-    )
-
-
-def _european_terms(shop: Shop) -> DataFrame:
-    """Each subscription with its ``term`` and the ``holder`` whose actions suspend it."""
-    spain_and_uk = eu.in_markets(shop.eu_subscriptions).selectExpr(
-        *SUBSCRIPTION, "duration AS term", "recurring_profile_id AS holder", "date(created_at) AS created_on"
-    )
-    french_lines = shop.fr_lines.join(fr.valid_orders(shop.orders), "order_id")
-    france = french_lines.selectExpr(
-        "market", "id AS subscription_id", "quantity AS term", "id AS holder", "date(created_at) AS created_on"
-    )
-    return stack([spain_and_uk, france])
-
-
-def _recurring_spans(terms: DataFrame, boxes: DataFrame) -> DataFrame:
-    """One span per covered month. In Spain and the UK a box also covers the month before, as the next one."""
-    since = "greatest(IF(market = 'fr', month, add_months(month, -1)), add_months(previous_step, 1), created_on)"
-    return (
-        distinct_steps(boxes.where("covers"), SUBSCRIPTION, "month")
-        .join(terms.where("term < 0"), SUBSCRIPTION)
-        .selectExpr("market", "holder", f"{since} AS since", "add_months(month, 1) AS until")
-    )
-
-
-def _fixed_spans(terms: DataFrame, boxes: DataFrame, live: DataFrame) -> DataFrame:
-    """One span per fixed term that is live or complete. A term of one box is never live."""
-    deliveries = boxes.where("delivers").groupBy(*SUBSCRIPTION)
-    return (
-        terms.where("term > 1")
-        .join(deliveries.agg(F.count("*").alias("sent"), F.max("month").alias("last")), SUBSCRIPTION, "left")
-        .join(live, SUBSCRIPTION, "left")
-        .where("is_live OR (sent >= term AND last IS NOT NULL)")
-        .selectExpr("market", "created_on AS since", "IF(is_live, NULL, last) AS until")
-    )
-
-
-def _suspension_scores(shop: Shop) -> DataFrame:
-    by_profile = eu.scored_actions(shop.actions).withColumnRenamed("profile_id", "holder")
-    by_line = fr.line_actions(shop.actions).withColumnRenamed("line_id", "holder")
-    return (
-        stack([by_profile, by_line])
-        .where("holder IS NOT NULL")
-        .selectExpr("market", f"'{rules.EUROPEAN_SEGMENT}' segment", "holder", "date(created_at) business_day", "score")
-    )
-
-
-def _count_past_days(spans: DataFrame, scores: DataFrame, last_day: date) -> DataFrame:
-    """Count the spans open at the end of each day, leaving out those of holders with a negative balance.
-
-    Spans are not copied to their days: a holder reports only the days on which its count changes, so no
-    window holds more than one row per day.
-    """
-    holder = ["holder", "kind", *SEGMENT]
-    edges = spans.where("since IS NOT NULL AND (until IS NULL OR since < until)").selectExpr(
-        *holder, "stack(2, since, 1, until, -1) AS (business_day, opened)"
-    )
-    holder_days = Window.partitionBy(*holder).orderBy("business_day")
-    counted = F.expr("CASE WHEN balance < 0 THEN 0 WHEN market = 'us' THEN least(open, 1) ELSE open END")
-    changes = (
-        stack([edges, scores])
-        .where(F.col("business_day") <= on_date(last_day))
-        .groupBy(*holder, "business_day")
-        .agg(F.expr("coalesce(sum(opened), 0) AS opened"), F.sum("score").alias("score"))
-        .withColumns({"open": F.sum("opened").over(holder_days), "balance": F.sum("score").over(holder_days)})
-        .withColumn("counted", counted)
-        .withColumn("change", F.col("counted") - F.lag("counted", default=0).over(holder_days))
-        .groupBy(*SEGMENT, "business_day")
-        .agg(F.sum("change").alias("change"))
-    )
-    running = F.sum("change").over(Window.partitionBy(*SEGMENT).orderBy("business_day"))
-    counts = changes.select(*SEGMENT, "business_day", running.alias(LIVE))
-    return fill_gaps(counts, SEGMENT, "business_day", through=on_date(last_day))
+BOARD = ["market", "segment"]
+SPAN = ["since", "until"]
 
 
 def live_subs_history(spark: SparkSession, source_dir: str, as_of: datetime = rules.DEFAULT_AS_OF) -> DataFrame:
-    """``live_subs`` per market, segment and day, through the day of ``as_of``, when the extracts were taken.
+    """Live subscribers per market and segment at the end of each business day, from the first one above 0.
 
-    That day carries the published count. All earlier days are marked ``is_estimate``.
+    A day sees the versions that had reached the reporting copy when it ended, and the European subscriptions
+    and actions loaded by then. Profiles, orders and type priorities have no log and are read as they are now.
     """
-    shop, today = Shop(spark, source_dir), as_of.date()
-    live = materialize(live_subscriptions(shop))
-    flags = live.selectExpr(*SUBSCRIPTION, "true AS is_live")
-    terms, boxes = _european_terms(shop), _european_boxes(shop, today)
-    european = stack([_recurring_spans(terms, boxes), _fixed_spans(terms, boxes, flags)])
-    spans = stack([_us_spans(shop, flags), european.withColumn("segment", F.lit(rules.EUROPEAN_SEGMENT))])
-    past = _count_past_days(spans, _suspension_scores(shop), today - ONE_DAY)
-
-    segments = constant_rows(spark, dict.fromkeys(SEGMENT, "string"), [key[:2] for key in series(metrics=[LIVE])])
-    published = stack([live, segments]).groupBy(*SEGMENT).agg(F.count("subscription_id").alias(LIVE))
-    history = stack([past, published.withColumn("business_day", on_date(today))])
-    return history.withColumn("is_estimate", F.col("business_day") < on_date(today))
+    shop, last_day = Shop(spark, source_dir), on_date(as_of.date())
+    boxes, lookups = (materialize(_versions(shop, log, "row_id")) for log in ("box_changes", "shop_lookup_changes"))
+    european = stack([_eu_spans(shop, boxes, lookups), _fr_spans(shop, boxes, lookups)])
+    live = stack([_us_spans(shop), european.withColumn("segment", F.lit(rules.EUROPEAN_SEGMENT))])
+    counts = sums_over_time(live.withColumn("value", F.lit(1)), BOARD, ["value"]).where(F.col("since") <= last_day)
+    return fill_gaps(counts.selectExpr(*BOARD, "since AS business_day", "value"), BOARD, "business_day", last_day)
+
+
+def _versions(shop: Shop, log: str, key: str) -> DataFrame:
+    return version_spans(shop.table(log), key, F.to_date("changed_at"))
+
+
+def _us_spans(shop: Shop) -> DataFrame:
+    versions = version_spans(shop.table("us_subscription_changes"), "id", us_day("changed_at"))
+    pools = minima_over_time(us.with_priority(us.keyed(versions), shop.lookups), ["profile_id"], us.ranks_by_pool())
+    live = pools.select("profile_id", *SPAN, F.inline(us.firsts())).where("switched_on")
+    return us.with_segment(live, shop.us_profiles).selectExpr("'us' AS market", "segment", *SPAN)
+
+
+def _eu_spans(shop: Shop, boxes: DataFrame, lookups: DataFrame) -> DataFrame:
+    boxes, loaded = eu.in_markets(boxes), {"since": F.to_date("loaded_at"), "until": F.expr(FOREVER)}
+    subscriptions = eu.in_markets(shop.eu_subscriptions).withColumns(loaded)
+    flags = {"sent": eu.is_sent(), "paid": eu.is_paid(), "paid_and_sent": eu.is_paid() & eu.is_sent()}
+
+    highest_row = {"row": F.struct(F.bitwise_not("row_id").alias("order"), "config_value")}
+    configs = eu.box_configs(lookups, rules.EU_MARKETS, shop.settings)
+    skus = minima_over_time(configs, ["config_path", "market"], highest_row).withColumns(
+        {
+            "sku": F.col("row.config_value"),
+            "has_current": F.col("config_path") == decode("market", shop.settings.current_sku_path),
+            "has_next": F.col("config_path") == decode("market", shop.settings.next_sku_path),
+        }
+    )
+    debited = overlaps(boxes.where(eu.is_debited()).withColumn("sku", F.lower("box_sku")), skus, ["sku", "market"])
+
+    balances = sums_over_time(eu.scored_actions(shop.actions).withColumns(loaded), eu.PROFILE_KEY, ["score"])
+    recurring = subscriptions.where("duration < 0").withColumnRenamed("recurring_profile_id", "profile_id")
+    suspended = overlaps(recurring.drop("duration"), balances.where("score < 0"), eu.PROFILE_KEY)
+
+    evidence = stack([subscriptions, boxes.withColumns(flags), debited, suspended])
+    counts = sums_over_time(evidence, eu.SUBSCRIPTION_KEY, ["duration", *flags, "has_current", "has_next", "score"])
+    tests = {name: F.col(name) > 0 for name in ("has_current", "has_next")}
+    return eu.in_cohorts(counts.where("score = 0").withColumns(tests)).select("market", *SPAN)
+
+
+def _fr_spans(shop: Shop, boxes: DataFrame, lookups: DataFrame) -> DataFrame:
+    lines = _versions(shop, "fr_line_changes", "id").join(fr.valid_orders(shop.orders), "order_id", "left_semi")
+    boxes = boxes.where("market = 'fr'").withColumnRenamed("order_detail_id", "id")
+    open_boxes = lookups.where(fr.is_open_box()).withColumn("market", F.lit("fr"))
+    current = minima_over_time(open_boxes, ["market"], {"box_id": F.col("box_id")})
+    evidence = [
+        lines.withColumn("active", fr.is_active()),
+        boxes.withColumns({"sent": fr.is_sent(), "waiting": fr.is_waiting()}),
+        overlaps(boxes.where(fr.is_taken()), current, ["box_id", "market"]).withColumn("takes_current", F.lit(True)),
+    ]
+    counts = sums_over_time(stack(evidence), ["id"], ["quantity", "active", "sent", "waiting", "takes_current"])
+    tests = {name: F.col(name) > 0 for name in ("active", "takes_current")}
+    return fr.in_cohorts(counts.withColumns(tests)).selectExpr("'fr' AS market", *SPAN)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally import rules
+from boxtally.folders import materialize
 from boxtally.functions.clock import us_day, us_month
 from boxtally.functions.codes import decode
 from boxtally.metrics import us
@@ -55,7 +56,7 @@ def orders_by_subscriber_state(spark: SparkSession, source_dir: str) -> DataFram
     """Orders and revenue per month by whether the buyer was a guest, a subscriber, a former one or neither.
 
     Orders and the starts and ends of subscriptions are laid on one time line per customer. An order reads
-    the buyer's state off running totals and is never paired with the buyer's subscriptions.
+    the buyer's state off running totals and is never paired with the buyer's subscriptions. Guests need none.
     """
     shop = Shop(spark, source_dir)
     customers = shop.us_profiles.where("customer_id IS NOT NULL").selectExpr("id AS profile_id", "customer_id")
@@ -76,9 +77,9 @@ def orders_by_subscriber_state(spark: SparkSession, source_dir: str) -> DataFram
             F.sum("revenue").alias("revenue"),
         )
     )
-    time_line = running_totals(
-        moments, ["customer_id"], hour_block("created_at"), "created_at", {"started": "starts", "ended": "ends"}
-    )
+    moments, totals = materialize(moments), {"started": "starts", "ended": "ends"}
+    known = moments.where("customer_id IS NOT NULL")
+    time_line = running_totals(known, ["customer_id"], hour_block("created_at"), "created_at", totals)
     buyer_state = """
         CASE WHEN customer_id IS NULL THEN 'guest'
              WHEN started > ended THEN 'subscriber'
@@ -86,7 +87,7 @@ def orders_by_subscriber_state(spark: SparkSession, source_dir: str) -> DataFram
              ELSE 'non_subscriber'
         END AS buyer_state"""
     return (
-        time_line.where("orders > 0")
+        stack([time_line.where("orders > 0"), moments.where("customer_id IS NULL")])
         .groupBy(us_month("created_at").alias("month_start"), F.expr(buyer_state))
         .agg(F.sum("orders").alias("order_count"), F.sum("revenue").cast("decimal(22,4)").alias("revenue"))
     )

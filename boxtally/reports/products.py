@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally import rules
 from boxtally.functions.codes import code_in
+from boxtally.functions.periods import hull, period_days
+from boxtally.metrics import itemised
 from boxtally.metrics.sales import is_paid_good, is_sold_order
-from boxtally.operators.calendar import in_periods
-from boxtally.operators.joins import lookup_join
+from boxtally.operators.calendar import in_periods, on_days
+from boxtally.operators.joins import lookup_join, prefilter
 from boxtally.operators.partners import top_partners
 from boxtally.operators.sequences import top_places
 from boxtally.sources.shop import Shop
 
-ITEMISED_MARKETS = ("us", *rules.EU_MARKETS)
-
 
 def _sold_orders(shop: Shop) -> DataFrame:
-    sold = shop.orders.where(code_in("market", ITEMISED_MARKETS) & is_sold_order())
+    sold = shop.orders.where(code_in("market", itemised.MARKETS) & is_sold_order())
     return sold.selectExpr("market", "entity_id AS order_id", "created_at")
 
 
@@ -32,7 +32,8 @@ def top_products(
 ) -> DataFrame:
     """The products found in most orders, per market and period."""
     shop = Shop(spark, source_dir)
-    sold = lookup_join(_paid_products(shop), _sold_orders(shop), ["order_id", "market"]).distinct()
+    orders, key = on_days(_sold_orders(shop), hull(period_days(as_of).values())), ["order_id", "market"]
+    sold = lookup_join(prefilter(_paid_products(shop), orders, key), orders, key).distinct()
     counts = in_periods(sold, as_of).groupBy("market", "period", "sku").agg(F.count("*").alias("order_count"))
     best = top_places(counts, ["market", "period"], [F.desc("order_count"), "sku"], places)
     return best.select("market", "period", "place", "sku", "order_count")

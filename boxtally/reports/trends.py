@@ -33,10 +33,10 @@ def _fresh_points(shop: Shop, last_day: date) -> DataFrame:
     return daily_points(daily_values(shop, Days(last=last_day)), last_day)
 
 
-def metric_series(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The points of the chart tiles: ``x`` in epoch seconds, ``y``, and the last ``y`` as ``headline``."""
+def chart_layout(points: DataFrame) -> DataFrame:
+    """``daily_points`` as the chart tiles take them."""
     headline = F.max_by("value", "business_day").over(Window.partitionBy(*SERIES_KEY))
-    return _fresh_points(Shop(spark, source_dir), as_of.date()).select(
+    return points.select(
         *SERIES_KEY,
         epoch_seconds(F.col("business_day")).alias("x"),
         F.col("value").alias("y"),
@@ -44,6 +44,11 @@ def metric_series(spark: SparkSession, source_dir: str, as_of: datetime = DEFAUL
     )
 
 
+def metric_series(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The points of the chart tiles: ``x`` in epoch seconds, ``y``, and the last ``y`` as ``headline``."""
+    return chart_layout(_fresh_points(Shop(spark, source_dir), as_of.date()))
+
+
 def _median(values: Column, length: int) -> Column:
     ordered = F.sort_array(values)
     return (F.get(ordered, (length - 1) // 2) + F.get(ordered, length // 2)) / 2
@@ -100,7 +105,7 @@ def intraday_ticks(spark: SparkSession, source_dir: str, day: date = DEFAULT_AS_
     """Replay one business day: what each today tile would show every five minutes, going by ``created_at``."""
     time = business_time()
     tick = F.floor((F.hour(time) * 60 + F.minute(time)) / TICK_MINUTES).cast("int") + 1
-    facts = on_days(period_facts(Shop(spark, source_dir)), Days(day, day)).withColumn("tick", tick)
+    facts = on_days(period_facts(Shop(spark, source_dir), days=Days(day, day))).withColumn("tick", tick)
     start_columns = {**SERIES_COLUMNS, "tick": "int", "weight": "bigint"}
     starts = constant_rows(spark, start_columns, [(*key, 1, 0) for key in series()])
     running = running_tally(stack([facts, starts]), SERIES_KEY, "tick")

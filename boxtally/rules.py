@@ -1,6 +1,7 @@
 """The shop's business constants: markets, status codes, terms and targets.
 
 Texts are written in lower case because source values are lower-cased before they are compared.
+Day offsets, French terms, config paths and targets are defaults, which a settings file can change.
 """
 
 from datetime import datetime
@@ -13,6 +14,7 @@ DEFAULT_AS_OF = datetime(2024, 1, 15, 12)
 
 # The US business day starts this many hours after stored midnight, all year. Other markets have no lag.
 US_LAG_HOURS = 5
+DAY_OFFSET_HOURS = {**dict.fromkeys(MARKETS, 0), "us": US_LAG_HOURS}
 # A business day is closed this many minutes after it ends.
 CLOSE_DELAY_MINUTES = 1
 

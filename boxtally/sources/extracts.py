@@ -69,6 +69,9 @@ def read_market_copies(spark: SparkSession, folder: str, table: str, markets: Co
 
 def read_catalog_table(spark: SparkSession, name: str, columns: Columns) -> DataFrame:
     """Read a table that Spark's catalog knows, whatever its format, keeping any bucketing it has."""
+    if not spark.catalog.tableExists(name):
+        raise FileNotFoundError(f"the catalog has no table {name}")
+    spark.catalog.refreshTable(name)
     rows = spark.table(name)
     check_columns(name, rows.schema, columns)
     return rows.select(*columns)

@@ -82,6 +82,8 @@ class OrderCopy:
 
     def read(self) -> DataFrame:
         """One row per order, with ``last_batch``, the batch that last wrote it."""
+        if self._full.last_number() < 0:
+            raise FileNotFoundError(f"there is no starting copy at {self._full.path}")
         changes = self._recent_changes()
         unchanged = self._full.read().join(changes, KEY, "left_anti")
         return unchanged.unionByName(newest_versions(changes)).select(*COLUMNS)

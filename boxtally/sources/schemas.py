@@ -2,7 +2,7 @@
 
 from boxtally.columns import Columns
 
-TABLES: dict[str, Columns] = {
+EXTRACTS: dict[str, Columns] = {
     "shop_orders": {
         "entity_id": "bigint",
         "market": "string",
@@ -107,3 +107,30 @@ TABLES: dict[str, Columns] = {
         "shipping_status_id": "int",
     },
 }
+
+
+def _change_log(row: str, **logged: str) -> Columns:
+    """A log's own columns, followed by the named columns of the extracts that it follows."""
+    own = {row: "bigint", "version": "int", "changed_at": "timestamp_ntz", "is_deleted": "boolean"}
+    return own | {name: EXTRACTS[table][name] for table, names in logged.items() for name in names.split()}
+
+
+# The versions that the rows of some extracts went through.
+CHANGE_LOGS: dict[str, Columns] = {
+    "us_subscription_changes": _change_log(
+        "id",
+        us_subscriptions="customer_subscription_profile_id subscription_type status boxes_remaining"
+        " billing_status gift_status",
+    ),
+    "box_changes": _change_log(
+        "row_id",
+        eu_boxes="market subscription_id box_sku payment_status shipping_status",
+        fr_line_boxes="order_detail_id box_id sub_payment_status_id shipping_status_id",
+    ),
+    "fr_line_changes": _change_log("id", fr_lines="order_id quantity sub_active"),
+    "shop_lookup_changes": _change_log(
+        "row_id", shop_lookups="kind market config_path config_value box_id stock shipping_status_id"
+    ),
+}
+
+TABLES = EXTRACTS | CHANGE_LOGS

@@ -2,8 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxtally.columns import check_columns
 from boxtally.folders import Folder
+from boxtally.settings import DEFAULTS, Settings
+from boxtally.sinks.tables import read_published
+from boxtally.sources.action_dumps import ActionLog
 from boxtally.sources.extracts import COPY_HOLDERS, extract_path, read_catalog_table, read_extract, read_market_copies
+from boxtally.sources.order_copy import OrderCopy
 from boxtally.sources.schemas import TABLES
 
 CATALOG_PREFIX = "catalog:"
@@ -14,9 +19,10 @@ def _table(name: str) -> property:
 
 
 class Shop:
-    """The source tables in a folder, or in the database that ``catalog:<database>`` names.
+    """The source tables in a folder, or in the database that ``catalog:<database>`` names, and the rules in force.
 
     A folder holds each table as ``<table>.parquet`` or else as every market's ``<market>/<table>.parquet``.
+    What the loading jobs keep under ``<table>``, in ``loads_dir`` or in the folder itself, comes before these.
     A table is listed and checked when it is first used, so a job needs only the tables it reads, and all
     of its steps see the same files.
     """
@@ -34,19 +40,44 @@ class Shop:
     actions = _table("subscription_actions")
     lookups = _table("shop_lookups")
 
-    def __init__(self, spark: SparkSession, source: str):
+    def __init__(self, spark: SparkSession, source: str, settings: Settings = DEFAULTS, loads_dir: str | None = None):
         self.spark = spark
         self.source = str(source)
+        self.settings = settings
+        self.offsets = settings.day_offset_hours
+        self.loads_dir = loads_dir
         self._opened: dict[str, DataFrame] = {}
 
+    def reopened(self) -> "Shop":
+        """The same shop with its tables as they are now."""
+        return Shop(self.spark, self.source, self.settings, self.loads_dir)
+
     def table(self, name: str) -> DataFrame:
         """A table by the name of its extract."""
         if name in self._opened:
             return self._opened[name]
         return self._opened.setdefault(name, self._open(name))
 
+    def _loaded(self, folder: str, name: str) -> DataFrame | None:
+        """The order copy, the accepted actions or an imported extract, if a folder holds that for this table."""
+        stored = Folder(self.spark, f"{folder}/{name}")
+        if not stored.has(""):
+            return None
+        if stored.has("full"):
+            rows = OrderCopy(self.spark, stored.path).read()
+        elif stored.has("_checkpoint"):
+            rows = ActionLog(self.spark, stored.path).accepted.read()
+        else:
+            rows = read_published(self.spark, stored.path)
+        check_columns(stored.path, rows.schema, TABLES[name])
+        return rows.select(*TABLES[name])
+
     def _open(self, name: str) -> DataFrame:
-        if self.source.startswith(CATALOG_PREFIX):
+        in_catalog = self.source.startswith(CATALOG_PREFIX)
+        for folder in filter(None, [self.loads_dir, not in_catalog and self.source]):
+            if (rows := self._loaded(folder, name)) is not None:
+                return rows
+        if in_catalog:
             return read_catalog_table(self.spark, f"{self.source.removeprefix(CATALOG_PREFIX)}.{name}", TABLES[name])
         try:
             return read_extract(self.spark, extract_path(self.source, name), TABLES[name])

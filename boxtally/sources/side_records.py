@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame, functions as F
 from boxtally import rules
 
 
-def with_side_records(subscriptions: DataFrame, billing_records: DataFrame, gift_records: DataFrame) -> DataFrame:
+def with_side_records(
+    subscriptions: DataFrame, billing_records: DataFrame, gift_records: DataFrame, keep_strays: bool = False
+) -> DataFrame:
     """Add ``billing_status`` to recurring subscriptions and ``gift_status`` to gifts.
 
-    Each side table has at most one row per subscription ``id``. A record that belongs to a subscription of
-    another type is ignored; the type is tested in the join, so that the subscription itself is kept.
+    Each side table has at most one row per subscription ``id``. Without ``keep_strays``, a record of a subscription
+    of another type is ignored; the type is tested in the join, so that the subscription itself is kept.
     """
     joined = subscriptions
     for records, kind in ((billing_records, rules.US_RECURRING_TYPE), (gift_records, rules.US_GIFT_TYPE)):
-        belongs = F.expr(f"id = record_id AND subscription_type = {kind}")
+        belongs = F.expr(f"id = record_id AND ({keep_strays} OR subscription_type = {kind})")
         joined = joined.join(records.withColumnRenamed("id", "record_id"), belongs, "left").drop("record_id")
     return joined

@@ -1,112 +1,176 @@
 """Daily and monthly KPIs, and the live-subscriber tiles, kept current from streams.
 
-Each job takes a stream of one source table, the other tables as a ``Shop`` and a folder of its own, which
-holds its checkpoint and its ``result`` table. Rows count however late they arrive. With ``every`` the job
-keeps running; without, it stops once it has caught up. The other tables are read once, when a run starts.
+Each job takes a stream of a source table, the other tables as a ``Shop`` and a folder of its own, which holds
+its checkpoint and its ``result`` table. With ``every`` the job keeps running; without, it stops once it has
+caught up. Rows count however late they arrive. Items, lines, gift cards and US subscriptions are read anew
+for every batch, so they may arrive before or after the rows that need them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
 from boxtally import rules
-from boxtally.metrics import eu, fr, us
-from boxtally.operators.calendar import in_days_and_months
+from boxtally.folders import materialize
+from boxtally.functions.periods import buckets
+from boxtally.metrics import eu, fr, itemised, us
+from boxtally.operators.calendar import in_days_and_months, on_days
 from boxtally.operators.frames import constant_rows, stack
-from boxtally.operators.tally import worth
-from boxtally.session import using_settings
+from boxtally.operators.joins import lookup_join, prefilter
 from boxtally.sinks.tables import VersionedTable
 from boxtally.sources.shop import Shop
-from boxtally.streaming.jobs import StreamJob, hold, start
-from boxtally.streaming.state import add_to_totals, before_and_after, first_sightings, running_balances
+from boxtally.streaming.jobs import StreamJob, start, with_heartbeat
+from boxtally.streaming.state import Balances, Changes, OpenRows, add_to_totals, first_sightings
 
-BUCKET = ("grain", "bucket_start")
+BUCKET = {"grain": "string", "bucket_start": "date"}
+DATED_ORDER = {"market": "string", "order_id": "bigint", "created_at": "timestamp_ntz"}
+# For how many batches further items or gift cards can still change what a row counts as: a day of ticks.
+RECHECK_BATCHES = 288
+
+
+def _totals(shop: Shop, job_dir: str, keys: Sequence[str], counts: Sequence[str]) -> VersionedTable:
+    columns = {key: BUCKET.get(key, "string") for key in keys} | dict.fromkeys(counts, "bigint")
+    return VersionedTable(shop.spark, f"{job_dir}/result", columns)
 
 
 def _keep_current(
-    stream: DataFrame,
-    job_dir: str,
-    every: str | None,
-    keys: Sequence[str],
-    counts: Sequence[str],
-    changes: Callable[[DataFrame], DataFrame] | None = None,
-    prepare: Callable[[VersionedTable], None] | None = None,
-    held: Sequence[DataFrame] = (),
+    stream: DataFrame, totals: VersionedTable, changes: Changes, every: str | None, keep_zeros: bool = False
 ) -> StreamJob:
-    """Start a job that adds every batch to its result table, once ``prepare`` has seen that table."""
-    columns = {key: "date" if key == "bucket_start" else "string" for key in keys} | dict.fromkeys(counts, "bigint")
-    totals = VersionedTable(stream.sparkSession, f"{job_dir}/result", columns)
-    if prepare:
-        prepare(totals)
-    writer = stream.writeStream.outputMode("update").foreachBatch(add_to_totals(totals, keys, changes))
-    with using_settings(stream.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        query = start(writer, f"{job_dir}/_checkpoint", every)
-    return StreamJob([query], totals.read, held)
-
-
-def count_new_subs_eu(subscriptions: DataFrame, shop: Shop, job_dir: str, every: str | None = None) -> StreamJob:
-    """``new_self`` and ``new_gift`` per market, from a stream of ``eu_subscriptions``."""
-    cards = eu.order_cards(shop.eu_giftcards).persist()
-    keys, counts = ["market", *BUCKET], ["new_self", "new_gift"]
-    arrivals = in_days_and_months(eu.new_subs(subscriptions, cards)).select(*keys, *counts)
-    return _keep_current(arrivals, job_dir, every, keys, counts, held=[cards])
-
-
-def count_orders(orders: DataFrame, shop: Shop, job_dir: str, every: str | None = None) -> StreamJob:
-    """``order_count`` per market and segment, from a stream of ``shop_orders`` that brings each order once."""
-    baskets = hold(us.baskets(shop.order_items).drop("revenue"), "order_id")
-    eu_products = hold(eu.product_orders(shop.order_items), *eu.ORDER_KEY)
-    fr_products = hold(fr.product_orders(shop.fr_lines), "order_id")
-    facts = stack(
-        [us.order_facts(orders, baskets), eu.order_facts(orders, eu_products), fr.order_facts(orders, fr_products)]
-    )
-    keys = ["market", "segment", *BUCKET]
-    arrivals = in_days_and_months(facts).selectExpr(*keys, "weight AS order_count")
-    return _keep_current(arrivals, job_dir, every, keys, ["order_count"], held=[baskets, eu_products, fr_products])
+    keys = [column for column, kind in totals.columns.items() if kind != "bigint"]
+    writer = stream.writeStream.foreachBatch(add_to_totals(totals, keys, changes, keep_zeros))
+    return StreamJob(start(writer, f"{totals.path.rpartition('/')[0]}/_checkpoint", every), totals.read)
 
 
-def count_cancels_us(actions: DataFrame, shop: Shop, job_dir: str, every: str | None = None) -> StreamJob:
-    """Distinct cancelled subscriptions (``cancels``) per segment, from a stream of ``subscription_actions``.
+def count_new_subs_eu(
+    subscriptions: DataFrame, shop: Shop, job_dir: str, every: str | None = None, recheck_batches: int = RECHECK_BATCHES
+) -> StreamJob:
+    """``new_self`` and ``new_gift`` per market, from a stream of ``eu_subscriptions``.
+
+    A subscription counts at once. A gift card that follows within ``recheck_batches`` makes it a gift.
+    """
+    counts = {"new_self": "bigint", "new_gift": "bigint"}
+
+    def judge(rows: DataFrame) -> DataFrame:
+        cards = prefilter(shop.reopened().eu_giftcards, rows, eu.ORDER_KEY)
+        return eu.new_subs(rows, eu.order_cards(cards)).withColumn("is_known", F.lit(True))
 
-    Repeats are dropped before the segment is looked up, so a much-cancelled subscription cannot skew the join.
+    def changes(batch: DataFrame, number: int) -> DataFrame:
+        revised = in_days_and_months(recent.revise(batch, number), offsets=shop.offsets)
+        return revised.withColumns({count: F.col("sign") * F.col(count) for count in counts})
+
+    recent = OpenRows(shop.spark, f"{job_dir}/open_rows", DATED_ORDER, counts, judge, recheck_batches)
+    dated = eu.in_markets(subscriptions).where("created_at IS NOT NULL").select(*DATED_ORDER)
+    return _keep_current(with_heartbeat(dated), _totals(shop, job_dir, ["market", *BUCKET], counts), changes, every)
+
+
+def count_orders(
+    orders: DataFrame, shop: Shop, job_dir: str, every: str | None = None, recheck_batches: int = RECHECK_BATCHES
+) -> StreamJob:
+    """``order_count`` per market and segment, from a stream of ``shop_orders`` that brings each order once.
+
+    An order waits for its first item for any time. Items that follow within ``recheck_batches`` can still move it.
     """
-    owners = us.with_segment(us.keyed(shop.us_subscriptions), shop.us_profiles)
-    segments = hold(owners.select("subscription_id", "segment"), "subscription_id")
-    keys = ["segment", *BUCKET]
 
-    def changes(batch: DataFrame) -> DataFrame:
-        return batch.join(segments, "subscription_id").selectExpr(*keys, "1L AS cancels")
+    def judge(rows: DataFrame) -> DataFrame:
+        now = shop.reopened()
+        items = prefilter(now.order_items, rows.where("market != 'fr'"), eu.ORDER_KEY)
+        lines = prefilter(now.fr_lines.withColumn("market", F.lit("fr")), rows, eu.ORDER_KEY)
+        french = lines.select(*eu.ORDER_KEY, F.when(fr.is_product_line(), rules.EUROPEAN_SEGMENT).alias("segment"))
+        found = stack([items.select(*eu.ORDER_KEY), itemised.order_segments(items), french])
+        verdicts = found.groupBy(*eu.ORDER_KEY).agg(F.max("segment").alias("segment"), F.lit(True).alias("is_known"))
+        return rows.join(verdicts, eu.ORDER_KEY, "left")
+
+    def changes(batch: DataFrame, number: int) -> DataFrame:
+        valid = stack([itemised.valid_orders(batch), fr.valid_orders(batch)]).where("created_at IS NOT NULL")
+        counted = recent.revise(valid, number).where("segment IS NOT NULL")
+        return in_days_and_months(counted, offsets=shop.offsets).withColumnRenamed("sign", "order_count")
+
+    recent = OpenRows(shop.spark, f"{job_dir}/open_rows", DATED_ORDER, {"segment": "string"}, judge, recheck_batches)
+    totals = _totals(shop, job_dir, ["market", "segment", *BUCKET], ["order_count"])
+    return _keep_current(with_heartbeat(orders), totals, changes, every)
+
+
+def _first_cancels(actions: DataFrame, shop: Shop) -> DataFrame:
+    """Repeats are dropped before the segment is looked up, so a much-cancelled subscription cannot skew the join."""
+    cancellations = us.cancellations(actions).where("subscription_id IS NOT NULL")
+    return first_sightings(in_days_and_months(cancellations, offsets=shop.offsets), ["subscription_id", *BUCKET])
 
-    newcomers = first_sightings(in_days_and_months(us.cancellations(actions)), ["subscription_id", *BUCKET])
-    return _keep_current(newcomers, job_dir, every, keys, ["cancels"], changes, held=[segments])
+
+def _placing_cancels(shop: Shop, job_dir: str) -> Changes:
+    def judge(rows: DataFrame) -> DataFrame:
+        now = shop.reopened()
+        subscriptions = prefilter(us.keyed(now.us_subscriptions), rows, ["subscription_id"])
+        profiles = now.us_profiles.select(F.col("id").alias("profile_id"), us.segment_of())
+        owned = subscriptions.join(prefilter(profiles, subscriptions, ["profile_id"]), "profile_id")
+        return rows.join(owned.selectExpr("subscription_id", "segment", "true AS is_known"), "subscription_id", "left")
+
+    def changes(batch: DataFrame, number: int) -> DataFrame:
+        return waiting.revise(batch, number).where("segment IS NOT NULL").withColumnRenamed("sign", "cancels")
+
+    columns = {"subscription_id": "bigint", **BUCKET}
+    waiting = OpenRows(shop.spark, f"{job_dir}/open_rows", columns, {"segment": "string"}, judge)
+    return changes
+
+
+def _first_joins(invitations: DataFrame, shop: Shop) -> DataFrame:
+    joins = in_days_and_months(us.list_joins(invitations, shop.lookups), offsets=shop.offsets)
+    return first_sightings(joins, ["email", "segment", *BUCKET]).selectExpr("segment", *BUCKET, "1L AS list_joins")
+
+
+def count_cancels_us(actions: DataFrame, shop: Shop, job_dir: str, every: str | None = None) -> StreamJob:
+    """Distinct cancelled subscriptions (``cancels``) per segment, from a stream of ``subscription_actions``.
+
+    A cancellation waits for its subscription and that one's profile for any time.
+    """
+    totals = _totals(shop, job_dir, ["segment", *BUCKET], ["cancels"])
+    return _keep_current(with_heartbeat(_first_cancels(actions, shop)), totals, _placing_cancels(shop, job_dir), every)
 
 
 def count_list_joins(invitations: DataFrame, shop: Shop, job_dir: str, every: str | None = None) -> StreamJob:
     """Distinct waitlist joiners (``list_joins``) per segment, from a stream of ``us_invitations``."""
-    keys = ["segment", *BUCKET]
+    totals = _totals(shop, job_dir, ["segment", *BUCKET], ["list_joins"])
+    return _keep_current(_first_joins(invitations, shop), totals, lambda batch, _: batch, every)
+
+
+def count_distinct_us(
+    actions: DataFrame, invitations: DataFrame, shop: Shop, job_dir: str, every: str | None = None
+) -> StreamJob:
+    """``cancels`` and ``list_joins`` side by side, from both streams in one query with one checkpoint."""
+    place = _placing_cancels(shop, job_dir)
 
-    def changes(batch: DataFrame) -> DataFrame:
-        return batch.selectExpr(*keys, "1L AS list_joins")
+    def changes(batch: DataFrame, number: int) -> DataFrame:
+        return stack([place(batch.where("list_joins IS NULL"), number), batch.where("list_joins IS NOT NULL")])
 
-    newcomers = first_sightings(in_days_and_months(us.list_joins(invitations, shop.lookups)), ["email", *keys])
-    return _keep_current(newcomers.drop("email"), job_dir, every, keys, ["list_joins"], changes)
+    newcomers = stack([_first_cancels(actions, shop), _first_joins(invitations, shop)])
+    totals = _totals(shop, job_dir, ["segment", *BUCKET], ["cancels", "list_joins"])
+    return _keep_current(with_heartbeat(newcomers), totals, changes, every)
 
 
 def count_net_cancels(actions: DataFrame, shop: Shop, job_dir: str, every: str | None = None) -> StreamJob:
     """Net European suspensions (``cancels``) per market, from a stream of ``subscription_actions``.
 
-    A reactivation in a later batch takes its profile or order out of the count again.
+    A reactivation in a later batch takes its profile or order out of the count again. French actions are
+    summed per line and day before they meet their line, for which they wait for any time.
     """
-    lines = hold(shop.fr_lines.select("id", "order_id"), "id")
-    facts = in_days_and_months(stack([eu.cancel_facts(actions), fr.cancel_facts(actions, lines)]))
-    keys = ["market", *BUCKET]
+    line_day = {"market": "string", "line_id": "bigint", "business_day": "date"}
+
+    def judge(rows: DataFrame) -> DataFrame:
+        lines = shop.reopened().fr_lines.selectExpr("id AS line_id", "order_id AS subject", "true AS is_known")
+        return rows.join(prefilter(lines, rows, ["line_id"]), "line_id", "left")
 
-    def changes(batch: DataFrame) -> DataFrame:
-        change = worth(F.col("after")) - worth(F.col("before"))
-        return before_and_after(batch, [*keys, "subject"]).select(*keys, change.alias("cancels"))
+    def changes(batch: DataFrame, number: int) -> DataFrame:
+        on_lines = on_days(fr.line_actions(batch).where("line_id IS NOT NULL"), offsets=shop.offsets)
+        french = waiting.revise(on_lines.groupBy(*line_day).agg(F.sum("score").alias("amount")), number)
+        others = on_days(eu.scored_actions(batch), offsets=shop.offsets)
+        scores = stack([french, others.withColumnsRenamed({"profile_id": "subject", "score": "amount"})])
+        amounts = scores.select("market", "subject", "amount", buckets("business_day", "day", "month"))
+        return balances.move(amounts, number).withColumn("cancels", F.expr("int(after < 0) - int(before < 0)"))
 
-    balances = running_balances(facts, [*keys, "subject"], "weight")
-    return _keep_current(balances, job_dir, every, keys, ["cancels"], changes, held=[lines])
+    columns = {**line_day, "amount": "bigint"}
+    waiting = OpenRows(shop.spark, f"{job_dir}/open_rows", columns, {"subject": "bigint"}, judge)
+    balances = Balances(shop.spark, f"{job_dir}/balances", {"subject": "bigint", "market": "string", **BUCKET})
+    totals = _totals(shop, job_dir, ["market", *BUCKET], ["cancels"])
+    return _keep_current(with_heartbeat(actions.drop("remark")), totals, changes, every, keep_zeros=True)
 
 
 def count_live_subs_eu(actions: DataFrame, shop: Shop, job_dir: str, every: str | None = None) -> StreamJob:
@@ -116,28 +180,27 @@ def count_live_subs_eu(actions: DataFrame, shop: Shop, job_dir: str, every: str
     zero, its subscriptions change sides together. The totals build on those opening counts, so newer
     extracts of subscriptions or boxes need a new folder.
     """
-    candidates = eu.box_cohorts(shop.eu_subscriptions, shop.eu_boxes, eu.box_skus(shop.lookups))
-    per_profile = hold(candidates.groupBy(*eu.PROFILE_KEY).count(), *eu.PROFILE_KEY)
+    candidates = eu.box_cohorts(shop.eu_subscriptions, shop.eu_boxes, eu.box_skus(shop.lookups, settings=shop.settings))
+    per_profile = materialize(candidates.groupBy(*eu.PROFILE_KEY).count())
     zeros = constant_rows(shop.spark, {"market": "string", "count": "bigint"}, [(m, 0) for m in rules.EU_MARKETS])
     opening = (
         stack([per_profile, zeros])
         .groupBy("market")
         .agg(F.sum("count").alias("live_subs"), F.lit(0).alias("suspended_subs"))
     )
-
-    def prepare(totals: VersionedTable) -> None:
-        if totals.last_number() < 0:
-            totals.write(opening, version=0)
-        elif not opening.exceptAll(totals.read().selectExpr("market", "live_subs + suspended_subs", "0")).isEmpty():
-            raise ValueError(f"the subscriptions have changed since the job in {job_dir} began; use a new folder")
-
-    def changes(batch: DataFrame) -> DataFrame:
-        crossed = before_and_after(batch, eu.PROFILE_KEY).where("(before < 0) != (after < 0)")
+    totals = _totals(shop, job_dir, ["market"], ["live_subs", "suspended_subs"])
+    if totals.last_number() < 0:
+        totals.write(opening, version=0)
+    elif not opening.exceptAll(totals.read().selectExpr("market", "live_subs + suspended_subs", "0")).isEmpty():
+        raise ValueError(f"the subscriptions have changed since the job in {job_dir} began; use a new folder")
+
+    def changes(batch: DataFrame, number: int) -> DataFrame:
+        crossed = balances.move(batch, number).where("(before < 0) != (after < 0)")
         moved = "IF(after < 0, count, -count)"
-        return crossed.join(per_profile, eu.PROFILE_KEY).selectExpr(
+        return lookup_join(crossed, per_profile, eu.PROFILE_KEY).selectExpr(
             "market", f"-{moved} AS live_subs", f"{moved} AS suspended_subs"
         )
 
-    balances = running_balances(eu.scored_actions(actions), eu.PROFILE_KEY, "score")
-    counts = ["live_subs", "suspended_subs"]
-    return _keep_current(balances, job_dir, every, ["market"], counts, changes, prepare, held=[per_profile])
+    balances = Balances(shop.spark, f"{job_dir}/balances", {"profile_id": "bigint", "market": "string"})
+    scores = eu.scored_actions(actions).selectExpr(*eu.PROFILE_KEY, "score AS amount")
+    return _keep_current(scores, totals, changes, every, keep_zeros=True)

@@ -1,57 +1,46 @@
 """Freezing each day's waitlist joins at the daily close."""
 
-from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, functions as F
 
-from boxtally.functions.clock import closing_time, epoch_seconds, us_day
+from boxtally.functions.clock import closing_time
 from boxtally.metrics import us
+from boxtally.operators.calendar import on_days
 from boxtally.operators.frames import stack
-from boxtally.session import using_settings
+from boxtally.sinks.tables import BatchLog, VersionedTable
 from boxtally.sources.shop import Shop
 from boxtally.streaming.jobs import StreamJob, start
 
-CLOSED_DAYS_SCHEMA = "segment string, business_day date, list_joins bigint"
-
-
-def _instant(wall_clock: Column) -> Column:
-    """Watermarks need instants; going through epoch seconds keeps the session's zone out of it."""
-    return F.timestamp_seconds(epoch_seconds(wall_clock))
+DAY = {"segment": "string", "business_day": "date"}
+JOINER = {**DAY, "email": "string", "closes_at": "timestamp_ntz"}
+LATE_ROW = {**JOINER, "waitlist_id": "bigint", "created_at": "timestamp_ntz", "loaded_at": "timestamp_ntz"}
 
 
 def close_list_join_days(invitations: DataFrame, shop: Shop, job_dir: str, every: str | None = None) -> StreamJob:
     """Append each business day's ``list_joins`` to ``result`` once, and put later rows into ``late_rows``.
 
-    ``invitations`` is a stream in ``loaded_at`` order, and that column is the job's clock: a day closes as
-    soon as any row was loaded at or after its closing time. Sign-ups wait in the state under their closing
-    time and leave it when the watermark passes. They must not move the watermark themselves, since some are
-    dated weeks ahead, so they get an endless delay and the watermark follows the clock alone.
+    The highest ``loaded_at`` so far is the job's clock, and a day closes when that reaches its closing time.
+    Until then its joiners wait in ``open_days``. A row is late if it was loaded after its day's close, and also
+    if its file comes when the day has been closed, so every sign-up is either counted or set aside. A
+    watermark would drop the second kind without a trace.
     """
-    spark = invitations.sparkSession
-    joins = (
-        us.list_joins(invitations, shop.lookups)
-        .withColumn("business_day", us_day("created_at"))
-        .withColumn("closes_at", closing_time(F.col("business_day")))
-    )
-    on_time = joins.where("loaded_at < closes_at").select(
-        _instant(F.col("closes_at")).alias("due"), "segment", "business_day", "email"
-    )
-    # Closes fall on whole minutes, so the clock needs no finer steps and its rows combine before the shuffle.
-    minute = F.timestamp_seconds(F.floor(epoch_seconds(F.col("loaded_at")) / 60) * 60)
-    clock = invitations.select(minute.alias("due"))
-    closed_days = (
-        stack([on_time.withWatermark("due", "10000 years"), clock.withWatermark("due", "0 seconds")])
-        .groupBy("due", "segment", "business_day", "email")
-        .count()
-        .groupBy("due", "segment", "business_day")
-        .agg(F.count("email").alias("list_joins"))
-        .where("list_joins > 0")
-        .drop("due")
-    )
-
-    def append(rows: DataFrame, table: str) -> StreamingQuery:
-        writer = rows.writeStream.format("parquet").option("path", f"{job_dir}/{table}")
-        return start(writer, f"{job_dir}/_checkpoint/{table}", every)
-
-    with using_settings(spark, {"spark.sql.streaming.multipleWatermarkPolicy": "max"}):
-        queries = [append(closed_days, "result"), append(joins.where("loaded_at >= closes_at"), "late_rows")]
-    return StreamJob(queries, lambda: spark.read.schema(CLOSED_DAYS_SCHEMA).parquet(f"{job_dir}/result"))
+    result = BatchLog(shop.spark, f"{job_dir}/result", {**DAY, "list_joins": "bigint"})
+    late_rows = BatchLog(shop.spark, f"{job_dir}/late_rows", LATE_ROW)
+    open_days = VersionedTable(shop.spark, f"{job_dir}/open_days", {**JOINER, "clock": "timestamp_ntz"}, keep=2)
+
+    def take(batch: DataFrame, number: int) -> None:
+        # The open days are written last, so a replayed batch starts from the same ones.
+        if open_days.last_number() >= number:
+            return
+        waiting = open_days.read()
+        joins = on_days(us.list_joins(batch, shop.reopened().lookups), offsets=shop.offsets)
+        joins = joins.withColumn("closes_at", closing_time(F.col("business_day"), shop.offsets))
+        is_late = F.col("closes_at") <= F.greatest("loaded_at", waiting.agg(F.max("clock")).scalar())
+        late_rows.append(joins.where(is_late), number)
+
+        clock = stack([waiting, batch.selectExpr("loaded_at AS clock")]).agg(F.max("clock").alias("clock"))
+        joiners = stack([waiting, joins.where(~is_late)]).select(*JOINER).distinct()
+        is_closed = F.col("closes_at") <= clock.scalar()
+        result.append(joiners.where(is_closed).groupBy(*DAY).agg(F.count("*").alias("list_joins")), number)
+        open_days.write(stack([joiners.where(~is_closed), clock]), version=number)
+
+    return StreamJob(start(invitations.writeStream.foreachBatch(take), f"{job_dir}/_checkpoint", every), result.read)

@@ -1,4 +1,4 @@
-"""What all stream jobs share: reading arrivals, holding static tables, starting and finishing."""
+"""What all stream jobs share: reading arrivals, starting and finishing."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -23,9 +23,10 @@ def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch:
     return file_stream(spark, TABLES[table], files_per_batch).parquet(folder)
 
 
-def hold(static: DataFrame, *keys: str) -> DataFrame:
-    """Cache the static side of a join, laid out by its keys, so that each batch need not rebuild it."""
-    return static.repartition(*keys).sortWithinPartitions(*keys).persist()
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a batch at every trigger and in every run, even if no file has arrived."""
+    beats = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return stream.unionByName(beats.where("value < 0").select(), allowMissingColumns=True)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -42,23 +43,17 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
 class StreamJob:
     """A started job. ``result()`` reads its table as it stands, at any time."""
 
-    queries: Sequence[StreamingQuery]
+    query: StreamingQuery
     result: Callable[[], DataFrame]
-    held: Sequence[DataFrame] = ()
 
     def finish(self) -> DataFrame:
-        """Wait until all queries have ended or one has failed, and return the result."""
+        """Wait until the query has ended, and return the result."""
         try:
-            running = list(self.queries)
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            self.query.awaitTermination()
         finally:
             self.stop()
         return self.result()
 
     def stop(self) -> None:
-        """Stop now and release the cached tables. Starting the job on the same folder resumes it."""
-        for query in self.queries:
-            query.stop()
-        for static in self.held:
-            static.unpersist()
+        """Stop now. Starting the job on the same folder resumes it."""
+        self.query.stop()

@@ -1,69 +1,119 @@
 """Turning a stream into changes to some totals, and adding each batch's changes exactly once.
 
-Spark keeps the state per key and hands over only the keys that a batch touched, so no batch has to
-recount its day or month. All state is kept by aggregates, which shrink a hot key before the shuffle.
+Whatever a batch stores carries the batch's number, so a batch that is replayed after a stop finds its work
+done and hands on the same changes. Nothing depends on a clock.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from boxtally.columns import Columns
 from boxtally.operators.frames import stack
-from boxtally.sinks.tables import VersionedTable
+from boxtally.operators.joins import prefilter
+from boxtally.sinks.tables import BatchLog, VersionedTable
 
-# How long a batch's subtotals stay in the state, and so how far the clock may step back between batches.
-SUBTOTAL_LIFETIME = "30 minutes"
+# The rows of one key are first thinned out in up to this many tasks.
+SALTS = 64
 
+# Given a batch and its number, the amounts to add.
+Changes = Callable[[DataFrame, int], DataFrame]
 
-def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key once, in the batch that first brings it. For update mode.
 
-    In a stream ``current_timestamp`` is the batch's own time, which is logged and the same on a replay.
-    """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*keys).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    return seen.where("is_new").select(*keys)
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key once, in the batch that first brings it. Spark's state store remembers the keys."""
+    salted = stream.select(*keys, (F.spark_partition_id() % SALTS).alias("salt"))
+    return salted.dropDuplicates().drop("salt").dropDuplicates()
 
 
-def running_balances(stream: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
-    """Sum ``amount`` per key, both over all time and within the batch. For update mode.
+class OpenRows:
+    """Streamed rows whose meaning depends on other tables, which may get their part later.
 
-    Spark reports only a sum's new value. The batch's subtotal lets ``before_and_after`` work out the old
-    one. Subtotals carry the batch's time and expire by watermark; all-time sums carry none and stay.
+    ``judge`` adds to rows of ``columns`` the ``verdict`` of those tables as they are now, and ``is_known``. An
+    unknown row is judged again in every batch, for as long as it takes, and a known one until it is
+    ``recheck_batches`` old.
     """
-    twice = stream.withColumn("batch_time", F.expr("explode(array(NULL, current_timestamp()))"))
-    expiring = twice.withWatermark("batch_time", SUBTOTAL_LIFETIME)
-    return expiring.groupBy(*keys, "batch_time").agg(F.sum(amount).alias("amount"))
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Columns,
+        verdict: Columns,
+        judge: Callable[[DataFrame], DataFrame],
+        recheck_batches: int = 0,
+    ):
+        self._columns = [*columns, "first_batch"]
+        own = {"first_batch": "bigint", "is_known": "boolean", "is_open": "boolean", "sign": "bigint"}
+        self._table = VersionedTable(spark, path, {**columns, **verdict, **own}, keep=2)
+        self._judge = judge
+        self._recheck_batches = recheck_batches
+
+    def revise(self, arrivals: DataFrame, number: int) -> DataFrame:
+        """Known rows, new or open, as they are judged now (``sign`` 1), and the verdicts this replaces (-1)."""
+        if self._table.last_number() < number:
+            before = self._table.read().where("is_open")
+            rows = stack([arrivals.withColumn("first_batch", F.lit(number)), before]).select(*self._columns)
+            is_open = F.expr(f"is_known IS NOT TRUE OR {number} - first_batch < {self._recheck_batches}")
+            now = self._judge(rows).withColumns({"is_open": is_open, "sign": F.lit(1)})
+            replaced = before.where("is_known").withColumns({"is_open": F.lit(False), "sign": F.lit(-1)})
+            self._table.write(stack([now, replaced]), version=number)
+        return self._table.read().where("is_known")
+
+
+class Balances:
+    """A running sum per key, kept as a full table plus the moves of the batches since.
+
+    A batch writes only the keys that it touched, and shuffles little more. If the keys include ``bucket_start``,
+    it reads no bucket older than its own oldest. The moves are folded in after every ``fold_after`` batches.
+    """
 
-def before_and_after(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The balance ``before`` and ``after`` one batch of ``running_balances``, for each key it touched."""
-    total = "sum(IF(batch_time IS NULL, amount, NULL))"
-    subtotal = "coalesce(sum(IF(batch_time IS NULL, NULL, amount)), raise_error('the clock has stepped back'))"
-    return batch.groupBy(*keys).agg(F.expr(f"{total} - {subtotal} AS before"), F.expr(f"{total} AS after"))
+    def __init__(self, spark: SparkSession, path: str, keys: Columns, fold_after: int = 48):
+        self._keys = list(keys)
+        self._full = VersionedTable(spark, f"{path}/full", {**keys, "amount": "bigint"}, keep=2)
+        self._moves = BatchLog(spark, f"{path}/moves", {**keys, "amount": "bigint", "before": "bigint"})
+        self._fold_after = fold_after
+
+    def move(self, amounts: DataFrame, number: int) -> DataFrame:
+        """Add each row's ``amount``, and return the balance ``before`` and ``after`` for every key touched."""
+        if self._moves.last_number() < number:
+            buckets = [key for key in self._keys if key == "bucket_start"]
+            if number - self._full.last_number() > self._fold_after:
+                folded = self._stored().groupBy(*self._keys).agg(F.sum("amount").alias("amount"))
+                self._full.write(folded.where("amount != 0").sortWithinPartitions(*buckets, *self._keys), number - 1)
+            stored = self._stored()
+            for bucket in buckets:
+                stored = stored.where(F.col(bucket) >= amounts.agg(F.min(bucket)).scalar())
+            earlier = prefilter(stored, amounts, self._keys).withColumnRenamed("amount", "before")
+            sums = F.sum("amount").alias("amount"), F.expr("coalesce(sum(before), 0) AS before")
+            moves = stack([amounts, earlier]).groupBy(*self._keys).agg(*sums)
+            self._moves.append(moves.where("amount IS NOT NULL"), number)
+        return self._moves.read(after=number - 1).withColumn("after", F.expr("before + amount"))
+
+    def _stored(self) -> DataFrame:
+        return self._full.read().unionByName(self._moves.read(after=self._full.last_number()).drop("before"))
 
 
 def add_to_totals(
-    totals: VersionedTable, keys: Sequence[str], changes: Callable[[DataFrame], DataFrame] | None = None
+    totals: VersionedTable, keys: Sequence[str], changes: Changes, keep_zeros: bool
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that adds each batch to the table's other columns, per key.
+    """A ``foreachBatch`` function that adds each batch's ``changes`` to the table's other columns, per key.
 
-    A stream with state passes ``changes``, which turns the updated state into the amounts to add.
-    Batch n writes version n + 1, so a batch that is replayed after a stop finds its work done.
+    Batch n writes version n + 1. Without ``keep_zeros``, a row goes when all its counts are back at 0.
     """
-    sums = [F.sum(column).alias(column) for column in totals.columns if column not in keys]
-
-    def add(amounts: DataFrame, number: int) -> None:
-        if number >= totals.last_number():
-            totals.write(stack([totals.read(), amounts]).groupBy(*keys).agg(*sums), version=number + 1)
+    counts = [column for column in totals.columns if column not in keys]
+    sums = [F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in counts]
+    stays = " OR ".join([str(keep_zeros), *(f"{count} != 0" for count in counts)])
 
-    def add_changes(batch: DataFrame, number: int) -> None:
-        # Spark saves the state only if every row is read, which a replay or a join to an empty table would skip.
+    def add(batch: DataFrame, number: int) -> None:
+        # Spark saves its state only if every row is read, which a replay or a join to an empty table would skip.
         batch.persist()
         try:
             batch.count()
-            add(changes(batch), number)
+            if number >= totals.last_number():
+                summed = stack([totals.read(), changes(batch, number)]).groupBy(*keys).agg(*sums)
+                totals.write(summed.where(stays), version=number + 1)
         finally:
             batch.unpersist()
 
-    return add_changes if changes else add
+    return add

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from boxtally.sources.schemas import TABLES
+from boxtally.sources.schemas import CHANGE_LOGS, TABLES
 
 TODAY = "2024-01-15 10:00"
 YESTERDAY = "2024-01-14 10:00"
@@ -16,6 +16,7 @@ YESTERDAY = "2024-01-14 10:00"
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "boolean": pa.bool_(),
     "string": pa.string(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
@@ -124,7 +125,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
 
     autumn_days = [date(2023, month, day) for month in range(9, 13) for day in (1, 1, 15)]
     order_statuses = ("complete", "complete", "complete", "processing", "pending", "closed", "canceled")
-    return {
+    tables = {
         "shop_orders": [
             {
                 "entity_id": order,
@@ -253,3 +254,25 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             *rows("kind market box_id stock shipping_status_id", ("BOX", "fr", 0, 5, 1)),
         ],
     }
+
+    def change_log(name: str, namesake: list[dict], *changing: str) -> list[dict]:
+        """Versions that tie, repeat, overtake each other and delete, with values borrowed from other rows."""
+        (key, *columns), log = CHANGE_LOGS[name], []
+        for number, row in enumerate(namesake):
+            for version in range(1, chance.randint(2, 5)):
+                other = chance.choice(namesake)
+                values = row | {column: chance.choice([row, other]).get(column) for column in changing}
+                values |= {"version": version, "changed_at": moment() or EDGES[0], "is_deleted": chance.random() < 0.1}
+                entry = {key: row.get(key, number), **{column: values.get(column) for column in columns}}
+                log += [entry] * chance.choice([1, 1, 2])
+        return log
+
+    boxes = tables["eu_boxes"] + [{"market": "fr", **row} for row in tables["fr_line_boxes"]]
+    lookups = [row for row in tables["shop_lookups"] if row["kind"] in ("config", "box")] * 2
+    logged_tables = {
+        "us_subscription_changes": (tables["us_subscriptions"], "customer_subscription_profile_id", "status"),
+        "box_changes": (boxes, "payment_status", "shipping_status", "shipping_status_id"),
+        "fr_line_changes": (tables["fr_lines"], "order_id", "sub_active"),
+        "shop_lookup_changes": (lookups, "config_value", "stock"),
+    }
+    return tables | {name: change_log(name, *how) for name, how in logged_tables.items()}

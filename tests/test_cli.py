@@ -1,10 +1,14 @@
+import json
+
 import pytest
 
 from boxtally import cli
+from boxtally.plans.serving import board
 from boxtally.plans.tiles import TileFeed
 from boxtally.sinks.lease import lease
+from boxtally.sinks.tables import read_published
 from tests.compare import rows_of
-from tests.shops import TODAY, write_table
+from tests.shops import TODAY, rows, write_table
 
 AS_OF = "--as-of 2024-01-15T12:00"
 
@@ -66,3 +70,27 @@ def test_dumps_are_loaded_and_their_outcomes_printed(spark, tmp_path, output, ca
     (tmp_path / "dumps" / "actions.json").write_text('{"market": "es", "profile_id": 1}\n')
     assert run(f"load_actions --input-dir {tmp_path}/dumps --output-dir {output}") == 0
     assert "no_time" in capsys.readouterr().out
+
+
+def test_loads_feed_a_tick_and_the_board_reads_only_what_that_stored(spark, make_shop, tmp_path, output):
+    shop = make_shop(fr_lines=rows("id order_id", (1, 1), (2, 2), line_type="PROD"))
+    (tmp_path / "dumps").mkdir()
+    for batch, orders in enumerate([[(1, 2, "2024-01-14")], [(1, 1, TODAY), (2, 1, TODAY)]]):
+        records = rows("entity_id status_id updated_at", *orders, market="fr", created_at=TODAY)
+        write_table(tmp_path / f"batch{batch}" / "orders.parquet", "shop_orders", records)
+        assert run(f"merge_orders --input-dir {tmp_path}/batch{batch} --output-dir {output} --batch {batch}") == 0
+        action = {"market": "fr", "order_detail_id": batch + 1, "action_value": -1, "created_at": "2024-01-15T10:00:00"}
+        (tmp_path / "dumps" / f"{batch}.json").write_text(json.dumps(action))
+        assert run(f"load_actions --input-dir {tmp_path}/dumps --output-dir {output}") == 0
+    assert run(f"tick --source-dir {shop} --output-dir {output} {AS_OF} --markets fr") == 0
+    assert run(f"board --output-dir {output} --save {tmp_path}/board") == 0
+
+    shown = spark.read.parquet(f"{tmp_path}/board").where("today > 0")
+    assert rows_of(shown, "metric", "today") == [("cancels", 2), ("orders", 2)]
+    assert read_published(spark, f"{output}/subscription_actions/accepted").count() == 2
+    for layout in ("market", "summary", "targets", "change"):
+        assert {file.split("/")[-3] for file in board(spark, output, layout).inputFiles()} == {"kpi"}
+
+    assert run(f"daily_kpi_backfill --source-dir {shop} --output-dir {output}") == 0
+    assert run(f"chart --output-dir {output} {AS_OF} --save {tmp_path}/chart") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/chart"), "metric", "headline") == [("cancels", 2), ("orders", 2)]

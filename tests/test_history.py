@@ -1,6 +1,6 @@
 """Jobs that keep history and other tables for analysts."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -13,7 +13,7 @@ from boxtally.rules import DEFAULT_AS_OF
 from boxtally.sinks.tables import read_published
 from boxtally.sources.shop import Shop
 from tests.compare import rows_of
-from tests.shops import ES_CONFIG, PRIORITIES, rows
+from tests.shops import PRIORITIES, rows
 
 
 def suspensions(*days: str) -> list[dict]:
@@ -80,53 +80,65 @@ def changes_of(points: list[tuple]) -> dict[str, list[tuple]]:
     return changes
 
 
-def test_past_live_counts_follow_the_dated_evidence(spark, make_shop):
-    french_boxes = rows("box_id stock", (7, 0), (8, 0), (10, 5), kind="box", market="fr", shipping_status_id=1)
+def test_past_live_counts_follow_the_versions_that_had_arrived(spark, make_shop):
+    kept = {"is_deleted": False}
     shop = make_shop(
-        shop_lookups=[*PRIORITIES, *ES_CONFIG, *french_boxes],
-        us_profiles=rows("id", (1,), (2,), subscription_vertical_id=1),
-        us_subscriptions=rows(
-            "id customer_subscription_profile_id billing_status created_at",
-            *[(1, 1, 0, "2023-11-01 12:00"), (2, 1, 1, "2023-11-10 12:00"), (3, 2, 0, "2023-12-01 04:00")],
+        shop_lookups=PRIORITIES,
+        us_profiles=rows("id", (1,), subscription_vertical_id=1),
+        us_subscription_changes=rows(
+            "id version status is_deleted changed_at",
+            (2, 1, 1, False, "2024-01-02 04:59"),
+            (1, 2, 0, False, "2024-01-04 05:00"),
+            (1, 1, 1, False, "2024-01-06 12:00"),
+            (1, 3, 0, True, "2024-01-08 12:00"),
+            customer_subscription_profile_id=1,
             subscription_type=3,
+            billing_status=1,
         ),
         eu_subscriptions=rows(
-            "subscription_id duration recurring_profile_id created_at",
-            *[(1, -1, 1, "2023-11-20"), (2, 2, None, "2023-10-05")],
-            market="es",
+            "subscription_id duration recurring_profile_id loaded_at", (1, -1, 1, "2024-01-03"), market="es"
         ),
-        eu_boxes=rows(
-            "subscription_id box_sku box_month",
-            *[(1, "A", "2023-12-01"), (1, "B0", "2024-01-01"), (2, "A", "2023-10-01"), (2, "A", "2023-11-01")],
-            market="es",
-            payment_status="paid_at",
-            shipping_status="shipped",
-        ),
-        shop_orders=rows("entity_id market status_id created_at", (1, "fr", 1, "2023-11-03")),
-        fr_lines=rows("id order_id quantity sub_active", (1, 1, -1, "YES")),
-        fr_line_boxes=rows("box_id", (7,), (10,), order_detail_id=1, sub_payment_status_id=1),
         subscription_actions=rows(
-            "market subscription_id action_name created_at",
-            *[("us", 1, None, "2023-11-20 12:00"), ("us", 3, None, "2023-12-09 12:00")],
-            *[("es", None, "SUSPEND", "2023-12-10"), ("es", None, "reactivate", "2023-12-15")],
-            cancellation_reason=201,
-            profile_id=1,
+            "action_name loaded_at", ("SUSPEND", "2024-01-05"), ("reactivate", "2024-01-07"), market="es", profile_id=1
+        ),
+        shop_orders=rows("entity_id market status_id", (1, "fr", 1)),
+        fr_line_changes=rows(
+            "id order_id quantity sub_active changed_at", (1, 1, -1, "YES", "2024-01-01"), version=1, **kept
+        ),
+        box_changes=rows(
+            "row_id market subscription_id box_sku payment_status order_detail_id box_id sub_payment_status_id",
+            (1, "es", 1, "B0", "paid_at", None, None, None),
+            (2, "fr", None, None, None, 1, 7, 1),
+            version=1,
+            changed_at="2024-01-02",
+            **kept,
         ),
+        shop_lookup_changes=[
+            *rows(
+                "row_id config_value changed_at",
+                *[(1, "b0", "2024-01-01"), (2, "B1", "2024-01-10")],
+                **{"kind": "config", "market": "es", "config_path": "box/current_sku", "version": 1, **kept},
+            ),
+            *rows(
+                "row_id box_id version stock changed_at",
+                *[(3, 7, 1, 5, "2024-01-01"), (3, 7, 2, 0, "2024-01-09"), (3, 7, 3, 5, "2024-01-12")],
+                (4, 8, 1, 5, "2024-01-01"),
+                **{"kind": "box", "market": "fr", "shipping_status_id": 1, **kept},
+            ),
+        ],
     )
-    points = rows_of(live_subs_history(spark, shop).where("segment = 'women'"), "market", "business_day", "live_subs")
-    assert changes_of(points) == {
-        "us": [("2023-11-01", 1), ("2023-11-30", 2), ("2023-12-09", 1)],
-        "es": [("2023-10-05", 1), ("2023-11-01", 0), ("2023-11-20", 1), ("2023-12-10", 0), ("2023-12-15", 1)],
-        "fr": [("2023-11-03", 1), ("2023-12-01", 0), ("2024-01-01", 1)],
+    assert changes_of(rows_of(live_subs_history(spark, shop), "market", "business_day", "value")) == {
+        "us": [("2024-01-01", 1), ("2024-01-04", 0), ("2024-01-08", 1)],
+        "es": [("2024-01-03", 1), ("2024-01-05", 0), ("2024-01-07", 1), ("2024-01-10", 0)],
+        "fr": [("2024-01-02", 1), ("2024-01-09", 0), ("2024-01-12", 1)],
     }
 
 
-def test_the_live_history_has_no_gaps_and_leads_up_to_the_published_count(spark, sample_shop):
-    points = rows_of(live_subs_history(spark, sample_shop))
+def test_the_live_history_has_no_gaps_and_ends_exactly_on_the_published_count(spark, sample_shop):
+    after_all_changes = datetime(2024, 3, 1)
+    points = rows_of(live_subs_history(spark, sample_shop, after_all_changes))
     published = kpi_values(Shop(spark, sample_shop), DEFAULT_AS_OF, metrics="live_subs")
     for market, segment, value in rows_of(published, "market", "segment", "value"):
-        days, counts, estimated = zip(*(point[2:] for point in points if point[:2] == (market, segment)), strict=True)
-        assert len(set(days)) == len(days) == (DEFAULT_AS_OF.date() - days[0]).days + 1
-        assert (counts[-1], estimated[-1]) == (value, False)
-        assert all(estimated[:-1]) and min(counts) >= 0
-        assert counts[-2] == pytest.approx(value, rel=0.1)
+        days, counts = zip(*(point[2:] for point in points if point[:2] == (market, segment)), strict=True)
+        assert len(set(days)) == len(days) == (after_all_changes.date() - days[0]).days + 1
+        assert counts[0] > 0 and counts[-1] == value

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxtally.metrics import headline
+from boxtally.metrics.values import kpi_values
 from boxtally.operators.joins import lookup_join
 from boxtally.reports import boards, churn, orders, products, suspensions, trends, waitlists
+from boxtally.rules import DEFAULT_AS_OF, MARKETS
 from boxtally.sources.shop import Shop
 from tests.compare import rows_of
+from tests.shops import YESTERDAY, rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "5000"}
 
@@ -43,20 +46,53 @@ def as_if_large(configure):
     ],
 )
 def test_all_periods_share_one_scan_that_is_limited_to_their_dates(spark, sample_shop, metric, table):
-    (scan,) = scans_of(metric(spark, sample_shop), table)
-    assert "GreaterThanOrEqual(created_at,2023-12-01" in scan
-    assert "LessThan(created_at,2024-02-01" in scan
+    counted = metric(spark, sample_shop)
+    key_filters = len(re.findall("BroadcastHashJoin.*filter_word", plan_of(counted)))
+    assert len(scans_of(counted, table)) == 1 + key_filters <= 2
+    for scan in scans_of(counted, table):
+        assert "GreaterThanOrEqual(created_at,2023-12-01" in scan
+        assert "LessThan(created_at,2024-02-01" in scan
+
+
+def shuffled_rows(node) -> int:
+    """The rows that all shuffles of an executed plan wrote."""
+    written = node.metrics().get("shuffleRecordsWritten")
+    own = written.get().value() if written.isDefined() and node.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(node.children().apply(number)) for number in range(node.children().size()))
+
+
+def test_ten_times_more_old_orders_barely_change_what_a_daily_close_shuffles(spark, make_shop, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def close(old_orders: int) -> tuple[list, int]:
+        dates = list(enumerate([YESTERDAY] * 100 + ["2023-05-05"] * old_orders))
+        ids, sold = [(number,) for number, _ in dates], {"status": "complete", "status_id": 1}
+        good = {"sku": "PRD", "product_type": "simple", "price": 5, "store_id": 1}
+        shop = make_shop(
+            shop_orders=[row for each in MARKETS for row in rows("entity_id created_at", *dates, market=each, **sold)],
+            shop_order_items=[row for each in MARKETS for row in rows("order_id", *ids, market=each, **good)],
+            eu_giftcards=rows("order_id", *ids, market="es"),
+            fr_lines=[{"id": number, "order_id": number, "line_type": "PROD"} for number, _ in dates],
+        )
+        values = kpi_values(Shop(spark, shop), DEFAULT_AS_OF, periods="yesterday")
+        return rows_of(values), shuffled_rows(values._jdf.queryExecution().executedPlan())
+
+    (values, shuffled), (same_values, shuffled_with_more) = close(1000), close(10_000)
+    assert values == same_values and sum(row[-1] for row in values) == 400
+    assert 400 < shuffled <= shuffled_with_more < 1.02 * shuffled
 
 
 def test_free_text_is_never_read_and_each_box_table_only_once(spark, sample_shop):
     board = boards.market_board(spark, sample_shop)
     assert not re.search("item_note|remark", plan_of(board))
     assert len(scans_of(board, "eu_boxes")) == len(scans_of(board, "fr_line_boxes")) == 1
+    assert len(scans_of(board, "shop_order_items")) == 1
 
 
-def test_only_the_tracked_waitlists_are_broadcast_whatever_their_size(spark, sample_shop):
-    (join,) = re.findall("BroadcastHashJoin.*", plan_of(boards.market_board(spark, sample_shop)))
-    assert "waitlist_id" in join
+def test_only_lookups_and_bounded_filters_are_broadcast_whatever_their_size(spark, sample_shop):
+    joins = re.findall("BroadcastHashJoin.*", plan_of(boards.market_board(spark, sample_shop)))
+    keys = sorted(re.search("filter_word|subscription_type|waitlist_id|$", join)[0] for join in joins)
+    assert keys == [*["filter_word"] * 4, "subscription_type", "waitlist_id"]
 
 
 @pytest.mark.parametrize(
@@ -82,8 +118,8 @@ def test_bucketed_catalog_tables_are_joined_without_a_shuffle(spark, messy_shop)
     shop.orders.write.bucketBy(8, "entity_id").saveAsTable("bucketed.shop_orders")
     shop.order_items.write.bucketBy(8, "order_id").saveAsTable("bucketed.shop_order_items")
     counted = headline.orders_us(spark, "catalog:bucketed")
-    (shuffle,) = re.findall("Exchange .*", plan_of(counted))
-    assert "period" in shuffle
+    totals, key_filter = re.findall(" Exchange .*", plan_of(counted))
+    assert "period" in totals and "order_id" not in key_filter
     assert rows_of(counted) == rows_of(headline.orders_us(spark, messy_shop))
 
 

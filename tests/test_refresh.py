@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from boxtally.columns import SchemaError
+from boxtally.folders import shared_folder
 from boxtally.operators.frames import constant_rows
 from boxtally.plans import refresh
 from boxtally.plans.tiles import TileFeed
@@ -56,6 +57,19 @@ def test_a_second_run_changes_nothing(spark, shop, output):
     assert rows_of(refresh.refresh_eu(spark, shop, output, "tick", MONDAY, "uk")) == first
 
 
+def test_a_retried_old_tick_replaces_newer_values_only_by_force(spark, shop, output):
+    refresh.tick(spark, shop, output, MONDAY, ["es"])
+    assert cancels(refresh.tick(spark, shop, output, SUNDAY, ["es"]), "es")["today"] == (0, MONDAY)
+    forced = refresh.refresh(spark, shop, output, "tick", SUNDAY, ["es"], force=True)
+    assert cancels(forced, "es")["today"] == (2, SUNDAY)
+
+
+def test_a_run_frees_its_steps_once_it_has_published(spark, shop, output):
+    before = set(Path(shared_folder(spark)).glob("boxtally/step-*"))
+    table = refresh.close_day(spark, shop, output, MONDAY, ["es"])
+    assert set(Path(shared_folder(spark)).glob("boxtally/step-*")) == before and table.count() == 4
+
+
 def test_a_tick_does_not_start_while_another_runs_for_its_market(spark, shop, output):
     with lease(spark, f"{output}/_leases", ["es-tick"]):
         with pytest.raises(AlreadyRunning):

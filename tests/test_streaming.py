@@ -9,11 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from boxtally.sinks.tables import VersionedTable
+from boxtally.operators.frames import constant_rows
+from boxtally.sinks.tables import VersionedTable, read_published
+from boxtally.sources.schemas import TABLES
 from boxtally.sources.shop import Shop
 from boxtally.streaming import counts
 from boxtally.streaming.daily_close import close_list_join_days
 from boxtally.streaming.jobs import read_arrivals
+from boxtally.streaming.state import Balances
 from tests.compare import rows_of, sql_rows
 from tests.shops import ES_CONFIG, TODAY, WAITLISTS, rows, write_table
 
@@ -71,7 +74,7 @@ def test_counts_equal_the_batch_history_despite_a_crash(feed, messy_shop, monkey
 
     def crash_once_the_second_batch_is_written(totals, values, version):
         write(totals, values, version)
-        if version == 2:
+        if version == 2 and totals.path.endswith("result"):
             raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -96,13 +99,17 @@ def test_a_later_reactivation_lowers_a_published_count(feed, empty_shop):
     assert rows_of(result, "grain", "cancels") == [("day", 0), ("month", 0)]
 
 
-def test_subtotals_leave_the_state_and_balances_stay(spark, feed, empty_shop, monkeypatch):
-    monkeypatch.setattr("boxtally.streaming.state.SUBTOTAL_LIFETIME", "0 seconds")
-    stream = feed(counts.count_net_cancels, "subscription_actions", empty_shop)
-    result = stream.run(*[actions((profile, "SUSPEND")) for profile in (1, 2, 3)], actions((1, "reactivate")))
-    assert rows_of(result, "grain", "cancels") == [("day", 2), ("month", 2)]
-    state = spark.read.format("statestore").load(f"{stream.job_dir}/_checkpoint")
-    assert rows_of(state.where("key.batch_time IS NOT NULL"), "key.subject") == [("1",), ("1",)]
+def test_balances_survive_folding_and_a_replayed_batch(spark, output):
+    balances = Balances(spark, output, {"key": "string"}, fold_after=2)
+
+    def move(number: int, *amounts: tuple) -> list[tuple]:
+        moved = balances.move(constant_rows(spark, {"key": "string", "amount": "bigint"}, amounts), number)
+        return rows_of(moved, "key", "before", "after")
+
+    assert move(0, ("a", -1), ("a", -1), (None, 5)) == [(None, 0, 5), ("a", 0, -2)]
+    assert move(1, ("a", 1)) == move(1, ("a", 1)) == [("a", -2, -1)]
+    assert move(2, (None, 1)) == [(None, 5, 6)]
+    assert move(3, ("a", 1), (None, 1)) == [(None, 6, 7), ("a", -1, 0)]
 
 
 def test_subscriptions_of_one_profile_change_sides_together(feed, make_shop):
@@ -132,24 +139,97 @@ def test_state_is_saved_although_no_subscription_exists_yet(feed, empty_shop, jo
     assert all(row[-1] == 0 for row in rows_of(result))
 
 
-def test_the_state_can_be_kept_in_rocksdb(feed, empty_shop, configure):
+def test_the_state_can_be_kept_in_rocksdb(feed, make_shop, configure):
     provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     configure({"spark.sql.streaming.stateStore.providerClass": provider})
-    stream = feed(counts.count_net_cancels, "subscription_actions", empty_shop)
-    result = stream.run(actions((1, "SUSPEND"), (2, "SUSPEND")), actions((1, "reactivate")))
-    assert rows_of(result, "grain", "cancels") == [("day", 1), ("month", 1)]
+    stream = feed(counts.count_list_joins, "us_invitations", make_shop(shop_lookups=WAITLISTS))
+    result = stream.run(sign_ups(("ana", TODAY, TODAY), ("ben", TODAY, TODAY)), sign_ups(("ANA", TODAY, TODAY)))
+    assert rows_of(result, "grain", "list_joins") == [("day", 2), ("month", 2)]
+
+
+def replace_extract(shop: str, table: str, records: list[dict]) -> None:
+    write_table(Path(shop, "_incoming"), table, records)
+    Path(shop, "_incoming").rename(Path(shop, f"{table}.parquet"))
 
 
-def test_a_running_job_keeps_its_table_current(feed, empty_shop):
-    stream = feed(counts.count_new_subs_eu, "eu_subscriptions", empty_shop)
+def today(result, *columns: str) -> list[tuple]:
+    return rows_of(result.where("grain = 'day'"), *columns)
+
+
+def test_a_running_job_counts_an_order_once_whether_it_or_its_items_come_first(feed, make_shop):
+    items = rows("order_id store_id", (1, 1), (2, 4), (1, 4), market="us", product_type="simple", price=5)
+    orders = rows("entity_id", (1,), (2,), market="us", status="complete", created_at=TODAY)
+    stream = feed(counts.count_orders, "shop_orders", shop := make_shop())
+    arrived = VersionedTable(stream.shop.spark, f"{shop}/shop_order_items", TABLES["shop_order_items"])
+
+    def add_items(count: int) -> None:
+        values = [tuple(map(item.get, arrived.columns)) for item in items[:count]]
+        arrived.write(constant_rows(stream.shop.spark, arrived.columns, values))
+
+    def wait_for(expected: list[tuple]) -> None:
+        deadline = time.monotonic() + 120
+        while today(job.result(), "segment", "order_count") != expected:
+            assert job.query.isActive and time.monotonic() < deadline
+            time.sleep(0.3)
+
+    add_items(0)
     job = stream.start(every="100 milliseconds")
     try:
-        for total in (1, 2):
-            stream.deliver([{"market": "uk", "subscription_id": total, "created_at": TODAY}])
-            job.queries[0].processAllAvailable()
-            assert rows_of(job.result(), "grain", "new_self") == [("day", total), ("month", total)]
+        add_items(1)
+        stream.deliver(orders)
+        wait_for([("women", 1)])
+        add_items(3)
+        wait_for([("men", 1), ("mixed", 1)])
     finally:
         job.stop()
+    assert today(stream.run(), "segment", "order_count") == [("men", 1), ("mixed", 1)]
+
+
+def test_a_gift_card_that_comes_later_makes_a_gift_even_across_a_crash(feed, make_shop, monkeypatch):
+    cards = rows("giftcard_id order_id", (1, 1), (2, 2), market="uk")
+    stream = feed(counts.count_new_subs_eu, "eu_subscriptions", shop := make_shop(eu_giftcards=cards[:1]))
+    subscriptions = rows("subscription_id order_id", (1, 1), (2, 2), (3, 3), market="uk", created_at=TODAY)
+    assert today(stream.run(subscriptions), "new_self", "new_gift") == [(2, 1)]
+
+    replace_extract(shop, "eu_giftcards", cards)
+    write = VersionedTable.write
+
+    def crash_after_the_open_rows(table, values, version):
+        write(table, values, version)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(VersionedTable, "write", crash_after_the_open_rows)
+        stream.run()
+    assert today(stream.run(), "new_self", "new_gift") == [(1, 2)]
+
+
+def test_actions_wait_for_their_french_line_as_one_row_per_day(spark, feed, make_shop):
+    lines = rows("id order_id", (1, 1), (2, 2))
+    stream = feed(counts.count_net_cancels, "subscription_actions", shop := make_shop(fr_lines=lines[:1]))
+    moves = rows("order_detail_id", (1,), *[(2,)] * 5000, market="fr", action_value=-1, created_at=TODAY)
+    assert today(stream.run(moves), "cancels") == [(1,)]
+    assert rows_of(read_published(spark, f"{stream.job_dir}/open_rows"), "line_id", "amount") == [(1, -1), (2, -5000)]
+    replace_extract(shop, "fr_lines", lines)
+    assert today(stream.run(), "cancels") == today(stream.run(), "cancels") == [(2,)]
+
+
+def test_one_job_keeps_both_distinct_counts_and_waits_for_new_subscriptions(spark, feed, make_shop, tmp_path):
+    def both(actions, *rest):
+        return counts.count_distinct_us(actions, read_arrivals(spark, "us_invitations", f"{tmp_path}/joins"), *rest)
+
+    subscriptions = rows("id customer_subscription_profile_id", (1, 1), (2, 1))
+    profiles = rows("id subscription_vertical_id", (1, 1))
+    shop = make_shop(shop_lookups=WAITLISTS, us_profiles=profiles, us_subscriptions=subscriptions[:1])
+    stream = feed(both, "subscription_actions", shop)
+    cancellations = rows("subscription_id", (1,), (2,), market="us", cancellation_reason=201, created_at=TODAY)
+    joins = sign_ups(("ana", TODAY, TODAY), ("ben", TODAY, TODAY), ("cy", TODAY, TODAY))
+
+    write_table(tmp_path / "joins" / "first.parquet", "us_invitations", joins[:2])
+    assert today(stream.run(cancellations), "cancels", "list_joins") == [(1, 2)]
+    write_table(tmp_path / "joins" / "second.parquet", "us_invitations", joins[1:])
+    replace_extract(shop, "us_subscriptions", subscriptions)
+    assert today(stream.run(cancellations), "cancels", "list_joins") == [(2, 3)]
 
 
 def sign_ups(*moves: tuple) -> list[dict]:
@@ -174,5 +254,5 @@ def test_a_day_is_frozen_at_its_close_and_later_rows_are_set_aside(spark, feed,
         ("late", "2024-01-10 12:00", "2024-01-11 05:01"), ("open", "2024-01-21 06:00", "2024-01-21 06:00")
     )
     assert rows_of(stream.run(afterwards)) == [*closed, ("women", date(2024, 1, 20), 1)]
-    assert rows_of(spark.read.parquet(f"{stream.job_dir}/late_rows"), "email") == [("late",)]
-    assert spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy") == "min"
+    assert rows_of(stream.run(sign_ups(("mislaid", "2024-01-10 12:00", "2024-01-10 12:00"))))[:1] == closed
+    assert rows_of(read_published(spark, f"{stream.job_dir}/late_rows"), "email") == [("late",), ("mislaid",)]

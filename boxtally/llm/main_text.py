@@ -6,23 +6,25 @@ distinct pages shows what belongs to the site's template. Blocks that such subst
 the unique runs stay. What no repeat can show, such as reader comments or the menu of a host with one page,
 is then checked against the markup.
 
-A large host is dealt at random into shards of bounded size, each with its own array. A template is told
-by the share of pages that have it, which is the same in every shard up to sampling error.
+A large host is dealt at random into shards of bounded size, each with its own array. A block is told
+by the share of pages that have it, which is the same in every shard up to sampling error. One that is on
+fewer than about one in a hundred pages of a large host is left to the markup.
 """
 
 import pickle
 import zlib
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import chain, count
+from functools import partial
+from itertools import chain, compress, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from boxtally.llm.arrays import offsets_of, run_starts
-from boxtally.llm.markup import ARTICLE, CHROME, Block, read_blocks
-from boxtally.llm.steps import Batch, checkpoint, map_batches, map_groups
+from boxtally.llm.markup import ARTICLE, PLAIN, Block, read_blocks
+from boxtally.llm.steps import Batch, checkpoint, map_batches, map_groups, readable
 from boxtally.llm.words import split_words
 
 HOST_PATTERN = r"^(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -33,7 +35,8 @@ RESULT = "page_id bigint, url string, text string, n_blocks int, n_repeated int,
 class TemplateRules:
     """What counts as a site's template.
 
-    A substring of ``min_tokens`` does if it occurs on two distinct pages and on ``min_share`` of the host's.
+    A block does if substrings of ``min_tokens`` cover half of it that occur on two or more distinct pages: on
+    ``min_share`` of the host's, or, like a rotating advert, on more pages than the bulk of its own page.
     Articles quote and copy each other, so within an article a block goes only if it is on ``sitewide_share``
     of the pages, and on ``sitewide_pages`` at least, and if such blocks are the smaller part of the article.
     A shard has about ``shard_pages`` pages or ``shard_bytes`` of HTML at most.
@@ -54,12 +57,12 @@ class TemplateRules:
         copy_of = [numbers[page] for page in packed]
         pages = [[Block(*fields) for fields in pickle.loads(zlib.decompress(page))] for page in numbers]
 
-        spreads = block_spreads(pages, self.min_tokens)
+        spreads, whole_spreads = block_spreads(pages, self.min_tokens)
         filled = sum(map(bool, pages))
-        repeated = spreads[0] >= max(2, self.min_share * filled)
-        sitewide = spreads[1] >= max(self.sitewide_pages, self.sitewide_share * filled)
+        common = spreads >= max(2, self.min_share * filled)
+        sitewide = whole_spreads >= max(self.sitewide_pages, self.sitewide_share * filled)
         cuts = offsets_of([len(page) for page in pages])[1:-1]
-        results = list(map(_main_text, pages, np.split(repeated, cuts), np.split(sitewide, cuts)))
+        results = list(map(_main_text, pages, *(np.split(each, cuts) for each in (spreads, common, sitewide))))
         columns = zip(*(results[number] for number in copy_of), strict=True)
         found = dict(zip(("text", "n_blocks", "n_repeated", "n_marked"), map(list, columns), strict=True))
         return {"page_id": shard["page_id"], "url": shard["url"], **found}
@@ -75,8 +78,8 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     in their URL form one host. Every row is answered, also with a null id, and copies of a page keep their
     text. Other columns are ignored, and an empty table gives an empty result.
     """
-    host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), HOST_PATTERN, 1).alias("host")
-    hosted = pages.select(F.col("page_id").cast("long"), "url", host, F.coalesce("html", F.lit("")).alias("text"))
+    host = F.regexp_extract(F.lower(readable("url")), HOST_PATTERN, 1).alias("host")
+    hosted = pages.select(F.col("page_id").cast("long"), "url", host, readable("html").alias("text"))
     load = F.greatest(F.octet_length("text").cast("long") * rules.shard_pages, F.lit(rules.shard_bytes))
     shards = F.ceil(F.sum(load) / (rules.shard_bytes * rules.shard_pages)).alias("shards")
     large_hosts = checkpoint(hosted.groupBy("host").agg(shards).where("shards > 1"))
@@ -145,32 +148,32 @@ def block_spreads(pages: list[list[Block]], length: int) -> np.ndarray:
     return np.stack([ascending[words.first[:-1] + words.counts // 2], ascending[words.first[:-1]]])
 
 
-def _main_text(blocks: list[Block], repeated: np.ndarray, sitewide: np.ndarray) -> tuple[str, int, int, int]:
-    """Remove the template, and then what the markup rules out. Without markup the article spans the unique runs."""
-    article = {number for number, block in enumerate(blocks) if block.zone == ARTICLE}
-    if not article:
-        prose = [number for number, block in enumerate(blocks) if block.zone != CHROME and not block.is_links]
-        unique = [number for number in prose if not repeated[number]] or [n for n in prose if not sitewide[n]]
-        if unique:
-            paths = {blocks[number].path for number in unique}
-            kindred = [number for number in prose if blocks[number].path in paths and not sitewide[number]]
-            article = _widened(unique[0], unique[-1], set(kindred) if sitewide.any() else set())
-
-    lengths = {number: len(blocks[number].text) for number in article}
-    is_copy = 2 * sum(length for number, length in lengths.items() if sitewide[number]) > sum(lengths.values())
-    remaining = [
-        number
-        for number in range(len(blocks))
-        if not (sitewide[number] and not is_copy if number in article else repeated[number])
-    ]
-    kept = [blocks[number].text for number in remaining if number in article and blocks[number].zone != CHROME]
-    return "\n\n".join(kept), len(blocks), len(blocks) - len(remaining), len(remaining) - len(kept)
-
-
-def _widened(first: int, last: int, kindred: set[int]) -> set[int]:
-    """A range of blocks, grown over the neighbours that are set like the article and are not on every page."""
-    while first - 1 in kindred:
-        first -= 1
-    while last + 1 in kindred:
-        last += 1
-    return set(range(first, last + 1))
+def _main_text(blocks: list[Block], spreads: np.ndarray, common: np.ndarray, sitewide: np.ndarray) -> tuple:
+    """Remove the template, and then what the markup rules out. Returns the text and the counts of blocks."""
+    lengths = np.array([len(block.text) for block in blocks], int)
+    own_spreads = np.repeat(spreads, lengths * ~common)
+    repeated = spreads > (np.median(own_spreads) if len(own_spreads) else 1)
+    in_article = np.array([block.zone == ARTICLE for block in blocks], bool)
+    if not in_article.any():
+        in_article = _unique_stretch(blocks, repeated, common, sitewide)
+    is_copy = 2 * lengths[in_article & sitewide].sum() > lengths[in_article].sum()
+    template = np.where(in_article, sitewide & ~is_copy, repeated)
+    marked = ~template & ~in_article
+    text = "\n\n".join(block.text for block in compress(blocks, ~template & ~marked))
+    return text, len(blocks), int(template.sum()), int(marked.sum())
+
+
+def _unique_stretch(blocks: list[Block], repeated: np.ndarray, common: np.ndarray, sitewide: np.ndarray) -> np.ndarray:
+    """The article of a page that declares none: its plain blocks from the first unique prose to the last.
+
+    Repeated prose in the same kind of element, such as a quoted last paragraph, counts too unless it is common.
+    """
+    plain = np.array([block.zone == PLAIN for block in blocks], bool)
+    prose = plain & ~np.array([block.is_links for block in blocks], bool)
+    unique = np.flatnonzero(prose & ~repeated if (prose & ~repeated).any() else prose & ~sitewide)
+    if not len(unique):
+        return np.zeros(len(blocks), bool)
+    paths = np.array([block.path for block in blocks])
+    body = np.union1d(unique, np.flatnonzero(prose & np.isin(paths, paths[unique]) & ~common))
+    plain[: body[0]] = plain[body[-1] + 1 :] = False
+    return plain

@@ -27,15 +27,16 @@ ENDED_BY = {
 }
 
 # Elements, ARIA roles, and words of classes and ids by which pages mark what is not their article.
-CHROME_ELEMENTS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
+CHROME_ELEMENTS = {"aside", "dialog", "footer", "menu", "nav"}
 CHROME_ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "navigation", "search"}
 CHROME_WORDS = set(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header
+    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
     masthead menu nav navbar navigation newsletter notice pagination popup promo related replies share sidebar social
     sponsor sponsored subscribe""".split()
 )
-# A class such as "has-sidebar" describes the layout around an element, not the element.
-LAYOUT_WORDS = {"category", "has", "no", "tag", "with"}
+# A class such as "has-sidebar" describes the layout around an element, as does any class of a page or heading.
+LAYOUT_WORDS = {"category", "content", "has", "layout", "no", "tag", "with"}
+UNLABELLED = {"html", "body", *HEADINGS}
 
 TOKEN = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -47,7 +48,8 @@ RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for n
 # A decimal reference of this many digits lies beyond Unicode, and can be too long for Python to convert.
 LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
-PLAIN, ARTICLE, CHROME = "plain", "article", "chrome"
+# Zones. A form can wrap a whole page, and an article's head holds its headline; otherwise both are chrome.
+PLAIN, ARTICLE, CHROME, FORM, ARTICLE_HEAD = "plain", "article", "chrome", "form", "article head"
 
 
 class Block(NamedTuple):
@@ -130,7 +132,7 @@ class _Reader:
         declared, hidden = _declared(name, attributes) if attributes and name != "a" else (None, False)
         unread = parent.unread or hidden or name in UNREAD or (declared == CHROME and not is_block)
         if is_block:
-            depth, path = len(self.stack), zlib.crc32(name.encode(), parent.path)
+            depth, path = len(self.stack), zlib.crc32(b"p" if name in HEADINGS else name.encode(), parent.path)
             zone = self._zone(name, declared, parent)
         else:
             depth, path, zone = parent.block_depth, parent.path, parent.zone
@@ -140,11 +142,15 @@ class _Reader:
     def _zone(self, name: str, declared: str | None, parent: _Element) -> str:
         if name == "main" or declared == ARTICLE:
             return ARTICLE
+        if name == "header" or declared == ARTICLE_HEAD:
+            return ARTICLE_HEAD if parent.zone in (ARTICLE, ARTICLE_HEAD) else CHROME
         if name in CHROME_ELEMENTS or declared == CHROME:
             return CHROME
-        if name == "h1" and self.open_names["article"] == 1 and not self.open_names["aside"]:
+        if name == "form":
+            return FORM if parent.zone == PLAIN else CHROME
+        if name == "h1" and parent.zone == ARTICLE_HEAD:
             return ARTICLE
-        return ARTICLE if name == "article" and parent.zone == PLAIN else parent.zone
+        return ARTICLE if name == "article" and parent.zone in (PLAIN, FORM) else parent.zone
 
     def close(self, name: str) -> None:
         """End the innermost element of this name. An inline end tag never ends the block around it."""
@@ -165,6 +171,7 @@ def _declared(name: str, attributes: str) -> tuple[str | None, bool]:
     if values.get("role") == "main" or values.get("itemprop") == "articlebody":
         return ARTICLE, hidden
     labels = [re.split(r"[\W\d_]+", label) for label in f"{values.get('class', '')} {values.get('id', '')}".split()]
-    labelled = any(words[0] not in LAYOUT_WORDS and not CHROME_WORDS.isdisjoint(words) for words in labels)
-    is_chrome = values.get("role") in CHROME_ROLES or (labelled and name not in {"html", "body", *HEADINGS})
-    return CHROME if is_chrome else None, hidden
+    words = {word for label in labels if label[0] not in LAYOUT_WORDS and name not in UNLABELLED for word in label}
+    if values.get("role") in CHROME_ROLES or words & CHROME_WORDS:
+        return CHROME, hidden
+    return ARTICLE_HEAD if "header" in words else None, hidden

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,10 +39,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def readable(text: Column | str) -> Column:
+    """A text that Python can decode: null becomes empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of the rows that have an id. A null text becomes empty."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.where("doc_id IS NOT NULL")
+    """``doc_id`` and the ``readable`` text of the rows that have an id."""
+    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), readable("text").alias("text"))
 
 
 def arrow_schema(columns: str) -> pa.Schema:

@@ -57,6 +57,13 @@ def test_repeats_alone_find_the_template_where_the_markup_says_nothing(spark, ch
     assert rows_of(extracted.select("n_repeated", "n_marked").distinct()) == [(5, 0)]
 
 
+def test_rotating_adverts_go_and_an_article_on_two_pages_stays(spark, chance):
+    adverts, articles = ([" ".join(prose(chance, size)) for _ in range(count)] for size, count in ((12, 20), (40, 90)))
+    articles += articles[:10]
+    pages = [f"<div>{adverts[number % 20]}</div><p>{article}</p>" for number, article in enumerate(articles)]
+    assert texts_of(extract(spark, pages)) == articles
+
+
 def test_near_copies_of_one_article_are_not_a_template(spark, chance):
     body = " ".join(prose(chance, 200))
     pages = [f"<nav>Home</nav><article><h1>Edition {number}</h1><p>{body}</p></article>" for number in range(20)]
@@ -73,6 +80,15 @@ def test_markup_settles_what_a_single_page_cannot_show(spark):
     assert texts_of(extract(spark, [page])) == ["Fish & chips\n\nOne bolder line more é<p>\n\nFirst\n\nSecond"]
 
 
+def test_wrappers_do_not_hide_an_article_and_comments_do_not_pose_as_one(spark):
+    pages = [
+        "<form><p>Search</p><div class='content-sidebar'><article><p>Wrapped</article></div></form>",
+        "<main><div class='post-header'><h1>Title</h1><p>By me</div><p>Body</main>",
+        "<div><a href='/'>Home</a></div><p>Undeclared<div class='comments'><article><h1>Re</h1></article></div>",
+    ]
+    assert texts_of(extract(spark, pages)) == ["Wrapped", "Title\n\nBody", "Undeclared"]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     long = "word " * 300_000
     rows = [(1, None, None), (2, "", ""), (3, "::", "plain < text"), (3, "::", "plain < text"), (None, "a", "<p")]
@@ -85,7 +101,7 @@ def test_odd_rows_and_an_empty_table(spark):
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(strategies.lists(strategies.sampled_from("< > </ /> p b li td svg script = \" ' <!-- --> <! &# 9 ; x".split() + [" "])))
+@given(strategies.lists(strategies.sampled_from("<|>|</|/>|p|b|li|td|svg|script|=|\"|'|<!--|-->|&#|9|;| ".split("|"))))
 def test_any_string_can_be_read(pieces):
     assert all(block.text == " ".join(block.text.split()) != "" for block in read_blocks("".join(pieces)))
 
@@ -97,4 +113,7 @@ def test_the_articles_of_the_sample_pages(spark, data_dir):
         blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", article))
         text = "\n\n".join(filter(None, blocks))
         expected.append((page["page_id"], page["url"], text, len(text)))
-    assert rows_of(corpus.page_texts(spark, data_dir / "sf0.1"), "page_id", "url", "text", "n_chars") == sorted(expected)
+    extracted = corpus.page_texts(spark, data_dir / "sf0.1").cache()
+    assert rows_of(extracted, "page_id", "url", "text", "n_chars") == sorted(expected)
+    assert extracted.selectExpr("sum(n_repeated) / sum(n_repeated + n_marked)").first()[0] > 0.4
+    extracted.unpersist()

@@ -27,6 +27,8 @@ LARGEST_SQUARED_NORM = 2.0**62
 # Ceilings are raised by this share of the squared norms involved, far more than rounding can lower them.
 ROUNDING_MARGIN = 1e-6
 ANNULUS_ROWS = 256
+# A block of queries is shuffled once for this many pages of a pivot.
+SHELF_PAGES = 32
 PIVOT_REFINEMENTS = 8
 MATCHES = "query_id bigint, vec_id bigint, score bigint"
 
@@ -98,10 +100,11 @@ class PivotIndex:
             .selectExpr("query_id", "vector", "floor", "inline(visits)")
             .groupBy("pivot", "pages", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
             .agg(F.collect_list(F.struct("query_id", "vector", "floor")).alias("queries"))
-            .selectExpr("pivot", "explode(sequence(0, pages - 1)) AS page", "queries")
-            .repartition(shuffle_partitions(queries.sparkSession), "pivot", "page")
+            .selectExpr("pivot", f"explode(sequence(0, (pages - 1) div {SHELF_PAGES})) AS shelf", "queries")
+            .repartition(shuffle_partitions(queries.sparkSession), "pivot", "shelf")
         )
-        return map_batches(packed.join(self.pages, ["pivot", "page"]), scan, MATCHES)
+        shelved = self.pages.withColumn("shelf", F.expr(f"page div {SHELF_PAGES}"))
+        return map_batches(packed.join(shelved, ["pivot", "shelf"]), scan, MATCHES)
 
 
 def build_index(vectors: DataFrame, pivots: int = 64, sample_rows: int = 4096, page_rows: int = 2048) -> PivotIndex:

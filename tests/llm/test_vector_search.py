@@ -27,6 +27,7 @@ def search(spark, rows, query_ids, k=5, **settings):
 @pytest.mark.parametrize("width", [2, 24])
 def test_results_equal_brute_force_with_unequal_norms_ties_and_a_hot_vector(spark, chance, width, monkeypatch):
     monkeypatch.setattr(vector_search, "ANNULUS_ROWS", 8)
+    monkeypatch.setattr(vector_search, "SHELF_PAGES", 2)
     centres = [[chance.randint(-200, 200) for _ in range(width)] for _ in range(8)]
     rows = [[x + chance.randint(-25, 25) for x in chance.choice(centres)] for _ in range(800)]
     rows += [centres[0]] * 400 + [[0] * width] * 3

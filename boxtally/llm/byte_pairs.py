@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import Column, SparkSession, functions as F
 
 from boxtally.llm.arrays import offsets_of
-from boxtally.llm.steps import bound_batches
+from boxtally.llm.steps import bound_batches, readable
 
 # The pieces that are encoded separately: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -111,12 +111,12 @@ class BytePairCodec:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             packed_ids = _PackedIds(ranks.value).__getitem__
             for texts in batches:
-                packed = [b"".join(map(packed_ids, splitter.findall(text or ""))) for text in texts.to_pylist()]
+                packed = [b"".join(map(packed_ids, splitter.findall(text))) for text in texts.to_pylist()]
                 offsets = offsets_of([len(ids) // 4 for ids in packed]).astype(np.int32)
                 yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
         # The mark keeps the optimizer from encoding once more for every use of the column.
-        return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
+        return F.arrow_udf(encode, "array<int>").asNondeterministic()(readable(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for; null if the list is null or holds a null or unknown id."""

@@ -18,7 +18,7 @@ from boxtally.llm.main_text import extract_main_text
 from boxtally.llm.mixing import Dimension, Mixture, marker_topic, word_count
 from boxtally.llm.near_duplicates import near_duplicate_classes
 from boxtally.llm.quality import OrdinalModel, fit_ordinal, is_selected
-from boxtally.llm.steps import checkpoint, identified_texts
+from boxtally.llm.steps import checkpoint, readable
 from boxtally.llm.substrings import remove_repeats
 from boxtally.llm.threads import render_chats, thread_messages
 from boxtally.llm.vector_search import build_index, quantize
@@ -107,7 +107,7 @@ def nearest_embeddings(spark: SparkSession, corpus_dir: str, k: int = 5, query_e
 def exact_duplicate_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document with the copy of it that stays, and a digest of its text."""
     docs = read_table(spark, corpus_dir, "documents")
-    digests = identified_texts(docs).select("doc_id", F.sha2("text", 256).alias("text_sha256"))
+    digests = docs.selectExpr("doc_id", "sha2(coalesce(text, ''), 256) AS text_sha256")
     return duplicate_groups(docs).join(digests, "doc_id")
 
 
@@ -137,42 +137,60 @@ def chat_transcripts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """The rows that a model of the corpus's labels takes for clean; see ``OrdinalModel.assess`` for odd rows."""
+    """The rows that a model of the corpus's labels gives at least an even chance of being clean.
+
+    Only the whole text counts: null is judged like empty, and repeated rows stay or go together. All
+    columns pass through, and no rows give no rows.
+    """
     return quality_model(spark, corpus_dir).select(docs, CLEAN)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """One row for each distinct text, with all its columns; see ``duplicate_groups`` for odd rows."""
+    """Of rows whose whole texts are identical, the one with the largest id. Null equals empty.
+
+    A repeated row stays once, and a row without an id goes. All columns pass through, and no rows give no rows.
+    """
     return _kept_rows(docs, duplicate_groups(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """One row for each class of near duplicates, with all its columns; see ``near_duplicate_classes`` for odd rows."""
+    """Of each class of near duplicates, the row with the smallest id. Null and blank texts are one class.
+
+    A repeated row stays once, and a row without an id goes. All columns pass through, and no rows give no rows.
+    """
     return _kept_rows(docs, near_duplicate_classes(docs))
 
 
 def _kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Apply decisions by id. Of a repeated row one stays, and only such rows are shuffled to find it."""
+    """Apply decisions by id. Only rows whose id repeats need to be grouped to keep one of them."""
     docs = docs.where("doc_id IS NOT NULL")
     dropped = checkpoint(decisions.where("NOT kept").select("doc_id"))
-    repeated = checkpoint(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    single = docs.join(dropped.union(repeated), "doc_id", "left_anti").select(*_quoted(docs.columns))
+    repeated = checkpoint(docs.groupBy("doc_id").count().where("count > 1").select("doc_id").subtract(dropped))
+    set_apart = dropped.union(repeated)
+    single = docs.join(set_apart, docs.doc_id == set_apart.doc_id, "left_anti")
     if repeated.isEmpty():
         return single
-    survivors = docs.join(repeated.subtract(dropped), "doc_id", "left_semi")
-    return single.unionByName(survivors.dropDuplicates(["doc_id"]))
-
-
-def _quoted(names: list[str]) -> list[str]:
-    return ["`" + name.replace("`", "``") + "`" for name in names]
+    return single.union(docs.join(repeated, docs.doc_id == repeated.doc_id, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """The rows drawn for the training mixture; see ``Mixture.draw`` for odd rows."""
+    """The rows drawn for the training mixture, by the words of their whole texts.
+
+    A null source or language is a value of its own, a null text has no words, and repeated rows stay or go
+    together. All columns pass through, and no rows give no rows.
+    """
     return training_mixture().sample(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each row's ``doc_id``, ``lang``, ``source``, ``token_ids`` and ``n_tokens``. A null text has no tokens."""
-    ids = byte_pair_codec(spark, tokenizer_dir).encode("text").alias("token_ids")
-    return docs.select("doc_id", "lang", "source", ids).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Each row's ``doc_id``, ``lang``, ``source``, ``token_ids``, ``n_tokens``, and whether it ``decodes_back``.
+
+    Texts are encoded whole, and a null or empty one has no tokens. Every row is answered, also a repeated one
+    or one with nulls. Other columns are left out, and no rows give no rows.
+    """
+    codec = byte_pair_codec(spark, tokenizer_dir)
+    digest = F.sha2(readable("text"), 256).alias("digest")
+    encoded = docs.select("doc_id", "lang", "source", codec.encode("text").alias("token_ids"), digest)
+    decodes_back = F.sha2(codec.decode("token_ids"), 256) == F.col("digest")
+    counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return counted.withColumn("decodes_back", decodes_back).drop("digest")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from boxtally.llm.arrays import offsets_of, run_lengths, run_starts
-from boxtally.llm.steps import Batch, arrow_schema, bound_batches, checkpoint, identified_texts, shuffle_partitions
+from boxtally.llm.steps import Batch, arrow_schema, bound_batches, checkpoint, shuffle_partitions
 from boxtally.operators.joins import lookup_join
 
 # The directory never has more than 2 ** MAX_DEPTH slots, which bounds what is collected and broadcast.
@@ -70,8 +70,8 @@ def duplicate_groups(
     left out and other columns are ignored. An id names one text, so a repeated row counts once. An empty
     table gives an empty result.
     """
-    keyed = identified_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    keyed = keyed.withColumn("key", key(F.col("text")).cast("long"))
+    texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id)", "binary(coalesce(text, '')) AS text")
+    keyed = texts.withColumn("key", key(F.col("text")).cast("long"))
     index = checkpoint(_fill_buckets(keyed, _plan_directory(keyed, bucket_bytes)))
 
     overflow = index.where("text IS NOT NULL").select("key", "doc_id", "text", F.lit(False).alias("overflows"))

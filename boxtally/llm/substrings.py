@@ -137,8 +137,8 @@ class _Search:
         there = theirs.first[passage] + hits.field("source_start").to_numpy() - skipped[passage]
 
         codes = pc.dictionary_encode(pa.concat_arrays([words.spellings(), theirs.spellings()])).indices.to_numpy()
-        room_left = np.minimum(here - words.first[doc], there - theirs.first[passage])
         room_right = np.minimum(words.first[doc + 1] - here, theirs.first[passage + 1] - there)
+        room_left = np.minimum(here - words.first[doc], there - theirs.first[passage]) * (room_right > 0)
         there += len(words.starts)
         left = _agreement(codes, here - 1, there - 1, -1, np.minimum(room_left, self.slack))
         right = _agreement(codes, here, there, 1, np.minimum(room_right, self.min_words))

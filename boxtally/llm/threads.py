@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from boxtally.llm.arrays import lists
 from boxtally.llm.quotes import own_text, passages, quote_levels
-from boxtally.llm.steps import Batch, checkpoint, map_batches
+from boxtally.llm.steps import Batch, checkpoint, map_batches, readable
 from boxtally.llm.trees import numbered, preorder
 from boxtally.operators.joins import lookup_join
 
@@ -31,7 +31,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     one turn are ordered by role and a digest of their text. Identical rows count once. Rows without a
     ``conv_id`` are left out, other columns are ignored, and an empty table gives an empty result.
     """
-    text = F.coalesce("text", F.lit(""))
+    text = readable("text")
     plain = messages.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long"),
         F.col("turn").cast("long"),

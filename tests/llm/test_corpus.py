@@ -5,9 +5,11 @@ import pytest
 
 from boxtally.definitions import definition
 from boxtally.llm import corpus
+from boxtally.llm.licenses import scan_licenses
 from boxtally.llm.steps import checkpoint
+from boxtally.llm.substrings import remove_repeats
 from tests.compare import rows_of
-from tests.llm.corpora import edited, frame
+from tests.llm.corpora import edited, frame, prose
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 FILTERS = (corpus.keep_clean, corpus.drop_exact_duplicates, corpus.drop_near_duplicates, corpus.mix_sources)
@@ -32,7 +34,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, chance):
     clean, junk, toxic = (suitable.where(test).first().text for test in ("quality > toxic", "quality = 0", "toxic = 1"))
     words = clean.split()
     texts = [junk, toxic, clean, clean, " ".join(edited(chance, words, 2))]
-    texts += [" ".join(chance.sample(words, len(words))) for _ in range(40)] + [" ".join(chance.choices(words, k=50_000))]
+    texts += [" ".join(chance.sample(words, len(words))) for _ in range(40)]
+    texts += [" ".join(chance.choices(words, k=50_000))]
     rows = [(doc_id, text, ["en", None][doc_id % 2], None, None) for doc_id, text in enumerate(texts)]
     docs = frame(spark, COLUMNS, [*rows, rows[7]])
 
@@ -44,8 +47,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, chance):
     assert kept[:3] == [sorted([*range(2, 46), 7]), list(range(3, 46)), [3, *range(5, 46)]]
     assert set() < set(kept[3]) < set(kept[2])
 
-    decoded = corpus.tokenize(spark, docs, folder).select("doc_id", corpus.byte_pair_codec(spark).decode("token_ids"))
-    assert rows_of(decoded) == [(doc_id, texts[doc_id].encode()) for doc_id in kept[3]]
+    decoded = corpus.byte_pair_codec(spark).decode("token_ids")
+    tokens = corpus.tokenize(spark, docs, folder).select("doc_id", decoded, "decodes_back")
+    assert rows_of(tokens) == [(doc_id, texts[doc_id].encode(), True) for doc_id in kept[3]]
 
 
 @pytest.mark.parametrize("stage", [*FILTERS, corpus.tokenize])
@@ -56,3 +60,13 @@ def test_a_stage_takes_nulls_and_no_rows(spark, data_dir, stage):
     exact = {corpus.drop_exact_duplicates: {2}, corpus.drop_near_duplicates: {1}, corpus.tokenize: {None, 1, 2}}
     found = {doc_id for (doc_id,) in rows_of(stage(spark, nulls, folder), "doc_id")}
     assert found == exact[stage] if stage in exact else found <= {None, 1, 2}
+
+
+def test_broken_bytes_and_an_id_with_two_texts_stop_nothing(spark, chance):
+    words = prose(chance, 300)
+    rows = [(doc_id, " ".join(text), None, None, None) for doc_id in (1, 2) for text in (words, words[250:])]
+    # Each text is deliberately corrupted: it ends in the first byte of a three-byte character.
+    docs = frame(spark, COLUMNS, rows).selectExpr("doc_id", "lang", "source", "text || string(x'E2') AS text")
+    assert rows_of(remove_repeats(docs), "doc_id", "n_words") == [(1, 50), (1, 300), (2, 50), (2, 300)]
+    assert rows_of(scan_licenses(docs), "matches") == [([],)] * 4
+    assert rows_of(corpus.tokenize(spark, docs, ""), "decodes_back") == [(True,)] * 4

@@ -32,7 +32,8 @@ def test_nested_rewrapped_and_unknown_quotes(spark):
 
 def test_random_trees_are_walked_depth_first_however_deep_or_wide(spark, chance, monkeypatch):
     monkeypatch.setattr(trees, "SIBLING_BLOCK", 16)
-    shapes = [(300, lambda turn: max(0, turn - 2)), (200, lambda turn: 0), *[(n, chance.randrange) for n in range(1, 20)]]
+    shapes = [(300, lambda turn: max(0, turn - 2)), (200, lambda turn: 0)]
+    shapes += [(size, chance.randrange) for size in range(1, 20)]
     rows, expected = [], []
     for conv_id, (size, parent_of) in enumerate(shapes):
         said, children = [" ".join(prose(chance, 6)) for _ in range(size)], defaultdict(list)

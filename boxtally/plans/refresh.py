@@ -90,10 +90,10 @@ def _plans(shop: Shop, as_of: datetime, markets: Collection[str], periods: Colle
 
 
 def _merge(stored: DataFrame, values: DataFrame, force: bool) -> DataFrame:
-    """Per key the later row, and of equally late ones the fresh one. There are never more than 97 keys."""
+    """Per key the later row, and of equally late ones the fresh one."""
     both = stack([stored.withColumn("is_fresh", F.lit(False)), values.withColumn("is_fresh", F.lit(True))])
     precedence = ("is_fresh", "as_of") if force else ("as_of", "is_fresh")
-    winners = both.coalesce(1).groupBy(*KPI_KEY).agg(F.max(F.struct(*precedence, "value")).alias("winner"))
+    winners = both.groupBy(*KPI_KEY).agg(F.max(F.struct(*precedence, "value")).alias("winner"))
     return winners.select(*KPI_KEY, "winner.*")
 
 

@@ -5,6 +5,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally import rules
+from boxtally.folders import materialize
 from boxtally.functions.clock import month_of, us_month, whole_days
 from boxtally.functions.periods import month_label
 from boxtally.metrics import eu, fr, us
@@ -49,7 +50,7 @@ def gift_conversion_us(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     gifted = us.with_segment(openers.where(f"opener.subscription_type = {rules.US_GIFT_TYPE}"), shop.us_profiles)
     outcomes = first_following(
-        gifted.selectExpr("profile_id", "segment", "opener.created_at AS gifted_at"),
+        materialize(gifted.selectExpr("profile_id", "segment", "opener.created_at AS gifted_at")),
         dated.where(us.is_recurring()).withColumnRenamed("created_at", "converted_at"),
         ["profile_id"],
         since="gifted_at",

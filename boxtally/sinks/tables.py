@@ -132,6 +132,11 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return VersionedTable(rows.sparkSession, path, dict(rows.dtypes)).write(rows)
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether a job has completed a write of the table at ``path``."""
+    return _latest_write(Folder(spark, path)) is not None
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """A table that a job keeps: its current version, or all batches if it is a log."""
     folder = Folder(spark, path)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxtally.columns import check_columns
 from boxtally.folders import Folder
 from boxtally.settings import DEFAULTS, Settings
-from boxtally.sinks.tables import read_published
+from boxtally.sinks.tables import is_published, read_published
 from boxtally.sources.action_dumps import ActionLog
 from boxtally.sources.extracts import COPY_HOLDERS, extract_path, read_catalog_table, read_extract, read_market_copies
 from boxtally.sources.order_copy import OrderCopy
@@ -67,8 +67,10 @@ class Shop:
             rows = OrderCopy(self.spark, stored.path).read()
         elif stored.has("_checkpoint"):
             rows = ActionLog(self.spark, stored.path).accepted.read()
-        else:
+        elif is_published(self.spark, stored.path):
             rows = read_published(self.spark, stored.path)
+        else:
+            return None
         check_columns(stored.path, rows.schema, TABLES[name])
         return rows.select(*TABLES[name])
 

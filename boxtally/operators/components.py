@@ -19,11 +19,11 @@ def component_labels(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         moves = materialize(_moves(edges, _order(len(passes))))
         passes.append(moves)
-        edges = materialize(_simple(_relabel(_relabel(edges, "a", moves), "b", moves)))
+        edges = materialize(_simple(relabel(relabel(edges, "a", moves), "b", moves)))
 
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for moves in reversed(passes):
-        labels = _relabel(moves, "component", labels)
+        labels = relabel(moves, "component", labels)
     return labels
 
 
@@ -42,7 +42,7 @@ def _moves(edges: DataFrame, order: str) -> DataFrame:
     return offers.groupBy("node").agg(F.expr(f"min_by(target, {order.format('target')}) AS component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels; a node without one stays."""
     labelled = lookup_join(rows, labels.selectExpr(f"node AS {column}", "component AS label"), [column], "left")
     return labelled.withColumn(column, F.coalesce("label", column)).drop("label")

@@ -1,6 +1,6 @@
 -- The tables are rebuilt for every day, and each day is counted by itself.
 WITH days AS (
-    SELECT CAST(unnest(generate_series(CAST(min(changed_at) AS DATE) - 1, DATE '2024-01-15', INTERVAL 1 DAY)) AS DATE) AS day
+    SELECT unnest(generate_series(min(changed_at)::DATE - 1, DATE '2024-01-15', INTERVAL 1 DAY))::DATE AS day
     FROM (SELECT changed_at FROM us_subscription_changes UNION ALL SELECT changed_at FROM box_changes)
 ), subscriptions AS (
     FROM us_subscription_changes JOIN days ON changed_at < day + INTERVAL 29 HOUR
@@ -38,11 +38,16 @@ WITH days AS (
     WHERE market IN ('es', 'uk') AND loaded_at < day + 1
 ), fr AS (
     SELECT l.day, l.id, quantity, lower(sub_active) = 'yes' AS active, box_id, sub_payment_status_id != 7 AS taken,
-           CASE WHEN shipping_status_id IN (4, 5) THEN 1 WHEN shipping_status_id IN (1, 2) AND active THEN 2 END AS stage
+           CASE WHEN shipping_status_id IN (4, 5) THEN 1
+                WHEN shipping_status_id IN (1, 2) AND active THEN 2
+           END AS stage
     FROM lines l JOIN boxes b ON b.day = l.day AND b.market = 'fr' AND order_detail_id = l.id
     WHERE order_id IN (SELECT order_id FROM $fr_valid_orders)
 ), current_boxes AS (
-    SELECT day, min(box_id) AS box_id FROM lookups WHERE kind = 'box' AND stock > 0 AND shipping_status_id < 3 GROUP BY day
+    SELECT day, min(box_id) AS box_id
+    FROM lookups
+    WHERE kind = 'box' AND stock > 0 AND shipping_status_id < 3
+    GROUP BY day
 ), live AS (
     SELECT 'us' AS market, IF(subscription_vertical_id = 1, 'women', 'men') AS segment, day
     FROM us

@@ -2,8 +2,6 @@
 
 from datetime import date, datetime
 
-import pytest
-
 from boxtally.metrics.values import kpi_values
 from boxtally.plans import history
 from boxtally.plans.unified import unified_subscriptions

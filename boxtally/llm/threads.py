@@ -12,7 +12,7 @@ from boxtally.llm.arrays import lists
 from boxtally.llm.quotes import own_text, passages, quote_levels
 from boxtally.llm.steps import Batch, checkpoint, map_batches, readable
 from boxtally.llm.trees import numbered, preorder
-from boxtally.operators.joins import lookup_join
+from boxtally.operators.joins import lookup_join, prefilter
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 PARSED = """conv_id bigint, turn bigint, role string, digest binary, text string,
@@ -31,30 +31,32 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     one turn are ordered by role and a digest of their text. Identical rows count once. Rows without a
     ``conv_id`` are left out, other columns are ignored, and an empty table gives an empty result.
     """
-    text = readable("text")
     plain = messages.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long"),
         F.col("turn").cast("long"),
         F.col("role").cast("string"),
-        F.unhex(F.sha2(text, 256)).alias("digest"),
-        text.alias("text"),
+        readable("text").alias("text"),
     )
-    identity = ["conv_id", "turn", "role", "digest"]
-    parsed = numbered(checkpoint(map_batches(plain.dropDuplicates(identity), _parse, PARSED)), identity, "node")
+    # A digest stands for each message, so that the texts are shuffled only once, at the end.
+    digested = plain.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 224)))
+    parsed = checkpoint(map_batches(digested, _parse, PARSED))
+    order = ["conv_id", "turn", "role", "digest"]
+    nodes = numbered(parsed.select(*order).distinct(), order, "node")
 
-    extents = parsed.groupBy("conv_id").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    extents = nodes.groupBy("conv_id").agg(F.min("node").alias("first"), F.count("*").alias("size"))
     replies = checkpoint(
-        lookup_join(parsed.select("conv_id", "node"), extents, ["conv_id"])
-        .join(_quoted_messages(parsed), "node", "left")
+        lookup_join(nodes.select("conv_id", "node"), extents, ["conv_id"])
+        .join(_quoted_messages(parsed, nodes), "node", "left")
         .withColumn("parent", F.expr("IF(node = first, NULL, coalesce(quoted, node - 1))"))
     )
     # A conversation in which every message answers the one before is in reply order already.
     branching = replies.where("parent != node - 1").select("conv_id").distinct()
     positions = preorder(checkpoint(lookup_join(replies, branching, ["conv_id"])))
 
-    turns = parsed.selectExpr("node AS parent", "turn AS replies_to")
+    turns = nodes.selectExpr("node AS parent", "turn AS replies_to")
     placed = lookup_join(replies, turns, ["parent"], "left", spread_nulls_by="node").join(positions, "node", "left")
-    return parsed.join(placed.drop("conv_id"), "node").selectExpr(
+    placed = placed.drop("conv_id").join(nodes.select("node", "digest"), "node")
+    return parsed.drop("passages").dropDuplicates(["digest"]).join(placed, "digest").selectExpr(
         "conv_id",
         "coalesce(position, node - first) AS position",
         "turn",
@@ -91,9 +93,10 @@ def _parse(batch: Batch) -> dict:
     }
 
 
-def _quoted_messages(parsed: DataFrame) -> DataFrame:
+def _quoted_messages(parsed: DataFrame, nodes: DataFrame) -> DataFrame:
     """For each ``node`` that quotes an earlier message, the ``quoted`` one that it replies to."""
-    said = parsed.selectExpr("conv_id", "node", "inline(passages)")
+    with_quotes = prefilter(parsed, parsed.where("array_max(passages.depth) > 0"), ["conv_id"])
+    said = with_quotes.join(nodes.select("digest", "node"), "digest").selectExpr("conv_id", "node", "inline(passages)")
     origins = said.where("depth = 0").groupBy("conv_id", "passage").agg(F.min("node").alias("quoted"))
     votes = (
         lookup_join(said.where("depth > 0"), origins, ["conv_id", "passage"])

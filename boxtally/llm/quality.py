@@ -144,13 +144,7 @@ def fit_ordinal(
     columns = "doc_id bigint, grade double, slots array<int>, values array<float>"
     examples = map_batches(texts.join(F.broadcast(sample), "doc_id"), featurize, columns)
     examples = checkpoint(examples.dropDuplicates(["doc_id"]).withColumn("draw", F.xxhash64("doc_id")))
-
-    draws, sizes = examples.select("draw", F.size("slots")).toArrow().sort_by("draw").columns
-    beyond = draws.to_numpy()[np.cumsum(sizes.to_numpy()) > max_features]
-    table = (examples.where(F.col("draw") < int(beyond[0])) if len(beyond) else examples).toArrow().sort_by("draw")
-    slots, values = (pc.list_flatten(table[name]).to_numpy() for name in ("slots", "values"))
-    examples = _Examples(table["grade"].to_numpy(), pc.list_value_length(table["slots"]).to_numpy(), slots, values)
-    return _maximise_likelihood(examples, bits, sparsity, steps)
+    return _maximise_likelihood(_first_examples(examples, max_features), bits, sparsity, steps)
 
 
 class _Examples(NamedTuple):
@@ -162,6 +156,15 @@ class _Examples(NamedTuple):
     values: np.ndarray
 
 
+def _first_examples(examples: DataFrame, max_features: int) -> _Examples:
+    """Collect examples in the order of their ``draw``, as many as have ``max_features`` together."""
+    draws, sizes = examples.select("draw", F.size("slots")).toArrow().sort_by("draw").columns
+    beyond = draws.to_numpy()[np.cumsum(sizes.to_numpy()) > max_features]
+    table = (examples.where(F.col("draw") < int(beyond[0])) if len(beyond) else examples).toArrow().sort_by("draw")
+    slots, values = (pc.list_flatten(table[name]).to_numpy() for name in ("slots", "values"))
+    return _Examples(table["grade"].to_numpy(), pc.list_value_length(table["slots"]).to_numpy(), slots, values)
+
+
 def _telling_slots(examples: _Examples, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The slots that some grade has significantly more or less often than the others, and the log of that ratio.
 

@@ -61,7 +61,9 @@ def _eu_spans(shop: Shop, boxes: DataFrame, lookups: DataFrame) -> DataFrame:
             "has_next": F.col("config_path") == decode("market", shop.settings.next_sku_path),
         }
     )
-    debited = overlaps(boxes.where(eu.is_debited()).withColumn("sku", F.lower("box_sku")), skus, ["sku", "market"])
+    debits = boxes.where(eu.is_debited()).withColumn("sku", F.lower("box_sku"))
+    # Like the current French box below, a setting has one span per day at most, so it is safe to broadcast.
+    debited = overlaps(debits, F.broadcast(skus), ["sku", "market"])
 
     balances = sums_over_time(eu.scored_actions(shop.actions).withColumns(loaded), eu.PROFILE_KEY, ["score"])
     recurring = subscriptions.where("duration < 0").withColumnRenamed("recurring_profile_id", "profile_id")
@@ -77,7 +79,7 @@ def _fr_spans(shop: Shop, boxes: DataFrame, lookups: DataFrame) -> DataFrame:
     lines = _versions(shop, "fr_line_changes", "id").join(fr.valid_orders(shop.orders), "order_id", "left_semi")
     boxes = boxes.where("market = 'fr'").withColumnRenamed("order_detail_id", "id")
     open_boxes = lookups.where(fr.is_open_box()).withColumn("market", F.lit("fr"))
-    current = minima_over_time(open_boxes, ["market"], {"box_id": F.col("box_id")})
+    current = F.broadcast(minima_over_time(open_boxes, ["market"], {"box_id": F.col("box_id")}))
     evidence = [
         lines.withColumn("active", fr.is_active()),
         boxes.withColumns({"sent": fr.is_sent(), "waiting": fr.is_waiting()}),

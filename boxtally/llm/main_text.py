@@ -15,7 +15,6 @@ import pickle
 import zlib
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain, compress, count
 
 import numpy as np

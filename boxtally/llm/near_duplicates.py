@@ -2,12 +2,13 @@
 
 1. Each document is a set of word shingles weighted by their counts. Identical texts are sketched alike and
    take part through one representative.
-2. Documents that agree in a band share a bucket, and each bucket has a leader. The followers of a leader,
+2. Documents that agree in a band share a bucket, led by its most central one. The followers of a leader,
    from all its buckets, are its circle. No pairs are ever listed.
-3. A circle is cut into chunks of bounded size. A task works out the exact similarities within one chunk
-   and its leader, and returns only enough links to connect what is similar.
-4. Members that this did not connect to the leader are strays. They also meet all other chunks of the
-   circle, unless too much of their text occurs nowhere else for any link to be possible.
+3. Each document first joins only its most central leader. Their circle is cut into chunks of bounded size.
+   A task works out the exact similarities within one chunk and its leader, and returns only enough links to
+   connect what is similar. That gives the first classes.
+4. In every circle that this has not covered whole, members outside the leader's class are strays. They meet all
+   chunks of the circle, unless too much of their text occurs nowhere else for any link to be possible.
 
 So any two documents of a bucket are compared, or are known to be connected or too different. A huge group
 of near copies costs in proportion to its size; only strays cost more.
@@ -23,13 +24,13 @@ from boxtally.llm.arrays import draw, expand, lists, offsets_of, run_lengths, ru
 from boxtally.llm.darts import dart_signatures
 from boxtally.llm.steps import Batch, checkpoint, identified_texts, map_batches, map_groups
 from boxtally.llm.words import sequence_hashes, split_words
-from boxtally.operators.components import component_labels
+from boxtally.operators.components import component_labels, relabel
 from boxtally.operators.joins import lookup_join
 
 # A chunk holds about this many shingles at most, and its matrix is multiplied this many columns at a time.
 CHUNK_SHINGLES = 500_000
 MATRIX_COLUMNS = 4096
-LINKS = "leader bigint, a bigint, b bigint"
+SALT = "xxhash64(doc_id, leader)"
 
 
 @dataclass(frozen=True)
@@ -89,17 +90,14 @@ class Likeness:
         }
 
     def link(self, tile: pa.Table) -> dict:
-        """Compare the documents of one tile exactly, and tie each to one member of its connected part."""
-        leader = tile["leader"][0].as_py()
+        """Compare the documents of one tile exactly, and tie each to the first of its connected part."""
         ids, rows = np.unique(tile["doc_id"].to_numpy(), return_index=True)
-        leader_first = np.argsort(ids != leader, kind="stable")
-        ids = ids[leader_first]
-        text, units = self.units(tile["text"].take(rows[leader_first]).combine_chunks())
+        text, units = self.units(tile["text"].take(rows).combine_chunks())
         weights, shared = np.bincount(text), _overlaps(text, units, len(ids))
         np.fill_diagonal(shared, weights)
         root = _first_connected(shared / (weights[:, None] + weights - shared) >= self.threshold)
         moved = np.flatnonzero(root != np.arange(len(ids)))
-        return {"leader": np.full(len(moved), leader), "a": ids[root[moved]], "b": ids[moved]}
+        return {"a": ids[root[moved]], "b": ids[moved]}
 
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -123,13 +121,12 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
     circles = checkpoint(_circles(distinct, likeness))
     candidates = checkpoint(texts.join(circles.select("doc_id").distinct(), "doc_id", "left_semi"))
-    links = checkpoint(_compare(_own_tiles(circles), candidates, likeness))
-    crowded = circles.where("chunks > 1 AND doc_id != leader")
-    if not crowded.isEmpty():
-        links = links.unionByName(_compare(_stray_tiles(crowded, links, candidates, likeness), candidates, likeness))
+    first_classes = checkpoint(component_labels(_compare(_first_tiles(circles), candidates, likeness)))
+    links = _compare(_stray_tiles(_open_circles(circles, first_classes, candidates, likeness)), candidates, likeness)
+    mergers = component_labels(relabel(relabel(links, "a", first_classes), "b", first_classes))
 
-    labelled = lookup_join(nodes, component_labels(links), ["node"], "left")
-    members = checkpoint(labelled.selectExpr("doc_id", "coalesce(component, node) AS component"))
+    labelled = relabel(relabel(nodes, "node", first_classes), "node", mergers)
+    members = checkpoint(labelled.withColumnRenamed("node", "component"))
     classes = members.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return lookup_join(members, classes, ["component"]).selectExpr(
         "doc_id", "class_id", "class_size", "doc_id = class_id AS kept"
@@ -137,63 +134,82 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 
 def _circles(sketches: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each ``leader`` with itself and its followers, the ``share`` of a chunk that each fills, and its ``chunks``."""
+    """Each ``leader`` with itself and its followers, their ``share`` of a chunk, and whether it is their ``first``."""
     entries = sketches.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
-    # A leader chosen by hash most likely belongs to the bucket's largest class.
-    leader = F.min_by("doc_id", F.xxhash64("doc_id")).alias("leader")
-    leaders = entries.groupBy("bucket").agg(leader, F.count("*").alias("size")).where("size > 1").drop("size")
-    share = f"greatest(1d / {likeness.chunk_docs}, weight / {CHUNK_SHINGLES}) AS share"
-    members = checkpoint(lookup_join(entries, leaders, ["bucket"]).selectExpr("leader", "doc_id", share).distinct())
-    sizes = members.groupBy("leader").agg(F.ceil(F.sum("share")).alias("chunks"))
-    return lookup_join(members, sizes, ["leader"])
+    shared = checkpoint(lookup_join(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"]))
+    # An original has more company in its buckets than any of its edited copies, and is the one they all link to.
+    ranks = shared.groupBy("doc_id").agg(F.expr("(sum(count), doc_id) AS rank"))
+    leaders = shared.join(ranks, "doc_id").groupBy("bucket").agg(F.max("rank").alias("rank"))
+    following = lookup_join(shared, leaders, ["bucket"]).groupBy("doc_id", "weight")
+    listed = following.agg(F.sort_array(F.collect_set("rank"), asc=False).alias("ranks"))
+    return listed.selectExpr("doc_id", "weight", "posexplode(ranks.doc_id) AS (place, leader)").selectExpr(
+        "leader",
+        "doc_id",
+        "weight",
+        f"greatest(1d / {likeness.chunk_docs}, weight / {CHUNK_SHINGLES}) AS share",
+        "place = 0 AND doc_id != leader AS first",
+    )
 
 
-def _own_tiles(circles: DataFrame) -> DataFrame:
-    """Every follower in its own chunk, and the leader in all of them."""
-    chunks = "IF(doc_id = leader, sequence(0, chunks - 1), array(pmod(xxhash64(doc_id, leader), chunks)))"
-    return circles.selectExpr("leader", "doc_id", f"explode({chunks}) AS tile")
+def _first_tiles(circles: DataFrame) -> DataFrame:
+    """Every document in one chunk of its most central leader, and that leader in all of its chunks."""
+    followers = circles.where("first")
+    sizes = followers.groupBy("leader").agg(F.ceil(F.sum("share")).alias("chunks"))
+    dealt = lookup_join(followers, sizes, ["leader"]).selectExpr("leader", "doc_id", f"pmod({SALT}, chunks) AS tile")
+    return dealt.union(sizes.selectExpr("leader", "leader", "explode(sequence(0, chunks - 1))"))
 
 
-def _stray_tiles(crowded: DataFrame, links: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Tiles in which every chunk of a circle's strays meets every other chunk of that circle."""
-    with_leader = links.where("a = leader").selectExpr("leader", "b AS doc_id", "true AS settled")
-    members = crowded.join(with_leader, ["leader", "doc_id"], "left").fillna({"settled": False})
-    loners = _loners(texts.join(crowded, "doc_id", "left_semi"), likeness)
-    members = checkpoint(members.join(loners, "doc_id", "left_anti"))
+def _open_circles(circles: DataFrame, classes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that can still add a link to their circle; those in the leader's class are ``settled``."""
+    placed = circles.withColumns({"own_class": F.col("doc_id"), "leader_class": F.col("leader")})
+    placed = relabel(relabel(placed, "own_class", classes), "leader_class", classes)
+    placed = checkpoint(placed.withColumn("settled", F.expr("own_class = leader_class")))
+    summaries = placed.groupBy("leader").agg(
+        F.expr("sum(share) > 1 AS is_crowded"),
+        F.expr("NOT every(settled) AND (sum(share) > 1 OR NOT every(first OR doc_id = leader)) AS is_open"),
+        F.min("weight").alias("lightest"),
+    )
+    members = checkpoint(lookup_join(placed, summaries.where("is_open"), ["leader"]))
+    own = _own_weights(texts.join(members.where("is_crowded"), "doc_id", "left_semi"), likeness)
+    # At best a member has all but its own weight in common with the lightest one of the circle.
+    at_best = F.expr("(weight - own) / greatest(weight, lightest + own)")
+    weighed = members.join(own, "doc_id", "left").fillna({"own": 0})
+    return checkpoint(weighed.where(~F.col("is_crowded") | (at_best >= likeness.threshold)))
+
 
+def _stray_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which every chunk of a circle's strays meets every chunk of that circle."""
     sizes = members.groupBy("leader").agg(
         F.expr("ceil(sum(IF(settled, 0, share))) AS stray_chunks"),
         F.expr("ceil(sum(IF(settled, share, 0))) AS settled_chunks"),
     )
-    salt = "xxhash64(doc_id, leader)"
     chunked = lookup_join(members, sizes.where("stray_chunks > 0"), ["leader"]).selectExpr(
         "leader",
         "doc_id",
         "stray_chunks",
-        f"IF(settled, stray_chunks + pmod({salt}, settled_chunks), pmod({salt}, stray_chunks)) AS chunk",
+        f"IF(settled, stray_chunks + pmod({SALT}, settled_chunks), pmod({SALT}, stray_chunks)) AS chunk",
         "explode(sequence(0, stray_chunks + IF(settled, 0, settled_chunks) - 1)) AS other",
     )
     return chunked.selectExpr("leader", "doc_id", "greatest(chunk, other) * stray_chunks + least(chunk, other) AS tile")
 
 
-def _loners(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The documents that share too little of their weight with all the others together to link with any one."""
+def _own_weights(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """How much weight each document has as its ``own``, shared with none of the others."""
 
     def units(batch: Batch) -> dict:
         text, hashes = likeness.units(batch["text"])
-        return {"unit": hashes.view(np.int64), "doc_id": batch["doc_id"].take(text), "weight": np.bincount(text)[text]}
+        return {"unit": hashes.view(np.int64), "doc_id": batch["doc_id"].take(text)}
 
     holders = (
-        map_batches(texts, units, "unit bigint, doc_id bigint, weight bigint")
+        map_batches(texts, units, "unit bigint, doc_id bigint")
         .groupBy("unit")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("weight").alias("weight"), F.count("*").alias("holders"))
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
     )
-    own = holders.where("holders = 1").groupBy("doc_id", "weight").agg(F.count("*").alias("own"))
-    return own.where((F.col("weight") - F.col("own")) / F.col("weight") < likeness.threshold).select("doc_id")
+    return holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
 
 
 def _compare(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    return map_groups(tiles.join(texts, "doc_id"), ["leader", "tile"], likeness.link, LINKS)
+    return map_groups(tiles.join(texts, "doc_id"), ["leader", "tile"], likeness.link, "a bigint, b bigint")
 
 
 def _overlaps(owners: np.ndarray, units: np.ndarray, count: int) -> np.ndarray:

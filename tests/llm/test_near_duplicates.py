@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from boxtally.llm import near_duplicates
 from boxtally.llm.arrays import mix
 from boxtally.llm.darts import NO_DART, dart_signatures
 from boxtally.llm.near_duplicates import Likeness, near_duplicate_classes
@@ -50,6 +51,20 @@ def test_classes_equal_brute_force_however_circles_are_cut(spark, chance, chunk_
     assert rows_of(near_duplicate_classes(documents(spark, texts), Likeness(chunk_docs=chunk_docs))) == expected
 
 
+def test_copies_that_resemble_only_their_original_cost_one_comparison_each(spark, chance, monkeypatch):
+    original, shipped, compare = prose(chance, 300), [], near_duplicates._compare
+
+    def counting(tiles, *rest):
+        shipped.append(tiles.count())
+        return compare(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    texts = [" ".join(edited(chance, original, 6 * (number != 700))) for number in range(1500)]
+    classes = near_duplicate_classes(documents(spark, texts), Likeness(chunk_docs=50))
+    assert rows_of(classes.select("class_id", "class_size").distinct()) == [(0, 1500)]
+    assert sum(shipped) < 1.1 * len(texts)
+
+
 def test_the_threshold_itself_links_and_a_repeated_row_counts_once(spark, chance):
     words, other = prose(chance, 54), prose(chance, 55)
     texts = [words, words[:44], other, other[:44], ["la"] * 100, ["la"] * 30]

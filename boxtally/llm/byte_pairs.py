@@ -2,7 +2,7 @@
 
 import base64
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -16,9 +16,10 @@ from boxtally.llm.steps import bound_batches, readable
 
 # The pieces that are encoded separately: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-NO_PAIR = 1 << 62
+# The rank of a pair that is no token.
+NO_RANK = 1 << 24
 # A task remembers the ids of this many pieces, of up to this many characters each.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 400_000
 REMEMBERED_LENGTH = 48
 
 
@@ -28,6 +29,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     if missing := [value for value in range(256) if bytes([value]) not in ranks]:
         raise ValueError(f"{path} has no token for the byte {missing[0]}")
+    if max(ranks.values()) >= NO_RANK:
+        raise ValueError(f"{path} has ranks of {NO_RANK} or more")
     return ranks
 
 
@@ -40,35 +43,38 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """
     if piece in ranks:
         return [ranks[piece]]
-    size = len(piece)
+    size, rank_of = len(piece), ranks.get
     leaves = 1 << (size - 1).bit_length()
-    following, preceding = list(range(1, size + 2)), list(range(-1, size + 1))
+    no_pair = NO_RANK * leaves
+    following, preceding = list(range(1, size + 1)), list(range(-1, size))
 
-    def pair_at(position: int) -> int:
-        end = following[following[position]]
-        rank = ranks.get(piece[position:end]) if end <= size else None
-        return NO_PAIR if rank is None else rank * leaves + position
+    tree = [no_pair] * (2 * leaves)
+    for position in range(size - 1):
+        tree[leaves + position] = rank_of(piece[position : position + 2], NO_RANK) * leaves + position
+    for node in range((leaves + size - 2) // 2, 0, -1):
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
 
     def update(position: int, value: int) -> None:
         node = leaves + position
-        while node and tree[node] != value:
+        while tree[node] != value:
             tree[node] = value
-            value = min(value, tree[node ^ 1])
+            if node == 1:
+                return
+            if tree[node ^ 1] < value:
+                value = tree[node ^ 1]
             node >>= 1
 
-    tree = [NO_PAIR] * leaves + [pair_at(position) for position in range(size)] + [NO_PAIR] * (leaves - size)
-    for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    while tree[1] != NO_PAIR:
+    while tree[1] < no_pair:
         position = tree[1] % leaves
-        absorbed = following[position]
-        following[position] = following[absorbed]
-        preceding[following[position]] = position
-        update(absorbed, NO_PAIR)
+        before, absorbed = preceding[position], following[position]
+        end = following[position] = following[absorbed]
+        preceding[end] = position
+        update(absorbed, no_pair)
         if position:
-            update(preceding[position], pair_at(preceding[position]))
-        update(position, pair_at(position))
+            update(before, rank_of(piece[before:end], NO_RANK) * leaves + before)
+        rank = rank_of(piece[position : following[end]], NO_RANK) if end < size else NO_RANK
+        update(position, rank * leaves + position)
 
     ids, position = [], 0
     while position < size:
@@ -92,44 +98,66 @@ class _PackedIds(dict):
         return packed
 
 
+def _encoder(ranks: dict[bytes, int], split_pattern: str) -> Callable[[pa.Array], pa.Array]:
+    packed_ids, splitter = _PackedIds(ranks).__getitem__, regex.compile(split_pattern)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        packed = [b"".join(map(packed_ids, splitter.findall(text))) for text in texts.to_pylist()]
+        offsets = offsets_of([len(ids) // 4 for ids in packed]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+
+    return encode
+
+
+def _decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    by_rank = {rank: token for token, rank in ranks.items()}
+    unknown = max(by_rank) + 1
+    tokens = pa.array([by_rank.get(rank) for rank in range(unknown + 1)], pa.binary())
+
+    def decode(rows: pa.Array) -> pa.Array:
+        flat = rows.flatten().fill_null(unknown).to_numpy()
+        spelled = tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
+        offsets = offsets_of(rows.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=rows.is_null()), b"")
+
+    return decode
+
+
 class BytePairCodec:
     """Encodes and decodes columns without a shuffle. There are no special tokens.
 
     Rows are independent, so repeated rows, other columns and empty tables pass through as they are.
-    The ranks are broadcast; their size is that of the vocabulary.
+    The ranks are broadcast; their size is that of the vocabulary. Encoded columns are marked as
+    non-deterministic only to keep the optimizer from encoding once more for every use of them.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str, split_pattern: str = SPLIT_PATTERN):
         bound_batches(spark)
         self._ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
-        self._splitter = regex.compile(split_pattern)
+        self._pattern = split_pattern
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of each whole text, however long. A null or empty text has none."""
-        ranks, splitter = self._ranks, self._splitter
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            packed_ids = _PackedIds(ranks.value).__getitem__
-            for texts in batches:
-                packed = [b"".join(map(packed_ids, splitter.findall(text))) for text in texts.to_pylist()]
-                offsets = offsets_of([len(ids) // 4 for ids in packed]).astype(np.int32)
-                yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+            yield from map(_encoder(self._ranks.value, self._pattern), batches)
 
-        # The mark keeps the optimizer from encoding once more for every use of the column.
         return F.arrow_udf(encode, "array<int>").asNondeterministic()(readable(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for; null if the list is null or holds a null or unknown id."""
-        ranks = self._ranks
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_rank = {rank: token for token, rank in ranks.value.items()}
-            unknown = max(by_rank) + 1
-            tokens = pa.array([by_rank.get(rank) for rank in range(unknown + 1)], pa.binary())
-            for rows in batches:
-                flat = rows.flatten().fill_null(unknown).to_numpy()
-                spelled = tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-                offsets = offsets_of(rows.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
-                yield pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=rows.is_null()), b"")
+            yield from map(_decoder(self._ranks.value), batches)
 
         return F.arrow_udf(decode, "binary")(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of each text's ``ids`` and what they are ``decoded`` to, from one Python worker instead of two."""
+
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            decode = _decoder(self._ranks.value)
+            for ids in map(_encoder(self._ranks.value, self._pattern), batches):
+                yield pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+        return F.arrow_udf(round_trip, "ids array<int>, decoded binary").asNondeterministic()(readable(text))

@@ -79,13 +79,13 @@ def repeated_passage_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
-    codec = byte_pair_codec(spark, tokenizer_dir)
-    encoded = read_table(spark, corpus_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
+    trip = byte_pair_codec(spark, tokenizer_dir).round_trip("text").alias("trip")
+    encoded = read_table(spark, corpus_dir, "documents").select("doc_id", trip).select("doc_id", "trip.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _ids_digest("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -188,9 +188,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, corpus_dir: str, tokenizer_di
     Texts are encoded whole, and a null or empty one has no tokens. Every row is answered, also a repeated one
     or one with nulls. Other columns are left out, and no rows give no rows.
     """
-    codec = byte_pair_codec(spark, tokenizer_dir)
-    digest = F.sha2(readable("text"), 256).alias("digest")
-    encoded = docs.select("doc_id", "lang", "source", codec.encode("text").alias("token_ids"), digest)
-    decodes_back = F.sha2(codec.decode("token_ids"), 256) == F.col("digest")
-    counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
-    return counted.withColumn("decodes_back", decodes_back).drop("digest")
+    trip = byte_pair_codec(spark, tokenizer_dir).round_trip("text").alias("trip")
+    return docs.select("doc_id", "lang", "source", readable("text").alias("text"), trip).selectExpr(
+        "doc_id",
+        "lang",
+        "source",
+        "trip.ids AS token_ids",
+        "bigint(size(trip.ids)) AS n_tokens",
+        "trip.decoded = binary(text) AS decodes_back",
+    )

@@ -68,4 +68,4 @@ def test_the_round_trip_report(spark, data_dir):
         expected.append((doc["doc_id"], len(ids), *digests))
     report = corpus.token_round_trip(spark, str(folder))
     assert rows_of(report) == sorted(expected)
-    assert report._jdf.queryExecution().executedPlan().toString().count("encode(") == 1
+    assert report._jdf.queryExecution().executedPlan().toString().count("round_trip(") == 1

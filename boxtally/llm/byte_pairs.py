@@ -2,7 +2,9 @@
 
 import base64
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -11,16 +13,19 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession, functions as F
 
-from boxtally.llm.arrays import offsets_of
-from boxtally.llm.steps import bound_batches, readable
+from boxtally.llm.arrays import binaries, bytes_of, offsets_of
+from boxtally.llm.pair_trees import NO_RANK, PairForest, merge_pairs
+from boxtally.llm.steps import bound_batches, readable, slices
+from boxtally.llm.words import SPACE
 
 # The pieces that are encoded separately: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The rank of a pair that is no token.
-NO_RANK = 1 << 24
-# A task remembers the ids of this many pieces, of up to this many characters each.
-REMEMBERED_PIECES = 400_000
-REMEMBERED_LENGTH = 48
+# A task remembers the ids of this many pieces, of up to this many bytes each.
+REMEMBERED_PIECES = 250_000
+REMEMBERED_BYTES = 64
+# How much text is split at once, and how many pieces are merged in step.
+SPLIT_BYTES = 2 << 20
+FOREST_PIECES = 4096
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -34,79 +39,50 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
-def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one piece: join the leftmost adjacent pair of lowest rank until no pair has a rank.
-
-    A segment tree has one leaf per byte position, for the pair whose left part starts there. A leaf holds
-    ``rank * leaves + position``, so the root names the leftmost minimum. A merge changes three leaves,
-    which makes a piece of ``n`` bytes cost ``O(n log n)``.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    leaves = 1 << (size - 1).bit_length()
-    no_pair = NO_RANK * leaves
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-
-    tree = [no_pair] * (2 * leaves)
-    for position in range(size - 1):
-        tree[leaves + position] = rank_of(piece[position : position + 2], NO_RANK) * leaves + position
-    for node in range((leaves + size - 2) // 2, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-
-    def update(position: int, value: int) -> None:
-        node = leaves + position
-        while tree[node] != value:
-            tree[node] = value
-            if node == 1:
-                return
-            if tree[node ^ 1] < value:
-                value = tree[node ^ 1]
-            node >>= 1
-
-    while tree[1] < no_pair:
-        position = tree[1] % leaves
-        before, absorbed = preceding[position], following[position]
-        end = following[position] = following[absorbed]
-        preceding[end] = position
-        update(absorbed, no_pair)
-        if position:
-            update(before, rank_of(piece[before:end], NO_RANK) * leaves + before)
-        rank = rank_of(piece[position : following[end]], NO_RANK) if end < size else NO_RANK
-        update(position, rank * leaves + position)
-
-    ids, position = [], 0
-    while position < size:
-        ids.append(ranks[piece[position : following[position]]])
-        position = following[position]
-    return ids
-
-
 class _PackedIds(dict):
-    """The ids of each piece as packed integers, worked out when first asked for."""
+    """The ids of each piece as packed integers. Short pieces are learnt in bulk, long ones merged when asked for."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+        self.ranks, self.forest = ranks, PairForest(ranks)
 
     def __missing__(self, piece: str) -> bytes:
-        packed = array("i", merge_pairs(piece.encode(), self.ranks)).tobytes()
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
-
-
-def _encoder(ranks: dict[bytes, int], split_pattern: str) -> Callable[[pa.Array], pa.Array]:
-    packed_ids, splitter = _PackedIds(ranks).__getitem__, regex.compile(split_pattern)
+        return array("i", merge_pairs(piece.encode(), self.ranks)).tobytes()
+
+    def learn(self, pieces: set[str]) -> None:
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        by_levels = defaultdict(list)
+        for piece in filterfalse(self.__contains__, pieces):
+            if (data := piece.encode()) in self.ranks:
+                self[piece] = self.__missing__(piece)
+            elif len(data) <= REMEMBERED_BYTES:
+                by_levels[(len(data) - 1).bit_length()].append(piece)
+        for levels, new in by_levels.items():
+            for start in range(0, len(new), FOREST_PIECES):
+                some = new[start : start + FOREST_PIECES]
+                self.update(zip(some, self.forest.merge(list(map(str.encode, some)), levels), strict=True))
+
+
+def _encoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    known, splitter = _PackedIds(ranks), regex.compile(SPLIT_PATTERN)
 
     def encode(texts: pa.Array) -> pa.Array:
-        packed = [b"".join(map(packed_ids, splitter.findall(text))) for text in texts.to_pylist()]
-        offsets = offsets_of([len(ids) // 4 for ids in packed]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        # No piece runs from a visible ASCII character into a space, so equal stretches between those are split once.
+        data, text_offsets = bytes_of(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[1:] == SPACE) & (data[:-1] > SPACE) & (data[:-1] < 0x7F)
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        stretches = pc.dictionary_encode(binaries(data, cuts))
+
+        split = [splitter.findall(stretch.decode()) for stretch in stretches.dictionary.to_numpy(zero_copy_only=False)]
+        known.learn(set().union(*split))
+        packed = pa.array([b"".join(map(known.__getitem__, pieces)) for pieces in split], pa.large_binary())
+        ids, offsets = bytes_of(packed.take(stretches.indices))
+        ends = offsets[np.searchsorted(cuts, text_offsets)] // 4
+        return pa.ListArray.from_arrays(ends.astype(np.int32), ids.view(np.int32))
 
-    return encode
+    return lambda texts: pa.concat_arrays([encode(texts[part]) for part in slices(texts, SPLIT_BYTES)])
 
 
 def _decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
@@ -131,16 +107,15 @@ class BytePairCodec:
     non-deterministic only to keep the optimizer from encoding once more for every use of them.
     """
 
-    def __init__(self, spark: SparkSession, ranks_path: str, split_pattern: str = SPLIT_PATTERN):
+    def __init__(self, spark: SparkSession, ranks_path: str):
         bound_batches(spark)
         self._ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
-        self._pattern = split_pattern
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of each whole text, however long. A null or empty text has none."""
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(_encoder(self._ranks.value, self._pattern), batches)
+            yield from map(_encoder(self._ranks.value), batches)
 
         return F.arrow_udf(encode, "array<int>").asNondeterministic()(readable(text))
 
@@ -157,7 +132,7 @@ class BytePairCodec:
 
         def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             decode = _decoder(self._ranks.value)
-            for ids in map(_encoder(self._ranks.value, self._pattern), batches):
+            for ids in map(_encoder(self._ranks.value), batches):
                 yield pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
 
         return F.arrow_udf(round_trip, "ids array<int>, decoded binary").asNondeterministic()(readable(text))

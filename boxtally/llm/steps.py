@@ -54,10 +54,10 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut texts into stretches of about ``SLICE_BYTES``. A text is never cut, however long."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut texts into stretches of about ``size`` bytes. A text is never cut, however long."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
-    stretch = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    stretch = (np.cumsum(sizes) - sizes) // size
     for start, stop in pairwise([*np.flatnonzero(np.diff(stretch, prepend=-1)).tolist(), len(texts)]):
         yield slice(start, stop)
 

@@ -8,7 +8,8 @@ import tiktoken
 from hypothesis import given, settings, strategies
 
 from boxtally.llm import corpus
-from boxtally.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, merge_pairs, read_ranks
+from boxtally.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, read_ranks
+from boxtally.llm.pair_trees import PairForest, merge_pairs
 from tests.compare import rows_of
 from tests.llm.corpora import documents, frame
 
@@ -37,6 +38,9 @@ def merge_by_scanning(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 def test_the_tree_merges_the_leftmost_lowest_pair(piece, tokens):
     ranks = {token.encode(): rank for rank, token in enumerate([*tokens, "a", "b"])}
     assert merge_pairs(piece.encode(), ranks) == merge_by_scanning(piece.encode(), ranks)
+    if pieces := [piece[start:].encode() for start in range(len(piece)) if piece[start:].encode() not in ranks]:
+        in_step = [memoryview(packed).cast("i").tolist() for packed in PairForest(ranks).merge(pieces, 6)]
+        assert in_step == [merge_by_scanning(each, ranks) for each in pieces]
 
 
 @pytest.mark.parametrize("name", [corpus.RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])

@@ -6,28 +6,37 @@ distinct pages shows what belongs to the site's template. Blocks that such subst
 the unique runs stay. What no repeat can show, such as reader comments or the menu of a host with one page,
 is then checked against the markup.
 
-A large host is dealt at random into shards of bounded size, each with its own array. A block is told
-by the share of pages that have it, which is the same in every shard up to sampling error. One that is on
-fewer than about one in a hundred pages of a large host is left to the markup.
+A large host is dealt into shards of bounded size, each with its own array. Their page counts are summed in
+ranges of the substrings' hashes and sent back, so every count is that of the whole host, and the result
+does not depend on the shards.
 """
 
+import hashlib
 import pickle
 import zlib
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import chain, compress, count
+from itertools import compress, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from boxtally.llm.arrays import offsets_of, run_starts
+from boxtally.llm.arrays import flatten, lists, offsets_of, run_lengths, run_starts
 from boxtally.llm.markup import ARTICLE, PLAIN, Block, read_blocks
-from boxtally.llm.steps import Batch, checkpoint, map_batches, map_groups, readable
-from boxtally.llm.words import split_words
+from boxtally.llm.steps import Batch, checkpoint, map_batches, map_cogroups, map_groups, readable, spread
+from boxtally.llm.suffix_arrays import token_stream
+from boxtally.operators.joins import lookup_join
 
 HOST_PATTERN = r"^(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 RESULT = "page_id bigint, url string, text string, n_blocks int, n_repeated int, n_marked int"
+SHARD = ["host", "shard"]
+COUNTS = "host string, shard bigint, keys array<bigint>, pages array<bigint>"
+# A range of hashes holds about as many counts as this many shards.
+RANGE_SHARDS = 8
+# The key under which pages with any text are counted, like a substring that is on all of them.
+ANY_TEXT = 1
 
 
 @dataclass(frozen=True)
@@ -38,7 +47,7 @@ class TemplateRules:
     ``min_share`` of the host's, or, like a rotating advert, on more pages than the bulk of its own page.
     Articles quote and copy each other, so within an article a block goes only if it is on ``sitewide_share``
     of the pages, and on ``sitewide_pages`` at least, and if such blocks are the smaller part of the article.
-    A shard has about ``shard_pages`` pages or ``shard_bytes`` of HTML at most.
+    A shard has about ``shard_pages`` pages or ``shard_bytes`` of HTML at most; these two move only the cost.
     """
 
     min_tokens: int = 8
@@ -48,18 +57,35 @@ class TemplateRules:
     shard_pages: int = 256
     shard_bytes: int = 8 << 20
 
-    def extract(self, shard: pa.Table) -> dict:
-        """The main text of every page of one shard."""
-        packed = shard["blocks"].to_pylist()
+    def tally(self, shard: pa.Table, counted_elsewhere: pa.Table) -> dict:
+        """The page counts of one shard, a row for each ``range`` of hashes. A host's only shard need not tell."""
+        shards = shard["shards"][0].as_py()
+        keys = counts = np.zeros(0, np.int64)
+        if shards > 1:
+            packed, skipped = set(shard["blocks"].to_pylist()), set(counted_elsewhere["digest"].to_pylist())
+            pages, counted = list(map(_unpack, packed)), np.array([_digest(page) not in skipped for page in packed])
+            substrings = token_stream(pages, self.min_tokens).substrings()
+            keys = np.append(substrings.keys, ANY_TEXT)
+            counts = np.append(substrings.page_counts(counted), sum(map(bool, compress(pages, counted))))
+        ranges, columns = _bundles(keys % -(-shards // RANGE_SHARDS), keys, counts)
+        return {**{name: pa.repeat(shard[name][0], len(ranges)) for name in SHARD}, **columns, "range": ranges}
+
+    def extract(self, shard: pa.Table, host_counts: pa.Table) -> dict:
+        """The main text of every page of one shard. A substring without a host count is in this shard alone."""
         # Copies of a page are one page, or everything on them would count as repeated.
         numbers = defaultdict(count().__next__)
-        copy_of = [numbers[page] for page in packed]
-        pages = [[Block(*fields) for fields in pickle.loads(zlib.decompress(page))] for page in numbers]
-
-        spreads, whole_spreads = block_spreads(pages, self.min_tokens)
-        filled = sum(map(bool, pages))
-        common = spreads >= max(2, self.min_share * filled)
-        sitewide = whole_spreads >= max(self.sitewide_pages, self.sitewide_share * filled)
+        copy_of = [numbers[page] for page in shard["blocks"].to_pylist()]
+        pages = list(map(_unpack, numbers))
+        stream = token_stream(pages, self.min_tokens)
+        substrings = stream.substrings()
+
+        known = pc.index_in(np.append(substrings.keys, ANY_TEXT), pc.list_flatten(host_counts["keys"]))
+        own = np.append(substrings.page_counts(), sum(map(bool, pages)))
+        counts = pc.coalesce(pc.list_flatten(host_counts["pages"]).take(known), own).to_numpy()
+
+        spreads, whole_spreads = stream.block_spreads(substrings.spreads(counts[:-1]))
+        common = spreads >= max(2, self.min_share * counts[-1])
+        sitewide = whole_spreads >= max(self.sitewide_pages, self.sitewide_share * counts[-1])
         cuts = offsets_of([len(page) for page in pages])[1:-1]
         results = list(map(_main_text, pages, *(np.split(each, cuts) for each in (spreads, common, sitewide))))
         columns = zip(*(results[number] for number in copy_of), strict=True)
@@ -84,9 +110,12 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     large_hosts = checkpoint(hosted.groupBy("host").agg(shards).where("shards > 1"))
 
     parsed = map_batches(hosted, _parse, "page_id bigint, url string, host string, blocks binary")
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
-    dealt = parsed.join(large_hosts, "host", "left").withColumn("shard", shard)
-    return map_groups(dealt, ["host", "shard"], rules.extract, RESULT)
+    sized = parsed.join(large_hosts, "host", "left").fillna({"shards": 1})
+    # All three uses read this one shuffle, so the HTML is parsed once.
+    dealt = spread(sized.withColumn("shard", F.expr("pmod(xxhash64(page_id, url), shards)")), SHARD)
+    shard_counts = map_cogroups(dealt, _later_copies(dealt), SHARD, rules.tally, f"{COUNTS}, range bigint")
+    host_counts = map_groups(shard_counts, ["host", "range"], _sum_counts, COUNTS)
+    return map_cogroups(dealt, host_counts, SHARD, rules.extract, RESULT)
 
 
 def _parse(batch: Batch) -> dict:
@@ -96,55 +125,43 @@ def _parse(batch: Batch) -> dict:
     return {"page_id": batch["page_id"], "url": batch["url"], "host": batch["host"], "blocks": packed}
 
 
-def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort all suffixes by their first ``depth`` tokens, and then by position, by prefix doubling.
+def _unpack(page: bytes) -> list[Block]:
+    return [Block(*fields) for fields in pickle.loads(zlib.decompress(page))]
 
-    Returns the suffixes in order, and for each the number of its interval of suffixes that agree that far.
-    """
-    size = len(tokens)
-    ranks, sorted_depth = np.unique(tokens, return_inverse=True)[1], 1
-    while sorted_depth < depth:
-        step = min(sorted_depth, depth - sorted_depth)
-        keys = ranks * (size + 1)
-        keys[:-step] += ranks[step:] + 1
-        ranks, sorted_depth = np.unique(keys, return_inverse=True)[1], sorted_depth + step
-    intervals, suffixes = np.divmod(np.sort(ranks * size + np.arange(size)), max(size, 1))
-    return suffixes, intervals
-
-
-def token_spreads(tokens: np.ndarray, page_of: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most pages that any substring of ``length`` tokens over it occurs on."""
-    suffixes, intervals = suffix_array(tokens, length)
-    within_page = np.append(page_of, np.full(length, -1))[suffixes + length - 1] == page_of[suffixes]
-    suffixes, intervals = suffixes[within_page], intervals[within_page]
-    starting = np.zeros(len(tokens), np.int32)
-    starting[suffixes] = np.bincount(intervals[run_starts(intervals, page_of[suffixes])])[intervals]
-    covering = starting.copy()
-    for step in range(1, length):
-        np.maximum(covering[step:], starting[:-step], out=covering[step:])
-    return covering
-
-
-def block_spreads(pages: list[list[Block]], length: int) -> np.ndarray:
-    """For each block, on how many pages half of its words are repeated (first row), and all of them (second)."""
-    blocks = list(chain.from_iterable(pages))
-    if not blocks:
-        return np.zeros((2, 0), np.int64)
-    words = split_words(pa.array([block.text for block in blocks]))
-    paths = np.array([block.path + 1 for block in blocks], np.uint64)
-    tokens = np.insert(words.hashes(), words.first[:-1], paths)
-    block_of = np.insert(words.owners(), words.first[:-1], -1)
-
-    # Filler at both ends of a page lets a short first or last block be part of a long substring.
-    filler = length // 2
-    page_edges = offsets_of(words.counts + 1)[offsets_of([len(page) for page in pages])]
-    at = np.repeat(np.column_stack([page_edges[:-1], page_edges[1:]]), filler)
-    tokens, block_of = np.insert(tokens, at, 0), np.insert(block_of, at, -1)
-    page_of = np.repeat(np.arange(len(pages)), np.diff(page_edges) + 2 * filler)
-
-    spreads = token_spreads(tokens, page_of, length)[block_of >= 0]
-    ascending = np.sort(block_of[block_of >= 0] << 32 | spreads) & 0xFFFFFFFF
-    return np.stack([ascending[words.first[:-1] + words.counts // 2], ascending[words.first[:-1]]])
+
+def _digest(page: bytes) -> bytes:
+    return hashlib.blake2b(page, digest_size=16).digest()
+
+
+def _later_copies(dealt: DataFrame) -> DataFrame:
+    """For each shard, the ``digest`` of every page that an earlier shard of its host has as well."""
+
+    def digests(batch: Batch) -> dict:
+        return {"host": batch["host"], "shard": batch["shard"], "digest": [*map(_digest, batch["blocks"].to_pylist())]}
+
+    pages = map_batches(dealt, digests, "host string, shard bigint, digest binary").distinct()
+    firsts = pages.groupBy("host", "digest").agg(F.min("shard").alias("first"), F.count("*").alias("copies"))
+    copies = lookup_join(pages, firsts.where("copies > 1"), ["host", "digest"])
+    return copies.where("shard > first").select(*SHARD, "digest")
+
+
+def _sum_counts(counts: pa.Table) -> dict:
+    """Sum one range of hashes, and tell each shard the sums of the substrings that it shares with others."""
+    row, keys = flatten(counts["keys"].combine_chunks())
+    order = np.argsort(keys.to_numpy())
+    keys, pages = keys.to_numpy()[order], pc.list_flatten(counts["pages"]).to_numpy()[order]
+    firsts = run_starts(keys)
+    holders = run_lengths(firsts, len(keys))
+    shared, sums = np.repeat(holders > 1, holders), np.repeat(np.add.reduceat(pages, firsts), holders)
+    shards, columns = _bundles(counts["shard"].to_numpy()[row[order[shared]]], keys[shared], sums[shared])
+    return {"host": pa.repeat(counts["host"][0], len(shards)), "shard": shards, **columns}
+
+
+def _bundles(addresses: np.ndarray, keys: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, dict]:
+    """The distinct addresses, and for each one list of its keys and one of their page counts."""
+    order = np.argsort(addresses, kind="stable")
+    distinct, row = np.unique(addresses[order], return_inverse=True)
+    return distinct, {"keys": lists(row, len(distinct), keys[order]), "pages": lists(row, len(distinct), pages[order])}
 
 
 def _main_text(blocks: list[Block], spreads: np.ndarray, common: np.ndarray, sitewide: np.ndarray) -> tuple:

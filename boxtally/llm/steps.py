@@ -76,9 +76,21 @@ def map_batches(rows: DataFrame, work: Callable[[Batch], dict], columns: str) ->
     return rows.mapInArrow(run, columns)
 
 
+def spread(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal groups to a fixed number of tasks, since they cost far more than their bytes suggest to Spark."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], dict], columns: str) -> DataFrame:
     """Run ``work`` on each group of rows. The caller chooses ``keys`` so that groups have a bounded size."""
     schema = arrow_schema(columns)
-    # A fixed number of tasks, since groups cost far more than their bytes suggest to adaptive execution.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    return spread.groupBy(*keys).applyInArrow(lambda group: pa.table(work(group), schema=schema), columns)
+    return spread(rows, keys).groupBy(*keys).applyInArrow(lambda group: pa.table(work(group), schema=schema), columns)
+
+
+def map_cogroups(
+    dealt: DataFrame, side: DataFrame, keys: list[str], work: Callable[[pa.Table, pa.Table], dict], columns: str
+) -> DataFrame:
+    """Like ``map_groups`` on rows that are ``spread`` already, with each group's rows of ``side`` beside it."""
+    schema = arrow_schema(columns)
+    groups = dealt.groupBy(*keys).cogroup(spread(side, keys).groupBy(*keys))
+    return groups.applyInArrow(lambda group, beside: pa.table(work(group, beside), schema=schema), columns)

@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from boxtally.llm import corpus
-from boxtally.llm.main_text import TemplateRules, extract_main_text, suffix_array, token_spreads
+from boxtally.llm.main_text import TemplateRules, extract_main_text
 from boxtally.llm.markup import read_blocks
+from boxtally.llm.suffix_arrays import find_substrings, suffix_array, token_stream
 from tests.compare import rows_of
 from tests.llm.corpora import frame, prose
 
@@ -37,7 +38,21 @@ def test_the_suffix_array_and_its_page_counts_equal_brute_force(pages, length):
     for page in pages:
         spreads = [sum(page[at : at + length] in other for other in pages) for at in range(len(page) - length + 1)]
         expected += [max(spreads[max(0, at - length + 1) : at + 1], default=0) for at in range(len(page))]
-    assert token_spreads(tokens, page_of, length).tolist() == expected
+    found = find_substrings(tokens, page_of, length)
+    assert found.spreads(found.page_counts()).tolist() == expected
+
+
+def test_the_chosen_substrings_cover_all_of_a_repeated_block_and_the_inside_of_any_repeat(chance):
+    for size in range(6, 80):
+        shared, *own = (" ".join(prose(chance, length)) for length in (size, 9, 10, 11, 12))
+        stream = token_stream([read_blocks(f"<p>{own[at]}<p>{shared}<p>{own[at + 1]}") for at in (0, 2)], 8)
+        found = stream.substrings()
+        assert stream.block_spreads(found.spreads(found.page_counts()))[1].tolist() == [1, 2, 1] * 2
+
+        stream = token_stream([read_blocks(f"<p>{own[at]} {shared} {own[at + 1]}") for at in (0, 2)], 8)
+        found = stream.substrings()
+        spreads = found.spreads(found.page_counts())[stream.block_of == 0]
+        assert set(spreads[:9]) == set(spreads[-10:]) == {1} and set(spreads[9 + 7 : -10 - 7]) <= {2}
 
 
 @pytest.mark.parametrize("shard_pages", [256, 24])
@@ -64,6 +79,21 @@ def test_rotating_adverts_go_and_an_article_on_two_pages_stays(spark, chance):
     assert texts_of(extract(spark, pages)) == articles
 
 
+@pytest.mark.parametrize("shard_pages", [1000, 3])
+def test_a_block_on_just_two_pages_is_found_and_copies_count_once_whatever_the_shards(spark, chance, shard_pages):
+    asides, articles = ([" ".join(prose(chance, size)) for _ in range(80)] for size in (12, 40))
+    pages = [f"<div>{asides[number // 2]}</div><p>{articles[number]}</p>" for number in range(79)]
+    pages += [f"<div>{asides[39]}</div><p>{articles[79]}</p><!-- copy {copy} -->" for copy in range(40)]
+    assert texts_of(extract(spark, pages, shard_pages=shard_pages)) == articles + [articles[79]] * 39
+
+
+def test_the_pages_are_parsed_and_shuffled_once(spark):
+    extracted = extract(spark, [f"<p>page {number % 5}" for number in range(20)], shard_pages=4)
+    extracted.collect()
+    plan = extracted._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"MapInArrow run\(page_id#\d+L, url#\d+, host#\d+, text#", plan)) == 1
+
+
 def test_near_copies_of_one_article_are_not_a_template(spark, chance):
     body = " ".join(prose(chance, 200))
     pages = [f"<nav>Home</nav><article><h1>Edition {number}</h1><p>{body}</p></article>" for number in range(20)]
@@ -97,6 +127,7 @@ def test_odd_rows_and_an_empty_table(spark):
         *[(None, ""), (1, ""), (2, "")],
         *[(3, "plain < text"), (3, "plain < text"), (4, long.strip())],
     ]
+    assert texts_of(extract(spark, [None, ""] * 5, shard_pages=2)) == [""] * 10
     assert texts_of(extract(spark, [])) == []
 
 

@@ -121,7 +121,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
 def _parse(batch: Batch) -> dict:
     """Only the visible blocks are shuffled, and those compressed."""
     pages = ([tuple(block) for block in read_blocks(html)] for html in batch["text"].to_pylist())
-    packed = [zlib.compress(pickle.dumps(page), 1) for page in pages]
+    packed = [zlib.compress(pickle.dumps(page)) for page in pages]
     return {"page_id": batch["page_id"], "url": batch["url"], "host": batch["host"], "blocks": packed}
 
 
@@ -159,7 +159,8 @@ def _sum_counts(counts: pa.Table) -> dict:
 
 def _bundles(addresses: np.ndarray, keys: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, dict]:
     """The distinct addresses, and for each one list of its keys and one of their page counts."""
-    order = np.argsort(addresses, kind="stable")
+    # Sorted counts are long runs, which cost a compressed shuffle next to nothing.
+    order = np.lexsort((pages, addresses))
     distinct, row = np.unique(addresses[order], return_inverse=True)
     return distinct, {"keys": lists(row, len(distinct), keys[order]), "pages": lists(row, len(distinct), pages[order])}
 

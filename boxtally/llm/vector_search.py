@@ -1,23 +1,25 @@
 """Exact top-k search by inner product, on a pivot-distance index (iDistance; Jagadish and others, 2005).
 
-Each vector is keyed by its nearest pivot and its distance to it. The vectors of a pivot lie on pages, sorted
-by that distance, so a stretch of a page is an annulus. By the triangle inequality a query ``q`` is at least
-the gap between their pivot distances away from a vector ``x``, and ``2 q.x = |q|² + |x|² - |q - x|²`` turns
-that into a ceiling on the score. A query first searches its own pivot. It then goes only to the pivots, and
-within a page only to the annuli, whose ceiling still reaches its k-th best score.
-
-Queries travel in blocks and are joined to pages on the pivot, so neither side is broadcast or collected.
+Each vector is keyed by its nearest pivot and its distance to it. That distance cuts a pivot's vectors into
+rings, and sorts the pages of a ring, so a stretch of a page is a finer annulus. By the triangle inequality a query
+``q`` is at least the gap between their pivot distances away from a vector ``x``, and
+``2 q.x = |q|² + |x|² - |q - x|²`` turns that into a ceiling on the score. A query first searches its home, the
+most promising ring of its own pivot. It then goes only to the rings, and within a page only to the annuli,
+whose ceiling still reaches its k-th best score.
+
+Queries travel in blocks and are joined to pages on the ring, so neither side is broadcast or collected.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from boxtally.llm.arrays import expand, flatten, lists, run_lengths, run_starts
-from boxtally.llm.steps import Batch, checkpoint, map_batches, shuffle_partitions
+from boxtally.llm.steps import Batch, checkpoint, map_batches, spread
 from boxtally.operators.sequences import top_places
 
 NO_SCORE = np.iinfo(np.int64).min
@@ -27,9 +29,12 @@ LARGEST_SQUARED_NORM = 2.0**62
 # Ceilings are raised by this share of the squared norms involved, far more than rounding can lower them.
 ROUNDING_MARGIN = 1e-6
 ANNULUS_ROWS = 256
-# A block of queries is shuffled once for this many pages of a pivot.
+# A block of queries is shuffled once for this many pages of a ring.
 SHELF_PAGES = 32
+# A pivot has a ring per shelf up to this many, and then fuller rings. This bounds what is collected and broadcast.
+MAX_RINGS = 64
 PIVOT_REFINEMENTS = 8
+QUERIES = "query_id bigint, vector array<bigint>"
 MATCHES = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -44,12 +49,50 @@ def quantize(vector: Column | str, scale: int = 256) -> Column:
 
 
 @dataclass(frozen=True)
-class PivotIndex:
-    """The pivots, and per pivot its page count, range of distances and largest squared norm; and the pages."""
+class Rings:
+    """The pivots, and per ring its id, its page count, and its range of distances and largest squared norm."""
 
     pivots: np.ndarray
+    ids: np.ndarray
     page_counts: np.ndarray
     extents: np.ndarray
+
+    def ceilings(self, vectors: np.ndarray) -> np.ndarray:
+        """The highest score that each vector could have in each ring."""
+        pivot = self.ids // MAX_RINGS
+        distances, pivot_norms = _distances(vectors, self.pivots)[:, pivot], _squared_norms(self.pivots)[pivot]
+        return _ceilings(_squared_norms(vectors)[:, None], distances, *self.extents, pivot_norms)
+
+    def find_homes(self, batch: Batch) -> dict:
+        """Add each query's ``home``, which is -1 if its pivot has no vectors."""
+        vectors = _matrix(batch["vector"], 1)
+        is_own = self.ids // MAX_RINGS == _distances(vectors, self.pivots).argmin(axis=1)[:, None]
+        promise = np.insert(np.where(is_own, self.ceilings(vectors), -np.inf), 0, -np.inf, axis=1)
+        home = np.append(-1, self.ids)[promise.argmax(axis=1)]
+        return {"query_id": batch["query_id"], "vector": batch["vector"], "home": home}
+
+    def route(self, batch: Batch, at_home: bool) -> dict:
+        """Add each query's ``visits``: its home, or all other rings that could reach its ``floor``."""
+        floors = batch["floor"].fill_null(NO_SCORE).to_numpy()
+        reachable = self.ceilings(_matrix(batch["vector"], 1)) >= floors[:, None]
+        query, ring = np.nonzero(reachable & ((self.ids == batch["home"].to_numpy()[:, None]) == at_home))
+        visits = lists(query, len(batch), {"ring": self.ids[ring], "pages": self.page_counts[ring]})
+        return {**{name: batch[name] for name in ("query_id", "vector", "floor")}, "visits": visits}
+
+    def scan(self, batch: Batch, k: int, skip_own: bool) -> dict:
+        """The matches of rows that each hold a page and a block of queries."""
+        found = [
+            _scan_page(self.pivots[ring.as_py() // MAX_RINGS], members.values, block.values, k, skip_own)
+            for ring, members, block in zip(batch["ring"], batch["members"], batch["queries"], strict=True)
+        ]
+        return dict(zip(("query_id", "vec_id", "score"), np.concatenate(found, axis=1), strict=True))
+
+
+@dataclass(frozen=True)
+class PivotIndex:
+    """The directory of rings, and their pages in the shared folder."""
+
+    rings: Rings
     pages: DataFrame
 
     def search(self, queries: DataFrame, k: int = 5, skip_own: bool = True, block_rows: int = 512) -> DataFrame:
@@ -61,7 +104,9 @@ class PivotIndex:
         """
         if k < 1:
             raise ValueError("k must be positive")
-        queries = checkpoint(_usable(queries, "query_id").distinct())
+        # Homes are stored, so that rounding cannot make the two visits disagree about a near tie.
+        usable = _usable(queries, "query_id").distinct()
+        queries = checkpoint(map_batches(usable, self.rings.find_homes, f"{QUERIES}, home bigint"))
         blocks = -(-queries.count() // block_rows) or 1
 
         def best(matches: DataFrame) -> DataFrame:
@@ -73,38 +118,19 @@ class PivotIndex:
         far = self._visit(queries.join(floors, "query_id", "left"), False, blocks, k, skip_own)
         return best(near.drop("place").unionByName(far)).selectExpr("query_id", "place AS rank", "vec_id", "score")
 
-    def _visit(self, queries: DataFrame, own_pivot: bool, blocks: int, k: int, skip_own: bool) -> DataFrame:
-        """Matches that reach each query's ``floor``, at its own pivot or at all others that can hold one."""
-        pivots, page_counts, extents = self.pivots, self.page_counts, self.extents
-
-        def route(batch: Batch) -> dict:
-            vectors = _matrix(batch["vector"], pivots.shape[1])
-            distances = _distances(vectors, pivots)
-            ceilings = _ceilings(_squared_norms(vectors)[:, None], distances, *extents.T, _squared_norms(pivots))
-            is_own = np.arange(len(pivots)) == distances.argmin(axis=1)[:, None]
-            reachable = ceilings >= batch["floor"].fill_null(NO_SCORE).to_numpy()[:, None]
-            query, pivot = np.nonzero((is_own == own_pivot) & reachable & (page_counts > 0))
-            visits = lists(query, len(batch), {"pivot": pivot, "pages": page_counts[pivot]})
-            return {**{name: batch[name] for name in batch.column_names}, "visits": visits}
-
-        def scan(batch: Batch) -> dict:
-            found = [
-                _scan_page(pivots[pivot.as_py()], members.values, block.values, k, skip_own)
-                for pivot, members, block in zip(batch["pivot"], batch["members"], batch["queries"], strict=True)
-            ]
-            return dict(zip(("query_id", "vec_id", "score"), np.concatenate(found, axis=1), strict=True))
-
-        columns = "query_id long, vector array<long>, floor long, visits array<struct<pivot: long, pages: long>>"
+    def _visit(self, queries: DataFrame, at_home: bool, blocks: int, k: int, skip_own: bool) -> DataFrame:
+        """Matches that reach each query's ``floor``, in its home or in all other rings that can hold one."""
+        columns = f"{QUERIES}, floor bigint, visits array<struct<ring: bigint, pages: bigint>>"
         packed = (
-            map_batches(queries, route, columns)
+            map_batches(queries, partial(self.rings.route, at_home=at_home), columns)
             .selectExpr("query_id", "vector", "floor", "inline(visits)")
-            .groupBy("pivot", "pages", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+            .groupBy("ring", "pages", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
             .agg(F.collect_list(F.struct("query_id", "vector", "floor")).alias("queries"))
-            .selectExpr("pivot", f"explode(sequence(0, (pages - 1) div {SHELF_PAGES})) AS shelf", "queries")
-            .repartition(shuffle_partitions(queries.sparkSession), "pivot", "shelf")
+            .selectExpr("ring", f"explode(sequence(0, (pages - 1) div {SHELF_PAGES})) AS shelf", "queries")
         )
         shelved = self.pages.withColumn("shelf", F.expr(f"page div {SHELF_PAGES}"))
-        return map_batches(packed.join(shelved, ["pivot", "shelf"]), scan, MATCHES)
+        visited = spread(packed, ["ring", "shelf"]).join(shelved, ["ring", "shelf"])
+        return map_batches(visited, partial(self.rings.scan, k=k, skip_own=skip_own), MATCHES)
 
 
 def build_index(vectors: DataFrame, pivots: int = 64, sample_rows: int = 4096, page_rows: int = 2048) -> PivotIndex:
@@ -112,7 +138,7 @@ def build_index(vectors: DataFrame, pivots: int = 64, sample_rows: int = 4096, p
 
     A row takes no part if its id or vector is null, a component is null, or its squared norm is 2 ** 62 or
     more. Shorter vectors count as padded with zeros. A repeated row counts once, and other columns are
-    ignored. A pivot with more than ``page_rows`` vectors, such as many copies of one, gets several pages.
+    ignored. A ring with more than ``page_rows`` vectors, such as many copies of one, gets several pages.
     """
     vectors = _usable(vectors, "vec_id")
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vector").limit(sample_rows).toArrow()["vector"]
@@ -125,15 +151,24 @@ def build_index(vectors: DataFrame, pivots: int = 64, sample_rows: int = 4096, p
         return {"vec_id": batch["vec_id"], "vector": batch["vector"], **keys}
 
     columns = "vec_id bigint, vector array<bigint>, pivot bigint, distance double, norm double"
-    keyed = checkpoint(map_batches(vectors, key, columns))
-    page_counts, extents = np.zeros(len(centres), np.int64), np.zeros((len(centres), 3))
-    summary = [F.ceil(F.count("*") / page_rows), F.min("distance"), F.max("distance"), F.max("norm")]
-    for pivot, pages, *extent in keyed.groupBy("pivot").agg(*summary).take(len(centres)):
-        page_counts[pivot], extents[pivot] = pages, extent
+    ringed = _with_rings(checkpoint(map_batches(vectors, key, columns)), page_rows * SHELF_PAGES)
+    bounds = [F.min("distance").alias("inner"), F.max("distance").alias("outer"), F.max("norm").alias("norm")]
+    directory = checkpoint(ringed.groupBy("ring").agg(F.ceil(F.count("*") / page_rows).alias("pages"), *bounds))
+    ids, page_counts, *extents = (column.to_numpy() for column in directory.toArrow().sort_by("ring").columns)
 
-    page = F.pmod(F.xxhash64("vec_id"), F.lit(page_counts.tolist())[F.col("pivot")]).alias("page")
+    sized = ringed.join(F.broadcast(directory.select("ring", "pages")), "ring")
     members = F.sort_array(F.collect_set(F.struct("distance", "vec_id", "vector"))).alias("members")
-    return PivotIndex(centres, page_counts, extents, checkpoint(keyed.groupBy("pivot", page).agg(members)))
+    pages = sized.groupBy("ring", F.expr("pmod(xxhash64(vec_id), pages) AS page")).agg(members)
+    return PivotIndex(Rings(centres, ids, page_counts, np.array(extents)), checkpoint(pages))
+
+
+def _with_rings(keyed: DataFrame, ring_rows: int) -> DataFrame:
+    """Add each vector's ``ring``. The rings of a pivot follow each other in distance and are about equally full."""
+    rings = F.least(F.ceil(F.count("*") / ring_rows), F.lit(MAX_RINGS)).alias("rings")
+    cuts = F.percentile_approx("distance", [step / MAX_RINGS for step in range(1, MAX_RINGS)], 1000).alias("cuts")
+    placed = keyed.join(F.broadcast(checkpoint(keyed.groupBy("pivot").agg(rings, cuts))), "pivot")
+    within_pivot = f"size(filter(cuts, cut -> cut < distance)) * rings div {MAX_RINGS}"
+    return placed.withColumn("ring", F.expr(f"pivot * {MAX_RINGS} + {within_pivot}"))
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:

@@ -37,6 +37,22 @@ def test_results_equal_brute_force_with_unequal_norms_ties_and_a_hot_vector(spar
     assert found == brute_force(vectors, set(query_ids), 5)
 
 
+@pytest.mark.parametrize("max_rings", [64, 12])
+def test_rings_follow_each_other_and_most_are_out_of_a_querys_reach(spark, monkeypatch, max_rings):
+    monkeypatch.setattr(vector_search, "SHELF_PAGES", 1)
+    monkeypatch.setattr(vector_search, "MAX_RINGS", max_rings)
+    circle = {step: [round(10_000 * side(step / 320)) for side in (math.cos, math.sin)] for step in range(2000)}
+    vectors = frame(spark, "vec_id bigint, vector array<bigint>", circle.items())
+    index = build_index(vectors, pivots=2, page_rows=50)
+    found = rows_of(index.search(vectors.where("vec_id % 50 = 0").withColumnRenamed("vec_id", "query_id")))
+    assert found == brute_force(circle, range(0, 2000, 50), 5)
+
+    inner, outer, _ = index.rings.extents
+    assert ((outer[:-1] < inner[1:]) | (np.diff(index.rings.ids // max_rings) > 0)).all()
+    queries, floors = zip(*((circle[query_id], [score]) for query_id, rank, _, score in found if rank == 5))
+    assert np.mean(index.rings.ceilings(np.array(queries)) >= floors) < 0.1
+
+
 def test_odd_rows_and_fewer_candidates_than_places(spark):
     usable = {1: [2**30 + 1, 3], 2: [2**30 - 1], 3: [], 4: [-1, 5, 7]}
     odd = [(1, usable[1]), (5, None), (6, [1, None]), (7, [2**40]), (None, [1, 1])]
@@ -45,6 +61,8 @@ def test_odd_rows_and_fewer_candidates_than_places(spark):
 
 def test_an_empty_table(spark):
     assert search(spark, [], [0]) == []
+    index = build_index(frame(spark, "vec_id bigint, vector array<bigint>", []))
+    assert rows_of(index.search(frame(spark, "query_id bigint, vector array<bigint>", [(0, [1, 2])]))) == []
 
 
 def test_a_query_stops_at_the_first_annulus_that_cannot_reach_its_floor():

@@ -8,35 +8,41 @@ is then checked against the markup.
 
 A large host is dealt into shards of bounded size, each with its own array. Their page counts are summed in
 ranges of the substrings' hashes and sent back, so every count is that of the whole host, and the result
-does not depend on the shards.
+does not depend on the shards. Most substrings are in one shard alone and need no sum. To tell which, the shards
+first compare the slots that their hashes fill. Equal substrings fill the same slot, so no repeat is missed, and
+different ones that share a slot are still summed apart.
 """
 
 import hashlib
 import pickle
 import zlib
-from collections import defaultdict
 from dataclasses import dataclass
-from itertools import compress, count
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from boxtally.llm.arrays import flatten, lists, offsets_of, run_lengths, run_starts
+from boxtally.llm.arrays import offsets_of, run_lengths, run_starts
 from boxtally.llm.markup import ARTICLE, PLAIN, Block, read_blocks
 from boxtally.llm.steps import Batch, checkpoint, map_batches, map_cogroups, map_groups, readable, spread
 from boxtally.llm.suffix_arrays import token_stream
+from boxtally.operators.frames import stack
 from boxtally.operators.joins import lookup_join
 
 HOST_PATTERN = r"^(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 RESULT = "page_id bigint, url string, text string, n_blocks int, n_repeated int, n_marked int"
 SHARD = ["host", "shard"]
-COUNTS = "host string, shard bigint, keys array<bigint>, pages array<bigint>"
+# A shard knows a substring by its first place in the stream. The places of a repeat follow on, and so pack well.
+COUNTS = "host string, shard bigint, places binary, pages binary"
+SLOTS = "host string, shard bigint, slots binary"
 # A range of hashes holds about as many counts as this many shards.
 RANGE_SHARDS = 8
-# The key under which pages with any text are counted, like a substring that is on all of them.
-ANY_TEXT = 1
+# A host has this many slots for each of its shards. The fuller they are, the more counts are sent in vain.
+SHARD_SLOTS = 1 << 22
+# The key and place under which pages with any text are counted, like a last substring that is on all of them.
+ANY_TEXT = -1
 
 
 @dataclass(frozen=True)
@@ -57,31 +63,53 @@ class TemplateRules:
     shard_pages: int = 256
     shard_bytes: int = 8 << 20
 
-    def tally(self, shard: pa.Table, counted_elsewhere: pa.Table) -> dict:
-        """The page counts of one shard, a row for each ``range`` of hashes. A host's only shard need not tell."""
+    def fill_slots(self, shard: pa.Table) -> dict:
+        """The slots that one shard's substrings fill, a row for each ``range``. A host's only shard need not tell."""
         shards = shard["shards"][0].as_py()
-        keys = counts = np.zeros(0, np.int64)
+        pages = list(map(_unpack, _distinct_pages(shard))) if shards > 1 else []
+        keys, _ = token_stream(pages, self.min_tokens).occurrences()
+        slots = np.sort(keys % (shards * SHARD_SLOTS))
+        slots = slots[run_starts(slots)]
+        ranges, columns = _bundles(slots // (RANGE_SHARDS * SHARD_SLOTS), slots=slots)
+        return {**{name: pa.repeat(shard[name][0], len(ranges)) for name in SHARD}, **columns, "range": ranges}
+
+    def tally(self, shard: pa.Table, elsewhere: pa.Table) -> dict:
+        """One shard's page counts in the ``slots`` that others fill too, a row for each ``range`` of hashes.
+
+        A page whose ``digest`` is given is counted by another shard.
+        """
+        shards = shard["shards"][0].as_py()
+        keys = places = counts = np.zeros(0, np.int64)
         if shards > 1:
-            packed, skipped = set(shard["blocks"].to_pylist()), set(counted_elsewhere["digest"].to_pylist())
+            packed, skipped = _distinct_pages(shard), set(elsewhere["digest"].to_pylist())
             pages, counted = list(map(_unpack, packed)), np.array([_digest(page) not in skipped for page in packed])
-            substrings = token_stream(pages, self.min_tokens).substrings()
-            keys = np.append(substrings.keys, ANY_TEXT)
-            counts = np.append(substrings.page_counts(counted), sum(map(bool, compress(pages, counted))))
-        ranges, columns = _bundles(keys % -(-shards // RANGE_SHARDS), keys, counts)
+            stream = token_stream(pages, self.min_tokens)
+            keys, places = stream.occurrences()
+            _, slots = _unbundle(elsewhere["slots"].drop_null())
+            shared = pc.is_in(keys % (shards * SHARD_SLOTS), pa.array(slots)).to_numpy(zero_copy_only=False)
+            keys, firsts, numbers = np.unique(keys[shared], return_index=True, return_inverse=True)
+            pairs = np.sort(numbers * len(pages) + stream.page_of[places[shared]])
+            numbers, page_of = np.divmod(pairs[run_starts(pairs)], len(pages))
+            counts = np.bincount(numbers[counted[page_of]], minlength=len(keys))
+            keys, places = np.append(keys, ANY_TEXT), np.append(places[shared][firsts], ANY_TEXT)
+            counts = np.append(counts, sum(map(bool, compress(pages, counted))))
+        ranges = keys % -(-shards // RANGE_SHARDS)
+        order = np.lexsort((places, ranges))
+        ranges, columns = _bundles(ranges[order], keys=keys[order], places=places[order], pages=counts[order])
         return {**{name: pa.repeat(shard[name][0], len(ranges)) for name in SHARD}, **columns, "range": ranges}
 
     def extract(self, shard: pa.Table, host_counts: pa.Table) -> dict:
         """The main text of every page of one shard. A substring without a host count is in this shard alone."""
-        # Copies of a page are one page, or everything on them would count as repeated.
-        numbers = defaultdict(count().__next__)
+        numbers = {page: number for number, page in enumerate(_distinct_pages(shard))}
         copy_of = [numbers[page] for page in shard["blocks"].to_pylist()]
         pages = list(map(_unpack, numbers))
         stream = token_stream(pages, self.min_tokens)
         substrings = stream.substrings()
 
-        known = pc.index_in(np.append(substrings.keys, ANY_TEXT), pc.list_flatten(host_counts["keys"]))
-        own = np.append(substrings.page_counts(), sum(map(bool, pages)))
-        counts = pc.coalesce(pc.list_flatten(host_counts["pages"]).take(known), own).to_numpy()
+        counts = np.append(substrings.page_counts(), sum(map(bool, pages)))
+        number_at = np.full(len(stream.tokens) + 1, ANY_TEXT)
+        number_at[substrings.suffixes] = substrings.numbers
+        counts[number_at[_unbundle(host_counts["places"])[1]]] = _unbundle(host_counts["pages"])[1]
 
         spreads, whole_spreads = stream.block_spreads(substrings.spreads(counts[:-1]))
         common = spreads >= max(2, self.min_share * counts[-1])
@@ -111,9 +139,11 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
 
     parsed = map_batches(hosted, _parse, "page_id bigint, url string, host string, blocks binary")
     sized = parsed.join(large_hosts, "host", "left").fillna({"shards": 1})
-    # All three uses read this one shuffle, so the HTML is parsed once.
+    # All four uses read this one shuffle, so the HTML is parsed once.
     dealt = spread(sized.withColumn("shard", F.expr("pmod(xxhash64(page_id, url), shards)")), SHARD)
-    shard_counts = map_cogroups(dealt, _later_copies(dealt), SHARD, rules.tally, f"{COUNTS}, range bigint")
+    filled = map_groups(dealt, SHARD, rules.fill_slots, f"{SLOTS}, range bigint")
+    elsewhere = stack([map_groups(filled, ["host", "range"], _shared_slots, SLOTS), _later_copies(dealt)])
+    shard_counts = map_cogroups(dealt, elsewhere, SHARD, rules.tally, f"{COUNTS}, keys binary, range bigint")
     host_counts = map_groups(shard_counts, ["host", "range"], _sum_counts, COUNTS)
     return map_cogroups(dealt, host_counts, SHARD, rules.extract, RESULT)
 
@@ -129,6 +159,11 @@ def _unpack(page: bytes) -> list[Block]:
     return [Block(*fields) for fields in pickle.loads(zlib.decompress(page))]
 
 
+def _distinct_pages(shard: pa.Table) -> list[bytes]:
+    """Copies of a page are one page, or all on them would count as repeated. Every pass gets the same order."""
+    return sorted(set(shard["blocks"].to_pylist()))
+
+
 def _digest(page: bytes) -> bytes:
     return hashlib.blake2b(page, digest_size=16).digest()
 
@@ -145,24 +180,47 @@ def _later_copies(dealt: DataFrame) -> DataFrame:
     return copies.where("shard > first").select(*SHARD, "digest")
 
 
+def _shared_slots(filled: pa.Table) -> dict:
+    """Compare one range of slots, and tell each shard those of its own that another shard fills too."""
+    row, slots = _unbundle(filled["slots"])
+    ascending = np.sort(slots)
+    again = pa.array(ascending[1:][np.diff(ascending) == 0])
+    shared = pc.is_in(slots, again).to_numpy(zero_copy_only=False)
+    shards, columns = _bundles(filled["shard"].to_numpy()[row[shared]], slots=slots[shared])
+    return {"host": pa.repeat(filled["host"][0], len(shards)), "shard": shards, **columns}
+
+
 def _sum_counts(counts: pa.Table) -> dict:
     """Sum one range of hashes, and tell each shard the sums of the substrings that it shares with others."""
-    row, keys = flatten(counts["keys"].combine_chunks())
-    order = np.argsort(keys.to_numpy())
-    keys, pages = keys.to_numpy()[order], pc.list_flatten(counts["pages"]).to_numpy()[order]
+    (row, keys), (_, places), (_, pages) = (_unbundle(counts[name]) for name in ("keys", "places", "pages"))
+    order = np.argsort(keys)
+    keys, places, pages, shards = keys[order], places[order], pages[order], counts["shard"].to_numpy()[row[order]]
     firsts = run_starts(keys)
     holders = run_lengths(firsts, len(keys))
     shared, sums = np.repeat(holders > 1, holders), np.repeat(np.add.reduceat(pages, firsts), holders)
-    shards, columns = _bundles(counts["shard"].to_numpy()[row[order[shared]]], keys[shared], sums[shared])
+    told = np.flatnonzero(shared)[np.lexsort((places[shared], shards[shared]))]
+    shards, columns = _bundles(shards[told], places=places[told], pages=sums[told])
     return {"host": pa.repeat(counts["host"][0], len(shards)), "shard": shards, **columns}
 
 
-def _bundles(addresses: np.ndarray, keys: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, dict]:
-    """The distinct addresses, and for each one list of its keys and one of their page counts."""
-    # Sorted counts are long runs, which cost a compressed shuffle next to nothing.
-    order = np.lexsort((pages, addresses))
-    distinct, row = np.unique(addresses[order], return_inverse=True)
-    return distinct, {"keys": lists(row, len(distinct), keys[order]), "pages": lists(row, len(distinct), pages[order])}
+def _bundles(addresses: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, dict]:
+    """The address of each run of equal ones, and for each column the run's values as compressed gaps."""
+
+    def pack(run: np.ndarray) -> bytes:
+        # With bytes of the same rank side by side, small gaps are mostly long runs of zeros.
+        planes = np.diff(run, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T
+        packer = zlib.compressobj(strategy=zlib.Z_RLE)
+        return packer.compress(planes.tobytes()) + packer.flush()
+
+    firsts = run_starts(addresses)
+    return addresses[firsts], {name: [*map(pack, np.split(values, firsts)[1:])] for name, values in columns.items()}
+
+
+def _unbundle(bundles: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a column of bundles, each with the row that holds it."""
+    planes = (np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1) for packed in bundles.to_pylist())
+    runs = [np.cumsum(each.T.copy().view("<i8")) for each in planes]
+    return np.repeat(np.arange(len(runs)), list(map(len, runs))), np.concatenate([np.zeros(0, np.int64), *runs])
 
 
 def _main_text(blocks: list[Block], spreads: np.ndarray, common: np.ndarray, sitewide: np.ndarray) -> tuple:

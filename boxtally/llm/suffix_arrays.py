@@ -55,13 +55,16 @@ class Substrings:
         return covering
 
 
-def find_substrings(
-    tokens: np.ndarray, page_of: np.ndarray, length: int, wanted: np.ndarray | bool = True
-) -> Substrings:
-    """The substrings of ``length`` tokens that start at a ``wanted`` position and lie within one page."""
-    wanted = wanted & (np.append(page_of, np.full(length, -1))[length - 1 : -1] == page_of)
+def _within_page(page_of: np.ndarray, length: int) -> np.ndarray:
+    """Whether the ``length`` tokens from each position on belong to one page."""
+    return np.append(page_of, np.full(length, -1))[length - 1 : -1] == page_of
+
+
+def find_substrings(tokens: np.ndarray, page_of: np.ndarray, length: int) -> Substrings:
+    """All substrings of ``length`` tokens that lie within one page."""
     suffixes, intervals = suffix_array(tokens, length)
-    suffixes, intervals = suffixes[wanted[suffixes]], intervals[wanted[suffixes]]
+    within = _within_page(page_of, length)[suffixes]
+    suffixes, intervals = suffixes[within], intervals[within]
     firsts = run_starts(intervals)
     numbers, _ = expand(run_lengths(firsts, len(suffixes)))
     keys = sequence_hashes(tokens.astype(np.uint64), length)[suffixes[firsts]]
@@ -78,19 +81,13 @@ class TokenStream:
     length: int
 
     def substrings(self) -> Substrings:
-        """Those that have their smallest token at an end (closed syncmers; Edgar, 2021), or an edge of a block.
-
-        That is about one in four. The choice depends on the substring alone, so it is made at all of its
-        occurrences or at none. The chosen ones cover a repeat of whole blocks completely, and any other
-        but for fewer than ``length`` tokens at either end.
-        """
-        size, last = len(self.tokens), slice(self.length - 1, -1)
-        padded, is_edge = np.pad(self.tokens, (0, self.length)), np.pad(self.block_of < 0, (0, self.length))
-        smallest = self.tokens.copy()
-        for step in range(1, self.length):
-            np.minimum(smallest, padded[step : step + size], out=smallest)
-        wanted = (smallest == self.tokens) | (smallest == padded[last]) | is_edge[:size] | is_edge[last]
-        return find_substrings(self.tokens, self.page_of, self.length, wanted)
+        """Every substring of every page."""
+        return find_substrings(self.tokens, self.page_of, self.length)
+
+    def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
+        """The key and the place of each occurrence of the ``substrings``, without the cost of sorting them."""
+        places = np.flatnonzero(_within_page(self.page_of, self.length))
+        return sequence_hashes(self.tokens, self.length)[places].view(np.int64), places
 
     def block_spreads(self, token_spreads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each block, the spread that half of its words reach, and the one that all of them reach."""

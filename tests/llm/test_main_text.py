@@ -42,7 +42,7 @@ def test_the_suffix_array_and_its_page_counts_equal_brute_force(pages, length):
     assert found.spreads(found.page_counts()).tolist() == expected
 
 
-def test_the_chosen_substrings_cover_all_of_a_repeated_block_and_the_inside_of_any_repeat(chance):
+def test_the_substrings_cover_all_of_a_repeated_block_and_any_long_repeat_to_its_ends(chance):
     for size in range(6, 80):
         shared, *own = (" ".join(prose(chance, length)) for length in (size, 9, 10, 11, 12))
         stream = token_stream([read_blocks(f"<p>{own[at]}<p>{shared}<p>{own[at + 1]}") for at in (0, 2)], 8)
@@ -52,7 +52,15 @@ def test_the_chosen_substrings_cover_all_of_a_repeated_block_and_the_inside_of_a
         stream = token_stream([read_blocks(f"<p>{own[at]} {shared} {own[at + 1]}") for at in (0, 2)], 8)
         found = stream.substrings()
         spreads = found.spreads(found.page_counts())[stream.block_of == 0]
-        assert set(spreads[:9]) == set(spreads[-10:]) == {1} and set(spreads[9 + 7 : -10 - 7]) <= {2}
+        assert set(spreads[:9]) == set(spreads[-10:]) == {1} and set(spreads[9:-10]) == {2 if size >= 8 else 1}
+
+
+@pytest.mark.parametrize("shard_pages", [256, 3])
+def test_a_template_line_with_varying_words_at_both_ends_goes(spark, chance, shard_pages):
+    lines, articles = ([" ".join(prose(chance, size)) for _ in range(60)] for size in (8, 40))
+    bylines = [" ".join([*prose(chance, 3), lines[number // 2], *prose(chance, 3)]) for number in range(60)]
+    pages = [f"<div>{byline}</div><p>{article}</p>" for byline, article in zip(bylines, articles, strict=True)]
+    assert texts_of(extract(spark, pages, shard_pages=shard_pages)) == articles
 
 
 @pytest.mark.parametrize("shard_pages", [256, 24])

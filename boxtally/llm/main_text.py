@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from boxtally.llm.arrays import offsets_of, run_lengths, run_starts
-from boxtally.llm.markup import ARTICLE, PLAIN, Block, read_blocks
+from boxtally.llm.markup import ARTICLE, MAIN, PLAIN, Block, read_blocks
 from boxtally.llm.steps import Batch, checkpoint, map_batches, map_cogroups, map_groups, readable, spread
 from boxtally.llm.suffix_arrays import token_stream
 from boxtally.operators.frames import stack
@@ -51,8 +51,12 @@ class TemplateRules:
 
     A block does if substrings of ``min_tokens`` cover half of it that occur on two or more distinct pages: on
     ``min_share`` of the host's, or, like a rotating advert, on more pages than the bulk of its own page.
-    Articles quote and copy each other, so within an article a block goes only if it is on ``sitewide_share``
-    of the pages, and on ``sitewide_pages`` at least, and if such blocks are the smaller part of the article.
+    Articles quote and copy each other, so within an article or ``<main>`` a block must be on more pages than the
+    bulk of the prose there, and be links or be set in another element or class than that prose. A repeated
+    paragraph that is set like the prose passes for a quotation, but outside ``<article>`` not if it is on
+    ``min_share`` of the pages, and either at an end of the text or on ``sitewide_pages``. Any block, even a
+    headline or a declared quotation, goes if it is on ``sitewide_share`` of the pages, and on ``sitewide_pages``
+    at least, and if such blocks are the smaller part of the article.
     A shard has about ``shard_pages`` pages or ``shard_bytes`` of HTML at most; these two move only the cost.
     """
 
@@ -111,15 +115,62 @@ class TemplateRules:
         number_at[substrings.suffixes] = substrings.numbers
         counts[number_at[_unbundle(host_counts["places"])[1]]] = _unbundle(host_counts["pages"])[1]
 
-        spreads, whole_spreads = stream.block_spreads(substrings.spreads(counts[:-1]))
-        common = spreads >= max(2, self.min_share * counts[-1])
-        sitewide = whole_spreads >= max(self.sitewide_pages, self.sitewide_share * counts[-1])
-        cuts = offsets_of([len(page) for page in pages])[1:-1]
-        results = list(map(_main_text, pages, *(np.split(each, cuts) for each in (spreads, common, sitewide))))
+        spreads = np.stack(stream.block_spreads(substrings.spreads(counts[:-1])))
+        by_page = np.split(spreads, offsets_of([len(page) for page in pages])[1:-1], axis=1)
+        results = [self._main_text(page, *each, counts[-1]) for page, each in zip(pages, by_page, strict=True)]
         columns = zip(*(results[number] for number in copy_of), strict=True)
         found = dict(zip(("text", "n_blocks", "n_repeated", "n_marked"), map(list, columns), strict=True))
         return {"page_id": shard["page_id"], "url": shard["url"], **found}
 
+    def _main_text(self, blocks: list[Block], spreads: np.ndarray, whole_spreads: np.ndarray, host_pages: int) -> tuple:
+        """Remove the template, and then what the markup rules out. Returns the text and the counts of blocks."""
+        common_pages = max(2, self.min_share * host_pages)
+        common = spreads >= common_pages
+        sitewide = whole_spreads >= max(self.sitewide_pages, self.sitewide_share * host_pages)
+        lengths = np.array([len(block.text) for block in blocks], int)
+        own_spreads = np.repeat(spreads, lengths * ~common)
+        repeated = spreads > (np.median(own_spreads) if len(own_spreads) else 1)
+        in_article = np.array([block.zone in (MAIN, ARTICLE) for block in blocks], bool)
+        if not in_article.any():
+            in_article = _unique_stretch(blocks, repeated, common, sitewide)
+
+        template = repeated & ~in_article
+        inside = list(compress(blocks, in_article))
+        template[in_article] = self._inserts(inside, spreads[in_article], whole_spreads[in_article], common_pages)
+        rest = in_article & ~template
+        is_copy = 2 * lengths[rest & sitewide].sum() > lengths[rest].sum()
+        template |= rest & sitewide & ~is_copy
+        marked = ~template & ~in_article
+        text = "\n\n".join(block.text for block in compress(blocks, ~template & ~marked))
+        return text, len(blocks), int(template.sum()), int(marked.sum())
+
+    def _inserts(
+        self, blocks: list[Block], spreads: np.ndarray, whole_spreads: np.ndarray, common_pages: float
+    ) -> np.ndarray:
+        """Which of an article's blocks the site has put there."""
+        if spreads.max(initial=0) < 2:
+            return np.zeros(len(blocks), bool)
+        texts, _, *fields = zip(*blocks, strict=True)
+        zones, is_links, styles, is_cited = map(np.array, fields)
+        styles, lengths = np.unique(styles, return_inverse=True)[1], np.array(list(map(len, texts)))
+        prose = lengths * ~is_links * ~is_cited
+        if not prose.any():
+            prose = lengths * ~is_links if not is_links.all() else lengths
+        # Half of a short block can be covered by a repeat that merely runs on from its neighbour.
+        is_short = np.array([text.count(" ") + 1 < self.min_tokens for text in texts]) & ~is_links
+        spreads = np.where(is_short, whole_spreads, spreads)
+
+        # The prose is a copy only if it is so as a whole, in its fullest element, and within <article>.
+        parts = (prose, prose * (styles == np.bincount(styles, prose).argmax()), prose * (zones == ARTICLE))
+        repeated = spreads > min(np.median(np.repeat(spreads, part)) for part in parts if part.any())
+        own = np.bincount(styles, prose * ~repeated)
+        like_prose = (2 * own > np.bincount(styles, prose))[styles] | (styles == own.argmax())
+
+        first, last = np.flatnonzero(prose * ~repeated)[[0, -1]]
+        stock = (zones != ARTICLE) & (whole_spreads >= common_pages)
+        stock[first:last] &= whole_spreads[first:last] >= self.sitewide_pages
+        return repeated & (is_links | ~like_prose | stock) & ~is_cited
+
 
 def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """The article of each page (``page_id``, ``url``, ``html``), its blocks joined by a blank line.
@@ -223,21 +274,6 @@ def _unbundle(bundles: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(runs)), list(map(len, runs))), np.concatenate([np.zeros(0, np.int64), *runs])
 
 
-def _main_text(blocks: list[Block], spreads: np.ndarray, common: np.ndarray, sitewide: np.ndarray) -> tuple:
-    """Remove the template, and then what the markup rules out. Returns the text and the counts of blocks."""
-    lengths = np.array([len(block.text) for block in blocks], int)
-    own_spreads = np.repeat(spreads, lengths * ~common)
-    repeated = spreads > (np.median(own_spreads) if len(own_spreads) else 1)
-    in_article = np.array([block.zone == ARTICLE for block in blocks], bool)
-    if not in_article.any():
-        in_article = _unique_stretch(blocks, repeated, common, sitewide)
-    is_copy = 2 * lengths[in_article & sitewide].sum() > lengths[in_article].sum()
-    template = np.where(in_article, sitewide & ~is_copy, repeated)
-    marked = ~template & ~in_article
-    text = "\n\n".join(block.text for block in compress(blocks, ~template & ~marked))
-    return text, len(blocks), int(template.sum()), int(marked.sum())
-
-
 def _unique_stretch(blocks: list[Block], repeated: np.ndarray, common: np.ndarray, sitewide: np.ndarray) -> np.ndarray:
     """The article of a page that declares none: its plain blocks from the first unique prose to the last.
 

@@ -16,6 +16,8 @@ BLOCKS = HEADINGS | set(
     footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead
     tr ul""".split()
 )
+# Headlines, quotations and listings, which belong to an article even if other pages have them too.
+CITED = {"blockquote", "h1", "pre"}
 # The open elements that a start tag ends, as their end tags are optional.
 ENDED_BY = {
     "li": {"li"},
@@ -49,16 +51,21 @@ RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for n
 LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 # Zones. A form can wrap a whole page, and an article's head holds its headline; otherwise both are chrome.
-PLAIN, ARTICLE, CHROME, FORM, ARTICLE_HEAD = "plain", "article", "chrome", "form", "article head"
+PLAIN, MAIN, ARTICLE, CHROME, FORM, ARTICLE_HEAD = "plain", "main", "article", "chrome", "form", "article head"
 
 
 class Block(NamedTuple):
-    """A block's text, a hash of the elements around it, the zone they declare, and whether it is mostly links."""
+    """A block's text, a hash of the elements around it, the zone they declare, and whether it is mostly links.
+
+    ``style`` is like ``path``, but tells elements apart by their classes too. ``is_cited`` holds within ``CITED``.
+    """
 
     text: str
     path: int
     zone: str
     is_links: bool
+    style: int
+    is_cited: bool
 
 
 class _Element(NamedTuple):
@@ -68,6 +75,8 @@ class _Element(NamedTuple):
     zone: str
     in_link: bool
     unread: bool
+    style: int
+    is_cited: bool
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -98,7 +107,7 @@ def read_blocks(html: str) -> list[Block]:
 class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
-        self.stack = [_Element("", 0, 0, PLAIN, False, False)]
+        self.stack = [_Element("", 0, 0, PLAIN, False, False, 0, False)]
         self.open_names: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.link_length = 0
@@ -114,7 +123,8 @@ class _Reader:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
                 block = self.stack[self.stack[-1].block_depth]
-                self.blocks.append(Block(text, block.path, block.zone, 2 * self.link_length > len(text)))
+                is_links = 2 * self.link_length > len(text)
+                self.blocks.append(Block(text, block.path, block.zone, is_links, block.style, block.is_cited))
             self.pieces, self.link_length = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -129,28 +139,32 @@ class _Reader:
             return
 
         parent = self.stack[-1]
-        declared, hidden = _declared(name, attributes) if attributes and name != "a" else (None, False)
+        declared, hidden, classes = _declared(name, attributes) if attributes and name != "a" else (None, False, "")
         unread = parent.unread or hidden or name in UNREAD or (declared == CHROME and not is_block)
         if is_block:
-            depth, path = len(self.stack), zlib.crc32(b"p" if name in HEADINGS else name.encode(), parent.path)
-            zone = self._zone(name, declared, parent)
+            kind = b"p" if name in HEADINGS else name.encode()
+            depth, path = len(self.stack), zlib.crc32(kind, parent.path)
+            zone, style = self._zone(name, declared, parent), zlib.crc32(kind + b"." + classes.encode(), parent.style)
         else:
-            depth, path, zone = parent.block_depth, parent.path, parent.zone
-        self.stack.append(_Element(name, depth, path, zone, parent.in_link or name == "a", unread))
+            depth, path, zone, style = parent.block_depth, parent.path, parent.zone, parent.style
+        in_link, is_cited = parent.in_link or name == "a", parent.is_cited or name in CITED
+        self.stack.append(_Element(name, depth, path, zone, in_link, unread, style, is_cited))
         self.open_names[name] += 1
 
     def _zone(self, name: str, declared: str | None, parent: _Element) -> str:
-        if name == "main" or declared == ARTICLE:
+        if declared == ARTICLE:
             return ARTICLE
+        if name == "main" or declared == MAIN:
+            return ARTICLE if name == "article" or parent.zone == ARTICLE else MAIN
         if name == "header" or declared == ARTICLE_HEAD:
-            return ARTICLE_HEAD if parent.zone in (ARTICLE, ARTICLE_HEAD) else CHROME
+            return ARTICLE_HEAD if parent.zone in (MAIN, ARTICLE, ARTICLE_HEAD) else CHROME
         if name in CHROME_ELEMENTS or declared == CHROME:
             return CHROME
         if name == "form":
             return FORM if parent.zone == PLAIN else CHROME
         if name == "h1" and parent.zone == ARTICLE_HEAD:
             return ARTICLE
-        return ARTICLE if name == "article" and parent.zone in (PLAIN, FORM) else parent.zone
+        return ARTICLE if name == "article" and parent.zone in (PLAIN, MAIN, FORM) else parent.zone
 
     def close(self, name: str) -> None:
         """End the innermost element of this name. An inline end tag never ends the block around it."""
@@ -164,14 +178,17 @@ class _Reader:
                 return
 
 
-def _declared(name: str, attributes: str) -> tuple[str | None, bool]:
-    """The zone that an element's attributes declare, if any, and whether they hide it."""
+def _declared(name: str, attributes: str) -> tuple[str | None, bool, str]:
+    """The zone that an element's attributes declare, if any, whether they hide it, and its classes."""
     values = {key: "".join(forms) for key, *forms in ATTRIBUTE.findall(attributes.lower())}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if values.get("role") == "main" or values.get("itemprop") == "articlebody":
-        return ARTICLE, hidden
-    labels = [re.split(r"[\W\d_]+", label) for label in f"{values.get('class', '')} {values.get('id', '')}".split()]
+    classes = values.get("class", "")
+    if values.get("itemprop") == "articlebody":
+        return ARTICLE, hidden, classes
+    if values.get("role") == "main":
+        return MAIN, hidden, classes
+    labels = [re.split(r"[\W\d_]+", label) for label in f"{classes} {values.get('id', '')}".split()]
     words = {word for label in labels if label[0] not in LAYOUT_WORDS and name not in UNLABELLED for word in label}
     if values.get("role") in CHROME_ROLES or words & CHROME_WORDS:
-        return CHROME, hidden
-    return ARTICLE_HEAD if "header" in words else None, hidden
+        return CHROME, hidden, classes
+    return ARTICLE_HEAD if "header" in words else None, hidden, classes

@@ -108,6 +108,33 @@ def test_near_copies_of_one_article_are_not_a_template(spark, chance):
     assert texts_of(extract(spark, pages)) == [f"Edition {number}\n\n{body}" for number in range(20)]
 
 
+@pytest.mark.parametrize("element", ["main", "article"])
+def test_repeats_go_inside_declared_content_but_quotations_and_copies_stay(spark, chance, element):
+    def words(size):
+        return " ".join(prose(chance, size))
+
+    rows, expected = [], []
+    for host, size, sections in (("large", 40, 5), ("small", 8, 2)):
+        inserts, saying = [[words(12) for _ in range(3)] for _ in range(sections)], words(15)
+        articles = [[f"Part {number}", words(40), words(15), words(15), words(10), words(40)] for number in range(size)]
+        articles[0][2:4] = articles[1][2:4] = [saying, words(15)]
+        articles[3] = articles[2]
+        for number, article in enumerate(articles):
+            (title, first, quoted, cited, item, last), (advert, notice, link) = article, inserts[number % sections]
+            html = f"""<{element}><header><h1>{title}</h1></header><p>{first}<div>{advert}</div><p>{quoted}
+                <blockquote>{cited}</blockquote><ol><li>{item}</ol><p>{last}<p class="x">{notice}
+                <ul><li><a href="/">{link}</a></ul></{element}>"""
+            rows.append((len(rows), f"https://{host}.example/{number}", html))
+            expected.append("\n\n".join(article))
+    found = rows_of(extract_main_text(frame(spark, COLUMNS, rows)), "page_id", "text", "n_repeated", "n_marked")
+    assert found == [(number, text, 3, 0) for number, text in enumerate(expected)]
+
+
+def test_a_common_notice_in_main_goes_even_if_it_is_set_like_the_prose(spark, chance):
+    notice, *articles = (" ".join(prose(chance, size)) for size in (12, 40, 40, 40, 40))
+    assert texts_of(extract(spark, [f"<main><p>{notice}<p>{article}</main>" for article in articles])) == articles
+
+
 def test_markup_settles_what_a_single_page_cannot_show(spark):
     page = """<html><head><title>T</title><script>if (a < b) x = "</p>";</script></head><body class="has-sidebar">
         <header><h1>Site</h1></header><div id="cookie-notice">We use cookies</div><div>Stray teaser</div>

@@ -3,6 +3,8 @@
 The templates' fingerprints form an inverted index that travels with each task, so a scan is one pass
 without a shuffle. Hits of one template on nearby diagonals make a candidate. A Smith-Waterman alignment in
 a band around those diagonals then tells which of the template's words the document holds, and where.
+
+A few added words can spoil every fingerprint of a short template, so such a one is indexed by its single words.
 """
 
 from collections.abc import Iterator, Sequence
@@ -35,7 +37,8 @@ def scan_licenses(
     A match has the ``license``, the number of the ``template``, the ``coverage`` (the share of the template's
     words found in order), its range ``[start, stop)`` in code points, and the ``spans`` of unbroken agreement
     within it. Case of ASCII letters, punctuation and line breaks are ignored. Up to ``band`` words in a row
-    may be added or missing. Of overlapping matches the best aligned one stays, and of equal ones the one
+    may be added or missing, where the agreement on either side outweighs the gap; of a long template, three words
+    in a row must be left. Of overlapping matches the best aligned one stays, and of equal ones the one
     that covers more of its template, and then the earlier template.
 
     A null or empty text has no matches, and texts of any length are read whole. Rows without an id are left
@@ -116,16 +119,26 @@ class _Scanner:
         self.wordings = [part.tolist() for part in np.split(hashes, words.first[1:-1])]
         self.required = [set(part.tolist()) for part in np.split(required.hashes(), required.first[1:-1])]
 
+        missing = np.floor(words.counts * (1 - min_coverage) + 1e-9)
+        self.least_words = words.counts - missing
+        self.vocabulary, entries = np.unique(hashes, return_inverse=True)
+        self.uses = np.zeros((len(self.vocabulary), len(templates)), np.int64)
+        np.add.at(self.uses, (entries, words.owners()), 1)
+
+        # A template is short if its missing words and ``band`` added ones can leave no whole window of it.
+        is_short = self.least_words <= (SHORTEST_TEMPLATE - 1) * (missing + band + 1)
+        # Added words spoil no hit of a single word, but any number of fingerprints.
+        self.least_hits = np.where(is_short, self.least_words, 1)
         prints, places = _fingerprints(words, hashes)
+        single = is_short[words.owners()]
+        prints = np.append(prints[~single[places]], hashes[single])
+        places = np.append(places[~single[places]], np.flatnonzero(single))
         order = np.argsort(prints, kind="stable")
         self.posted_templates = words.owners()[places[order]]
         self.posted_places = places[order] - words.first[self.posted_templates]
         self.posting_starts = run_starts(prints[order])
         self.posting_counts = run_lengths(self.posting_starts, len(order))
         self.prints = prints[order][self.posting_starts]
-        # A missing word spoils no more fingerprints than there are windows over it.
-        spoilt = SHORTEST_TEMPLATE * np.floor(words.counts * (1 - min_coverage) + 1e-9)
-        self.least_hits = np.maximum(1, np.bincount(self.posted_templates) - spoilt)
 
     def scan(self, batch: Batch) -> dict:
         words = _terms(batch["text"])
@@ -137,16 +150,29 @@ class _Scanner:
         matches = [self._describe(words, doc, self._best(each)) if each else [] for doc, each in enumerate(found)]
         return {"doc_id": batch["doc_id"], "matches": matches}
 
+    def _has_words(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """For each document and template, whether enough of the template's words are there, in any order."""
+        entry = np.searchsorted(self.vocabulary, hashes) % len(self.vocabulary)
+        known = self.vocabulary[entry] == hashes
+        present = np.zeros((len(words.counts), len(self.vocabulary)), bool)
+        present[words.owners()[known], entry[known]] = True
+        return present @ self.uses >= self.least_words
+
     def _candidates(self, words: Words, hashes: np.ndarray) -> list[list[int]]:
         """Document, template and range of diagonals of each cluster that has enough hits."""
+        has_words = self._has_words(words, hashes)
+        searched = np.repeat(has_words.any(axis=1), words.counts)
         prints, places = _fingerprints(words, hashes)
+        prints = np.append(prints[searched[places]], hashes[searched])
+        places = np.append(places[searched[places]], np.flatnonzero(searched))
         entry = np.searchsorted(self.prints, prints) % len(self.prints)
         known = self.prints[entry] == prints
         hit, number = expand(self.posting_counts[entry[known]])
         postings, places = self.posting_starts[entry[known]][hit] + number, places[known][hit]
         docs = np.searchsorted(words.first, places, "right") - 1
         diagonals = places - words.first[docs] - self.posted_places[postings]
-        hits = np.stack([diagonals, self.posted_templates[postings], docs])
+        templates = self.posted_templates[postings]
+        hits = np.stack([diagonals, templates, docs])[:, has_words[docs, templates]]
         diagonals, templates, docs = hits[:, np.lexsort(hits)]
         starts = run_starts(docs, templates, np.cumsum(np.diff(diagonals, prepend=0) > self.band))
         sizes = run_lengths(starts, len(docs))

@@ -46,6 +46,18 @@ def test_an_altered_text_has_less_coverage_and_spans_in_code_points(spark):
     ]
 
 
+def test_added_words_do_not_hide_a_notice(spark):
+    # The altered notices are made up for the test.
+    cases = [("All other rights are reserved", "All-Rights-Reserved")]
+    short = {"All rights reserved": "All-Rights-Reserved", "under the MIT License": "MIT", "under CC0 1.0": "CC0-1.0"}
+    for notice, name in short.items():
+        words = notice.split()
+        cases += [(" ".join([*words[:at], "other", *words[at:]]), name) for at in range(1, len(words))]
+    cases.append((" ".join(word + " also" * (at % 3 == 2) for at, word in enumerate(MIT_GRANT.split())), "MIT"))
+    found = scan(spark, [text for text, _ in cases])
+    assert [[(match.license, match.coverage) for match in each] for each in found] == [[(name, 1)] for _, name in cases]
+
+
 def test_near_misses_odd_texts_and_many_copies(spark, chance):
     misses = [None, "", "rights", "Released under the Zlib License.", "under CC BY-NC 3.0", MIT_GRANT[:250]]
     long = " ".join(prose(chance, 200_000)) + " Released under the MIT License. " + "All rights reserved. " * 300

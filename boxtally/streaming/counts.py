@@ -24,8 +24,6 @@ from boxtally.streaming.state import Balances, Changes, OpenRows, add_to_totals,
 
 BUCKET = {"grain": "string", "bucket_start": "date"}
 DATED_ORDER = {"market": "string", "order_id": "bigint", "created_at": "timestamp_ntz"}
-# For how many batches further items or gift cards can still change what a row counts as: a day of ticks.
-RECHECK_BATCHES = 288
 
 
 def _totals(shop: Shop, job_dir: str, keys: Sequence[str], counts: Sequence[str]) -> VersionedTable:
@@ -41,12 +39,10 @@ def _keep_current(
     return StreamJob(start(writer, f"{totals.path.rpartition('/')[0]}/_checkpoint", every), totals.read)
 
 
-def count_new_subs_eu(
-    subscriptions: DataFrame, shop: Shop, job_dir: str, every: str | None = None, recheck_batches: int = RECHECK_BATCHES
-) -> StreamJob:
+def count_new_subs_eu(subscriptions: DataFrame, shop: Shop, job_dir: str, every: str | None = None) -> StreamJob:
     """``new_self`` and ``new_gift`` per market, from a stream of ``eu_subscriptions``.
 
-    A subscription counts at once. A gift card that follows within ``recheck_batches`` makes it a gift.
+    A subscription counts at once. A gift card that follows, however late, makes it a gift.
     """
     counts = {"new_self": "bigint", "new_gift": "bigint"}
 
@@ -58,17 +54,15 @@ def count_new_subs_eu(
         revised = in_days_and_months(recent.revise(batch, number), offsets=shop.offsets)
         return revised.withColumns({count: F.col("sign") * F.col(count) for count in counts})
 
-    recent = OpenRows(shop.spark, f"{job_dir}/open_rows", DATED_ORDER, counts, judge, recheck_batches)
+    recent = OpenRows(shop.spark, f"{job_dir}/open_rows", DATED_ORDER, counts, judge, revisable=True)
     dated = eu.in_markets(subscriptions).where("created_at IS NOT NULL").select(*DATED_ORDER)
     return _keep_current(with_heartbeat(dated), _totals(shop, job_dir, ["market", *BUCKET], counts), changes, every)
 
 
-def count_orders(
-    orders: DataFrame, shop: Shop, job_dir: str, every: str | None = None, recheck_batches: int = RECHECK_BATCHES
-) -> StreamJob:
+def count_orders(orders: DataFrame, shop: Shop, job_dir: str, every: str | None = None) -> StreamJob:
     """``order_count`` per market and segment, from a stream of ``shop_orders`` that brings each order once.
 
-    An order waits for its first item for any time. Items that follow within ``recheck_batches`` can still move it.
+    An order waits for its first item for any time. Items that follow, however late, can still move it.
     """
 
     def judge(rows: DataFrame) -> DataFrame:
@@ -85,7 +79,7 @@ def count_orders(
         counted = recent.revise(valid, number).where("segment IS NOT NULL")
         return in_days_and_months(counted, offsets=shop.offsets).withColumnRenamed("sign", "order_count")
 
-    recent = OpenRows(shop.spark, f"{job_dir}/open_rows", DATED_ORDER, {"segment": "string"}, judge, recheck_batches)
+    recent = OpenRows(shop.spark, f"{job_dir}/open_rows", DATED_ORDER, {"segment": "string"}, judge, revisable=True)
     totals = _totals(shop, job_dir, ["market", "segment", *BUCKET], ["order_count"])
     return _keep_current(with_heartbeat(orders), totals, changes, every)
 

@@ -30,8 +30,8 @@ class OpenRows:
     """Streamed rows whose meaning depends on other tables, which may get their part later.
 
     ``judge`` adds to rows of ``columns`` the ``verdict`` of those tables as they are now, and ``is_known``. An
-    unknown row is judged again in every batch, for as long as it takes, and a known one until it is
-    ``recheck_batches`` old.
+    unknown row is judged again in every batch, for as long as it takes, and so is a known one if verdicts
+    are ``revisable``: the other tables do not say which of their rows are new.
     """
 
     def __init__(
@@ -41,20 +41,20 @@ class OpenRows:
         columns: Columns,
         verdict: Columns,
         judge: Callable[[DataFrame], DataFrame],
-        recheck_batches: int = 0,
+        revisable: bool = False,
     ):
-        self._columns = [*columns, "first_batch"]
-        own = {"first_batch": "bigint", "is_known": "boolean", "is_open": "boolean", "sign": "bigint"}
+        self._columns = list(columns)
+        own = {"is_known": "boolean", "is_open": "boolean", "sign": "bigint"}
         self._table = VersionedTable(spark, path, {**columns, **verdict, **own}, keep=2)
         self._judge = judge
-        self._recheck_batches = recheck_batches
+        self._revisable = revisable
 
     def revise(self, arrivals: DataFrame, number: int) -> DataFrame:
         """Known rows, new or open, as they are judged now (``sign`` 1), and the verdicts this replaces (-1)."""
         if self._table.last_number() < number:
             before = self._table.read().where("is_open")
-            rows = stack([arrivals.withColumn("first_batch", F.lit(number)), before]).select(*self._columns)
-            is_open = F.expr(f"is_known IS NOT TRUE OR {number} - first_batch < {self._recheck_batches}")
+            rows = stack([arrivals, before]).select(*self._columns)
+            is_open = F.expr(f"is_known IS NOT TRUE OR {self._revisable}")
             now = self._judge(rows).withColumns({"is_open": is_open, "sign": F.lit(1)})
             replaced = before.where("is_known").withColumns({"is_open": F.lit(False), "sign": F.lit(-1)})
             self._table.write(stack([now, replaced]), version=number)

@@ -16,7 +16,7 @@ from boxtally.sources.shop import Shop
 from boxtally.streaming import counts
 from boxtally.streaming.daily_close import close_list_join_days
 from boxtally.streaming.jobs import read_arrivals
-from boxtally.streaming.state import Balances
+from boxtally.streaming.state import Balances, OpenRows
 from tests.compare import rows_of, sql_rows
 from tests.shops import ES_CONFIG, TODAY, WAITLISTS, rows, write_table
 
@@ -204,6 +204,30 @@ def test_a_gift_card_that_comes_later_makes_a_gift_even_across_a_crash(feed, mak
     assert today(stream.run(), "new_self", "new_gift") == [(1, 2)]
 
 
+@pytest.fixture
+def distant_batches(monkeypatch):
+    """Stored rows age by a thousand batches with each one."""
+    revise = OpenRows.revise
+    monkeypatch.setattr(OpenRows, "revise", lambda stored, arrivals, number: revise(stored, arrivals, 1000 * number))
+
+
+def test_a_gift_card_makes_a_gift_however_late(feed, make_shop, distant_batches):
+    stream = feed(counts.count_new_subs_eu, "eu_subscriptions", shop := make_shop())
+    subscriptions = rows("subscription_id order_id", (1, 1), (2, 2), market="uk", created_at=TODAY)
+    assert today(stream.run(subscriptions[:1], subscriptions[1:]), "new_self", "new_gift") == [(2, 0)]
+    replace_extract(shop, "eu_giftcards", rows("giftcard_id order_id", (1, 1), market="uk"))
+    assert today(stream.run(), "new_self", "new_gift") == [(1, 1)]
+
+
+def test_a_further_item_moves_an_order_however_late(feed, make_shop, distant_batches):
+    items = rows("order_id store_id", (1, 1), (2, 1), (1, 4), market="us", product_type="simple", price=5)
+    orders = rows("entity_id", (1,), (2,), market="us", status="complete", created_at=TODAY)
+    stream = feed(counts.count_orders, "shop_orders", shop := make_shop(shop_order_items=items[:2]))
+    assert today(stream.run(orders[:1], orders[1:]), "segment", "order_count") == [("women", 2)]
+    replace_extract(shop, "shop_order_items", items)
+    assert today(stream.run(), "segment", "order_count") == [("mixed", 1), ("women", 1)]
+
+
 def test_actions_wait_for_their_french_line_as_one_row_per_day(spark, feed, make_shop):
     lines = rows("id order_id", (1, 1), (2, 2))
     stream = feed(counts.count_net_cancels, "subscription_actions", shop := make_shop(fr_lines=lines[:1]))

@@ -8,6 +8,8 @@ from boxtally.operators.frames import stack
 
 # A key filter has at most this many 64-bit words, which bounds its broadcast. It stays sharp to 30 million keys.
 FILTER_WORDS = 1 << 22
+# So many neighbouring words share one broadcast row. A row for each would take several times the filter's own size.
+WORDS_PER_ROW = 32
 
 
 def lookup_join(
@@ -34,14 +36,24 @@ def lookup_join(
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
     """Drop, before any shuffle, most of the rows whose ``keys`` are not in ``wanted``. An exact join must follow.
 
-    The wanted keys set three bits each in one word of a Bloom filter, and only the words in use are
-    broadcast. A wanted row always passes. With more keys than the filter suits, more other rows pass too.
+    The wanted keys set three bits each in one word of a Bloom filter. Only the words in use are broadcast,
+    packed into rows with a mask that says which they are, so even a full filter takes just over 40 MB.
+    A wanted row always passes. With more keys than the filter suits, more other rows pass too.
     """
     hashed = f"xxhash64({', '.join(keys)})"
     word = f"pmod({hashed}, {words})"
+    row, flag = f"{word} DIV {WORDS_PER_ROW}", f"shiftleft(1L, int({word} % {WORDS_PER_ROW}))"
     bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({hashed}, {shift}) & 63))" for shift in (46, 52, 58))
-    bloom = wanted.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({bits}) AS filter_bits"))
-    return rows.join(F.broadcast(bloom), F.expr(f"{word} = filter_word AND ({bits}) & ~filter_bits = 0"), "left_semi")
+
+    each_word = ", ".join(f"bit_or(IF(flag = {1 << place}L, bits, 0L))" for place in range(WORDS_PER_ROW))
+    bloom = (
+        wanted.selectExpr(f"{row} AS filter_row", f"{flag} AS flag", f"{bits} AS bits")
+        .groupBy("filter_row")
+        .agg(F.bit_or("flag").alias("filter_mask"), F.expr(f"array_remove(array({each_word}), 0L) AS filter_words"))
+    )
+    stored = f"get(filter_words, bit_count(filter_mask & ({flag} - 1)))"
+    passes = f"{row} = filter_row AND filter_mask & {flag} != 0 AND ({bits}) & ~{stored} = 0"
+    return rows.join(F.broadcast(bloom), F.expr(passes), "left_semi")
 
 
 def first_following(

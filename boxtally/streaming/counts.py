@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from boxtally import rules
-from boxtally.folders import materialize
+from boxtally.folders import materialize, passing_steps
 from boxtally.functions.periods import buckets
 from boxtally.metrics import eu, fr, itemised, us
 from boxtally.operators.calendar import in_days_and_months, on_days
@@ -67,7 +67,8 @@ def count_orders(orders: DataFrame, shop: Shop, job_dir: str, every: str | None
 
     def judge(rows: DataFrame) -> DataFrame:
         now = shop.reopened()
-        items = prefilter(now.order_items, rows.where("market != 'fr'"), eu.ORDER_KEY)
+        # Items and lines ask for the same keys, so that Spark builds and broadcasts one filter for both.
+        items = prefilter(now.order_items.where("market != 'fr'"), rows, eu.ORDER_KEY)
         lines = prefilter(now.fr_lines.withColumn("market", F.lit("fr")), rows, eu.ORDER_KEY)
         french = lines.select(*eu.ORDER_KEY, F.when(fr.is_product_line(), rules.EUROPEAN_SEGMENT).alias("segment"))
         found = stack([items.select(*eu.ORDER_KEY), itemised.order_segments(items), french])
@@ -76,7 +77,9 @@ def count_orders(orders: DataFrame, shop: Shop, job_dir: str, every: str | None
 
     def changes(batch: DataFrame, number: int) -> DataFrame:
         valid = stack([itemised.valid_orders(batch), fr.valid_orders(batch)]).where("created_at IS NOT NULL")
-        counted = recent.revise(valid, number).where("segment IS NOT NULL")
+        # Spark shares a filter that is built from files. From the cached batch it would build one for each use.
+        with passing_steps(shop.spark) as store:
+            counted = recent.revise(store(valid), number).where("segment IS NOT NULL")
         return in_days_and_months(counted, offsets=shop.offsets).withColumnRenamed("sign", "order_count")
 
     recent = OpenRows(shop.spark, f"{job_dir}/open_rows", DATED_ORDER, {"segment": "string"}, judge, revisable=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boxtally.metrics import headline
 from boxtally.metrics.values import kpi_values
-from boxtally.operators.joins import lookup_join
+from boxtally.operators.joins import lookup_join, prefilter
 from boxtally.reports import boards, churn, orders, products, suspensions, trends, waitlists
 from boxtally.rules import DEFAULT_AS_OF, MARKETS
 from boxtally.sources.shop import Shop
@@ -95,6 +95,21 @@ def test_only_lookups_and_bounded_filters_are_broadcast_whatever_their_size(spar
     assert keys == [*["filter_word"] * 4, "subscription_type", "waitlist_id"]
 
 
+def broadcast_bytes(node) -> int:
+    """The memory that all broadcasts of an executed plan took."""
+    own = node.metrics().apply("dataSize").value() if node.nodeName() == "BroadcastExchange" else 0
+    return own + sum(broadcast_bytes(node.children().apply(number)) for number in range(node.children().size()))
+
+
+def test_a_filter_of_millions_of_keys_is_small_and_sharp(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    passed = prefilter(spark.range(-100_000, 100_000), spark.range(8_000_000), ["id"])
+    counted = passed.agg(F.expr("count_if(id >= 0)"), F.expr("count_if(id < 0)"))
+    [(wanted, others)] = rows_of(counted)
+    assert wanted == 100_000 and others < 500
+    assert 0 < broadcast_bytes(counted._jdf.queryExecution().executedPlan()) < 80_000_000
+
+
 @pytest.mark.parametrize(
     "report",
     [

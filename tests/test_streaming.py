@@ -228,6 +228,28 @@ def test_a_further_item_moves_an_order_however_late(feed, make_shop, distant_bat
     assert today(stream.run(), "segment", "order_count") == [("mixed", 1), ("women", 1)]
 
 
+def test_a_batch_of_orders_broadcasts_one_key_filter(feed, make_shop, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shop = make_shop(
+        shop_order_items=rows("order_id store_id", (1, 1), market="us", product_type="simple", price=5),
+        fr_lines=rows("id order_id", (1, 1), line_type="PROD"),
+    )
+    orders = rows("market", ("us",), ("fr",), entity_id=1, status="complete", status_id=1, created_at=TODAY)
+    write, broadcasts = VersionedTable.write, []
+
+    def count_broadcasts(table, values, version):
+        if table.path.endswith("open_rows"):
+            values.collect()
+            final_plan = values._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+            broadcasts.append(final_plan.count("- BroadcastExchange"))
+        return write(table, values, version)
+
+    monkeypatch.setattr(VersionedTable, "write", count_broadcasts)
+    result = feed(counts.count_orders, "shop_orders", shop).run(orders)
+    assert today(result, "market", "order_count") == [("fr", 1), ("us", 1)]
+    assert set(broadcasts) == {1}
+
+
 def test_actions_wait_for_their_french_line_as_one_row_per_day(spark, feed, make_shop):
     lines = rows("id order_id", (1, 1), (2, 2))
     stream = feed(counts.count_net_cancels, "subscription_actions", shop := make_shop(fr_lines=lines[:1]))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxtally.metrics import eu, fr
 from boxtally.operators.frames import stack
+from boxtally.operators.joins import lookup_join
 from boxtally.operators.sequences import negative_spells, running_totals
 from boxtally.sources.shop import Shop
 
@@ -43,23 +44,30 @@ def boxes_while_suspended_eu(spark: SparkSession, source_dir: str) -> DataFrame:
     """Boxes sent to recurring subscribers whose billing profile was suspended when the box's month began.
 
     Boxes and actions are laid on one time line per profile, so a box reads its balance off a running
-    total and is never paired with the profile's actions.
+    total and is never paired with the profile's actions. A balance cannot be negative before it first
+    falls, so only the boxes after that day need a place on the time line.
     """
     shop = Shop(spark, source_dir)
+    # A day's actions take the slot after all of its boxes, since only earlier days count.
+    daily_scores = (
+        _dated_actions(shop)
+        .where("market IS NOT NULL")  # The lookup's own filter, so that both uses share one scan.
+        .groupBy(*eu.PROFILE_KEY, F.to_date("created_at").alias("day"))
+        .agg(F.sum("score").alias("score"), F.lit(BOX_SALTS).alias("slot"))
+    )
+    first_falls = daily_scores.where("score < 0").groupBy(*eu.PROFILE_KEY).agg(F.min("day").alias("first_fall"))
     billed = eu.in_markets(shop.eu_subscriptions).where("duration < 0 AND recurring_profile_id IS NOT NULL")
+    billed = billed.selectExpr(*eu.SUBSCRIPTION_KEY, "recurring_profile_id AS profile_id")
+    # Box files compress so well that Spark, going by their size, would broadcast millions of rows.
+    once_suspended = lookup_join(billed, first_falls.hint("merge"), eu.PROFILE_KEY).hint("merge")
     sent = (
         shop.eu_boxes.where(eu.is_sent() & F.isnotnull("box_month"))
         .groupBy(*eu.SUBSCRIPTION_KEY, F.col("box_month").alias("day"))
         .agg(F.count("*").alias("boxes"))
-        .join(billed.selectExpr(*eu.SUBSCRIPTION_KEY, "recurring_profile_id AS profile_id"), eu.SUBSCRIPTION_KEY)
+        .join(once_suspended, eu.SUBSCRIPTION_KEY)
+        .where("day > first_fall")
         .selectExpr("*", "0L AS score", f"pmod(hash(subscription_id), {BOX_SALTS}) AS slot")
     )
-    # A day's actions take the slot after all of its boxes, since only earlier days count.
-    daily_scores = (
-        _dated_actions(shop)
-        .groupBy(*eu.PROFILE_KEY, F.to_date("created_at").alias("day"))
-        .agg(F.sum("score").alias("score"), F.lit(BOX_SALTS).alias("slot"))
-    )
     block = F.expr(f"unix_date(day) * {BOX_SALTS + 1}L + slot")
     time_line = running_totals(stack([sent, daily_scores]), eu.PROFILE_KEY, block, "subscription_id", {"net": "score"})
     while_suspended = time_line.where("boxes > 0 AND net < 0")

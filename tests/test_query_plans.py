@@ -1,6 +1,7 @@
 """Properties of the physical plans that only matter, or only show, on large data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from boxtally.sources.shop import Shop
 from tests.compare import rows_of
 from tests.shops import YESTERDAY, rows
 
+JANUARY = date(2024, 1, 1)
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "5000"}
 
 
@@ -127,6 +129,30 @@ def test_no_pairwise_join_and_no_python(spark, sample_shop, report):
     assert not re.search("Cartesian|NestedLoop|Python|ExistingRDD", plan_of(report(spark, sample_shop)))
 
 
+def test_boxes_and_subscriptions_are_not_broadcast_however_small_their_files(spark, messy_shop, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert "Broadcast" not in plan_of(suspensions.boxes_while_suspended_eu(spark, messy_shop))
+
+
+def test_boxes_before_a_first_suspension_stay_off_the_time_line(spark, make_shop, monkeypatch):
+    moves = [(1, "2023-12-31 23:59:59"), (2, "2024-01-01"), (1, "2024-01-05")]
+    ids = [(number, number) for number in (1, 2, 3)]
+    shop = make_shop(
+        subscription_actions=rows("profile_id created_at", *moves, market="es", action_name="SUSPEND"),
+        eu_subscriptions=rows("subscription_id recurring_profile_id", *ids, market="es", duration=-1),
+        eu_boxes=rows("subscription_id", (1,), (2,), (3,), market="es", box_month=JANUARY, shipping_status="shipped"),
+    )
+    running_totals, placed = suspensions.running_totals, []
+
+    def note_boxes(time_line, *rest):
+        placed.extend(rows_of(time_line.where("boxes > 0"), "subscription_id"))
+        return running_totals(time_line, *rest)
+
+    monkeypatch.setattr(suspensions, "running_totals", note_boxes)
+    assert rows_of(suspensions.boxes_while_suspended_eu(spark, shop)) == [("es", 1, JANUARY, -1, 1)]
+    assert placed == [(1,)]
+
+
 def test_bucketed_catalog_tables_are_joined_without_a_shuffle(spark, messy_shop):
     shop = Shop(spark, messy_shop)
     spark.sql("CREATE DATABASE bucketed")

@@ -4,7 +4,7 @@
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from boxtally.arguments import choose
 from boxtally.folders import output_folder, passing_steps
 from boxtally.functions.clock import wall_clock
+from boxtally.functions.codes import code_in
+from boxtally.functions.periods import CURRENT, Days, hull, period_days
 from boxtally.metrics.series import SERIES_COLUMNS
-from boxtally.metrics.values import KPI_KEY, kpi_values
+from boxtally.metrics.values import KPI_KEY, kpi_values, period_facts
 from boxtally.operators.frames import stack
 from boxtally.rules import DEFAULT_AS_OF, EU_MARKETS, MARKETS
 from boxtally.session import side_by_side
@@ -31,11 +33,10 @@ TIER_PERIODS = {
 }
 TIERS = tuple(TIER_PERIODS)
 
-# Markets that share no source rows are computed side by side.
-MARKET_GROUPS = (("us",), EU_MARKETS, ("fr",))
-
 KPI_COLUMNS = {**SERIES_COLUMNS, "period": "string", "value": "bigint", "as_of": "timestamp_ntz"}
 
+Materialize = Callable[[DataFrame], DataFrame]
+
 
 def _kpi_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/kpi", KPI_COLUMNS)
@@ -72,21 +73,47 @@ def refresh(
     subjects = [f"{market}-{tier}" for market in markets for tier in tiers]
     with lease(spark, f"{output_dir}/_leases", subjects, wait), passing_steps(spark) as materialize:
         # The rows are finished first, so that the KPI table is held only for the moment it takes to put them in.
-        values = stack(side_by_side(spark, materialize, _plans(shop, as_of, markets, periods)))
+        values = stack(side_by_side(spark, materialize, _plans(shop, as_of, markets, periods, materialize)))
         table = _kpi_table(spark, output_dir).update(lambda stored: _merge(stored, values, force))
     log.info("refreshed %s for %s as of %s", ", ".join(tiers), ", ".join(markets), as_of)
     return table
 
 
-def _plans(shop: Shop, as_of: datetime, markets: Collection[str], periods: Collection[str]) -> list[DataFrame]:
-    """One plan per group of markets. Planning checks the sources, so a bad one stops the run before any scan."""
+def _plans(
+    shop: Shop, as_of: datetime, markets: Collection[str], periods: Collection[str], materialize: Materialize
+) -> list[DataFrame]:
+    """One plan for the live subscribers and one for the calendar periods. In each, the markets share their scans."""
     stamp = wall_clock(as_of)
+    dated = [period for period in periods if period != CURRENT]
+    # Planning checks the sources, so a bad one stops the run before any rows are stored.
+    live = [kpi_values(shop, as_of, markets, periods=CURRENT)] if CURRENT in periods else []
+    period_facts(shop, markets)
+
+    narrowed = _narrow(shop, markets, hull(period_days(as_of, dated).values()), materialize)
+    return [plan.withColumn("as_of", stamp) for plan in (*live, kpi_values(narrowed, as_of, markets, periods=dated))]
+
+
+class _NarrowedShop(Shop):
+    """A shop in which some tables hold only a part of their rows."""
+
+    def __init__(self, whole: Shop, parts: Mapping[str, DataFrame]):
+        super().__init__(whole.spark, whole.source, whole.settings, whole.loads_dir)
+        self._whole = whole
+        self._parts = parts
+
+    def table(self, name: str) -> DataFrame:
+        return self._parts[name] if name in self._parts else self._whole.table(name)
 
-    def plan(group: Collection[str]) -> DataFrame:
-        return kpi_values(shop, as_of, group, periods=periods).withColumn("as_of", stamp)
 
-    groups = [[market for market in group if market in markets] for group in MARKET_GROUPS]
-    return side_by_side(shop.spark, plan, [group for group in groups if group])
+def _narrow(shop: Shop, markets: Collection[str], days: Days, materialize: Materialize) -> Shop:
+    """The shop with the orders and actions of these markets and days, picked out once for all that read them."""
+    tables = {"shop_orders": shop.orders.drop("updated_at")}
+    # The US alone, or Spain and the UK alone, read the actions only once anyway.
+    if not (set(markets) == {"us"} or set(markets) <= set(EU_MARKETS)):
+        tables["subscription_actions"] = shop.actions.drop("remark")
+    wanted = code_in("market", markets) & days.hold_stored("created_at", shop.offsets)
+    parts = side_by_side(shop.spark, materialize, [rows.where(wanted) for rows in tables.values()])
+    return _NarrowedShop(shop, dict(zip(tables, parts, strict=True)))
 
 
 def _merge(stored: DataFrame, values: DataFrame, force: bool) -> DataFrame:

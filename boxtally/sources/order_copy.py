@@ -21,14 +21,21 @@ def newest_versions(orders: DataFrame) -> DataFrame:
     return newest.select(*KEY, "newest.*")
 
 
+def _recent_enough(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored versions from the earliest change on; all of them if a change has no time."""
+    # The time travels as text, because Python's own times end at the years 1 and 9999.
+    [earliest] = changed.agg(F.expr("string(min(struct(updated_at)).updated_at)")).first()
+    return stored.where(f"updated_at >= TIMESTAMP_NTZ '{earliest}'") if earliest else stored
+
+
 def effective_changes(changed: DataFrame, stored: DataFrame) -> DataFrame:
     """The newest changed row of each order, if it is later than every stored version of that order.
 
-    The stored versions are first narrowed to the changed orders. Spark can do that by broadcasting a batch
-    that it finds small enough, and then the copy is scanned but never shuffled.
+    A version older than the whole batch outdates none of it. That bound reaches the file scan, which skips the
+    older parts of the copy. The rest is narrowed to the changed orders, by broadcast if Spark finds the batch small.
     """
     newest = newest_versions(changed)
-    rivals = stored.join(newest, KEY, "left_semi").selectExpr(
+    rivals = _recent_enough(stored, changed).join(newest, KEY, "left_semi").selectExpr(
         "market AS stored_market", "entity_id AS stored_id", "updated_at AS stored_at"
     )
     outdated = "entity_id = stored_id AND market = stored_market AND (updated_at IS NULL OR updated_at <= stored_at)"

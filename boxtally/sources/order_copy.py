ingest_to_board: let a merge skip the older parts of the order copy

Symptom: Every merge of changed orders read the whole stored copy, even when all of it was older than the batch.
Evidence: Spark skips no Parquet data by a timestamp_ntz bound. At sf0.01 a batch of 537 orders read all 11,433 stored ones, and the four merges read 58,920 rows.
Fix: The copy's files also hold the day of updated_at as a number, which Parquet statistics can skip by. Files written without it are read as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1633 -> 1286 s, shuffle 1.61 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 9.32 -> 6.20 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 319 -> 302 MB; at 6 GB of input CPU 4064 -> 3455 s, shuffle 12.71 -> 8.09 GB, spill 0.00 -> 0.00 GB, read 55.23 -> 36.84 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 772 -> 839 MB; with hot keys, at 1 GB of input CPU 1517 -> 1191 s, shuffle 1.58 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 6.18 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 315 -> 302 MB.

@@ -12,6 +12,14 @@ log = logging.getLogger(__name__)
 
 KEY = ["entity_id", "market"]
 COLUMNS = {"market": "string", **TABLES["shop_orders"], "last_batch": "int"}
+# Spark skips no Parquet data by a zone-less time, so the files hold the day of ``updated_at`` as a number too.
+STORED_COLUMNS = {**COLUMNS, "updated_day": "int"}
+# The day of a row without a time. Null is left to files that lack the column, which are always read.
+BEFORE_ALL_DAYS = -(2**31)
+
+
+def _with_day(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("updated_day", F.expr(f"coalesce(unix_date(date(updated_at)), {BEFORE_ALL_DAYS})"))
 
 
 def newest_versions(orders: DataFrame) -> DataFrame:
@@ -25,14 +33,17 @@ def _recent_enough(stored: DataFrame, changed: DataFrame) -> DataFrame:
     """The stored versions from the earliest change on; all of them if a change has no time."""
     # The time travels as text, because Python's own times end at the years 1 and 9999.
     [earliest] = changed.agg(F.expr("string(min(struct(updated_at)).updated_at)")).first()
-    return stored.where(f"updated_at >= TIMESTAMP_NTZ '{earliest}'") if earliest else stored
+    if not earliest:
+        return stored
+    bound = f"TIMESTAMP_NTZ '{earliest}'"
+    return stored.where(f"updated_at >= {bound} AND (updated_day IS NULL OR updated_day >= unix_date(date({bound})))")
 
 
 def effective_changes(changed: DataFrame, stored: DataFrame) -> DataFrame:
     """The newest changed row of each order, if it is later than every stored version of that order.
 
-    A version older than the whole batch outdates none of it. That bound reaches the file scan, which skips the
-    older parts of the copy. The rest is narrowed to the changed orders, by broadcast if Spark finds the batch small.
+    A version older than the whole batch outdates none of it, so the file scan skips the older parts of the copy by
+    their ``updated_day``. The rest is narrowed to the changed orders, by broadcast if Spark finds the batch small.
     """
     newest = newest_versions(changed)
     rivals = _recent_enough(stored, changed).join(newest, KEY, "left_semi").selectExpr(
@@ -53,8 +64,8 @@ class OrderCopy:
     def __init__(self, spark: SparkSession, folder: str, fold_after: int = 48):
         self.spark = spark
         self._leases = f"{folder}/_leases"
-        self._full = VersionedTable(spark, f"{folder}/full", COLUMNS, keep=2)
-        self._changes = BatchLog(spark, f"{folder}/changes", COLUMNS)
+        self._full = VersionedTable(spark, f"{folder}/full", STORED_COLUMNS, keep=2)
+        self._changes = BatchLog(spark, f"{folder}/changes", STORED_COLUMNS)
         self._fold_after = fold_after
 
     def done_batches(self) -> list[int]:
@@ -65,7 +76,7 @@ class OrderCopy:
         """Write the starting copy from one row per order, unless there is a copy already."""
         with lease(self.spark, self._leases, ["write"], wait=OUTLAST_SECONDS):
             if not self.done_batches():
-                self._full.write(orders.withColumn("last_batch", F.lit(0)), version=0)
+                self._full.write(_with_day(orders).withColumn("last_batch", F.lit(0)), version=0)
 
     def merge(self, changed_orders: DataFrame, batch: int) -> None:
         """Insert new orders and replace those whose ``updated_at`` is now strictly later; null is earliest.
@@ -81,18 +92,18 @@ class OrderCopy:
                 raise ValueError(f"batch {batch} cannot follow the batches that are done: {done}")
 
             changes = effective_changes(changed_orders, self._full.read().unionByName(self._recent_changes()))
-            self._changes.append(changes.withColumn("last_batch", F.lit(batch)), batch)
+            self._changes.append(_with_day(changes).withColumn("last_batch", F.lit(batch)), batch)
 
             folded = self._full.last_number()
             if sum(number > folded for number in [*done, batch]) >= self._fold_after:
-                self._full.write(self.read(), version=batch)
+                self._full.write(_with_day(self.read()), version=batch)
 
     def read(self) -> DataFrame:
         """One row per order, with ``last_batch``, the batch that last wrote it."""
         if self._full.last_number() < 0:
             raise FileNotFoundError(f"there is no starting copy at {self._full.path}")
-        changes = self._recent_changes()
-        unchanged = self._full.read().join(changes, KEY, "left_anti")
+        changes = self._recent_changes().select(*COLUMNS)
+        unchanged = self._full.read().select(*COLUMNS).join(changes, KEY, "left_anti")
         return unchanged.unionByName(newest_versions(changes)).select(*COLUMNS)
 
     def _recent_changes(self) -> DataFrame:

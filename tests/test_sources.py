@@ -23,6 +23,7 @@ from boxtally.sources.schemas import TABLES
 from boxtally.sources.shop import Shop
 from boxtally.sources.side_records import with_side_records
 from tests.compare import rows_of
+from tests.costs import costs
 
 
 def test_an_extract_is_checked_again_once_it_has_changed(spark, tmp_path):
@@ -228,3 +229,24 @@ def test_after_a_stop_all_batches_can_be_offered_again(spark, output, monkeypatc
     assert rows_of(copy.read(), "market", "status", "last_batch") == [("es", "complete", 1), ("uk", "pending", 3)]
     with pytest.raises(ValueError, match="batch 2 cannot follow"):
         copy.merge(order_versions(spark, []), 2)
+
+
+@pytest.mark.parametrize("fold_after", [1, 48])
+def test_a_merge_reads_no_part_of_the_copy_that_is_older_than_its_batch(spark, output, fold_after):
+    copy = OrderCopy(spark, output, fold_after)
+    copy.start(order_versions(spark, [("es", order, "start", [None, 1, 2][order % 3]) for order in range(600)]))
+    copy.merge(order_versions(spark, [("es", order, "first", 3) for order in range(300)]), 1)
+    with costs(spark) as spent:
+        OrderCopy(spark, output).merge(order_versions(spark, [("es", 1, "second", 4)]), 2)
+    assert spent["rows_read"] < 10
+    assert dict(rows_of(copy.read().groupBy("status").count())) == {"start": 300, "first": 299, "second": 1}
+
+
+def test_a_copy_whose_files_hold_no_day_still_outdates_older_changes(spark, output):
+    stored = order_versions(spark, [("es", 1, "start", 9), ("es", 2, "start", None), ("es", None, "start", 9)])
+    stored.selectExpr("*", "0 AS last_batch").write.parquet(f"{output}/full/00000000-0")
+    copy = OrderCopy(spark, output)
+    copy.merge(order_versions(spark, [("es", order, "changed", 5) for order in (1, 2, 2, None)]), 1)
+    expected = [(None, "changed"), (None, "start"), (1, "start"), (2, "changed")]
+    assert rows_of(copy.read(), "entity_id", "status") == expected
+    assert copy.read().columns == ["market", *stored.drop("market").columns, "last_batch"]

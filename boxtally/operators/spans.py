live_subs_history: shuffle the change logs less often

Symptom: Replaying the change logs wrote 618 MB of shuffle and read 656 MB, for 0.09 GB of input.
Evidence: Each log was shuffled by row and day and again by row. The US spans were computed twice and shuffled three more times with each rank in two pools, and days that changed no sum went on to the running totals.
Fix: A log is shuffled once by row; only versions beyond 1,000 are reduced per day first. One shuffle by profile serves the cut days, the minima and the profile join, with each rank carried once. Rows that change no sum are dropped early.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1326 -> 1010 s, shuffle 6.77 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 646 -> 403 MB; at 6 GB of input CPU 5725 -> 3751 s, shuffle 42.48 -> 21.29 GB, spill 7.76 -> 2.95 GB, read 6.59 -> 6.67 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 1141 -> 906 MB; with hot keys, at 1 GB of input CPU 1270 -> 1072 s, shuffle 6.57 -> 3.35 GB, spill 0.12 -> 0.06 GB, read 1.07 -> 1.06 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 1183 -> 877 MB.

@@ -1,33 +1,48 @@
 """Rows that hold for a span of days, from ``since`` up to but not including ``until``.
 
-Rows are reduced per key and day before any window, so no window holds more than a row per day.
+Rows are reduced before they meet by key, so a window grows with the calendar and not with a hot key's rows.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from boxtally.operators.frames import stack
 from boxtally.operators.joins import lookup_join
 
 FOREVER = "DATE '9999-12-31'"
 
+# A row's versions up to this one are too few to burden a task, so they need no reducing before they meet in it.
+FEW_VERSIONS = 1000
+
 
 def _until_next(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     following = F.lead("since").over(Window.partitionBy(*keys).orderBy("since"))
     return rows.withColumn("until", F.coalesce(following, F.expr(FOREVER)))
 
 
+def _any_nonzero(amounts: Sequence[str]) -> str:
+    return " OR ".join(f"bigint({amount}) != 0" for amount in amounts)
+
+
 def version_spans(log: DataFrame, key: str, arrival_day: Column) -> DataFrame:
     """The versions of a change log, each for the days at whose end it was the highest that had arrived.
 
-    A deleting version gives no row, and neither does one that arrives after a higher one.
+    A deleting version gives no row, and neither does one that arrives after a higher one. The log is shuffled
+    once, by key. Only versions beyond ``FEW_VERSIONS`` take a shuffle before that, which leaves one of them a day.
     """
     values = [column for column in log.columns if column not in (key, "version", "changed_at")]
-    daily = log.groupBy(key, arrival_day.alias("since")).agg(F.max(F.struct("version", *values)).alias("row"))
-    earlier = Window.partitionBy(key).orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = daily.withColumn("highest", F.max("row.version").over(earlier))
-    rising = ranked.where("highest IS NULL OR row.version > highest")
-    return _until_next(rising, [key]).where("NOT row.is_deleted").select(key, "since", "until", "row.*")
+    dated = log.select(key, arrival_day.alias("since"), "version", *values)
+    is_few = F.col("version").between(0, FEW_VERSIONS)
+    others = dated.where(~is_few | F.isnull("version"))
+    daily = others.groupBy(key, "since").agg(F.max(F.struct("version", *values)).alias("row"))
+    versions = stack([dated.where(is_few), daily.select(key, "since", "row.*")])
+
+    # A day's highest version comes first and so outranks the rest of that day.
+    arrival = Window.partitionBy(key).orderBy("since", *map(F.desc, ("version", *values)))
+    ranked = versions.withColumn("highest", F.max("version").over(arrival.rowsBetween(Window.unboundedPreceding, -1)))
+    rising = ranked.where("highest IS NULL OR version > highest")
+    return _until_next(rising, [key]).where("NOT is_deleted").select(key, "since", "until", "version", *values)
 
 
 def overlaps(spans: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,25 +54,35 @@ def overlaps(spans: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def sums_over_time(spans: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Per key, consecutive spans with the sum of each amount over the rows that hold then. Null adds nothing."""
-    edges = spans.selectExpr(*keys, *amounts, "stack(2, since, 1L, until, -1L) AS (since, sign)")
+    """Per key, consecutive spans with the sum of each amount over the rows that hold then. Null adds nothing.
+
+    A span begins on each day on which a sum changes. Rows and days that change nothing are not shuffled on.
+    """
+    adding = spans.where(_any_nonzero(amounts))
+    edges = adding.selectExpr(*keys, *amounts, "stack(2, since, 1L, until, -1L) AS (since, sign)")
     moves = [F.expr(f"sum(sign * coalesce(bigint({amount}), 0)) AS {amount}") for amount in amounts]
-    steps = edges.where(f"since < {FOREVER}").groupBy(*keys, "since").agg(*moves)
+    steps = edges.where(f"since < {FOREVER}").groupBy(*keys, "since").agg(*moves).where(_any_nonzero(amounts))
     so_far = Window.partitionBy(*keys).orderBy("since")
     return _until_next(steps.withColumns({amount: F.sum(amount).over(so_far) for amount in amounts}), keys)
 
 
-def minima_over_time(spans: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+def minima_over_time(
+    spans: DataFrame, keys: Sequence[str], values: Mapping[str, Column], partitions: int | None = None
+) -> DataFrame:
     """Per key, spans with the minimum of each value over the rows that hold then.
 
-    A row is cut only on the days on which a row of its own key begins or ends.
+    A row is cut only on the days on which a row of its own key begins or ends. Rows with the same span are
+    reduced first. One shuffle by key then serves both to find those days and to take the minima between them.
+    Cutting multiplies the rows after that shuffle, so for a large table name its ``partitions``: adaptive
+    execution would merge them by their size before the cut.
     """
     least = [F.min(name).alias(name) for name in values]
-    distinct = spans.withColumns(dict(values)).groupBy(*keys, "since", "until").agg(*least)
-    edges = distinct.selectExpr(*keys, "explode(array(since, until)) AS day")
-    cuts = edges.groupBy(*keys).agg(F.sort_array(F.collect_set("day")).alias("cuts"))
+    keyed = spans.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    distinct = keyed.withColumns(dict(values)).groupBy(*keys, "since", "until").agg(*least)
+    by_key = distinct.repartition(partitions, *keys) if partitions else distinct
+    starts, ends = (F.collect_set(edge).over(Window.partitionBy(*keys)) for edge in ("since", "until"))
     pieces = (
-        lookup_join(distinct, cuts, keys)
+        by_key.withColumn("cuts", F.sort_array(F.array_union(starts, ends)))
         .withColumn("cuts", F.expr("filter(cuts, day -> day BETWEEN since AND until)"))
         .selectExpr(*keys, *values, "inline(arrays_zip(cuts, slice(cuts, 2, size(cuts)))) AS (since, until)")
     )

@@ -16,6 +16,7 @@ from boxtally.metrics import eu, fr, us
 from boxtally.operators.frames import stack
 from boxtally.operators.sequences import fill_gaps
 from boxtally.operators.spans import FOREVER, minima_over_time, overlaps, sums_over_time, version_spans
+from boxtally.session import shuffle_partitions
 from boxtally.sources.shop import Shop
 
 BOARD = ["market", "segment"]
@@ -42,9 +43,14 @@ def _versions(shop: Shop, log: str, key: str) -> DataFrame:
 
 def _us_spans(shop: Shop) -> DataFrame:
     versions = version_spans(shop.table("us_subscription_changes"), "id", us_day("changed_at"))
-    pools = minima_over_time(us.with_priority(us.keyed(versions), shop.lookups), ["profile_id"], us.ranks_by_pool())
-    live = pools.select("profile_id", *SPAN, F.inline(us.firsts())).where("switched_on")
-    return us.with_segment(live, shop.us_profiles).selectExpr("'us' AS market", "segment", *SPAN)
+    # Each rank is shuffled in one pool only. The first of all is then the least of the three pools' firsts.
+    ranks = us.ranks_by_pool()
+    ranks["overall"] = F.when(ranks["billed"].isNull() & ranks["gift"].isNull(), ranks["overall"])
+    ranked = us.with_priority(us.keyed(versions), shop.lookups)
+    minima = minima_over_time(ranked, ["profile_id"], ranks, shuffle_partitions(shop.spark))
+    pools = us.with_segment(minima.withColumn("overall", F.least(*ranks)), shop.us_profiles)
+    live = pools.select("segment", *SPAN, F.inline(us.firsts())).where("switched_on")
+    return live.selectExpr("'us' AS market", "segment", *SPAN)
 
 
 def _eu_spans(shop: Shop, boxes: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -76,7 +82,9 @@ def _eu_spans(shop: Shop, boxes: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def _fr_spans(shop: Shop, boxes: DataFrame, lookups: DataFrame) -> DataFrame:
-    lines = _versions(shop, "fr_line_changes", "id").join(fr.valid_orders(shop.orders), "order_id", "left_semi")
+    # A line is live while it recurs, or while it has some of its boxes but not all, which takes a term of two or more.
+    terms = _versions(shop, "fr_line_changes", "id").where("quantity < 0 OR quantity > 1")
+    lines = terms.join(fr.valid_orders(shop.orders), "order_id", "left_semi")
     boxes = boxes.where("market = 'fr'").withColumnRenamed("order_detail_id", "id")
     open_boxes = lookups.where(fr.is_open_box()).withColumn("market", F.lit("fr"))
     current = F.broadcast(minima_over_time(open_boxes, ["market"], {"box_id": F.col("box_id")}))

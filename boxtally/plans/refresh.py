refresh_restart: store only the orders and actions that a refresh counts

Symptom: A refresh stored all orders and actions of its days and read each set four times, including rows that no metric counts.
Evidence: On 0.10 GB the first snapshot stored 340,185 orders and 126,954 actions, of which 295,747 and 90,171 can count. Load times and non-French customer ids were written and never read.
Fix: Order states and kinds of action are filtered, and those unread values blanked, before the rows are stored.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 979 -> 920 s, shuffle 1.29 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 2.57 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 2623 -> 2565 s, shuffle 7.70 -> 7.50 GB, spill 0.00 -> 0.18 GB, read 25.83 -> 15.34 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 924 -> 918 s, shuffle 1.26 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.56 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 327 -> 302 MB.

@@ -9,11 +9,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from boxtally import rules
 from boxtally.arguments import choose
 from boxtally.folders import output_folder, passing_steps
 from boxtally.functions.clock import wall_clock
-from boxtally.functions.codes import code_in
+from boxtally.functions.codes import code_in, text_in
 from boxtally.functions.periods import CURRENT, Days, hull, period_days
+from boxtally.metrics import eu
+from boxtally.metrics.sales import is_sold_order
 from boxtally.metrics.series import SERIES_COLUMNS
 from boxtally.metrics.values import KPI_KEY, kpi_values, period_facts
 from boxtally.operators.frames import stack
@@ -105,12 +108,32 @@ class _NarrowedShop(Shop):
         return self._parts[name] if name in self._parts else self._whole.table(name)
 
 
+def _counted_orders(orders: DataFrame) -> DataFrame:
+    """The orders in a state that their market counts. Only the French rules ask who ordered."""
+    is_us, is_fr = F.expr("market = 'us'"), F.expr("market = 'fr'")
+    is_valid_in_fr = is_fr & code_in("status_id", rules.FR_VALID_ORDER_STATUSES)
+    counted = orders.where((is_us & is_sold_order()) | eu.is_valid_order() | is_valid_in_fr)
+    return counted.withColumn("customer_id", F.when(is_fr, F.col("customer_id"))).drop("updated_at")
+
+
+def _counted_actions(actions: DataFrame) -> DataFrame:
+    """The actions that bear on their market's cancellations. No period asks when they were loaded."""
+    is_cancellation = F.expr(f"market = 'us' AND cancellation_reason != {rules.US_IGNORED_CANCEL_REASON}")
+    scores_profile = code_in("market", EU_MARKETS) & text_in("action_name", *rules.EU_ACTION_SCORES)
+    scores_line = F.expr("market = 'fr' AND action_value IS NOT NULL")
+    counted = actions.where(is_cancellation | scores_profile | scores_line)
+    return counted.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")).drop("remark")
+
+
 def _narrow(shop: Shop, markets: Collection[str], days: Days, materialize: Materialize) -> Shop:
-    """The shop with the orders and actions of these markets and days, picked out once for all that read them."""
-    tables = {"shop_orders": shop.orders.drop("updated_at")}
+    """The shop with the orders and actions of these markets and days, picked out once for all that read them.
+
+    They are read up to four times, so rows and values that no period counts are left out. The rules test them again.
+    """
+    tables = {"shop_orders": _counted_orders(shop.orders)}
     # The US alone, or Spain and the UK alone, read the actions only once anyway.
     if not (set(markets) == {"us"} or set(markets) <= set(EU_MARKETS)):
-        tables["subscription_actions"] = shop.actions.drop("remark")
+        tables["subscription_actions"] = _counted_actions(shop.actions)
     wanted = code_in("market", markets) & days.hold_stored("created_at", shop.offsets)
     parts = side_by_side(shop.spark, materialize, [rows.where(wanted) for rows in tables.values()])
     return _NarrowedShop(shop, dict(zip(tables, parts, strict=True)))

@@ -9,11 +9,14 @@ import pytest
 
 from boxtally.columns import SchemaError
 from boxtally.folders import shared_folder
+from boxtally.metrics.values import KPI_KEY, kpi_values
 from boxtally.operators.frames import constant_rows
 from boxtally.plans import refresh
 from boxtally.plans.tiles import TileFeed
 from boxtally.sinks.lease import AlreadyRunning, lease
+from boxtally.sources.shop import Shop
 from tests.compare import rows_of
+from tests.costs import costs
 from tests.shops import TODAY, YESTERDAY, rows
 
 SUNDAY, MONDAY = datetime(2024, 1, 14, 12), datetime(2024, 1, 15, 12)
@@ -114,6 +117,25 @@ def test_a_bad_source_stops_all_markets_before_anything_is_written(spark, shop,
     assert refresh.read_kpis(spark, output).isEmpty()
 
 
+def test_orders_and_actions_that_count_nowhere_are_read_only_once(spark, make_shop, output):
+    keys = [(market, number) for market in ("us", "es", "fr") for number in range(500)]
+    void = {"status": "canceled", "status_id": 2, "created_at": YESTERDAY}
+    ignored = {"cancellation_reason": 209, "action_name": "NOTE", "created_at": YESTERDAY}
+    shop = make_shop(
+        shop_orders=rows("market entity_id", *keys, **void),
+        subscription_actions=rows("market profile_id", *keys, **ignored),
+    )
+    with costs(spark) as spent:
+        table = refresh.close_day(spark, shop, output, MONDAY)
+    assert 0 < spent["rows_read"] < 2 * len(keys) + 100
+    assert rows_of(table.select("value").distinct()) == [(0,)]
+
+
+def test_null_and_repeated_rows_count_in_a_refresh_as_in_the_whole_tables(spark, messy_shop, output):
+    expected = kpi_values(Shop(spark, messy_shop), MONDAY)
+    assert rows_of(refresh.kpi_snapshot(spark, messy_shop, output, MONDAY), *KPI_KEY, "value") == rows_of(expected)
+
+
 def kpi_rows(spark, as_of: datetime, value: int):
     values = [
         ("fr", "women", "live_subs", "current", value, as_of),
